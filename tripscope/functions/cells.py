@@ -24,11 +24,10 @@ def parse_cell(cell: str, sql_type: str, default: str = "NULL") -> Column:
     """The cell as ``sql_type``: the SQL literal ``default`` if it is empty, null if it is junk."""
     value = f"`{cell}`"
     if sql_type != "STRING":
-        value = f"try_cast(trim({value}) AS {sql_type})"
+        value = f"try_cast({value} AS {sql_type})"
         if sql_type == "DOUBLE":
-            # Only an exponent or hundreds of digits can overflow to infinity.
-            modest = f"octet_length(`{cell}`) < 300 AND instr(`{cell}`, 'e') + instr(`{cell}`, 'E') = 0"
-            value = f"IF({modest} OR abs({value}) < double('inf'), {value}, NULL)"
+            # The remainder is the number itself, or NaN if it has overflowed to infinity.
+            value = f"nanvl(try_mod({value}, double('inf')), NULL)"
         value = rf"IF(`{cell}` RLIKE r'\A *+{_SHAPES[sql_type]} *+\z', {value}, NULL)"
     return F.expr(f"IF(`{cell}` != '', {value}, CAST({default} AS {sql_type}))")
 

@@ -70,10 +70,13 @@ def boxes_meet(s: str, t: str) -> str:
     )
 
 
-def straddle(s: str, t: str) -> str:
-    """Whether each segment reaches the other's line. If their boxes meet too, so do they."""
+def straddle(s: str, t: str, strictly: bool = False) -> str:
+    """Whether each segment reaches the other's line. If their boxes meet too, so do they.
+
+    ``strictly`` asks for each to pass through the other's line, so that they cross in mid-course.
+    """
     return " AND ".join(
-        f"{side(p, q + 'x1', q + 'y1')} * {side(p, q + 'x2', q + 'y2')} <= 0"
+        f"{side(p, q + 'x1', q + 'y1')} * {side(p, q + 'x2', q + 'y2')} {'<' if strictly else '<='} 0"
         for p, q in ((s, t), (t, s))
     )
 

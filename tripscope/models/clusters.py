@@ -37,17 +37,18 @@ def pickup_clusters(
     within ``tolerance`` degrees of its points' mean, which as a rule they are at once.
     """
     points = filter_bbox(trips, "pickup_x", "pickup_y", box).selectExpr("pickup_x AS x", "pickup_y AS y")
-    centres = _centres_of_grid(points, k, seed)
+    centres, reseeded = _centres_of_grid(points, k, seed), False
     for _ in range(_MAX_REFINEMENTS):
         centres = sorted(set(centres))
         clusters = _measure(points, centres) if centres else []
         means = [(cluster.mean_x, cluster.mean_y) for cluster in clusters]
         divisible = [cluster for cluster in clusters if cluster.has_extent]
+        moving = any(shift > tolerance for shift in map(math.dist, means, centres))
         if len(clusters) < k and divisible:
             loosest = max(divisible, key=lambda cluster: cluster.squared_error)
-            centres = [*means, (loosest.far_x, loosest.far_y)]
-        elif len(means) < len(centres) or any(d > tolerance for d in map(math.dist, means, centres)):
-            centres = means
+            centres, reseeded = [*means, (loosest.far_x, loosest.far_y)], True
+        elif moving or reseeded or len(means) < len(centres):
+            centres, reseeded = means, False
         else:
             found = [(c.id, *centres[c.id], c.n_trips, c.squared_error) for c in clusters]
             return small_table(trips.sparkSession, found, _COLUMNS)

@@ -23,7 +23,7 @@ from tripscope.models.features import LABEL, PREDICTORS
 from tripscope.models.metrics import error_metrics
 from tripscope.operators.sampling import SEED, uniform, with_split
 from tripscope.scaling.lineage import checkpoint, checkpoint_counted
-from tripscope.scaling.tasks import concurrently
+from tripscope.scaling.tasks import concurrently, spread
 from tripscope.sources.tables import small_table
 
 # The search space: the elastic net's penalty and L1 shares; the forest's size, depths and bins.
@@ -121,6 +121,7 @@ class Trainer:
 def training(rows: DataFrame, predictors: Sequence[str] = PREDICTORS, seed: int = SEED) -> Iterator[Trainer]:
     """A ``Trainer`` whose encoded rows stay cached for the length of the ``with`` block."""
     encoder = fit_encoder(rows, predictors)
+    rows = spread(rows, "trip_id")
     held_out = uniform("trip_id", seed, "hold-out") >= FIT_SHARE
     encoded = encoder.encode(rows).select(LABEL, "features", held_out.alias("held_out")).persist()
     try:

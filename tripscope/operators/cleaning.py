@@ -15,7 +15,8 @@ LONGEST_SECONDS = (MAX_HOURS + 1) * SECONDS_PER_HOUR
 
 def has_plausible_duration(min_hours: int = MIN_HOURS, max_hours: int = MAX_HOURS) -> Column:
     """Whether the trip's whole hours lie within the limits, both included."""
-    return trip_hours().between(min_hours, max_hours)
+    # Unlike ``between``, the distance from the middle works the duration out only once.
+    return F.abs(trip_hours() * 2 - (min_hours + max_hours)) <= max_hours - min_hours
 
 
 def is_located() -> Column:

@@ -53,7 +53,7 @@ def screen_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     names = ", ".join(f"IF(_{name} IS NULL, '{cell}', NULL)" for cell, name in _CHECKED.items())
     values = ", ".join(f"IF(_{name} IS NULL, {cell}, NULL)" for cell, name in _CHECKED.items())
-    judged = _convert(raw).withColumn("_bad", F.expr(f"concat_ws(',', {names})"))
+    judged = evaluate_once(_convert(raw), _bad=F.expr(f"concat_ws(',', {names})"))
     if strict:
         failure = "raise_error('row ' || row_id || ' has unreadable ' || _bad)"
         judged = judged.where(f"IF(_bad = '', true, {failure})")
@@ -62,7 +62,7 @@ def screen_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
         split(_bad, ',') AS bad_columns,
         coalesce({values}) AS first_bad_value,
         'unreadable ' || _bad AS cause)"""
-    return judged.selectExpr(*_TRIP, f"IF({_IS_TRIP}, NULL, {reject}) AS reject")
+    return judged.selectExpr(*_TRIP, f"IF(_bad = '', NULL, {reject}) AS reject")
 
 
 def split_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +84,8 @@ def with_trip_columns(rows: DataFrame) -> DataFrame:
 def _convert(raw: DataFrame) -> DataFrame:
     if "row_id" not in raw.columns:
         raw = raw.withColumn("row_id", F.monotonically_increasing_id())
-    converted = {
+    values = {
         f"_{name}": parse_cell(cell, TRIPS[name], default) for cell, (name, default) in _CELLS.items()
     }
-    return evaluate_once(raw, **converted)
+    checked = {f"_{name}": values.pop(f"_{name}") for name in _CHECKED.values()}
+    return evaluate_once(raw, **checked).withColumns(values)

@@ -7,7 +7,8 @@ than its share of rows.
 ``shapes``    parses shapes once and sets copies aside
 ``grid``      finds nearby segments on grids of several cell sizes
 ``tiles``     finds the polygons that contain a point
-``topology``  derives how two shapes relate from the points where their lines meet
+``nodes``     tells where a line goes on after it meets another shape
+``topology``  derives from that how two shapes relate
 ``joins``     the joins themselves: contains, within, overlaps, touches, crosses, disjoint, distance
 ``nearest``   the nearest zone of a point outside all zones
 ``routes``    straight routes against zone borders

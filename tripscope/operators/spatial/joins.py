@@ -78,18 +78,15 @@ def join_distance(left: ShapeSet, max_distance: float, right: ShapeSet | None =
         raise ValueError(f"max_distance must not be negative: {max_distance}")
     near = nearby_segments(left.segments, right and right.segments, max_distance * UNITS_PER_DEGREE)
     # Segments that do not meet are closest at an end of one of them.
-    ends = ", ".join(
-        f"struct({own}x{end} AS x, {own}y{end} AS y, "
-        + ", ".join(f"{other}{name} AS {name}" for name in ("x1", "y1", "x2", "y2"))
-        + ")"
+    to_ends = [
+        squared_distance(other, f"{own}x{end}", f"{own}y{end}")
         for own, other in (("a_", "b_"), ("b_", "a_"))
         for end in (1, 2)
-    )
+    ]
     meet = F.expr(f"{boxes_meet('a_', 'b_')} AND {straddle('a_', 'b_')}")
     apart = (
         evaluate_once(near, meet=meet)
-        .selectExpr("a_id", "b_id", "meet", f"inline(array({ends}))")
-        .selectExpr("a_id", "b_id", f"IF(meet, 0, {squared_distance('', 'x', 'y')}) AS squared")
+        .selectExpr("a_id", "b_id", f"IF(meet, 0, least({', '.join(to_ends)})) AS squared")
         .union(starts_inside(left, right).selectExpr("a_id", "b_id", "0D"))
     )
     pairs = (

@@ -4,50 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.planar import boxes_meet, double, high, low, straddle, to_lattice
-from tripscope.operators.spatial.topology import placement, turns, with_nodes
+from tripscope.operators.spatial.nodes import place_pieces, with_nodes
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.joins import sized_join
-from tripscope.scaling.lineage import checkpoint_counted
+from tripscope.scaling.lineage import checkpoint, checkpoint_counted
 
 # Routes are much longer than border edges, so they walk a coarser grid than the zone index.
 _COARSER = 2
 _EDGE_ROW_BYTES = 96
 _ENDS = {"x1": "pickup_x", "y1": "pickup_y", "x2": "dropoff_x", "y2": "dropoff_y"}
+_TRIP = ("trip_id", *_ENDS.values())
 
 
 def route_crossings(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Each trip with each ``zone`` that has a polygon with the route both inside and outside it.
 
     Rows have ``trip_id`` and the four coordinates. Only routes that touch a border are shuffled.
+    Nearly all of them pass cleanly through its edges, which settles the matter; the few that hit
+    a vertex, end on an edge or run along one are looked at piece by piece.
     """
-    edges = zones.features.select("feature_idx", "zone", F.inline("segments")).drop("opens", "closes")
-    filed, n_filed = checkpoint_counted(_cells_along(edges, "", zones))
-    routes = trips.selectExpr(
-        "trip_id", *_ENDS.values(), *[f"{to_lattice(end)} AS route_{name}" for name, end in _ENDS.items()]
+    edges = zones.features.select("feature_idx", "zone", F.inline("segments")).selectExpr(
+        "feature_idx", "zone", *[f"{name} AS other_{name}" for name in _ENDS]
     )
-    filed_bytes = n_filed * (_EDGE_ROW_BYTES + zones.name_bytes)
-    touching = (
-        sized_join(_cells_along(routes, "route_", zones), filed, ["_column", "_row"], filed_bytes)
-        .where(f"{boxes_meet('route_', '')} AND {straddle('route_', '')}")
-        .repartition("trip_id")
+    filed, n_filed = checkpoint_counted(_cells_along(edges, "other_", zones))
+
+    def touching(rows: DataFrame) -> DataFrame:
+        routes = rows.selectExpr("*", *[f"{to_lattice(end)} AS route_{name}" for name, end in _ENDS.items()])
+        filed_bytes = n_filed * (_EDGE_ROW_BYTES + zones.name_bytes)
+        near = sized_join(_cells_along(routes, "route_", zones), filed, ["_column", "_row"], filed_bytes)
+        return near.where(f"{boxes_meet('route_', 'other_')} AND {straddle('route_', 'other_')}")
+
+    touched = checkpoint(
+        touching(trips.select(*_TRIP))
+        .groupBy(*_TRIP, "zone")
+        .agg(F.expr(f"bool_and({straddle('route_', 'other_', strictly=True)}) AS cleanly"))
     )
+    doubtful = touched.where("NOT cleanly").withColumnRenamed("zone", "doubtful_zone")
+    confirmed = _inside_and_outside(touching(doubtful).where("zone = doubtful_zone"))
+    return touched.where("cleanly").drop("cleanly").union(confirmed)
+
+
+def _inside_and_outside(touching: DataFrame) -> DataFrame:
+    """The trips and zones where pieces of the route lie on both sides of one polygon's border."""
+
+    def way(onward: str, start: int, end: int) -> str:
+        ends = [f"route_{c}{old} AS own_{c}{new}" for new, old in ((1, start), (2, end)) for c in "xy"]
+        return f"struct({onward} AS onward, {', '.join(ends)})"
+
     # Looking both ways from each node takes in the piece before the first node too.
-    both_ways = """stack(2, true, route_x1, route_y1, route_x2, route_y2,
-                            false, route_x2, route_y2, route_x1, route_y1)
-                   AS (onward, way_x1, way_y1, way_x2, way_y2)"""
-    trip = ["trip_id", *_ENDS.values(), "zone"]
-    piece = [*trip, "feature_idx", "node_x", "node_y", "onward"]
+    meetings = with_nodes(touching.repartition("trip_id"), "route_", "other_").selectExpr(
+        "*", f"inline(array({way('true', 1, 2)}, {way('false', 2, 1)}))"
+    )
     return (
-        with_nodes(touching, "route_", "")
-        .selectExpr("*", both_ways)
-        .selectExpr(*piece, *turns("way_", ""))
-        .groupBy(*piece, "goes_on")
-        .agg(F.min("to_outgoing").alias("to_outgoing"), F.min("to_incoming").alias("to_incoming"))
-        .withColumn("place", F.expr(placement(is_polygon="true")))
-        .groupBy(*trip, "feature_idx")
+        place_pieces(meetings, [*_TRIP, "zone", "feature_idx", "onward"], is_polygon="true")
+        .groupBy(*_TRIP, "zone", "feature_idx")
         .agg(F.expr("bool_or(place = 'inside') AND bool_or(place = 'outside') AS crosses"))
         .where("crosses")
-        .select(*trip)
+        .select(*_TRIP, "zone")
         .distinct()
     )
 

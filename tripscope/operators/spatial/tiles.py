@@ -76,8 +76,6 @@ def points_in_tiles(points: DataFrame, x: str, y: str, tiles: Tiles) -> DataFram
     located = points.selectExpr("*", f"explode(array({sizes})) AS cell_size").selectExpr(
         "*", f"floor({x} / cell_size) AS _column", f"floor({y} / cell_size) AS _row"
     )
-    return (
-        sized_join(located, tiles.rows, ["cell_size", "_column", "_row"], tiles.n_bytes)
-        .where(tile_holds("edges", x, y))
-        .select(*points.columns, "shape")
-    )
+    in_cell = sized_join(located, tiles.rows, ["cell_size", "_column", "_row"], tiles.n_bytes)
+    tested = evaluate_once(in_cell, _inside=F.expr(tile_holds("edges", x, y)))
+    return tested.where("_inside").select(*points.columns, "shape")

@@ -1,23 +1,21 @@
-"""How two shapes relate, worked out from the points where their lines meet.
+"""How two shapes relate, from where the pieces of their lines lie.
 
-Cut a shape's lines at every *node*, a point that it shares with the other shape's lines. Each
-piece then lies wholly inside the other shape, wholly outside it or along its lines. A piece
-begins either at a node, where the directions of the segments tell which of the three holds, or at
-the start of a path, where a point-in-polygon join does. All named relations of the DE-9IM model
-follow from which kinds of piece occur.
+A piece begins either at a node, where ``nodes`` places it, or at the start of a path, where a
+point-in-polygon join does. All named relations of the DE-9IM model (Clementini, Di Felice and
+van Oosterom, 1993) follow from which kinds of piece occur.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import cross, dot, double, side, straddle
-from tripscope.operators.spatial.grid import SEGMENT_COLUMNS, nearby_segments
+from tripscope.functions.planar import straddle
+from tripscope.operators.spatial.grid import nearby_segments
+from tripscope.operators.spatial.nodes import NODE, at_end, place_pieces, with_nodes
 from tripscope.operators.spatial.shapes import ShapeSet
 from tripscope.operators.spatial.tiles import points_in_tiles
 
 _PAIR = ("a_id", "b_id", "a_dim", "b_dim", "a_n_paths", "b_n_paths")
+_SEGMENT = ("seq", "x1", "y1", "x2", "y2", "opens", "closes")
 
 
 def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
@@ -27,29 +25,36 @@ def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     ``share_stretch`` if their lines run together, ``a_sticks_out`` if a has a point outside b,
     and ``b_sticks_out``.
     """
-    evidence = _node_evidence(contacts(left, right)).unionByName(
-        starts_inside(left, right).selectExpr(
-            *_PAIR, "of_a AS a_inside", "NOT of_a AS b_inside", "bigint(of_a) AS a_starts", "bigint(NOT of_a) AS b_starts"
-        ),
-        allowMissingColumns=True,
+    at_starts = starts_inside(left, right).selectExpr(
+        *_PAIR,
+        "of_a AS a_inside",
+        "NOT of_a AS b_inside",
+        "bigint(of_a) AS a_starts",
+        "bigint(NOT of_a) AS b_starts",
     )
-    flags = ("a_inside", "b_inside", "a_outside", "b_outside", "same_way", "other_way", "inner_node")
-    found = evidence.groupBy(*_PAIR).agg(
-        *[F.expr(f"bool_or({flag}) IS TRUE AS {flag}") for flag in flags],
-        *[F.sum(starts).alias(starts) for starts in ("a_starts", "b_starts")],
+    flags = ("a_inside", "b_inside", "a_outside", "b_outside", "along", "against", "inner_node")
+    found = (
+        _at_nodes(contacts(left, right))
+        .unionByName(at_starts, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(
+            *[F.expr(f"bool_or({flag}) IS TRUE AS {flag}") for flag in flags],
+            *[F.sum(starts).alias(starts) for starts in ("a_starts", "b_starts")],
+        )
     )
     areas = "a_dim = 2 AND b_dim = 2"
 
     def sticks_out(own: str, other: str) -> str:
-        # Beside a border that runs through a polygon, or back to back with it, lies area of its own.
+        # A path whose start is neither on nor in the other shape starts outside it. And where the
+        # other's border runs through a polygon or back to back with it, area lies beyond that border.
         return f"""{own}_outside OR {own}_starts < {own}_n_paths OR {own}_dim > {other}_dim
-                   OR ({areas} AND ({other}_inside OR other_way)) AS {own}_sticks_out"""
+                   OR ({areas} AND ({other}_inside OR against)) AS {own}_sticks_out"""
 
     return found.selectExpr(
         *_PAIR[:4],
-        f"""a_inside OR b_inside OR ({areas} AND same_way)
-            OR (a_dim < 2 AND b_dim < 2 AND (inner_node OR same_way OR other_way)) AS interiors_meet""",
-        "same_way OR other_way AS share_stretch",
+        f"""a_inside OR b_inside OR ({areas} AND along)
+            OR (a_dim < 2 AND b_dim < 2 AND (inner_node OR along OR against)) AS interiors_meet""",
+        "along OR against AS share_stretch",
         sticks_out("a", "b"),
         sticks_out("b", "a"),
     )
@@ -57,13 +62,14 @@ def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
 
 def contacts(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     """The pairs of segments that share a point."""
-    return nearby_segments(left.segments, right and right.segments).where(straddle("a_", "b_"))
+    return nearby_segments(left.segments, right and right.segments, condition=straddle("a_", "b_"))
 
 
 def starts_inside(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     """One row per path that starts strictly inside the other shape; ``of_a`` says whose it is."""
     if right is None:
-        found = _starts_in(left, left).where("id != shape.id").selectExpr("*", "id < shape.id AS of_a")
+        found = _starts_in(left, left).where("id != shape.id")
+        found = found.selectExpr("*", "id < shape.id AS of_a")
     else:
         found = _starts_in(left, right).selectExpr("*", "true AS of_a")
         found = found.union(_starts_in(right, left).selectExpr("*", "false AS of_a"))
@@ -80,105 +86,24 @@ def _starts_in(paths: ShapeSet, polygons: ShapeSet) -> DataFrame:
     return points_in_tiles(starts, "x1", "y1", polygons.tiles)
 
 
-def with_nodes(touching: DataFrame, s: str, t: str) -> DataFrame:
-    """One row per ``node_x``, ``node_y`` at which two touching segments begin or cease to touch.
-
-    A crossing is rounded to the lattice, so it is one node with any vertex that lies there.
-    """
-
-    def end(segment: str, number: int) -> str:
-        return f"struct({segment}x{number} AS node_x, {segment}y{number} AS node_y)"
-
-    def ends(segment: str) -> str:
-        return f"{end(segment, 1)}, {end(segment, 2)}"
-
-    offsets = {
-        f"_off_{own}{number}": side(other, f"{own}x{number}", f"{own}y{number}")
-        for own, other in ((s, t), (t, s))
-        for number in (1, 2)
-    }
-    along = f"_off_{s}1 / (_off_{s}1 - _off_{s}2)"
-    crossing = ", ".join(f"rint({s}{c}1 + {along} * ({s}{c}2 - {s}{c}1)) AS node_{c}" for c in "xy")
-    nodes = f"""CASE
-        WHEN _off_{s}1 = 0 AND _off_{s}2 = 0 THEN array_distinct(array(
-            greatest(least({ends(s)}), least({ends(t)})),
-            least(greatest({ends(s)}), greatest({ends(t)}))))
-        WHEN _off_{t}1 = 0 THEN array({end(t, 1)})
-        WHEN _off_{t}2 = 0 THEN array({end(t, 2)})
-        ELSE array(struct({crossing})) END"""
-    return (
-        touching.selectExpr("*", *[f"{sql} AS {name}" for name, sql in offsets.items()])
-        .selectExpr("*", f"inline({nodes})")
-        .drop(*offsets)
-    )
-
-
-def turns(own: str, other: str) -> list[str]:
-    """SQL for the angles, anticlockwise at a node, from a segment's way on to the other's two arms.
-
-    ``to_outgoing`` is the angle to the arm by which the other segment leaves the node and
-    ``to_incoming`` to the one by which it arrives. Each is null where there is no such arm, and
-    both are null unless the segment ``goes_on``. Taken as the least over all of a polygon's
-    segments at the node, they place the piece that begins there; see ``placement``.
-    """
-
-    def angle(sign: str, missing_at: int) -> str:
-        signed = f"atan2({sign}{cross(own, other)}, {sign}{dot(own, other)})"
-        has_arms = f"NOT {_at_end(own, 2)} AND NOT {_at_end(other, missing_at)}"
-        return f"IF({has_arms}, {signed} + IF({sign}{cross(own, other)} < 0, {double(math.tau)}, 0), NULL)"
-
-    return [
-        f"NOT {_at_end(own, 2)} AS goes_on",
-        f"{angle('', 2)} AS to_outgoing",
-        f"{angle('-', 1)} AS to_incoming",
-    ]
-
-
-def placement(is_polygon: str) -> str:
-    """SQL for ``along``, ``inside`` or ``outside`` from the least ``turns``; null without a piece.
-
-    A polygon's inside is on the left of its edges, so turning anticlockwise from within it, the
-    first arm that comes is an incoming one.
-    """
-    return f"""CASE WHEN least(to_outgoing, to_incoming) = 0 THEN 'along'
-                    WHEN {is_polygon} AND to_incoming < to_outgoing THEN 'inside'
-                    WHEN goes_on THEN 'outside' END"""
-
-
-def _at_end(segment: str, number: int) -> str:
-    return f"(node_x = {segment}x{number} AND node_y = {segment}y{number})"
-
-
-def _node_evidence(touching: DataFrame) -> DataFrame:
+def _at_nodes(touching: DataFrame) -> DataFrame:
     """Per pair and node: which kinds of piece and how many paths of either shape begin there."""
-    fields = [name for name in SEGMENT_COLUMNS if name not in ("id", "dim", "n_paths")]
 
     def view(of_a: str, own: str, other: str) -> str:
-        roles = [f"{prefix}{name} AS {role}_{name}" for role, prefix in (("own", own), ("other", other)) for name in fields]
+        roles = [f"{own}{name} AS own_{name}, {other}{name} AS other_{name}" for name in _SEGMENT]
         return f"struct({of_a} AS of_a, {', '.join(roles)})"
 
-    node = [*_PAIR, "node_x", "node_y"]
-    arms = (
-        with_nodes(touching.repartition("a_id", "b_id"), "a_", "b_")
-        .selectExpr(*node, f"inline(array({view('true', 'a_', 'b_')}, {view('false', 'b_', 'a_')}))")
-        .selectExpr(
-            *node,
-            "of_a",
-            "own_seq",
-            f"own_opens AND {_at_end('own_', 1)} AS starts",
-            f"""int(other_opens AND {_at_end("other_", 1)})
-                + int(other_closes AND {_at_end("other_", 2)}) AS other_ends""",
-            *turns("own_", "other_"),
-        )
+    # One shuffle by pair serves every grouping below.
+    meetings = with_nodes(touching.repartition("a_id", "b_id"), "a_", "b_").selectExpr(
+        *_PAIR, *NODE, f"inline(array({view('true', 'a_', 'b_')}, {view('false', 'b_', 'a_')}))"
     )
-    pieces = (
-        arms.groupBy(*node, "of_a", "own_seq", "goes_on", "starts")
-        .agg(
-            F.min("to_outgoing").alias("to_outgoing"),
-            F.min("to_incoming").alias("to_incoming"),
-            F.sum("other_ends").alias("other_ends"),
-        )
-        .withColumn("place", F.expr(placement("IF(of_a, b_dim, a_dim) = 2")))
+    ends = f"int(other_opens AND {at_end('other_', 1)}) + int(other_closes AND {at_end('other_', 2)})"
+    pieces = place_pieces(
+        meetings,
+        [*_PAIR, "of_a", "own_seq"],
+        "IF(of_a, b_dim, a_dim) = 2",
+        F.expr(f"bool_or(own_opens AND {at_end('own_', 1)}) AS starts"),
+        F.expr(f"sum({ends}) AS other_ends"),
     )
     per_shape = [
         F.expr(sql)
@@ -189,10 +114,10 @@ def _node_evidence(touching: DataFrame) -> DataFrame:
             f"count_if({mine} AND starts) AS {name}_starts",
         )
     ]
-    return pieces.groupBy(*node).agg(
+    return pieces.groupBy(*_PAIR, *NODE).agg(
         *per_shape,
-        F.expr("bool_or(to_outgoing = 0) AS same_way"),
-        F.expr("bool_or(to_incoming = 0) AS other_way"),
+        F.expr("bool_or(place = 'along') AS along"),
+        F.expr("bool_or(place = 'against') AS against"),
         # A line's boundary is where an odd number of its ends lie.
         F.expr("bool_and(other_ends % 2 = 0) AS inner_node"),
     )

@@ -15,15 +15,15 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "trips"))
 
 
-def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse, spread over all cores by its id."""
+def geojson_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of GeoJSON text, which is costly to parse, spread over all cores by its id."""
     rows = read_table(spark, data_dir, name)
     return spread(rows, rows.columns[0])
 
 
 def clean_merged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips among the unparsed merged rows."""
-    return clean(parse_trips(text_table(spark, data_dir, "merged_rows")))
+    return clean(parse_trips(read_table(spark, data_dir, "merged_rows")))
 
 
 def trip_and_fare_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,4 +38,4 @@ def boroughs(spark: SparkSession, data_dir: str) -> ZoneMap:
 
 def shapes(spark: SparkSession, data_dir: str) -> ShapeSet:
     """All map features, ready for spatial joins."""
-    return ShapeSet(text_table(spark, data_dir, "shapes"))
+    return ShapeSet(geojson_table(spark, data_dir, "shapes"))

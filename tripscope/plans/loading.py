@@ -20,7 +20,7 @@ FARE_FILES = "trip_fare"
 
 
 def _lines(spark: SparkSession, data_dir: str, file_prefix: str) -> DataFrame:
-    return data_lines(inputs.text_table(spark, data_dir, "csv_lines"), file_prefix)
+    return data_lines(read_table(spark, data_dir, "csv_lines"), file_prefix)
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ FROM links GROUP BY ALL"""
 
 def parse_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The merged rows that cannot become trips, with the cells at fault; ``strict`` fails on any."""
-    screened = parsing.screen_trips(inputs.text_table(spark, data_dir, "merged_rows"), strict)
+    screened = parsing.screen_trips(read_table(spark, data_dir, "merged_rows"), strict)
     return rejected(screened).selectExpr(
         "row_id",
         "size(bad_columns) AS n_errors",
@@ -119,7 +119,7 @@ FROM checked WHERE len(bad) > 0"""
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the merged rows that are rejected, too long or short, unlocated or clean."""
-    return cleaning.cleaning_funnel(parsing.screen_trips(inputs.text_table(spark, data_dir, "merged_rows")))
+    return cleaning.cleaning_funnel(parsing.screen_trips(read_table(spark, data_dir, "merged_rows")))
 
 
 CLEANING_FUNNEL_SQL = f"""

@@ -14,21 +14,17 @@ from tripscope.operators import cleaning, parsing, sampling
 from tripscope.plans import inputs
 from tripscope.plans import shared_sql as sql
 from tripscope.scaling.lineage import checkpoint, scratch_folder
-from tripscope.scaling.tasks import spread
+from tripscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = spread(inputs.clean_trips(spark, data_dir), "trip_id")
-    return features.tip_features(trips, inputs.boroughs(spark, data_dir))
-
-
 def _reported(predicted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Log the errors on the test rows, and keep the columns of the result."""
-    errors = regression_metrics(predicted.where("data_split = 'test'")).first()
+    result = checkpoint(predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction"))
+    errors = regression_metrics(result.where("data_split = 'test'")).first()
     log.info("on the test rows, RMSE is %s and MAE is %s", errors.rmse, errors.mae)
-    return predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction")
+    return result
 
 
 def tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +53,7 @@ def train_test_split(
 
 def encode_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's predictors as the numeric vector that the regressions take."""
-    rows = checkpoint(_training_features(spark, data_dir))
+    rows = checkpoint(tip_features(spark, data_dir))
     encoded = fit_encoder(rows).encode(rows)
     return encoded.select("trip_id", "tip_amount", vector_to_array("features").alias("features"))
 
@@ -80,22 +76,22 @@ FROM (SELECT *, {", ".join(map(_indicators, _CATEGORIES))} FROM described)"""
 
 def linear_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with the tip that a tuned elastic-net regression predicts."""
-    return _reported(regression.predict_tips(_training_features(spark, data_dir), regression.LINEAR_GRID))
+    return _reported(regression.predict_tips(tip_features(spark, data_dir), regression.LINEAR_GRID))
 
 
 def forest_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with the tip that a tuned random forest predicts."""
-    return _reported(regression.predict_tips(_training_features(spark, data_dir), regression.FOREST_GRID))
+    return _reported(regression.predict_tips(tip_features(spark, data_dir), regression.FOREST_GRID))
 
 
 def tune_tip_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole grid search of both models: each candidate's hold-out error, and the winners."""
-    return regression.grid_search(_training_features(spark, data_dir))
+    return regression.grid_search(tip_features(spark, data_dir))
 
 
 def linear_tip_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives tips: the weights of the sparsest linear model, fitted on all clean trips."""
-    return regression.linear_coefficients(_training_features(spark, data_dir))
+    return regression.linear_coefficients(tip_features(spark, data_dir))
 
 
 def tip_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +102,7 @@ def tip_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_code_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model of the merged rows with the tariff as a further predictor, rare ones pooled."""
-    parsed = parsing.parse_trips(inputs.text_table(spark, data_dir, "merged_rows"), keep=["rate_code"])
+    parsed = parsing.parse_trips(read_table(spark, data_dir, "merged_rows"), keep=["rate_code"])
     described = features.tip_features(cleaning.clean(parsed), inputs.boroughs(spark, data_dir), ["rate_code"])
     predicted = regression.predict_tips(
         features.with_rate_group(described), regression.LINEAR_GRID, [*features.PREDICTORS, "rate_group"]
@@ -117,7 +113,7 @@ def rate_code_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on the trip table, save it, and predict the tips of the merged rows with it."""
     zones, folder = inputs.boroughs(spark, data_dir), scratch_folder(spark, "scoring")
-    known = spread(inputs.clean_trips(spark, data_dir), "trip_id")
+    known = inputs.clean_trips(spark, data_dir)
     scoring.train_and_save(known, zones, scoring.MODELS["forest"], f"{folder}/model")
     new = inputs.clean_merged_trips(spark, data_dir)
     return scoring.score_trips(new, zones, f"{folder}/model", f"{folder}/predictions").read()

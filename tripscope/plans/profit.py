@@ -89,7 +89,7 @@ def best_zone_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_ZONE_BY_HOUR_SQL = f"""
-WITH hours AS (SELECT * FROM ({PROFIT_BY_ZONE_HOUR_SQL}) WHERE zone != 'NA'),
+WITH hours AS MATERIALIZED (SELECT * FROM ({PROFIT_BY_ZONE_HOUR_SQL}) WHERE zone != 'NA'),
 leaders AS (FROM hours QUALIFY gain >= max(gain) OVER (PARTITION BY pickup_hour) - 1e-9)
 SELECT pickup_hour, zone, n_trips, gain,
        (SELECT max(gain) FROM hours h WHERE h.pickup_hour = l.pickup_hour AND h.zone != l.zone)

@@ -106,5 +106,5 @@ FROM areas LEFT JOIN pickups p USING (id) LEFT JOIN dropoffs d USING (id)"""
 
 def connected_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots grouped into blocks of those that adjoin each other, directly or through other lots."""
-    lots = ShapeSet(inputs.text_table(spark, data_dir, "shapes").where("layer = 'lot'"))
+    lots = ShapeSet(inputs.geojson_table(spark, data_dir, "shapes").where("layer = 'lot'"))
     return reports.connected_blocks(lots).withColumnRenamed("n_shapes", "n_lots")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.limits import group_rows
@@ -86,11 +87,9 @@ def scan_groups(
         return rows.withColumns({name: s.look(s.value, window) for name, s in scans.items()})
 
     cut_groups = ", ".join(f"{value}L" for value in sorted({cut.group for cut in cuts}))
-    is_cut = F.expr(f"_sort_key._group IN ({cut_groups})")
-    sliced = keyed.withColumn("_slice", F.when(is_cut, _cuts_passed(keyed, cuts)).otherwise(0))
-
+    sliced = _with_slice(keyed, [cut.sort_key for cut in cuts])
     summaries = (
-        sliced.where(is_cut)
+        sliced.where(f"_sort_key._group IN ({cut_groups})")
         .groupBy(*keys, "_slice")
         .agg(*[s.summarise(s.value, F.struct(*order)).alias(name) for name, s in scans.items()])
     )
@@ -131,15 +130,12 @@ def _choose_cuts(keyed: DataFrame) -> list[Row]:
     )
 
 
-def _cuts_passed(keyed: DataFrame, cuts: Sequence[Row]) -> Column:
-    """How many cuts lie at or before the row, by binary search in a constant array."""
-    key_type = keyed.schema["_sort_key"].dataType.simpleString()
-    text = "[{}]".format(",".join(cut.sort_key for cut in cuts))
-    table = F.from_json(F.lit(text), f"array<{key_type}>")
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(table, passed + step - 1) <= F.col("_sort_key")
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, found bit by bit in a binary search."""
+    key_type = ArrayType(keyed.schema["_sort_key"].dataType)
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), key_type)
+        passed = F.when(F.get(pivots, "_slice") <= F.col("_sort_key"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + passed)
+    return sliced

@@ -33,9 +33,9 @@ class ScreenedTable:
         """Make ``screened`` the whole content of the table and the quarantine."""
         self._table.replace(_with_status(screened))
 
-    def append(self, screened: DataFrame, change: Change) -> None:
-        """Add ``screened``, unless ``change`` has been applied before."""
-        self._table.append(_with_status(screened), change)
+    def append(self, screened: DataFrame, change: Change) -> bool:
+        """Add ``screened``. False if ``change`` has been applied before."""
+        return self._table.append(_with_status(screened), change)
 
     def read(self) -> DataFrame:
         """The good rows as stored."""

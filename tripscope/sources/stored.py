@@ -85,18 +85,18 @@ class StoredTable:
         )
         return rows.select(*schema.names)
 
-    def replace(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, change, keep_earlier=False)
+    def replace(self, rows: DataFrame, change: Change | None = None) -> bool:
+        """Make ``rows`` the whole table. False if ``change`` has been applied before."""
+        return self._write(rows, change, keep_earlier=False)
 
-    def append(self, rows: DataFrame, change: Change) -> None:
-        """Add ``rows``, unless ``change`` has been applied before."""
-        self._write(rows, change, keep_earlier=True)
+    def append(self, rows: DataFrame, change: Change) -> bool:
+        """Add ``rows``. False if ``change`` has been applied before."""
+        return self._write(rows, change, keep_earlier=True)
 
-    def _write(self, rows: DataFrame, change: Change | None, keep_earlier: bool) -> None:
+    def _write(self, rows: DataFrame, change: Change | None, keep_earlier: bool) -> bool:
         before = self._latest()
         if before.includes(change):
-            return
+            return False
         number = before.number + 1
         part = f"write_id={number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.save(
@@ -113,6 +113,7 @@ class StoredTable:
         )
         self._versions.create(_file_name(number), json.dumps(asdict(after)))
         self._seen = after
+        return True
 
     def _latest(self) -> _Version:
         """Find the last version by galloping search; versions are numbered without holes."""
@@ -147,27 +148,25 @@ class KeyedTable:
         """Whether any upsert has been completed."""
         return self._log.exists()
 
-    def has_applied(self, change: Change) -> bool:
-        """Whether the table already holds this change."""
-        return self._log.has_applied(change)
-
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._log.read()).drop("_age", WITHDRAWN)
+        return self._newest(self._log.read()).drop("_layer", WITHDRAWN)
+
+    def upsert(self, rows: DataFrame, change: Change) -> bool:
+        """Store ``rows``, at most one per key. False if ``change`` has been applied before.
 
-    def upsert(self, rows: DataFrame, change: Change) -> None:
-        """Store ``rows``, at most one per key. Those marked ``WITHDRAWN`` delete their key."""
+        Rows marked ``WITHDRAWN`` delete their key.
+        """
         if WITHDRAWN not in rows.columns:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
         n_parts = len(self._log.folders())
-        rows = rows.withColumn("_age", F.lit(-n_parts))
+        rows = rows.withColumn("_layer", F.lit(n_parts))
         if n_parts < self._max_parts:
-            self._log.append(rows, change)
-        else:
-            folded = self._newest(self._log.read().unionByName(rows))
-            self._log.replace(folded.withColumn("_age", F.lit(0)), change)
+            return self._log.append(rows, change)
+        folded = self._newest(self._log.read().unionByName(rows))
+        return self._log.replace(folded.withColumn("_layer", F.lit(0)), change)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._keys])
-        newest = rows.groupBy(*self._keys).agg(F.min_by(values, "_age").alias("_newest"))
+        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "_layer").alias("_newest"))
         return newest.select(*self._keys, "_newest.*").where(f"NOT {WITHDRAWN}").select(*rows.columns)

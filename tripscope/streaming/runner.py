@@ -6,7 +6,6 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripscope.scaling.lineage import checkpoint
 from tripscope.schemas import TABLES, ddl
 from tripscope.sources.stored import Change
 
@@ -38,23 +37,24 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
 
 def start(
     rows: DataFrame,
-    store: Callable[[DataFrame, Change], None],
+    store: Callable[[DataFrame, Change], bool],
     output: str,
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to ``store``, resuming from the progress kept in ``<output>/_progress``.
 
-    A batch that is repeated after a stop comes with the same ``Change``, so it is stored once.
+    A batch that is repeated after a stop comes with the same ``Change``, so it is stored once;
+    ``store`` returns whether the batch was new.
     With an ``interval`` such as ``1 minute`` the job runs until it is stopped; without one it ends
     when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Spark commits a batch's state as the batch is computed. That must happen exactly once,
-        # even if the batch is stored already or is read several times.
-        store(checkpoint(batch), Change("stream", number))
+        if not store(batch, Change("stream", number)):
+            # Spark saves a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     return (
         rows.writeStream.outputMode(mode)

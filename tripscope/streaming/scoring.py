@@ -8,6 +8,7 @@ from tripscope.models.features import LABEL, tip_features
 from tripscope.operators.cleaning import clean
 from tripscope.operators.parsing import parse_trips
 from tripscope.operators.zones import ZoneMap
+from tripscope.scaling.lineage import checkpoint
 from tripscope.sources.stored import Change, StoredTable
 from tripscope.streaming.runner import LiveTable, start
 
@@ -19,8 +20,9 @@ class ScoreBoard:
         self.predictions = StoredTable(spark, f"{root}/predictions")
         self._sums = StoredTable(spark, f"{root}/error_sums")
 
-    def append(self, scored: DataFrame, change: Change) -> None:
-        """Add a batch of predictions, unless ``change`` has been applied before."""
+    def append(self, scored: DataFrame, change: Change) -> bool:
+        """Add a batch of predictions. False if ``change`` has been applied before."""
+        scored = checkpoint(scored)
         self.predictions.append(scored.drop("baseline"), change)
         sums = scored.groupBy("pickup_date").agg(
             F.expr("count(*) AS n_trips"),
@@ -28,7 +30,7 @@ class ScoreBoard:
             F.expr(f"sum(abs({LABEL} - baseline)) AS baseline_error"),
             F.expr(f"sum(abs({LABEL} - prediction)) AS model_error"),
         )
-        self._sums.append(sums, change)
+        return self._sums.append(sums, change)
 
     def read(self) -> DataFrame:
         """Per pickup date, the mean tip and the mean absolute errors of baseline and model."""

@@ -45,7 +45,8 @@ def conflicts(
         .select("license", *TRIP_ORDER, "zone", "period", _folder())
     )
 
-    def update(batch: DataFrame, change: Change) -> None:
+    def update(batch: DataFrame, change: Change) -> bool:
+        batch = checkpoint(batch)
         history.append(batch.withColumn("batch", F.lit(change.number).cast("long")), change)
         gaps = idle_gaps(_around(batch, history.read()), of_next=["trip_id", "period", "batch"])
         changed = gaps.where(f"{change.number} IN (batch, next_batch) AND next_period - period <= 1")
@@ -54,7 +55,7 @@ def conflicts(
         news = changed.where(f"{is_conflict} OR batch < {change.number}").selectExpr(
             "trip_id", "next_trip_id", "license", "zone", "gap_seconds", f"NOT {is_conflict} AS {WITHDRAWN}"
         )
-        table.upsert(news, change)
+        return table.upsert(news, change)
 
     return LiveTable(start(arrivals, update, output, interval), table)
 
@@ -83,18 +84,17 @@ def driver_shifts(
     key = ["license", "shift_start"]
     table = KeyedTable(trips.sparkSession, output, key)
 
-    def update(batch: DataFrame, change: Change) -> None:
+    def update(batch: DataFrame, change: Change) -> bool:
         spans = work_spans(batch, max_break)
         if not table.exists():
-            table.upsert(join_spans(spans, max_break).drop("shift_no"), change)
-            return
-        active = batch.selectExpr("license AS active").distinct()
+            return table.upsert(join_spans(spans, max_break).drop("shift_no"), change)
+        spans = checkpoint(spans)
+        active = spans.selectExpr("license AS active").distinct()
         known = checkpoint(table.read().join(active, F.expr("license <=> active"), "semi"))
         joined = join_spans(known.unionByName(spans), max_break).drop("shift_no")
-        table.upsert(_differences(known, joined, key), change)
+        return table.upsert(_differences(known, joined, key), change)
 
-    columns = ["license", "pickup_ts", "dropoff_ts", "total_amount", "trip_distance"]
-    return LiveTable(start(clean(trips).select(*columns), update, output, interval), table)
+    return LiveTable(start(clean(trips), update, output, interval), table)
 
 
 def _differences(known: DataFrame, joined: DataFrame, key: list[str]) -> DataFrame:
