@@ -91,7 +91,9 @@ def random_trips(count: int, seed: int = 0, span: int = 200_000) -> list[dict]:
             license=random.choice(["HOT", "HOT", "HOT", None, "a", "A", "A ", ""]),
             total_amount=random.randrange(-4, 80) / 4,
         )
-        rows.append({**(trip(500, 530, license="HOT") if number % 5 == 0 else row), "trip_id": number})
+        rows.append(
+            {**(trip(500, 530, license="HOT") if number % 5 == 0 else row), "trip_id": number}
+        )
     random.shuffle(rows)
     return rows
 
@@ -122,7 +124,9 @@ def merged_row(**cells) -> dict:
 
 def merged_rows(spark: SparkSession, *rows: Mapping) -> DataFrame:
     """A table of merged rows, numbered from 1 unless a row brings its own id."""
-    return table(spark, "merged_rows", [{"row_id": number, **row} for number, row in enumerate(rows, 1)])
+    return table(
+        spark, "merged_rows", [{"row_id": number, **row} for number, row in enumerate(rows, 1)]
+    )
 
 
 def ring(x1: float, y1: float, x2: float, y2: float) -> list:
@@ -143,7 +147,12 @@ def polygon(*rings: list) -> dict:
 def shapes(spark: SparkSession, geometries: Iterable[dict | None]) -> DataFrame:
     """A table of map features, numbered from 0."""
     rows = [
-        {"shape_id": number, "sheet_id": 1, "layer": "lot", "geometry_json": shape and json.dumps(shape)}
+        {
+            "shape_id": number,
+            "sheet_id": 1,
+            "layer": "lot",
+            "geometry_json": shape and json.dumps(shape),
+        }
         for number, shape in enumerate(geometries)
     ]
     return table(spark, "shapes", rows)
@@ -163,7 +172,7 @@ def features(spark: SparkSession, *zones: tuple[int, str, dict]) -> DataFrame:
 
 
 def zone_features(spark: SparkSession) -> DataFrame:
-    """West, with a lake and an island in it; East, which it borders; and Cape, which overlaps East."""
+    """West, with an island in a lake; East, which it borders; and Cape, which overlaps East."""
     cape = [[-73.9, 40.7], [-73.6, 40.7], [-73.9, 41.0], [-73.9, 40.7]]
     return features(
         spark,

@@ -33,7 +33,11 @@ class Shape:
         """Where the point lies."""
         y = point[1]
         above, below = math.ceil(y), math.floor(y)
-        level = [(a, b) for a, b in self.segments if min(a[1], b[1]) <= below and above <= max(a[1], b[1])]
+        level = [
+            (a, b)
+            for a, b in self.segments
+            if min(a[1], b[1]) <= below and above <= max(a[1], b[1])
+        ]
         if any(_on(point, segment) for segment in level):
             return BOUNDARY if self.dim == 2 or self.ends.count(point) % 2 else INTERIOR
         crossings = sum(
@@ -60,8 +64,12 @@ def relations(a: Shape, b: Shape) -> set[str]:
     if all(EXTERIOR in places for places in found):
         return set()
     inner = found.get((INTERIOR, INTERIOR), -1)
-    a_out = not _covers(b.box, a.box) or any((place, EXTERIOR) in found for place in (INTERIOR, BOUNDARY))
-    b_out = not _covers(a.box, b.box) or any((EXTERIOR, place) in found for place in (INTERIOR, BOUNDARY))
+    a_out = not _covers(b.box, a.box) or any(
+        (place, EXTERIOR) in found for place in (INTERIOR, BOUNDARY)
+    )
+    b_out = not _covers(a.box, b.box) or any(
+        (EXTERIOR, place) in found for place in (INTERIOR, BOUNDARY)
+    )
     holds = {
         "meets": True,
         "touches": inner < 0,
@@ -94,7 +102,9 @@ def route_crosses(route: Shape, polygon: Shape) -> bool:
     (segment,) = route.segments
     cuts = {*segment, *(a for a, _ in polygon.segments if _on(a, segment))}
     cuts.update(point for edge in polygon.segments if (point := _crossing(edge, segment)))
-    middles = [(Fraction(p[0] + q[0], 2), Fraction(p[1] + q[1], 2)) for p, q in pairwise(sorted(cuts))]
+    middles = [
+        (Fraction(p[0] + q[0], 2), Fraction(p[1] + q[1], 2)) for p, q in pairwise(sorted(cuts))
+    ]
     return {INTERIOR, EXTERIOR} <= set(map(polygon.locate, middles))
 
 
@@ -104,7 +114,7 @@ def boxes_near(a, b, degrees: float = 0) -> bool:
 
 
 def _samples(a: Shape, b: Shape):
-    """Points with the dimension of the piece they stand for, lowest first, around the common box."""
+    """Points around the common box with the dimension of their piece, lowest first."""
     left, bottom = (max(a.box[i], b.box[i]) - 1 for i in (0, 1))
     right, top = (min(a.box[i], b.box[i]) + 1 for i in (2, 3))
     window = (left, bottom, right, top)

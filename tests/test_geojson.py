@@ -18,7 +18,14 @@ from tripscope.sources.geojson_writer import Collections, write_features, write_
 from tripscope.sources.quarantine import accepted, rejected
 from tripscope.sources.tables import small_table
 
-DEPTHS = {"Point": 0, "MultiPoint": 1, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
+DEPTHS = {
+    "Point": 0,
+    "MultiPoint": 1,
+    "LineString": 1,
+    "MultiLineString": 2,
+    "Polygon": 2,
+    "MultiPolygon": 3,
+}
 POINT = geometry("Point", [-74.000001, 40.5, 12.0])
 VALID = [
     POINT,
@@ -26,7 +33,9 @@ VALID = [
     geometry("LineString", ring(0, 0, 1, 1)),
     geometry("MultiLineString", [[[0, 0], [1, 1]], [[2, 2], [3, 3]]]),
     polygon(ring(0, 0, 4, 4)[::-1], ring(1, 1, 2, 2)[::-1]),
-    geometry("MultiPolygon", [[ring(-74, 40, -74.000001, 40.000002)], [ring(5, 5, 5.000001, 5.000001)]]),
+    geometry(
+        "MultiPolygon", [[ring(-74, 40, -74.000001, 40.000002)], [ring(5, 5, 5.000001, 5.000001)]]
+    ),
     geometry("Point", []),
 ]
 INVALID = [
@@ -73,7 +82,11 @@ def positions_of(shape: dict) -> list:
 
 def outline(shape: dict) -> tuple:
     found = positions_of(shape)
-    box = [float(end(p[axis] for p in found)) if found else None for end in (min, max) for axis in (0, 1)]
+    box = [
+        float(end(p[axis] for p in found)) if found else None
+        for end in (min, max)
+        for axis in (0, 1)
+    ]
     return shape["type"], len(found), *box
 
 
@@ -92,11 +105,16 @@ def test_area_is_exact_for_tiny_shapes_far_from_the_origin(spark):
 def test_one_bad_member_rejects_its_whole_file(spark):
     bodies = [json.dumps({"geometries": [POINT, bad]}) for bad in INVALID]
     screened = screen_geometries(documents(spark, "geometry_collection", bodies))
-    assert_rows(screened.select("file_id", "reject.cause"), [(n, "geometry 1 is not valid") for n in range(len(INVALID))])
+    assert_rows(
+        screened.select("file_id", "reject.cause"),
+        [(n, "geometry 1 is not valid") for n in range(len(INVALID))],
+    )
 
 
 def test_bad_files_are_told_apart_by_cause(spark):
-    good = json.dumps({"type": "Export", "features": [{"id": "é", "properties": {"a": None}, "geometry": POINT}]})
+    good = json.dumps(
+        {"type": "Export", "features": [{"id": "é", "properties": {"a": None}, "geometry": POINT}]}
+    )
     causes = {
         None: "not JSON",
         "": "not JSON",
@@ -105,38 +123,71 @@ def test_bad_files_are_told_apart_by_cause(spark):
         good + "] ": "not JSON",
         "[]": "no features array",
         '{"features": null}': "no features array",
-        json.dumps({"features": [{"properties": "{}", "geometry": POINT}]}): "feature 0 has no properties object",
-        json.dumps({"features": [{"properties": {}, "geometry": None}]}): "feature 0 has no valid geometry",
+        json.dumps(
+            {"features": [{"properties": "{}", "geometry": POINT}]}
+        ): "feature 0 has no properties object",
+        json.dumps(
+            {"features": [{"properties": {}, "geometry": None}]}
+        ): "feature 0 has no valid geometry",
     }
-    screened = screen_features(documents(spark, "feature_collection", [good, '{"features": []}', *causes]))
+    screened = screen_features(
+        documents(spark, "feature_collection", [good, '{"features": []}', *causes])
+    )
     assert_rows(rejected(screened).select("body", "cause"), causes.items())
-    assert_rows(accepted(screened).selectExpr("feature_id", "properties_json", "geometry.srid"), [('"é"', '{"a":null}', 4326)])
+    assert_rows(
+        accepted(screened).selectExpr("feature_id", "properties_json", "geometry.srid"),
+        [('"é"', '{"a":null}', 4326)],
+    )
 
 
 def test_features_and_geometries_make_a_round_trip_one_per_line(spark, tmp_path):
-    written = [{"type": "Feature", "properties": {"n": [n, {"é": None}]}, "geometry": g} for n, g in enumerate(VALID)]
+    written = [
+        {"type": "Feature", "properties": {"n": [n, {"é": None}]}, "geometry": g}
+        for n, g in enumerate(VALID)
+    ]
     written[0]["id"], written[1]["id"] = 7, "7"
-    features = accepted(screen_features(documents(spark, "feature", [json.dumps(f, indent=1) for f in written])))
-    assert list(map(json.loads, lines_in(write_features(features, str(tmp_path / "features"))))) == written
+    features = accepted(
+        screen_features(documents(spark, "feature", [json.dumps(f, indent=1) for f in written]))
+    )
+    assert list(
+        map(json.loads, lines_in(write_features(features, str(tmp_path / "features"))))
+    ) == written
 
     stored = write_geometries(features, str(tmp_path / "geometries"))
-    again = accepted(screen_geometries(read_documents(spark, stored.folders()[0], "geometry", per_line=True)))
+    again = accepted(
+        screen_geometries(read_documents(spark, stored.folders()[0], "geometry", per_line=True))
+    )
     assert_rows(again.select("geometry"), rows_of(features.select("geometry")))
 
 
-def test_a_large_collection_is_written_in_pages_that_join_to_one_document(spark, tmp_path, either_plan):
+def test_a_large_collection_is_written_in_pages_that_join_to_one_document(
+    spark, tmp_path, either_plan
+):
     groups = {"large": range(45), None: range(45, 65), 'a "small" one': range(65, 68)}
-    rows = [(name, n, json.dumps(geometry("Point", [n, 0]))) for name in groups for n in reversed(groups[name])]
+    rows = [
+        (name, n, json.dumps(geometry("Point", [n, 0])))
+        for name in groups
+        for n in reversed(groups[name])
+    ]
     collections = Collections(spark, str(tmp_path), "GeometryCollection")
-    collections.write(small_table(spark, rows, {"name": "STRING", "n": "INT", "member": "STRING"}), ["name"], ["n"], 10)
+    collections.write(
+        small_table(spark, rows, {"name": "STRING", "n": "INT", "member": "STRING"}),
+        ["name"],
+        ["n"],
+        page_bytes=420,
+    )
 
     text, found = "".join(lines_in(collections.table)), {}
     while text:
         document, end = json.JSONDecoder().raw_decode(text)
-        found[document["group"]["name"]], text = [g["coordinates"][0] for g in document["geometries"]], text[end:]
+        found[document["group"]["name"]], text = [
+            g["coordinates"][0] for g in document["geometries"]
+        ], text[end:]
     assert found == {name: list(numbers) for name, numbers in groups.items()}
     assert_rows(
-        collections.read("name STRING").selectExpr("name", "position", "variant_get(member, '$.coordinates[0]', 'int')"),
+        collections.read("name STRING").selectExpr(
+            "name", "position", "variant_get(member, '$.coordinates[0]', 'int')"
+        ),
         [(name, position, n) for name in groups for position, n in enumerate(groups[name])],
     )
 
@@ -153,24 +204,40 @@ def test_properties_are_not_coerced_between_json_types(spark):
     }
     rows = small_table(spark, [(text,) for text in cases], {"text": "STRING"})
     properties = parse_properties("text")
-    typed = [feature_property(properties, "k", kind) for kind in ("int", "double", "string", "boolean")]
-    assert_rows(rows.select("text", has_property(properties, "k"), *typed), [(text, *cases[text]) for text in cases])
+    typed = [
+        feature_property(properties, "k", kind) for kind in ("int", "double", "string", "boolean")
+    ]
+    assert_rows(
+        rows.select("text", has_property(properties, "k"), *typed),
+        [(text, *cases[text]) for text in cases],
+    )
     with pytest.raises(PySparkException, match="lacks the int property k"):
         rows.select(feature_property(properties, "k", "int", required=True)).collect()
 
 
 def test_reading_the_test_documents_agrees_with_the_json_module(spark, data_dir):
     features, geometries, bad = [], [], []
-    for file_id, kind, body in rows_of(duckdb_table("SELECT file_id, kind, body FROM geojson_files", data_dir)):
+    for file_id, kind, body in rows_of(
+        duckdb_table("SELECT file_id, kind, body FROM geojson_files", data_dir)
+    ):
         try:
             document = json.loads(body)
-            array = {"feature_collection": "features", "geometry_collection": "geometries"}.get(kind)
+            array = {
+                "feature_collection": "features",
+                "geometry_collection": "geometries",
+            }.get(kind)
             members = enumerate(document[array] + [] if array else [document])
             if kind.startswith("geometry"):
                 geometries += [(file_id, index, *outline(shape)) for index, shape in members]
             else:
                 features += [
-                    (file_id, index, compact(f.get("id")), len(f["properties"].keys()), *outline(f["geometry"]))
+                    (
+                        file_id,
+                        index,
+                        compact(f.get("id")),
+                        len(f["properties"].keys()),
+                        *outline(f["geometry"]),
+                    )
                     for index, f in members
                 ]
         except (AttributeError, KeyError, TypeError, ValueError):
@@ -186,7 +253,9 @@ def compact(value) -> str | None:
 
 def test_exports_read_back_as_the_shapes_they_came_from(spark, data_dir):
     sheets, layers = defaultdict(list), defaultdict(list)
-    for row in duckdb_table("FROM shapes WHERE geometry_json IS NOT NULL ORDER BY shape_id", data_dir).to_pylist():
+    for row in duckdb_table(
+        "FROM shapes WHERE geometry_json IS NOT NULL ORDER BY shape_id", data_dir
+    ).to_pylist():
         feature = {"type": "Feature", "properties": json.loads(row["properties_json"])}
         feature["geometry"] = json.loads(row["geometry_json"])
         if row["feature_id"]:
@@ -195,11 +264,17 @@ def test_exports_read_back_as_the_shapes_they_came_from(spark, data_dir):
         layers[row["sheet_id"], row["layer"]].append(feature["geometry"])
 
     features = rows_of(geojson.write_features(spark, data_dir))
-    assert sorted(row[:2] for row in features) == sorted((key, i) for key in sheets for i in range(len(sheets[key])))
+    assert sorted(row[:2] for row in features) == sorted(
+        (key, i) for key in sheets for i in range(len(sheets[key]))
+    )
     for sheet, index, *described, text in features:
         source = sheets[sheet][index]
         assert json.loads(text) == source
-        assert described == [compact(source.get("id")), len(source["properties"]), *outline(source["geometry"])[:2]]
+        assert described == [
+            compact(source.get("id")),
+            len(source["properties"]),
+            *outline(source["geometry"])[:2],
+        ]
 
     geometries = rows_of(geojson.write_geometries(spark, data_dir))
     assert len({row[:3] for row in geometries}) == len(geometries) == len(features)

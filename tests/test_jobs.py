@@ -57,7 +57,9 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tm
         stored.read()
     assert stored.append(spark.range(2), Change("first"))
     with pytest.raises(Exception, match="made to fail"):
-        stored.append(spark.range(10, 20).where("id < 19 OR raise_error('made to fail')"), Change("second"))
+        stored.append(
+            spark.range(10, 20).where("id < 19 OR raise_error('made to fail')"), Change("second")
+        )
     assert_rows(stored.read(), [(0,), (1,)])
 
     reopened = StoredTable(spark, str(tmp_path))
@@ -79,8 +81,12 @@ def test_replacing_a_table_removes_no_file(spark, tmp_path):
 def test_upserts_update_withdraw_and_survive_folding(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
     expected = {}
-    for number, (key, withdrawn) in enumerate([("a", False), (None, False), ("a", True), (None, False), ("a", False)]):
-        row = small_table(spark, [(key, number, withdrawn)], {"key": "STRING", "n": "INT", WITHDRAWN: "BOOLEAN"})
+    for number, (key, withdrawn) in enumerate(
+        [("a", False), (None, False), ("a", True), (None, False), ("a", False)]
+    ):
+        row = small_table(
+            spark, [(key, number, withdrawn)], {"key": "STRING", "n": "INT", WITHDRAWN: "BOOLEAN"}
+        )
         assert keyed.upsert(row, Change("test", number))
         expected = {k: n for k, n in {**expected, key: number}.items() if k != key or not withdrawn}
         assert_rows(keyed.read(), expected.items())
@@ -90,14 +96,23 @@ def test_upserts_update_withdraw_and_survive_folding(spark, tmp_path):
 def test_csv_keeps_every_value_and_null(spark, tmp_path):
     columns = {"text": "STRING", "n": "INT", "time": "TIMESTAMP_NTZ", "x": "DOUBLE"}
     plain = [("a", 1, datetime(2013, 3, 10, 2, 30), -74.000001), (None, None, None, None)]
-    awkward = [(text, 0, None, 1e-7) for text in ("", " padded ", 'a,"b"\\', "two\nlines", "a\r\nb", "#", "NULL")]
+    awkward = [
+        (text, 0, None, 1e-7)
+        for text in ("", " padded ", 'a,"b"\\', "two\nlines", "a\r\nb", "#", "NULL")
+    ]
     stored = write_csv(small_table(spark, plain + awkward, columns).coalesce(1), str(tmp_path))
     assert_rows(stored.read(), plain + awkward)
     (file,) = tmp_path.rglob("part-*")
-    assert file.read_text().splitlines()[:3] == ["text,n,time,x", "a,1,2013-03-10 02:30:00,-74.000001", ",,,"]
+    assert file.read_text().splitlines()[:3] == [
+        "text,n,time,x",
+        "a,1,2013-03-10 02:30:00,-74.000001",
+        ",,,",
+    ]
 
 
-def test_files_are_prepared_and_analysed_and_a_rerun_doubles_nothing(spark, tmp_path, zone_file, capsys):
+def test_files_are_prepared_and_analysed_and_a_rerun_doubles_nothing(
+    spark, tmp_path, zone_file, capsys
+):
     rows = a_working_day(240)
     trip_file = write_file(tmp_path / "trips.csv", TRIP_FILE, rows, "too,few")
     fare_file = write_file(tmp_path / "fares.csv", FARE_FILE, rows)
@@ -106,13 +121,16 @@ def test_files_are_prepared_and_analysed_and_a_rerun_doubles_nothing(spark, tmp_
         run(spark, "prepare", trip_file, fare_file, prepared, "--fraction", fraction)
         assert csv_table(spark, f"{prepared}/merged").read().count() == 240 * fraction
     assert_rows(
-        ScreenedTable(spark, f"{prepared}/trip_lines").quarantine(), [("trips.csv", "too,few", "2 fields instead of 14")]
+        ScreenedTable(StoredTable(spark, f"{prepared}/trip_lines")).quarantine(),
+        [("trips.csv", "too,few", "2 fields instead of 14")],
     )
 
     # One report is there already, as after a run that stopped halfway.
     StoredTable(spark, f"{reports}/tip_histogram").replace(spark.range(99).toDF("n_trips"))
     run(spark, "analyse", prepared / "merged", zone_file, reports)
-    totals = control_totals({name: StoredTable(spark, f"{reports}/{name}") for name in CONTROL_COLUMNS})
+    totals = control_totals(
+        {name: StoredTable(spark, f"{reports}/{name}") for name in CONTROL_COLUMNS}
+    )
     found = {name: (n_rows, total) for name, n_rows, total in rows_of(totals)}
     assert found["duration_histogram"] == found["trips_by_zone"] == (1, 120)
     assert (found["tip_histogram"], found["tip_prediction_report"]) == ((15, 120), (3, 360))
@@ -122,21 +140,30 @@ def test_files_are_prepared_and_analysed_and_a_rerun_doubles_nothing(spark, tmp_
 
 
 def test_ingest_quarantines_bad_rows_unless_it_is_strict(spark, tmp_path):
-    merged = write_file(tmp_path / "merged.csv", MERGED_FILE, [merged_row(), merged_row(), merged_row(tip_amount="err")])
+    merged = write_file(
+        tmp_path / "merged.csv",
+        MERGED_FILE,
+        [merged_row(), merged_row(), merged_row(tip_amount="err")],
+    )
     for _ in range(2):
         run(spark, "ingest", merged, tmp_path / "trips")
     with pytest.raises(Exception, match="unreadable tip_amount"):
         run(spark, "ingest", merged, tmp_path / "trips", "--strict")
-    stored = ScreenedTable(spark, str(tmp_path / "trips"))
+    stored = ScreenedTable(StoredTable(spark, str(tmp_path / "trips")))
     assert stored.read().select("trip_id").distinct().count() == stored.read().count() == 2
-    assert_rows(stored.quarantine().select("tip_amount", "cause"), [("err", "unreadable tip_amount")])
+    assert_rows(
+        stored.quarantine().select("tip_amount", "cause"), [("err", "unreadable tip_amount")]
+    )
 
 
 def test_a_model_is_trained_and_applied_from_the_command_line(spark, tmp_path, zone_file):
     merged = write_file(tmp_path / "merged.csv", MERGED_FILE, a_working_day(60))
     run(spark, "train", merged, zone_file, tmp_path / "model", "--kind", "linear")
     run(spark, "score", merged, zone_file, tmp_path / "model", tmp_path / "scores")
-    errors = [abs(tip - guess) for _, tip, guess in rows_of(StoredTable(spark, str(tmp_path / "scores")).read())]
+    errors = [
+        abs(tip - guess)
+        for _, tip, guess in rows_of(StoredTable(spark, str(tmp_path / "scores")).read())
+    ]
     assert len(errors) == 60 and max(errors) < 0.5
 
 
@@ -147,7 +174,7 @@ def test_a_query_is_written_from_the_command_line(spark, small_data_dir, tmp_pat
 
 def test_an_unreadable_zone_map_fails(spark, zone_file):
     zone_file.write_text(zone_file.read_text()[:-5])
-    with pytest.raises(PySparkException, match="cannot read the zone map: not JSON"):
+    with pytest.raises(PySparkException, match="zones.geojson: not JSON"):
         read_zone_map(spark, str(zone_file))
 
 
@@ -155,7 +182,9 @@ def test_a_delivery_is_added_once_under_new_ids(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     deliveries.add_trips(stored, trips(spark, trip(), trip(license=None)), "january")
     for _ in range(2):
-        deliveries.load_delivery(stored, table(spark, "raw_trips", [{}, {}]), table(spark, "raw_fares", [{}]), "march")
+        deliveries.load_delivery(
+            stored, table(spark, "raw_trips", [{}, {}]), table(spark, "raw_fares", [{}]), "march"
+        )
     assert stored.read().select("trip_id").distinct().count() == 4
     assert_rows(
         deliveries.daily_summary(stored, "march"),
@@ -167,8 +196,14 @@ def test_profit_upserts_count_each_delivery_once(spark, tmp_path):
     months = {"january": ["A", None], "february": [None, "B"]}
     for month in ("january", "february", "january", "february"):
         rides = trips(spark, *[trip(license=name) for name in months[month]])
-        deliveries.upsert_driver_profit(StoredTable(spark, str(tmp_path)), rides, month, cost_per_mile=1)
+        deliveries.upsert_driver_profit(
+            StoredTable(spark, str(tmp_path)), rides, month, cost_per_mile=1
+        )
     assert_rows(
         StoredTable(spark, str(tmp_path)).read(),
-        [("A", 1, 10.0, 1.0, 9.0, "unchanged"), (None, 2, 20.0, 2.0, 18.0, "updated"), ("B", 1, 10.0, 1.0, 9.0, "inserted")],
+        [
+            ("A", 1, 10.0, 1.0, 9.0, "unchanged"),
+            (None, 2, 20.0, 2.0, 18.0, "updated"),
+            ("B", 1, 10.0, 1.0, 9.0, "inserted"),
+        ],
     )

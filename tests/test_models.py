@@ -20,7 +20,9 @@ from tripscope.sources.tables import small_table
 
 def test_encoding_orders_by_frequency_and_zeroes_the_unknown(spark):
     columns = {"kind": "STRING", "miles": "DOUBLE", "blank": "STRING"}
-    known = small_table(spark, [(kind, 2.0, None) for kind in ("z", "z", "a", "B", "", None, None, None)], columns)
+    known = small_table(
+        spark, [(kind, 2.0, None) for kind in ("z", "z", "a", "B", "", None, None, None)], columns
+    )
     encoder = fit_encoder(known, ["kind", "blank", "miles"])
     assert encoder.terms == ["kind=z", "kind=", "kind=B", "kind=a", "miles"]
     new = small_table(spark, [("B", 1.0, None), ("unseen", 2.0, "x"), (None, 3.0, None)], columns)
@@ -32,7 +34,9 @@ def test_encoding_orders_by_frequency_and_zeroes_the_unknown(spark):
 
 def test_rare_missing_and_unreadable_rate_codes_are_pooled(spark):
     codes = ["1"] * 194 + [" +2", "02", "5", None, "1.0", "err"]
-    grouped = with_rate_group(small_table(spark, [(code,) for code in codes], {"rate_code": "STRING"}))
+    grouped = with_rate_group(
+        small_table(spark, [(code,) for code in codes], {"rate_code": "STRING"})
+    )
     assert_rows(grouped.groupBy("rate_group").count(), [("1", 194), ("2", 2), ("other", 4)])
 
 
@@ -40,15 +44,24 @@ def test_a_planted_rule_is_learnt_saved_and_applied_to_unseen_categories(spark,
     random = Random(0)
 
     def ride(fare: float, **columns) -> dict:
-        return trip(dropoff=random.choice([WEST, EAST]), tip_amount=0.2 * fare, total_amount=1.2 * fare, **columns)
+        return trip(
+            dropoff=random.choice([WEST, EAST]),
+            tip_amount=0.2 * fare,
+            total_amount=1.2 * fare,
+            **columns,
+        )
 
     known = tip_features(trips(spark, *[ride(random.uniform(5, 50)) for _ in range(200)]), zones)
     model = regression.train(known, regression.linear(l1_share=0, penalty=1e-6))
     model.save(str(tmp_path / "model"))
-    new = tip_features(trips(spark, ride(30.0, payment_type="NEW", vendor_id=None), ride(-10.0)), zones)
+    new = tip_features(
+        trips(spark, ride(30.0, payment_type="NEW", vendor_id=None), ride(-10.0)), zones
+    )
     predicted = rows_of(model.transform(new).select("trip_id", "prediction"))
     assert [tip for _, tip in predicted] == pytest.approx([6, 0], abs=0.01)
-    assert rows_of(PipelineModel.load(str(tmp_path / "model")).transform(new).select("trip_id", "prediction")) == predicted
+    assert rows_of(
+        PipelineModel.load(str(tmp_path / "model")).transform(new).select("trip_id", "prediction")
+    ) == predicted
 
 
 def test_training_needs_rows(spark, zones):
@@ -56,7 +69,9 @@ def test_training_needs_rows(spark, zones):
         regression.train(tip_features(trips(spark), zones), regression.linear(0))
 
 
-@pytest.mark.parametrize("query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model])
+@pytest.mark.parametrize(
+    "query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model]
+)
 def test_tuned_models_beat_the_mean_on_held_out_trips(spark, data_dir, query):
     rows = query(spark, data_dir).toArrow().to_pandas()
     train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
@@ -80,7 +95,9 @@ def test_grid_search_chooses_the_lowest_error_of_each_kind(spark, data_dir):
     scores = models.tune_tip_models(spark, data_dir).toArrow().to_pandas()
     assert scores.groupby("model").size().to_dict() == {"forest": 9, "linear": 3}
     assert set(scores.index[scores.chosen]) == set(scores.groupby("model").validation_mae.idxmin())
-    deep, shallow = (scores.validation_mae[scores.candidate.str.startswith(f"depth={d}")] for d in (5, 1))
+    deep, shallow = (
+        scores.validation_mae[scores.candidate.str.startswith(f"depth={d}")] for d in (5, 1)
+    )
     assert deep.max() < shallow.min()
 
 
@@ -89,11 +106,15 @@ def test_coefficients_are_as_good_as_those_of_coordinate_descent(spark, data_dir
     terms = models.linear_tip_coefficients(spark, data_dir).toArrow().to_pandas().set_index("term")
     intercept, terms = terms.coefficient["intercept"], terms.drop("intercept")
     parts = [term.partition("=") for term in terms.index]
-    x = np.column_stack([rows[name] == value if is_category else rows[name] for name, is_category, value in parts])
+    x = np.column_stack(
+        [rows[name] == value if is_category else rows[name] for name, is_category, value in parts]
+    )
     y, deviations = rows.tip_amount.to_numpy(), x.std(axis=0, ddof=1)
     assert terms.std_dev.to_numpy() == pytest.approx(deviations)
 
-    scaled, weights, residual = (x - x.mean(axis=0)) / deviations, np.zeros(len(terms)), y - y.mean()
+    scaled, weights, residual = (
+        x - x.mean(axis=0)
+    ) / deviations, np.zeros(len(terms)), y - y.mean()
     for index in list(range(len(terms))) * 30:
         residual = residual + scaled[:, index] * weights[index]
         pull = scaled[:, index] @ residual / len(y)
@@ -101,12 +122,18 @@ def test_coefficients_are_as_good_as_those_of_coordinate_descent(spark, data_dir
         residual = residual - scaled[:, index] * weights[index]
     best = (residual**2).mean() / 2 + 0.1 * np.abs(weights).sum()
     found = terms.coefficient.to_numpy()
-    assert ((y - intercept - x @ found) ** 2).mean() / 2 + 0.1 * np.abs(found) @ deviations < 1.001 * best
+    assert (
+        (y - intercept - x @ found) ** 2
+    ).mean() / 2 + 0.1 * np.abs(found) @ deviations < 1.001 * best
 
 
 def test_next_months_tips_are_predicted_better_than_by_the_mean(spark, data_dir):
-    ((mean,),) = rows_of(duckdb_table(f"WITH {shared_sql.CLEAN} SELECT avg(tip_amount) FROM clean", data_dir))
-    new = duckdb_table(f"WITH {shared_sql.CLEAN_PARSED} SELECT trip_id, tip_amount FROM clean", data_dir)
+    ((mean,),) = rows_of(
+        duckdb_table(f"WITH {shared_sql.CLEAN} SELECT avg(tip_amount) FROM clean", data_dir)
+    )
+    new = duckdb_table(
+        f"WITH {shared_sql.CLEAN_PARSED} SELECT trip_id, tip_amount FROM clean", data_dir
+    )
     scored = models.score_new_trips(spark, data_dir).toArrow()
     assert_rows(scored.drop_columns("prediction"), rows_of(new))
     rows = scored.to_pandas()
@@ -115,7 +142,8 @@ def test_next_months_tips_are_predicted_better_than_by_the_mean(spark, data_dir)
 
 def test_cluster_centres_are_the_means_of_their_nearest_pickups(spark, data_dir):
     in_city = "x > -74.2 AND x < -73.6 AND y > 40.5 AND y < 41"
-    pickups = f"WITH {shared_sql.CLEAN} SELECT pickup_x AS x, pickup_y AS y FROM clean WHERE {in_city}"
+    pickups = f"""WITH {shared_sql.CLEAN}
+        SELECT pickup_x AS x, pickup_y AS y FROM clean WHERE {in_city}"""
     points = duckdb_table(pickups, data_dir).to_pandas().to_numpy()
     clusters = rows_of(tips.pickup_clusters(spark, data_dir))
     centres = [cluster[1:3] for cluster in clusters]

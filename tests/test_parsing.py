@@ -28,7 +28,9 @@ DOUBLES = {
     "7.": 7.0,
     "1e308": 1e308,
     None: 0.0,
-    **dict.fromkeys(["NaN", "Infinity", "1e999", "9" * 400, "12,5", "$4.0", "1f", "0x1p3", "\t1", "."]),
+    **dict.fromkeys(
+        ["NaN", "Infinity", "1e999", "9" * 400, "12,5", "$4.0", "1f", "0x1p3", "\t1", "."]
+    ),
     "1" * 50_000 + "x": None,
 }
 INTEGERS = {
@@ -40,7 +42,8 @@ INTEGERS = {
 
 
 @pytest.mark.parametrize(
-    ("parse", "cases"), [(cells.parse_time, TIMES), (cells.parse_double, DOUBLES), (cells.parse_int, INTEGERS)]
+    ("parse", "cases"),
+    [(cells.parse_time, TIMES), (cells.parse_double, DOUBLES), (cells.parse_int, INTEGERS)],
 )
 def test_cells_parse_strictly(spark, parse, cases):
     rows = small_table(spark, [(text,) for text in cases], {"cell": "STRING"})
@@ -48,12 +51,18 @@ def test_cells_parse_strictly(spark, parse, cases):
 
 
 def test_missing_cells_get_defaults_and_unused_cells_are_ignored(spark):
-    parsed = parsing.parse_trips(merged_rows(spark, {"hack_license": "", "vendor_id": " v ", "mta_tax": "err"}))
-    assert_rows(parsed, [(1, None, EPOCH, EPOCH, 0.0, 0.0, 0.0, 0.0, " v ", 0, 0.0, 1, None, 0.0, 0.0, 0.0)])
+    parsed = parsing.parse_trips(
+        merged_rows(spark, {"hack_license": "", "vendor_id": " v ", "mta_tax": "err"})
+    )
+    assert_rows(
+        parsed, [(1, None, EPOCH, EPOCH, 0.0, 0.0, 0.0, 0.0, " v ", 0, 0.0, 1, None, 0.0, 0.0, 0.0)]
+    )
 
 
 def test_trips_and_rejects_make_up_the_input(spark):
-    raw = merged_rows(spark, merged_row(), merged_row(tip_amount="abc", passenger_count=" 1.0 "), merged_row())
+    raw = merged_rows(
+        spark, merged_row(), merged_row(tip_amount="abc", passenger_count=" 1.0 "), merged_row()
+    )
     good, bad = parsing.split_rejects(raw)
     assert_rows(good.select("trip_id"), [(1,), (3,)])
     assert_rows(
@@ -65,7 +74,9 @@ def test_trips_and_rejects_make_up_the_input(spark):
 def test_strict_mode_fails_on_a_bad_row_only(spark):
     assert parsing.screen_trips(merged_rows(spark, merged_row()), strict=True).count() == 1
     with pytest.raises(PySparkException, match="row 2 has unreadable surcharge"):
-        parsing.screen_trips(merged_rows(spark, merged_row(), merged_row(surcharge="?")), strict=True).count()
+        parsing.screen_trips(
+            merged_rows(spark, merged_row(), merged_row(surcharge="?")), strict=True
+        ).count()
 
 
 def test_funnel_counts_each_row_at_its_first_fault(spark):
@@ -77,17 +88,24 @@ def test_funnel_counts_each_row_at_its_first_fault(spark):
         merged_row(pickup_latitude=None, vendor_id=""),
         merged_row(pickup_datetime=None, dropoff_datetime=None, vendor_id=None),
     )
-    assert_rows(cleaning.cleaning_funnel(parsing.screen_trips(raw)), [("V", 3, 1, 1, 0, 1), (None, 2, 0, 0, 1, 1)])
+    assert_rows(
+        cleaning.cleaning_funnel(parsing.screen_trips(raw)),
+        [("V", 3, 1, 1, 0, 1), (None, 2, 0, 0, 1, 1)],
+    )
 
 
 def test_hours_are_truncated_toward_zero_in_columns_and_in_sql(spark):
-    rides = trips(spark, *[trip(0, seconds) for seconds in (-3600, -3599, 14399, 14400)], trip(pickup=(0, 40)))
+    rides = trips(
+        spark, *[trip(0, seconds) for seconds in (-3600, -3599, 14399, 14400)], trip(pickup=(0, 40))
+    )
     assert_rows(cleaning.duration_histogram(rides), [(-1, 1), (0, 2), (3, 1), (4, 1)])
     assert_rows(cleaning.clean(rides).select("trip_id"), [(2,), (3,)])
     assert_rows(cleaning.filter_duration(rides, 3, 4).select("trip_id"), [(3,), (4,)])
     register_functions(spark)
     register_views(rides=rides)
-    assert_rows(spark.sql("SELECT hours(pickup_ts, dropoff_ts) FROM rides"), [(-1,), (0,), (0,), (3,), (4,)])
+    assert_rows(
+        spark.sql("SELECT hours(pickup_ts, dropoff_ts) FROM rides"), [(-1,), (0,), (0,), (3,), (4,)]
+    )
 
 
 def test_times_in_a_clock_change_are_taken_as_written(spark):
@@ -120,12 +138,19 @@ def test_csv_files_are_typed_by_position_and_bad_lines_set_aside(spark, tmp_path
         (tmp_path / name).write_text("\n".join([" any, 7, header", *GOOD_LINES, "", *BAD_LINES]))
     screened = read_typed_csv(spark, str(tmp_path), COLUMNS)
     assert_rows(accepted(screened), [*GOOD_LINES.values()] * 2)
-    assert_rows(rejected(screened), [(name, *bad) for name in ("one.csv", "two.csv") for bad in BAD_LINES.items()])
+    assert_rows(
+        rejected(screened),
+        [(name, *bad) for name in ("one.csv", "two.csv") for bad in BAD_LINES.items()],
+    )
 
 
 def test_a_table_of_lines_is_read_like_the_files(spark):
     texts = ["a,1,header", *GOOD_LINES, ""]
-    lines = [{"file_name": name, "line_no": no, "line_text": text} for name in ("t_1", "tx1") for no, text in enumerate(texts, 1)]
+    lines = [
+        {"file_name": name, "line_no": no, "line_text": text}
+        for name in ("t_1", "tx1")
+        for no, text in enumerate(texts, 1)
+    ]
     screened = screen_lines(data_lines(table(spark, "csv_lines", lines), "t_"), COLUMNS)
     assert_rows(screened, [(*row, None) for row in GOOD_LINES.values()])
 
@@ -134,6 +159,12 @@ def test_profile_counts_nulls_and_an_empty_table(spark):
     rows = table(spark, "raw_trips", [{"vendor_id": "V", "rate_code": 1}, {"vendor_id": "v"}])
     assert_rows(
         profiling.profile_counts(rows, ["vendor_id", "rate_code"]),
-        [("vendor_id", "V", 1), ("vendor_id", "v", 1), ("rate_code", "1", 1), ("rate_code", None, 1), ("*", None, 2)],
+        [
+            ("vendor_id", "V", 1),
+            ("vendor_id", "v", 1),
+            ("rate_code", "1", 1),
+            ("rate_code", None, 1),
+            ("*", None, 2),
+        ],
     )
     assert_rows(profiling.profile_counts(rows.limit(0), ["vendor_id"]), [("*", None, 0)])

@@ -18,7 +18,9 @@ def test_exact_sample_size_is_rounded_half_to_even(spark, n_rows, kept):
 
 
 def test_exact_sample_depends_only_on_the_rows_and_the_seed(spark):
-    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id) AS a", "IF(id % 3 = 0, 1, NULL) AS b")
+    rows = spark.range(9000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS a", "IF(id % 3 = 0, 1, NULL) AS b"
+    )
     sample = rows_of(sample_exactly(rows))
     with configured(spark, {GROUP_ROWS: "200"}):
         assert_rows(sample_exactly(rows.repartition(5, "a")), sample)
@@ -52,7 +54,8 @@ def test_licenses_are_sampled_with_all_their_trips(spark, data_dir):
 
 
 def test_prepared_csv_is_a_quarter_of_all_pairs(spark, data_dir):
-    files = f"raw_trips AS ({loading.READ_TRIP_FILES_SQL}), raw_fares AS ({loading.READ_FARE_FILES_SQL})"
+    files = f"""raw_trips AS ({loading.READ_TRIP_FILES_SQL}),
+                raw_fares AS ({loading.READ_FARE_FILES_SQL})"""
     pairs = Counter(rows_of(duckdb_table(f"WITH {files}, {shared_sql.PAIRS} FROM pairs", data_dir)))
     sample = Counter(rows_of(loading.prepare_merged_csv(spark, data_dir)))
     assert sample <= pairs
@@ -61,7 +64,10 @@ def test_prepared_csv_is_a_quarter_of_all_pairs(spark, data_dir):
 
 def test_good_and_rejected_lines_are_all_data_lines(spark, data_dir):
     lines = len(duckdb_table("FROM csv_lines WHERE line_no > 1 AND line_text != ''", data_dir))
-    good = sum(len(duckdb_table(sql, data_dir)) for sql in (loading.READ_TRIP_FILES_SQL, loading.READ_FARE_FILES_SQL))
+    good = sum(
+        len(duckdb_table(sql, data_dir))
+        for sql in (loading.READ_TRIP_FILES_SQL, loading.READ_FARE_FILES_SQL)
+    )
     assert loading.rejected_csv_lines(spark, data_dir).count() == lines - good
 
 
@@ -72,6 +78,8 @@ def test_sampled_gain_and_its_error_are_those_of_the_sample(spark, data_dir):
     for hour, group in rows.groupby(rows.pickup_ts.dt.strftime("%H")):
         sample = group.gain[group.sampled]
         assert abs(len(sample) - len(group) / 4) < 2.2 * math.sqrt(len(group))
-        assert abs(sample.mean() - group.gain.mean()) < 5 * group.gain.std() / math.sqrt(len(sample))
+        assert abs(
+            sample.mean() - group.gain.mean()
+        ) < 5 * group.gain.std() / math.sqrt(len(sample))
         expected.append((hour, len(group), len(sample), sample.mean(), sample.sem()))
     assert_rows(profit.sampled_profit_estimate(spark, data_dir), expected)

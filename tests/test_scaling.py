@@ -18,12 +18,17 @@ from tripscope.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
 from tripscope.scaling.ordered import following, max_before, preceding, rows_before, scan_groups
 from tripscope.sources.tables import small_table
 
-FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_PARTITIONS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def largest_share(rows) -> float:
     """The share of the rows that lies in the fullest partition."""
-    counts = [count for _, count in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    counts = [
+        count for _, count in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()
+    ]
     return max(counts) / sum(counts)
 
 
@@ -68,7 +73,9 @@ def test_a_group_of_rows_equal_but_for_their_id_is_sorted_in_many_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_null_safe_join(spark, how):
     left = spark.range(300).selectExpr("id AS l", "nullif(IF(id % 3 > 0, id % 3, id), 2) AS key")
-    right = spark.range(120).selectExpr("id AS r", "nullif(IF(id % 4 > 0, id % 4 * 2, id), 2) AS key")
+    right = spark.range(120).selectExpr(
+        "id AS r", "nullif(IF(id % 4 > 0, id % 4 * 2, id), 2) AS key"
+    )
     plain = left.join(right.toDF("r", "other"), F.expr("key <=> other"), how).drop("other")
     with configured(spark, {GROUP_ROWS: "64"}):
         assert_rows(salted_join(left, right, ["key"], how), rows_of(plain))
@@ -76,7 +83,10 @@ def test_salted_join_equals_a_null_safe_join(spark, how):
 
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_a_hot_join_key_is_spread_over_tasks(spark, hot_side):
-    sides = [spark.range(40_000).selectExpr("id AS l", "7 AS key"), spark.range(2).selectExpr("7 AS key")]
+    sides = [
+        spark.range(40_000).selectExpr("id AS l", "7 AS key"),
+        spark.range(2).selectExpr("7 AS key"),
+    ]
     with configured(spark, FIXED_PARTITIONS):
         assert largest_share(salted_join(sides[hot_side], sides[1 - hot_side], ["key"])) < 0.7
 
@@ -90,7 +100,9 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys):
 
 def test_trips_are_zoned_without_a_shuffle_or_python(spark, small_data_dir, capsys):
     plan = plan_of(zones.assign_zones(spark, small_data_dir), capsys)
-    assert not any(slow in plan for slow in ("hashpartitioning", "Python", "NestedLoop", "Cartesian"))
+    assert not any(
+        slow in plan for slow in ("hashpartitioning", "Python", "NestedLoop", "Cartesian")
+    )
     assert "tip_amount" not in plan
 
 
@@ -103,11 +115,18 @@ def test_cleaning_filters_reach_the_scan(spark, small_data_dir, capsys):
 @pytest.mark.parametrize("remainder", [0, 100_000])
 def test_components_of_a_chain_a_star_and_loose_nodes(spark, remainder):
     chain = Random(1).sample(range(-60, 60), 120)
-    links = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(1001, 1050)], (2000, 2000), (1001, 1000)]
+    links = [
+        *zip(chain, chain[1:]),
+        *[(1000, leaf) for leaf in range(1001, 1050)],
+        (2000, 2000),
+        (1001, 1000),
+    ]
     groups = [set(chain), set(range(1000, 1050)), {2000}, {3000}]
     nodes = small_table(spark, [(node,) for group in groups for node in group], {"node": "BIGINT"})
     with configured(spark, {GROUP_ROWS: str(remainder)}):
-        labelled = with_component(nodes, "node", small_table(spark, links, {"a_id": "BIGINT", "b_id": "BIGINT"}))
+        labelled = with_component(
+            nodes, "node", small_table(spark, links, {"a_id": "BIGINT", "b_id": "BIGINT"})
+        )
     found = defaultdict(set)
     for row in labelled.collect():
         found[row.component].add(row.node)
@@ -125,15 +144,23 @@ def test_components_of_a_chain_a_star_and_loose_nodes(spark, remainder):
         ([], 0.05, (0, None, 0, 0)),
     ],
 )
-def test_discrete_quantile_takes_the_value_at_the_rank_rounded_up(spark, values, quantile, expected):
+def test_discrete_quantile_takes_the_value_at_the_rank_rounded_up(
+    spark, values, quantile, expected
+):
     rows = small_table(spark, [(value,) for value in values], {"v": "INT"})
     assert_rows(discrete_quantile(rows, "v", quantile), [expected])
 
 
 def test_interpolated_quantiles_equal_numpy(spark, either_plan):
     random = Random(2)
-    series = {"many": [random.randrange(40) / 4 for _ in range(150)], None: [1.0, 4.0], "one": [-2.5]}
-    rows = small_table(spark, [(k, v) for k in series for v in series[k]], {"k": "STRING", "v": "DOUBLE"})
+    series = {
+        "many": [random.randrange(40) / 4 for _ in range(150)],
+        None: [1.0, 4.0],
+        "one": [-2.5],
+    }
+    rows = small_table(
+        spark, [(k, v) for k in series for v in series[k]], {"k": "STRING", "v": "DOUBLE"}
+    )
     assert_rows(
         interpolated_quantiles(rows, "v", ["k"], least=0.0, lower=0.25, upper=0.75),
         [(k, len(v), *np.quantile(v, [0, 0.25, 0.75]).tolist()) for k, v in series.items()],

@@ -77,7 +77,10 @@ def crowded_shapes(count: int, seed: int) -> list[dict]:
     def polygons():
         dx, dy, flip = random.randrange(4), random.randrange(4), random.choice([1, -1])
         return [
-            [[place(*(x + dx, y + dy)[::flip]) for x, y in r[:: random.choice([1, -1])]] for r in rings]
+            [
+                [place(*(x + dx, y + dy)[::flip]) for x, y in r[:: random.choice([1, -1])]]
+                for r in rings
+            ]
             for rings in random.choice(_POLYGONS)
         ]
 
@@ -110,8 +113,12 @@ def crowd_set(spark, crowd):
 
 
 def found_relations(related) -> dict[tuple[int, int], set[str]]:
-    named = related.selectExpr("a_id", "b_id", *[f"{sql} AS `{name}`" for name, sql in RELATIONS.items()])
-    return {(row.a_id, row.b_id): {name for name in RELATIONS if row[name]} for row in named.collect()}
+    named = related.selectExpr(
+        "a_id", "b_id", *[f"{sql} AS `{name}`" for name, sql in RELATIONS.items()]
+    )
+    return {
+        (row.a_id, row.b_id): {name for name in RELATIONS if row[name]} for row in named.collect()
+    }
 
 
 def test_hand_worked_relations_and_distances(spark):
@@ -134,7 +141,9 @@ def test_brute_force_agrees_with_the_hand_worked_cases():
 def test_relations_equal_brute_force(spark, either_plan):
     drawn = crowded_shapes(110, seed=2)
     shape_set = ShapeSet(shapes(spark, drawn))
-    originals = {row.id: exact.Shape(drawn[row.id]) for row in shape_set.originals.select("id").collect()}
+    originals = {
+        row.id: exact.Shape(drawn[row.id]) for row in shape_set.originals.select("id").collect()
+    }
     expected = {
         (i, j): names - {"meets"}
         for i, j in combinations(sorted(originals), 2)
@@ -148,7 +157,11 @@ def test_relations_equal_brute_force(spark, either_plan):
 def test_join_within_one_set_includes_copies(crowd, crowd_set, name):
     _, truth = crowd
     ordered = name in ("contains", "within")
-    expected = [(i, j) for (i, j), names in truth.items() if name in names and (i != j if ordered else i < j)]
+    expected = [
+        (i, j)
+        for (i, j), names in truth.items()
+        if name in names and (i != j if ordered else i < j)
+    ]
     pairs = getattr(joins, f"join_{name}")(crowd_set)
     assert_rows(pairs.select("a_id", "b_id"), expected)
 
@@ -174,7 +187,9 @@ def test_each_pair_is_named_by_its_first_relation(crowd, crowd_set):
 def test_distance_join_equals_brute_force(crowd, crowd_set, limit):
     drawn, _ = crowd
     pairs = combinations(enumerate(map(exact.Shape, drawn)), 2)
-    expected = [(i, j, apart) for (i, a), (j, b) in pairs if (apart := exact.distance(a, b)) <= limit]
+    expected = [
+        (i, j, apart) for (i, a), (j, b) in pairs if (apart := exact.distance(a, b)) <= limit
+    ]
     assert_rows(joins.join_distance(crowd_set, limit), expected)
 
 
@@ -183,15 +198,24 @@ def test_disjoint_joins_equal_brute_force(spark, crowd, either_plan, monkeypatch
     drawn, truth = crowd
     everyone, others = range(len(drawn)), range(6)
     left, right = ShapeSet(shapes(spark, [*drawn, None])), ShapeSet(shapes(spark, drawn[:6]))
-    assert_rows(joins.join_disjoint(left, right), [pair for pair in product(everyone, others) if not truth[pair]])
+    assert_rows(
+        joins.join_disjoint(left, right),
+        [pair for pair in product(everyone, others) if not truth[pair]],
+    )
     assert_rows(
         joins.disjoint_from_all(left, right),
         [(i,) for i in everyone if not any(truth[i, j] for j in others)],
     )
-    groups = small_table(spark, [(j, "xyz"[j % 3]) for j in others], {"b_id": "BIGINT", "group": "STRING"})
+    groups = small_table(
+        spark, [(j, "xyz"[j % 3]) for j in others], {"b_id": "BIGINT", "group": "STRING"}
+    )
     assert_rows(
         joins.join_disjoint(left, right, groups),
-        [(i, "xyz"[j]) for i, j in product(everyone, range(3)) if not truth[i, j] and not truth[i, j + 3]],
+        [
+            (i, "xyz"[j])
+            for i, j in product(everyone, range(3))
+            if not truth[i, j] and not truth[i, j + 3]
+        ],
     )
 
 
@@ -215,7 +239,11 @@ def test_shapes_of_very_different_sizes_find_each_other(spark):
 
 def test_a_line_along_a_ring_stays_along_it_where_a_hole_touches(spark):
     holed = polygon(ring(0, 0, 4, 4), [[2, 0], [3, 2], [1, 2], [2, 0]])
-    drawn = [holed, geometry("LineString", [[1, 0], [3, 0]]), geometry("LineString", [[2, -1], [2, 1]])]
+    drawn = [
+        holed,
+        geometry("LineString", [[1, 0], [3, 0]]),
+        geometry("LineString", [[2, -1], [2, 1]]),
+    ]
     assert found_relations(relate(ShapeSet(shapes(spark, drawn)))) == {
         (0, 1): {"touches"},
         (0, 2): {"touches"},
@@ -226,7 +254,10 @@ def test_a_line_along_a_ring_stays_along_it_where_a_hole_touches(spark):
 def test_sets_without_shapes_give_no_pairs(spark):
     nothing = ShapeSet(shapes(spark, [None, geometry("Point", [])]))
     assert_rows(joins.join_contains(nothing), [])
-    assert_rows(joins.disjoint_from_all(ShapeSet(shapes(spark, [geometry("Point", [1, 1])])), nothing), [(0,)])
+    assert_rows(
+        joins.disjoint_from_all(ShapeSet(shapes(spark, [geometry("Point", [1, 1])])), nothing),
+        [(0,)],
+    )
     assert_rows(reports.connected_blocks(nothing), [])
 
 
@@ -238,12 +269,20 @@ def test_trips_count_in_every_polygon_that_strictly_contains_them(spark, either_
         trip(pickup=(3, 3), dropoff=(1.5, 1.5), tip_amount=2.0),
         trip(pickup=(1, 3), dropoff=(2, 3), tip_amount=5.0),
     )
-    counted = reports.trips_per_shape(rides, ShapeSet(shapes(spark, [*drawn, geometry("Point", [3, 3]), None])))
+    counted = reports.trips_per_shape(
+        rides, ShapeSet(shapes(spark, [*drawn, geometry("Point", [3, 3]), None]))
+    )
     assert_rows(counted, [(0, 1, 2, 3.5), (1, 1, 2, 3.5), (2, 0, 1, 2.0), (3, 0, 0, None)])
 
 
 def test_blocks_follow_corners_containment_and_copies(spark):
     chain = [polygon(ring(step, step, step + 1, step + 1)) for step in reversed(range(30))]
-    inside, apart, alone = polygon(ring(3.2, 3.2, 3.4, 3.4)), polygon(ring(50, 0, 51, 1)), polygon(ring(60, 0, 61, 1))
-    blocks = reports.connected_blocks(ShapeSet(shapes(spark, [apart, *chain, inside, apart, alone, None])))
-    assert_rows(blocks, [(0, 0, 2), (32, 0, 2), (33, 33, 1), *[(number, 1, 31) for number in range(1, 32)]])
+    inside, apart, alone = polygon(
+        ring(3.2, 3.2, 3.4, 3.4)
+    ), polygon(ring(50, 0, 51, 1)), polygon(ring(60, 0, 61, 1))
+    blocks = reports.connected_blocks(
+        ShapeSet(shapes(spark, [apart, *chain, inside, apart, alone, None]))
+    )
+    assert_rows(
+        blocks, [(0, 0, 2), (32, 0, 2), (33, 33, 1), *[(number, 1, 31) for number in range(1, 32)]]
+    )

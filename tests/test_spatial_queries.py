@@ -18,12 +18,16 @@ def select(sql: str, data_dir: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def shapes(data_dir):
-    return exact.parse_shapes(sorted(select("SELECT shape_id, geometry_json FROM shapes", data_dir)))
+    return exact.parse_shapes(
+        sorted(select("SELECT shape_id, geometry_json FROM shapes", data_dir))
+    )
 
 
 @pytest.fixture(scope="module")
 def boroughs(data_dir):
-    return exact.parse_shapes(sorted(select("SELECT feature_idx, geometry_json FROM boroughs", data_dir)))
+    return exact.parse_shapes(
+        sorted(select("SELECT feature_idx, geometry_json FROM boroughs", data_dir))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +39,11 @@ def names(data_dir):
 @pytest.fixture(scope="module")
 def neighbours(shapes):
     pairs = combinations(shapes.items(), 2)
-    return [(i, j) for (i, a), (j, b) in pairs if exact.boxes_near(a.box, b.box, spatial.NEIGHBOUR_DISTANCE)]
+    return [
+        (i, j)
+        for (i, a), (j, b) in pairs
+        if exact.boxes_near(a.box, b.box, spatial.NEIGHBOUR_DISTANCE)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +62,9 @@ def having(relations, name):
 
 
 def test_contains(spark, data_dir, among_shapes):
-    expected = having(among_shapes, "contains") + [(j, i) for i, j in having(among_shapes, "within")]
+    expected = having(among_shapes, "contains") + [
+        (j, i) for i, j in having(among_shapes, "within")
+    ]
     assert_rows(spatial.join_contains(spark, data_dir), expected)
 
 
@@ -101,12 +111,21 @@ def test_disjoint(spark, data_dir, shapes, names, with_boroughs):
 def test_outside_boroughs(spark, data_dir, shapes, with_boroughs):
     outside = set(shapes) - {i for i, _ in with_boroughs}
     listed = select("SELECT shape_id, sheet_id, layer FROM shapes", data_dir)
-    assert_rows(spatial.shapes_outside_boroughs(spark, data_dir), [row for row in listed if row[0] in outside])
+    assert_rows(
+        spatial.shapes_outside_boroughs(spark, data_dir),
+        [row for row in listed if row[0] in outside],
+    )
 
 
 def test_zone_adjacency(spark, data_dir, boroughs, names):
     expected = [
-        (i, j, names[i], names[j], "equals" if {"contains", "within"} <= found else min(found - {"meets"}))
+        (
+            i,
+            j,
+            names[i],
+            names[j],
+            "equals" if {"contains", "within"} <= found else min(found - {"meets"}),
+        )
         for (i, a), (j, b) in combinations(boroughs.items(), 2)
         if (found := exact.relations(a, b))
     ]
@@ -114,14 +133,20 @@ def test_zone_adjacency(spark, data_dir, boroughs, names):
 
 
 def test_routes_crossing_zones(spark, small_data_dir):
-    features = select("SELECT properties_json ->> 'borough', geometry_json FROM boroughs", small_data_dir)
+    features = select(
+        "SELECT properties_json ->> 'borough', geometry_json FROM boroughs", small_data_dir
+    )
     features = [(name, exact.Shape(json.loads(text))) for name, text in features]
     ends = f"WITH {shared_sql.CLEAN} SELECT pickup_x, pickup_y, dropoff_x, dropoff_y FROM clean"
     crossing, through = Counter(), Counter()
     for x1, y1, x2, y2 in select(ends, small_data_dir):
         route = exact.Shape(geometry("LineString", [[x1, y1], [x2, y2]]))
         crossed = {name for name, shape in features if exact.route_crosses(route, shape)}
-        visited = {name for name, shape in features if name in crossed and exact.INTERIOR in map(shape.locate, route.ends)}
+        visited = {
+            name
+            for name, shape in features
+            if name in crossed and exact.INTERIOR in map(shape.locate, route.ends)
+        }
         crossing.update(crossed)
         through.update(crossed - visited)
     expected = {(name, crossing[name], through[name]) for name, _ in features}

@@ -4,13 +4,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, merged_row, merged_rows, random_trips, table, trip, trips
 from tests.comparison import assert_rows, rows_of
 from tripscope.jobs.scoring import MODELS, train_and_save
 from tripscope.operators import shifts, timeline
-from tripscope.sources.files import Folder
 from tripscope.streaming import loading, scoring, timelines, totals
 from tripscope.streaming.runner import read_arrivals
 
@@ -38,18 +36,15 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def crash(monkeypatch):
-    """Run a job that stops right after its next write, before Spark can note the batch as done."""
-    create = Folder.create
-
-    def create_and_stop(folder, name, text):
-        create(folder, name, text)
-        raise OSError("made to stop")
+def crash(output):
+    """Run a job as if it had stopped after storing its last batch, before noting it as done."""
 
     def run(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to stop"):
-            patch.setattr(Folder, "create", create_and_stop)
-            job().finish()
+        job().finish()
+        commits = Path(output, "_progress", "commits")
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
     return run
 
@@ -60,12 +55,21 @@ def test_ingest_stores_clean_trips_and_quarantines_bad_rows(spark, zones, tmp_pa
     def job():
         return loading.ingest_trips(inbox.stream, zones, output)
 
-    inbox.deliver(merged_rows(spark, merged_row(), merged_row(pickup_datetime="soon"), merged_row(pickup_latitude="0")))
+    inbox.deliver(
+        merged_rows(
+            spark, merged_row(), merged_row(pickup_datetime="soon"), merged_row(pickup_latitude="0")
+        )
+    )
     crash(job)
     inbox.deliver(merged_rows(spark, merged_row(row_id=4)))
     resumed = job()
-    assert_rows(resumed.finish().select("trip_id", "pickup_zone", "dropoff_zone"), [(1, "West", "East"), (4, "West", "East")])
-    assert_rows(resumed.table.quarantine().select("row_id", "cause"), [(2, "unreadable pickup_datetime")])
+    assert_rows(
+        resumed.finish().select("trip_id", "pickup_zone", "dropoff_zone"),
+        [(1, "West", "East"), (4, "West", "East")],
+    )
+    assert_rows(
+        resumed.table.quarantine().select("row_id", "cause"), [(2, "unreadable pickup_datetime")]
+    )
 
 
 def test_trips_and_fares_pair_up_whichever_comes_first(spark, tmp_path, output, crash):
@@ -78,8 +82,12 @@ def test_trips_and_fares_pair_up_whichever_comes_first(spark, tmp_path, output,
     fares.deliver(table(spark, "raw_fares", [{"medallion": "N", "mta_tax": 1.0}, {"mta_tax": 2.0}]))
     crash(job)
     rides.deliver(table(spark, "raw_trips", [{"medallion": "N", "rate_code": 3}, {"rate_code": 2}]))
-    fares.deliver(table(spark, "raw_fares", [{"medallion": "M", "mta_tax": 3.0}, {"medallion": "m"}]))
-    assert_rows(job().finish().select("rate_code", "mta_tax"), [(1, 3.0), (2, 2.0), (2, 2.0), (3, 1.0)])
+    fares.deliver(
+        table(spark, "raw_fares", [{"medallion": "M", "mta_tax": 3.0}, {"medallion": "m"}])
+    )
+    assert_rows(
+        job().finish().select("rate_code", "mta_tax"), [(1, 3.0), (2, 2.0), (2, 2.0), (3, 1.0)]
+    )
 
 
 def test_a_late_trip_corrects_its_hour(spark, zones, inbox, output, crash):
@@ -98,7 +106,9 @@ def test_a_trip_sent_again_counts_once(spark, inbox, output, crash):
 
     inbox.deliver(trips(spark, trip(), trip(), trip(license=None, vendor_id=None)))
     crash(job)
-    inbox.deliver(trips(spark, trip(license=None, vendor_id=None, trip_id=8), trip(surcharge=0.5, trip_id=9)))
+    inbox.deliver(
+        trips(spark, trip(license=None, vendor_id=None, trip_id=8), trip(surcharge=0.5, trip_id=9))
+    )
     assert_rows(job().finish(), [("A", 2, 20.0, 2.0, 2.0, 18.0), (None, 1, 10.0, 1.0, 1.0, 9.0)])
 
 
@@ -110,7 +120,8 @@ def test_a_late_trip_adds_one_conflict_and_withdraws_another(spark, zones, inbox
     assert_rows(job().finish(), [(1, 2, "A", "West", 30)])
     inbox.deliver(trips(spark, trip(300, 400, trip_id=4), trip(35_542, 49_941, trip_id=5)))
     crash(job)
-    assert_rows(job().finish(), [(5, 3, "A", "West", 59)])
+    inbox.deliver(trips(spark, trip(410, 420, trip_id=6)))
+    assert_rows(job().finish(), [(5, 3, "A", "West", 59), (4, 6, "A", "West", 10)])
 
 
 def test_conflicts_equal_the_batch_result(spark, zones, inbox, output):
@@ -138,7 +149,9 @@ def test_shifts_are_bridged_until_they_equal_the_batch_result(spark, inbox, outp
 
 
 def test_arriving_trips_are_scored_once(spark, zones, tmp_path, output, crash):
-    known = trips(spark, *[trip(tip_amount=fare / 5, total_amount=fare * 1.2) for fare in range(10, 21)])
+    known = trips(
+        spark, *[trip(tip_amount=fare / 5, total_amount=fare * 1.2) for fare in range(10, 21)]
+    )
     train_and_save(known, zones, MODELS["linear"], str(tmp_path / "model"))
     inbox = Inbox(spark, tmp_path / "inbox", "merged_rows")
 
@@ -147,8 +160,12 @@ def test_arriving_trips_are_scored_once(spark, zones, tmp_path, output, crash):
 
     inbox.deliver(merged_rows(spark, merged_row(), merged_row(tip_amount="err")))
     crash(job)
-    inbox.deliver(merged_rows(spark, merged_row(row_id=3, payment_type="NEW", tip_amount="5", total_amount="30")))
-    resumed = job()
-    ((*exact, model_mae),) = rows_of(resumed.finish())
+    inbox.deliver(
+        merged_rows(
+            spark, merged_row(row_id=3, payment_type="NEW", tip_amount="5", total_amount="30")
+        )
+    )
+    predictions = job().finish()
+    ((*exact, model_mae),) = rows_of(scoring.daily_errors(predictions))
     assert exact == [date(2013, 1, 7), 2, 3.5, pytest.approx(1.5)] and model_mae < 0.5
-    assert_rows(resumed.table.predictions.read().select("trip_id"), [(1,), (3,)])
+    assert_rows(predictions.select("trip_id"), [(1,), (3,)])

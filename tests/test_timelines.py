@@ -21,15 +21,22 @@ def with_gaps(lengths, **columns) -> list[dict]:
 
 
 def test_gaps_may_be_zero_or_negative_and_never_join_two_licenses(spark):
-    rides = trips(spark, *with_gaps([300, 0, -300]), *with_gaps([7], license=None), trip(license="a"))
-    gaps = timeline.idle_gaps(rides, of_next=["trip_id"]).select("trip_id", "next_trip_id", "gap_seconds")
+    rides = trips(
+        spark, *with_gaps([300, 0, -300]), *with_gaps([7], license=None), trip(license="a")
+    )
+    gaps = timeline.idle_gaps(rides, of_next=["trip_id"]).select(
+        "trip_id", "next_trip_id", "gap_seconds"
+    )
     assert_rows(gaps, [(1, 2, 300), (2, 3, 0), (3, 4, -300), (5, 6, 7)])
     assert_rows(timeline.filter_gaps(gaps, below=300), [(5, 6, 7)])
 
 
 def test_ties_are_ordered_by_dropoff_and_then_by_id(spark):
     rides = trips(spark, trip(0, 900), trip(0, 600), trip(0, 600), trip(-1, 2000))
-    assert_rows(timeline.driver_timeline(rides).select("trip_id", "trip_seq"), [(4, 1), (2, 2), (3, 3), (1, 4)])
+    assert_rows(
+        timeline.driver_timeline(rides).select("trip_id", "trip_seq"),
+        [(4, 1), (2, 2), (3, 3), (1, 4)],
+    )
 
 
 def test_idle_time_belongs_to_the_earlier_dropoff_and_has_no_cap(spark, zones):
@@ -41,7 +48,11 @@ def test_idle_time_belongs_to_the_earlier_dropoff_and_has_no_cap(spark, zones):
 
 
 def test_conflicts_lie_strictly_below_the_threshold(spark, zones):
-    rides = trips(spark, *with_gaps([0, 2, 3, *[500] * 38, 14400]), *with_gaps([1], license=None, dropoff=EAST))
+    rides = trips(
+        spark,
+        *with_gaps([0, 2, 3, *[500] * 38, 14400]),
+        *with_gaps([1], license=None, dropoff=EAST),
+    )
     assert_rows(
         conflicts.conflict_report(timeline.idle_gaps(rides), zones),
         [
@@ -57,14 +68,23 @@ def test_conflicts_lie_strictly_below_the_threshold(spark, zones):
 def test_without_gaps_there_is_still_a_total(spark, zones):
     gaps = timeline.idle_gaps(trips(spark, trip()))
     assert_rows(conflicts.conflict_report(gaps, zones), [("total", None, 0, None, None)])
-    assert_rows(conflicts.conflict_total(conflicts.conflicts_by_license(conflicts.find_conflicts(gaps))), [(0, 0)])
+    assert_rows(
+        conflicts.conflict_total(conflicts.conflicts_by_license(conflicts.find_conflicts(gaps))),
+        [(0, 0)],
+    )
 
 
 def test_a_trip_overlaps_any_earlier_trip_not_just_the_previous(spark):
-    rides = trips(spark, trip(0, 1000), trip(100, 200), trip(300, 400), trip(300, 400), trip(1000, 1100))
+    rides = trips(
+        spark, trip(0, 1000), trip(100, 200), trip(300, 400), trip(300, 400), trip(1000, 1100)
+    )
     assert_rows(
         timeline.overlapping_trips(rides),
-        [(2, "A", at(1000), 900, False), (3, "A", at(1000), 700, False), (4, "A", at(1000), 700, True)],
+        [
+            (2, "A", at(1000), 900, False),
+            (3, "A", at(1000), 700, False),
+            (4, "A", at(1000), 700, True),
+        ],
     )
 
 
@@ -72,7 +92,10 @@ def test_a_break_must_exceed_four_hours_to_end_a_shift(spark):
     rides = trips(spark, trip(0, 600), trip(15_000, 18_000), trip(32_401, 32_401))
     assert_rows(
         shifts.driver_shifts(rides, cost_per_mile=0),
-        [("A", 1, at(0), at(18_000), 2, 20.0, 4.0), ("A", 2, at(32_401), at(32_401), 1, 10.0, None)],
+        [
+            ("A", 1, at(0), at(18_000), 2, 20.0, 4.0),
+            ("A", 2, at(32_401), at(32_401), 1, 10.0, None),
+        ],
     )
 
 
@@ -87,7 +110,11 @@ def test_shifts_equal_a_walk_through_each_timeline(spark, max_break):
         own[-1][1:] = max(own[-1][1], ride["dropoff_ts"]), own[-1][2] + 1
     assert_rows(
         shifts.driver_shifts(trips(spark, *rides), max_break).drop("gain", "gain_per_hour"),
-        [(key, number, *shift) for key, own in walked.items() for number, shift in enumerate(own, 1)],
+        [
+            (key, number, *shift)
+            for key, own in walked.items()
+            for number, shift in enumerate(own, 1)
+        ],
     )
 
 

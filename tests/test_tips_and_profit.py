@@ -25,11 +25,19 @@ def test_equal_tips_give_one_bin_and_no_tips_none(spark):
 
 def test_large_tips_share_one_more_bucket_up_to_the_ceiling(spark):
     buckets = {0.0: 0, 1.0: 0, 4.0: 3, 10.0: 7, 20.0: 15, 25.0: 15, 1000.0: 15, 1000.01: None}
-    assert_rows(tips.bucketize_tips(tipped(spark, *buckets)).select("tip_amount", "tip_bucket"), buckets.items())
+    assert_rows(
+        tips.bucketize_tips(tipped(spark, *buckets)).select("tip_amount", "tip_bucket"),
+        buckets.items(),
+    )
 
 
 def test_map_takes_its_edges_from_trips_outside_the_box_too(spark):
-    rides = trips(spark, trip(tip_amount=-15.0, dropoff=(-74.2, 40.7)), trip(tip_amount=0.0), trip(tip_amount=15.0))
+    rides = trips(
+        spark,
+        trip(tip_amount=-15.0, dropoff=(-74.2, 40.7)),
+        trip(tip_amount=0.0),
+        trip(tip_amount=15.0),
+    )
     assert_rows(tips.tip_map(rides), [(2, *WEST, 0.0, 7), (3, *WEST, 15.0, 15)])
 
 
@@ -63,7 +71,12 @@ def test_driver_profit_and_league_tables_with_ties(spark):
     assert_rows(totals.where("license = 'A'"), [("A", 2, 30.0, 10.0, 6.1, 23.9)])
     assert_rows(
         profit.top_bottom_drivers(totals, k=2),
-        [("top", 1, "A", 23.9), ("top", 2, None, 0.3), ("bottom", 1, None, 0.3), ("bottom", 2, "Z", 0.3)],
+        [
+            ("top", 1, "A", 23.9),
+            ("top", 2, None, 0.3),
+            ("bottom", 1, None, 0.3),
+            ("bottom", 2, "Z", 0.3),
+        ],
     )
 
 
@@ -77,14 +90,33 @@ def test_best_zone_ignores_water_and_trips_between_zones(spark, zones):
         trip(3600, 4000),
     )
     hours = profit.profit_by_zone_hour(rides, zones, cost_per_mile=1)
-    assert [row[:2] for row in hours.collect()] == [("East", "00"), ("NA", "00"), ("West", "00"), ("West", "01")]
-    assert_rows(profit.best_zone_by_hour(hours), [("00", "East", 1, 9.0, 9.0), ("01", "West", 1, 9.0, None)])
+    assert [row[:2] for row in hours.collect()] == [
+        ("East", "00"),
+        ("NA", "00"),
+        ("West", "00"),
+        ("West", "01"),
+    ]
+    assert_rows(
+        profit.best_zone_by_hour(hours), [("00", "East", 1, 9.0, 9.0), ("01", "West", 1, 9.0, None)]
+    )
 
 
 def test_merge_multiplies_repeats_matches_nulls_and_prices_each_vehicle_once(spark):
-    ends = dict.fromkeys(["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"], 1.0)
-    twice = {"medallion": "M", "vendor_id": "V", "pickup_datetime": at(0), "dropoff_datetime": at(60)}
-    rides = [{**ends, **twice, "trip_distance": 1.0}, {**ends, **twice, "trip_distance": 3.0}, ends, {"medallion": "m"}]
+    ends = dict.fromkeys(
+        ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"], 1.0
+    )
+    twice = {
+        "medallion": "M",
+        "vendor_id": "V",
+        "pickup_datetime": at(0),
+        "dropoff_datetime": at(60),
+    }
+    rides = [
+        {**ends, **twice, "trip_distance": 1.0},
+        {**ends, **twice, "trip_distance": 3.0},
+        ends,
+        {"medallion": "m"},
+    ]
     fares = [{**twice, "total_amount": 10.0}, twice, {"total_amount": 5.0}, {"medallion": "M "}]
     files = table(spark, "raw_trips", rides), table(spark, "raw_fares", fares)
     assert_rows(
@@ -100,7 +132,9 @@ def test_merge_multiplies_repeats_matches_nulls_and_prices_each_vehicle_once(spa
             (None, "fare_only", 1, 0, 1, 0),
         ],
     )
-    costs = table(spark, "vehicle_costs", [{"medallion": "M", "cost_per_mile": c} for c in (0.5, 2.0, None)])
+    costs = table(
+        spark, "vehicle_costs", [{"medallion": "M", "cost_per_mile": c} for c in (0.5, 2.0, None)]
+    )
     assert_rows(
         profit.vehicle_cost_profit(*files, costs),
         [("M", 4, 2.0, 20.0, 8.0, 16.0, 4.0), (None, 1, 0.61, 5.0, 0.0, 0.0, 5.0)],

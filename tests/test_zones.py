@@ -5,7 +5,18 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import EAST, WATER, WEST, features, polygon, ring, table, trip, trips, zone_features
+from tests.builders import (
+    EAST,
+    WATER,
+    WEST,
+    features,
+    polygon,
+    ring,
+    table,
+    trip,
+    trips,
+    zone_features,
+)
 from tests.comparison import assert_rows, duckdb_table, rows_of
 from tripscope.operators import traffic
 from tripscope.operators.spatial.nearest import nearest_zone
@@ -65,7 +76,9 @@ def test_priority_is_code_then_area_then_map_order(spark):
 
 
 def test_a_feature_without_a_name_fails_the_map(spark):
-    nameless = zone_features(spark).selectExpr("feature_idx", "geometry_json", """'{"boroughCode": 1}' AS properties_json""")
+    nameless = zone_features(spark).selectExpr(
+        "feature_idx", "geometry_json", """'{"boroughCode": 1}' AS properties_json"""
+    )
     with pytest.raises(PySparkException, match="lacks the string property borough"):
         ZoneMap(nameless)
 
@@ -107,11 +120,20 @@ def test_a_route_crosses_a_zone_only_with_points_on_both_sides(spark, zones):
         route_crossings(rides, zones).select("trip_id", "zone"),
         [(number, zone) for number, (_, _, crossed) in enumerate(routes, 1) for zone in crossed],
     )
-    assert_rows(routes_crossing_zones(rides, zones), [("West", 4, 1), ("East", 2, 1), ("Île", 1, 1), ("Cape", 0, 0)])
+    assert_rows(
+        routes_crossing_zones(rides, zones),
+        [("West", 4, 1), ("East", 2, 1), ("Île", 1, 1), ("Cape", 0, 0)],
+    )
 
 
 def test_flows_share_out_their_origin(spark, zones):
-    rides = trips(spark, trip(dropoff=EAST), trip(0, 200, dropoff=EAST, tip_amount=2.0), trip(), trip(dropoff=WATER))
+    rides = trips(
+        spark,
+        trip(dropoff=EAST),
+        trip(0, 200, dropoff=EAST, tip_amount=2.0),
+        trip(),
+        trip(dropoff=WATER),
+    )
     assert_rows(
         traffic.zone_flows(rides, zones, cost_per_mile=1),
         [

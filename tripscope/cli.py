@@ -108,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--kind", choices=scoring.MODELS, default="forest")
     command(score, "merged", "zones", "model", "output")
     querying = command(query)
-    querying.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    querying.add_argument(
+        "name", choices=sorted(named_queries()), metavar="name", help="%(choices)s"
+    )
     querying.add_argument("data_dir")
     querying.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command(show, "table")

@@ -43,7 +43,7 @@ def parse_double(cell: str) -> Column:
 
 
 def parse_int(cell: str, default: int = 0) -> Column:
-    """Optionally signed digits within 32 bits. Empty gives ``default``; junk, like ``1.0``, null."""
+    """Digits within 32 bits, sign allowed. Empty gives ``default``; junk, like ``1.0``, null."""
     return parse_cell(cell, "INT", str(default))
 
 

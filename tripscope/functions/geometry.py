@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.planar import UNITS_PER_DEGREE, double, let, to_lattice
 
-# The spatial reference system of GeoJSON: WGS 84 longitude and latitude.
+# The coordinate system of GeoJSON: WGS 84 longitude and latitude.
 WGS84 = 4326
 
 # How many arrays deep each GeoJSON type keeps its numbers.
@@ -73,9 +73,11 @@ def parse_geometry(text: str) -> Column:
 def as_geojson(geometry: str) -> Column:
     """The geometry as compact GeoJSON text."""
     wrappers = _wrappers(f"{geometry}.type")
-    unwrapped = f"IF(text = '[]', text, substring(text, {wrappers} + 1, length(text) - 2 * {wrappers}))"
-    coordinates = let("text", f"to_json({geometry}.parts)", unwrapped)
-    return F.expr(f"""concat('{{"type":"', {geometry}.type, '","coordinates":', {coordinates}, '}}')""")
+    unwrapped = f"substring(text, {wrappers} + 1, length(text) - 2 * {wrappers})"
+    coordinates = let("text", f"to_json({geometry}.parts)", f"IF(text = '[]', text, {unwrapped})")
+    return F.expr(
+        f"""concat('{{"type":"', {geometry}.type, '","coordinates":', {coordinates}, '}}')"""
+    )
 
 
 def dimension(geometry: str) -> Column:
@@ -95,7 +97,9 @@ def bounds(geometry: str) -> Column:
         for end in ("min", "max")
         for index, axis in enumerate("xy")
     ]
-    return F.expr(let("points", f"flatten(flatten({geometry}.parts))", f"struct({', '.join(fields)})"))
+    return F.expr(
+        let("points", f"flatten(flatten({geometry}.parts))", f"struct({', '.join(fields)})")
+    )
 
 
 def area(geometry: str) -> Column:
@@ -110,7 +114,9 @@ def area(geometry: str) -> Column:
         return f"aggregate({terms}, CAST(0 AS DECIMAL(38)), (so_far, term) -> so_far + term)"
 
     crossed = "transform(ring, (v, i) -> IF(i = 0, 0, ring[i - 1].x * v.y - v.x * ring[i - 1].y))"
-    ring_area = let("ring", f"transform(path, p -> struct({x} AS x, {y} AS y))", f"abs({total(crossed)})")
+    ring_area = let(
+        "ring", f"transform(path, p -> struct({x} AS x, {y} AS y))", f"abs({total(crossed)})"
+    )
     signed = f"transform(part, (path, path_no) -> {let('a', ring_area, 'IF(path_no = 0, a, -a)')})"
     doubled = total(f"flatten(transform({geometry}.parts, part -> {signed}))")
     return F.expr(

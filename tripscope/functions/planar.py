@@ -75,8 +75,9 @@ def straddle(s: str, t: str, strictly: bool = False) -> str:
 
     ``strictly`` asks for each to pass through the other's line, so that they cross in mid-course.
     """
+    opposite = "< 0" if strictly else "<= 0"
     return " AND ".join(
-        f"{side(p, q + 'x1', q + 'y1')} * {side(p, q + 'x2', q + 'y2')} {'<' if strictly else '<='} 0"
+        f"{side(p, q + 'x1', q + 'y1')} * {side(p, q + 'x2', q + 'y2')} {opposite}"
         for p, q in ((s, t), (t, s))
     )
 

@@ -45,8 +45,8 @@ def run_trip_analysis(
 ) -> DataFrame:
     """Write all reports and return, for each as stored, its row count and control total.
 
-    ``zones_path`` is one GeoJSON FeatureCollection. The CSV is parsed once, into ``<output>/trips``,
-    where rows that do not parse are quarantined.
+    ``zones_path`` is one GeoJSON FeatureCollection. The CSV is parsed once, into
+    ``<output>/trips``, where rows that do not parse are quarantined.
     """
     table, zones = concurrently(
         spark,
@@ -90,7 +90,7 @@ def publish_gap_reports(trips: DataFrame, zones: ZoneMap, output: str) -> Report
 def publish_profit_reports(
     trips: DataFrame, zones: ZoneMap, output: str, cost_per_mile: float = COST_PER_MILE
 ) -> Reports:
-    """Write ``profit_report``, each of its tables sorted by its keys, and ``top_bottom_drivers``."""
+    """Write ``profit_report``, its tables sorted by their keys, and ``top_bottom_drivers``."""
     report = checkpoint(profit.profit_report(trips, zones, cost_per_mile))
     drivers = report.where("breakdown = 'driver'").withColumnRenamed("subject", "license")
     reports = {
@@ -113,7 +113,9 @@ def control_totals(reports: Reports) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
-def _publish(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str) -> Reports:
+def _publish(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output: str
+) -> Reports:
     tables = {name: StoredTable(spark, f"{output}/{name}") for name in reports}
 
     def write(name: str) -> None:

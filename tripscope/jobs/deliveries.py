@@ -61,6 +61,11 @@ def upsert_driver_profit(
         rows.toDF("license", *totals, "is_new")
         .groupBy("license")
         .agg(*[F.sum(name).alias(name) for name in totals], F.expr(outcome))
-        .select("license", *totals, gain("sum_amount", "sum_distance", cost_per_mile).alias("gain"), "outcome")
+        .select(
+            "license",
+            *totals,
+            gain("sum_amount", "sum_distance", cost_per_mile).alias("gain"),
+            "outcome",
+        )
     )
     table.replace(merged, Change(delivery))

@@ -13,7 +13,7 @@ from tripscope.operators.sampling import SAMPLE_FRACTION, SEED, sample_exactly
 from tripscope.scaling.tasks import concurrently
 from tripscope.schemas import FARE_FILE, TRIP_FILE, Columns
 from tripscope.sources.csv import read_lines, read_raw_csv, screen_lines, write_csv
-from tripscope.sources.quarantine import ScreenedTable
+from tripscope.sources.quarantine import ScreenedTable, store_screened
 from tripscope.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,7 @@ class Prepared(NamedTuple):
 
 def load_lines(lines: DataFrame, columns: Columns, output: str) -> ScreenedTable:
     """Store CSV lines as typed rows, with bad lines in quarantine."""
-    table = ScreenedTable(lines.sparkSession, output)
-    table.replace(screen_lines(lines, columns))
-    return table
+    return store_screened(screen_lines(lines, columns), output)
 
 
 def prepare_lines(
@@ -72,14 +70,16 @@ def prepare_files(
     seed: int = SEED,
 ) -> Prepared:
     """``prepare_lines`` for headered CSV files; each path is a file, a folder or a pattern."""
-    return prepare_lines(read_lines(spark, trip_path), read_lines(spark, fare_path), output, fraction, seed)
+    return prepare_lines(
+        read_lines(spark, trip_path), read_lines(spark, fare_path), output, fraction, seed
+    )
 
 
-def ingest_trips(spark: SparkSession, merged_path: str, output: str, strict: bool = False) -> ScreenedTable:
+def ingest_trips(
+    spark: SparkSession, merged_path: str, output: str, strict: bool = False
+) -> ScreenedTable:
     """Load a merged CSV into the typed trip table, with rows that do not parse in quarantine.
 
     In ``strict`` mode such a row fails the job, and the table stays as it was.
     """
-    table = ScreenedTable(spark, output)
-    table.replace(screen_trips(read_raw_csv(spark, merged_path), strict))
-    return table
+    return store_screened(screen_trips(read_raw_csv(spark, merged_path), strict), output)

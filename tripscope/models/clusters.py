@@ -36,7 +36,9 @@ def pickup_clusters(
     grow with the trips. The centres are then checked against all points, and moved until each is
     within ``tolerance`` degrees of its points' mean, which as a rule they are at once.
     """
-    points = filter_bbox(trips, "pickup_x", "pickup_y", box).selectExpr("pickup_x AS x", "pickup_y AS y")
+    points = filter_bbox(trips, "pickup_x", "pickup_y", box).selectExpr(
+        "pickup_x AS x", "pickup_y AS y"
+    )
     centres, reseeded = _centres_of_grid(points, k, seed), False
     for _ in range(_MAX_REFINEMENTS):
         centres = sorted(set(centres))
@@ -57,11 +59,15 @@ def pickup_clusters(
 
 def _centres_of_grid(points: DataFrame, k: int, seed: int) -> list[Point]:
     summary = [F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight")]
-    cells, n_cells = checkpoint_counted(points.groupBy(*grid_cell("x", "y", _CELLS_PER_DEGREE)).agg(*summary))
+    cells, n_cells = checkpoint_counted(
+        points.groupBy(*grid_cell("x", "y", _CELLS_PER_DEGREE)).agg(*summary)
+    )
     if min(k, n_cells) < 2:
         return [(cell.x, cell.y) for cell in cells.take(1)]
     vectors = cells.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-4, initSteps=5).fit(vectors)
+    model = KMeans(
+        k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-4, initSteps=5
+    ).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 
@@ -70,7 +76,9 @@ def _measure(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
     squares = [f"pow(x - {double(x)}, 2) + pow(y - {double(y)}, 2)" for x, y in centres]
     clusters = (
         points.selectExpr("x", "y", f"array({', '.join(squares)}) AS squares")
-        .selectExpr("x", "y", "array_min(squares) AS square", "array_position(squares, square) - 1 AS id")
+        .selectExpr(
+            "x", "y", "array_min(squares) AS square", "array_position(squares, square) - 1 AS id"
+        )
         .groupBy("id")
         .agg(
             F.expr("count(*) AS n_trips"),

@@ -50,6 +50,10 @@ def fit_encoder(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Enco
                 dropLast=True,
             ).fit(indexer.transform(tagged))
             stages = [tagger, indexer, one_hot]
-    entries = [f"{name}_indicators" if name in categories else name for name in predictors if terms[name]]
+    entries = [
+        f"{name}_indicators" if name in categories else name for name in predictors if terms[name]
+    ]
     assembler = VectorAssembler(inputCols=entries, outputCol="features")
-    return Encoder(PipelineModel([*stages, assembler]), [term for name in predictors for term in terms[name]])
+    return Encoder(
+        PipelineModel([*stages, assembler]), [term for name in predictors for term in terms[name]]
+    )

@@ -58,7 +58,9 @@ def with_rate_group(rows: DataFrame, min_percent: int = 1) -> DataFrame:
         raise ValueError(f"min_percent must be at least 1, not {min_percent}")
     coded, n_rows = checkpoint_counted(rows.withColumn("rate_code", parse_cell("rate_code", "INT")))
     counts = coded.where("rate_code IS NOT NULL").groupBy("rate_code").count()
-    common = [row.rate_code for row in counts.where(f"count * 100 >= {n_rows * min_percent}").collect()]
+    common = [
+        row.rate_code for row in counts.where(f"count * 100 >= {n_rows * min_percent}").collect()
+    ]
     code = F.col("rate_code")
     group = F.when(code.isin(common), code.cast("string")).otherwise("other")
     return coded.withColumn("rate_group", group).drop("rate_code")

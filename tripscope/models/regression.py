@@ -53,7 +53,9 @@ def linear(l1_share: float, penalty: float = PENALTY) -> Candidate:
 
 def forest(depth: int, bins: int, seed: int = SEED) -> Candidate:
     """A random forest."""
-    estimator = partial(RandomForestRegressor, numTrees=N_TREES, maxDepth=depth, maxBins=bins, seed=seed)
+    estimator = partial(
+        RandomForestRegressor, numTrees=N_TREES, maxDepth=depth, maxBins=bins, seed=seed
+    )
     return Candidate("forest", f"depth={depth},bins={bins}", estimator)
 
 
@@ -95,7 +97,9 @@ class Trainer:
             for candidate, column in zip(candidates, columns)
         ]
         guesses = PipelineModel(concurrently(self.encoded.sparkSession, fits)).transform(held_out)
-        errors = guesses.agg(*[F.expr(f"avg(abs({column} - {LABEL}))") for column in columns]).first()
+        errors = guesses.agg(
+            *[F.expr(f"avg(abs({column} - {LABEL}))") for column in columns]
+        ).first()
         best: dict[str, Candidate] = {}
         for _, candidate in sorted(zip(errors, candidates), key=lambda scored: scored[0]):
             best.setdefault(candidate.kind, candidate)
@@ -103,7 +107,9 @@ class Trainer:
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Train one candidate on all rows."""
-        regressor = candidate.estimator(labelCol=LABEL, predictionCol="raw_prediction").fit(self.encoded)
+        regressor = candidate.estimator(
+            labelCol=LABEL, predictionCol="raw_prediction"
+        ).fit(self.encoded)
         finish = SQLTransformer(
             statement=f"""SELECT *, greatest(raw_prediction, 0D) AS prediction,
                                  {double(self.mean_tip)} AS baseline FROM __THIS__"""
@@ -118,7 +124,9 @@ class Trainer:
 
 
 @contextmanager
-def training(rows: DataFrame, predictors: Sequence[str] = PREDICTORS, seed: int = SEED) -> Iterator[Trainer]:
+def training(
+    rows: DataFrame, predictors: Sequence[str] = PREDICTORS, seed: int = SEED
+) -> Iterator[Trainer]:
     """A ``Trainer`` whose encoded rows stay cached for the length of the ``with`` block."""
     encoder = fit_encoder(rows, predictors)
     rows = spread(rows, "trip_id")
@@ -130,16 +138,21 @@ def training(rows: DataFrame, predictors: Sequence[str] = PREDICTORS, seed: int
         encoded.unpersist()
 
 
-def train(features: DataFrame, candidate: Candidate, predictors: Sequence[str] = PREDICTORS) -> PipelineModel:
+def train(
+    features: DataFrame, candidate: Candidate, predictors: Sequence[str] = PREDICTORS
+) -> PipelineModel:
     """Train one model, without tuning, on all rows."""
     with training(checkpoint(features), predictors) as trainer:
         return trainer.fit(candidate)
 
 
 def predict_tips(
-    features: DataFrame, grid: Sequence[Candidate], predictors: Sequence[str] = PREDICTORS, seed: int = SEED
+    features: DataFrame,
+    grid: Sequence[Candidate],
+    predictors: Sequence[str] = PREDICTORS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Split the rows, tune one kind of model on the training rows and add its ``prediction`` to all."""
+    """Split the rows, tune one kind of model on the training rows, and predict every row."""
     split = checkpoint(with_split(features, seed=seed))
     with training(split.where("data_split = 'train'"), predictors, seed) as trainer:
         (model,) = trainer.tune(grid).values()
@@ -169,12 +182,18 @@ def compare_models(
         models = trainer.tune(grid)
     scored = split.where("data_split = 'test'").withColumn("by_baseline", F.lit(trainer.mean_tip))
     for kind, model in models.items():
-        scored = model.transform(scored).select(*scored.columns, F.col("prediction").alias(f"by_{kind}"))
+        scored = model.transform(scored).select(
+            *scored.columns, F.col("prediction").alias(f"by_{kind}")
+        )
     predictions = [F.col(f"by_{kind}").alias(kind) for kind in ("baseline", *models)]
     return (
         scored.unpivot(LABEL, predictions, "model", "prediction")
         .groupBy("model")
-        .agg(F.lit(n_trips).cast("long").alias("n_trips"), F.count("*").alias("n_test"), *error_metrics())
+        .agg(
+            F.lit(n_trips).cast("long").alias("n_trips"),
+            F.count("*").alias("n_test"),
+            *error_metrics(),
+        )
     )
 
 
@@ -186,7 +205,9 @@ def linear_coefficients(features: DataFrame, candidate: Candidate = LINEAR_GRID[
     with training(checkpoint(features)) as trainer:
         model = candidate.estimator(labelCol=LABEL).fit(trainer.encoded)
         deviations = trainer.encoded.select(Summarizer.std(F.col("features"))).first()[0]
-    terms = zip(trainer.encoder.terms, deviations.toArray().tolist(), model.coefficients.toArray().tolist())
+    terms = zip(
+        trainer.encoder.terms, deviations.toArray().tolist(), model.coefficients.toArray().tolist()
+    )
     return small_table(
         features.sparkSession,
         [("intercept", None, model.intercept), *terms],

@@ -40,7 +40,9 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     roots, n_roots = _settle(links), 2 * n_links
     for leaders, n_nodes in reversed(passes):
         roots, n_roots = checkpoint(_follow(leaders, "leader", roots, n_roots)), n_nodes
-    return _follow(nodes.withColumn("component", F.col(node).cast("long")), "component", roots, n_roots)
+    return _follow(
+        nodes.withColumn("component", F.col(node).cast("long")), "component", roots, n_roots
+    )
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -68,7 +68,9 @@ def conflict_total(by_license: DataFrame) -> DataFrame:
 
 def conflict_report(gaps: DataFrame, zones: ZoneMap, quantile: float = SHORT_QUANTILE) -> DataFrame:
     """Conflicts per license, per zone and in total, each with its share of the total."""
-    found = find_conflicts(gaps.select("license", "dropoff_x", "dropoff_y", "gap_seconds"), quantile)
+    found = find_conflicts(
+        gaps.select("license", "dropoff_x", "dropoff_y", "gap_seconds"), quantile
+    )
     by_license = conflicts_by_license(found).selectExpr("'license'", "license", "conflicts")
     by_zone = conflicts_by_zone(found, zones).selectExpr("'zone'", "zone", "conflicts")
     total = gaps.sparkSession.range(0, 1, 1, 1).selectExpr("'total'", "NULL", f"{found.total}L")
@@ -88,12 +90,16 @@ def short_trip_conflicts(
 
     ``trips`` must be clean, which keeps their durations within a small range.
     """
-    rides = trips.withColumn("seconds", seconds_between("pickup_ts", "dropoff_ts")).where("seconds > 0")
+    rides = trips.withColumn(
+        "seconds", seconds_between("pickup_ts", "dropoff_ts")
+    ).where("seconds > 0")
     threshold = F.lit(discrete_quantile(rides, "seconds", quantile).first().value).cast("long")
     return (
         zones.assign(rides, "pickup_x", "pickup_y")
         .groupBy("license", "zone")
-        .agg(F.count_if(F.col("seconds") < threshold).alias("n_short"), F.count("*").alias("n_trips"))
+        .agg(
+            F.count_if(F.col("seconds") < threshold).alias("n_short"), F.count("*").alias("n_trips")
+        )
         .where("n_short > 0")
         .withColumn("threshold_seconds", threshold)
     )

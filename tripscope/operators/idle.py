@@ -45,14 +45,19 @@ def idle_time_by_route(trips: DataFrame, zones: ZoneMap) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_gaps"),
             F.expr("avg(gap_seconds) AS mean_seconds"),
-            F.expr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_seconds)) AS median_seconds"),
+            F.expr(
+                "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_seconds)) AS median_seconds"
+            ),
             F.expr("count_if(next_zone != dropoff_zone) AS n_moved"),
         )
     )
 
 
 def approx_gap_quantiles(
-    trips: DataFrame, zones: ZoneMap, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    trips: DataFrame,
+    zones: ZoneMap,
+    percentiles: Sequence[int] = PERCENTILES,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Percentiles of the wait per drop-off zone and, under a null zone, for the whole city.
 

@@ -71,7 +71,7 @@ def split_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_trip_columns(rows: DataFrame) -> DataFrame:
-    """Add the trip columns to file rows that are typed already, with the defaults of ``parse_trips``."""
+    """Add the trip columns, with the same defaults, to file rows that are typed already."""
     return rows.withColumns(
         {
             name: F.expr(f"coalesce({cell}, CAST({default} AS {TRIPS[name]}))")
@@ -85,7 +85,8 @@ def _convert(raw: DataFrame) -> DataFrame:
     if "row_id" not in raw.columns:
         raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     values = {
-        f"_{name}": parse_cell(cell, TRIPS[name], default) for cell, (name, default) in _CELLS.items()
+        f"_{name}": parse_cell(cell, TRIPS[name], default)
+        for cell, (name, default) in _CELLS.items()
     }
     checked = {f"_{name}": values.pop(f"_{name}") for name in _CHECKED.values()}
     return evaluate_once(raw, **checked).withColumns(values)

@@ -15,7 +15,9 @@ def profile_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows hold each value of each column, and under ``*`` the row count, in one scan."""
     cells = [f"struct('{name}', CAST(`{name}` AS STRING), 1)" for name in columns]
     fields = "(column_name, value_text, weight)"
-    counted = rows.selectExpr(f"inline(array({', '.join(cells)}, struct('*', NULL, 1))) AS {fields}")
+    counted = rows.selectExpr(
+        f"inline(array({', '.join(cells)}, struct('*', NULL, 1))) AS {fields}"
+    )
     even_if_empty = rows.sparkSession.range(0, 1, 1, 1).selectExpr("'*'", "NULL", "0")
     return (
         counted.union(even_if_empty)

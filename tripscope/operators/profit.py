@@ -86,13 +86,13 @@ def profit_by_vendor_hour(trips: DataFrame, cost_per_mile: float = COST_PER_MILE
 def profit_by_zone_hour(
     trips: DataFrame, zones: ZoneMap, cost_per_mile: float = COST_PER_MILE
 ) -> DataFrame:
-    """The mean trip of each zone and pickup hour, among trips that end in the zone they began in."""
+    """The mean trip of each zone and pickup hour, among trips that stay in their zone."""
     local = filter_intra_zone(zones.assign_ends(trips)).withColumnRenamed("dropoff_zone", "zone")
     return profit_by_hour(local, ["zone"], cost_per_mile)
 
 
 def best_zone_by_hour(zone_hours: DataFrame) -> DataFrame:
-    """From ``profit_by_zone_hour``: each hour's most profitable real zone and the next best gain."""
+    """From ``profit_by_zone_hour``: each hour's best real zone and the next best gain."""
     hour = Window.partitionBy("pickup_hour")
     leads = F.max("gain").over(hour) - F.col("gain") <= _GAIN_TIE
     return (
@@ -104,16 +104,25 @@ def best_zone_by_hour(zone_hours: DataFrame) -> DataFrame:
     )
 
 
-def profit_report(trips: DataFrame, zones: ZoneMap, cost_per_mile: float = COST_PER_MILE) -> DataFrame:
+def profit_report(
+    trips: DataFrame, zones: ZoneMap, cost_per_mile: float = COST_PER_MILE
+) -> DataFrame:
     """All four profit tables from one scan and one shuffle, told apart by ``breakdown``.
 
     ``driver`` rows hold sums; ``hour``, ``vendor_hour`` and ``zone_hour`` rows hold means.
     ``subject`` is the license, vendor or zone.
     """
     described = zones.assign_ends(trips).select(
-        "*", _pickup_hour(), F.expr("IF(pickup_zone = dropoff_zone, dropoff_zone, NULL) AS local_zone")
+        "*",
+        _pickup_hour(),
+        F.expr("IF(pickup_zone = dropoff_zone, dropoff_zone, NULL) AS local_zone"),
     )
-    sets = [["license"], ["pickup_hour"], ["vendor_id", "pickup_hour"], ["local_zone", "pickup_hour"]]
+    sets = [
+        ["license"],
+        ["pickup_hour"],
+        ["vendor_id", "pickup_hour"],
+        ["local_zone", "pickup_hour"],
+    ]
     breakdown = """CASE WHEN grouping(license) = 0 THEN 'driver'
                         WHEN grouping(vendor_id) = 0 THEN 'vendor_hour'
                         WHEN grouping(local_zone) = 0 THEN 'zone_hour'
@@ -142,7 +151,9 @@ def profit_spread(report: DataFrame) -> DataFrame:
 
     All drivers form one series, as do the hours of the city, of each zone and of each vendor.
     """
-    series = report.selectExpr("breakdown", "IF(breakdown = 'driver', NULL, subject) AS subject", "gain")
+    series = report.selectExpr(
+        "breakdown", "IF(breakdown = 'driver', NULL, subject) AS subject", "gain"
+    )
     quartiles = interpolated_quantiles(
         checkpoint(series), "gain", ["breakdown", "subject"], q0=0.0, q1=0.25, q3=0.75, q4=1.0
     )

@@ -33,9 +33,11 @@ def discrete_quantile(rows: DataFrame, column: str, quantile: float) -> DataFram
         )
     )
     found = """aggregate(counts, struct(bigint(NULL) AS value, 0L AS n_below, 0L AS n_equal),
-        (at, next) -> IF(at.n_below + at.n_equal >= rank, at,
-            struct(next.value AS value, at.n_below + at.n_equal AS n_below, next.count AS n_equal)))"""
-    return histogram.selectExpr("*", f"{rank} AS rank").selectExpr("n_values", f"inline(array({found}))")
+        (at, next) -> IF(at.n_below + at.n_equal >= rank, at, struct(
+            next.value AS value, at.n_below + at.n_equal AS n_below, next.count AS n_equal)))"""
+    return histogram.selectExpr("*", f"{rank} AS rank").selectExpr(
+        "n_values", f"inline(array({found}))"
+    )
 
 
 def interpolated_quantiles(
@@ -47,7 +49,9 @@ def interpolated_quantiles(
     values next to it. ``rows`` is read several times, so checkpoint it first if it is costly.
     """
     values = rows.select(F.struct(*by).alias("_series"), F.col(column).alias("_value"))
-    sizes, n_groups = checkpoint_counted(values.groupBy("_series").agg(F.count("*").alias("n_values")))
+    sizes, n_groups = checkpoint_counted(
+        values.groupBy("_series").agg(F.count("*").alias("n_values"))
+    )
     ranked = scan_groups(values, ["_series"], ["_value"], _rank=rows_before())
     weighted = [
         F.expr(f"sum(_value * greatest(1 - abs(_rank - {p!r}D * (n_values - 1)), 0)) AS {name}")

@@ -69,7 +69,9 @@ def train_test_split(
     )
 
 
-def sample_exactly(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
     """A uniform sample without replacement of ``n * fraction`` rows, rounded half to even.
 
     Every row draws a number, equal rows each their own, and the lowest draws are kept. The cut-off
@@ -78,16 +80,19 @@ def sample_exactly(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     _check_fraction(fraction)
     drawn, n_rows = _draw(rows, seed)
     wanted = round(n_rows * Fraction(str(fraction)))
-    low, bits, undecided = 0, _DRAW_BITS, n_rows
-    while undecided > group_rows(rows.sparkSession) and bits:
+    low, bits = 0, _DRAW_BITS
+    while bits:
         in_range = drawn.where(F.col("_draw").between(low, low + 2**bits - 1))
         bits -= _BITS_PER_PASS
-        ranges = in_range.groupBy(F.shiftright("_draw", bits)).count()
-        for prefix, undecided in sorted(ranges.collect()):
+        counts = sorted(in_range.groupBy(F.shiftright("_draw", bits)).count().collect())
+        undecided = 0
+        for prefix, undecided in counts:
             low = prefix << bits
             if undecided >= wanted:
                 break
             wanted -= undecided
+        if undecided <= group_rows(rows.sparkSession):
+            break
     in_range = drawn.where(F.col("_draw").between(low, low + 2**bits - 1))
     at_cut_off = in_range.orderBy("_draw", *rows.columns).limit(wanted)
     return drawn.where(F.col("_draw") < low).union(at_cut_off).drop("_draw")

@@ -57,7 +57,7 @@ def join_within(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
 
 
 def join_overlaps(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
-    """The pairs of one ``dimension`` whose interiors meet in it, each with a point outside the other."""
+    """The pairs of one ``dimension`` whose interiors meet in it, neither covering the other."""
     pairs = relate(left, right).where(OVERLAPS).selectExpr("a_id", "b_id", "a_dim AS dimension")
     return _symmetric(pairs, left, right)
 
@@ -123,7 +123,9 @@ def meeting_originals(left: ShapeSet, right: ShapeSet | None = None) -> DataFram
 def disjoint_from_all(left: ShapeSet, right: ShapeSet) -> DataFrame:
     """``a_id`` of the shapes of ``left`` that share no point with any shape of ``right``."""
     met = meeting_originals(left, right).hint("merge")
-    return left.with_copies(left.originals.selectExpr("id AS a_id").join(met, "a_id", "anti"), "a_id")
+    return left.with_copies(
+        left.originals.selectExpr("id AS a_id").join(met, "a_id", "anti"), "a_id"
+    )
 
 
 def join_disjoint(left: ShapeSet, right: ShapeSet, groups: DataFrame | None = None) -> DataFrame:
@@ -142,8 +144,12 @@ def join_disjoint(left: ShapeSet, right: ShapeSet, groups: DataFrame | None = No
     groups = groups.withColumn("block", F.expr(f"int(pmod(xxhash64(group), {n_blocks}))"))
     blocks = groups.groupBy("block").agg(F.collect_set("group").alias("listed"))
 
-    met = sized_join(right.with_copies(meeting_originals(left, right), "b_id"), groups, ["b_id"], size["n_bytes"])
-    every_block = left.originals.selectExpr("id AS a_id", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    met = sized_join(
+        right.with_copies(meeting_originals(left, right), "b_id"), groups, ["b_id"], size["n_bytes"]
+    )
+    every_block = left.originals.selectExpr(
+        "id AS a_id", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    )
     struck = (
         every_block.unionByName(met, allowMissingColumns=True)
         .groupBy("a_id", "block")

@@ -1,12 +1,12 @@
 """The nearest zone of points, at any distance.
 
-The whole plane is divided into cells that grow with the distance from the map, and the borders
-into short *runs* of edges. Going from coarse cells to fine ones, a cell keeps only the runs that
-could be nearest to one of its points: those no farther from it than some run is at its farthest.
-A point is then measured against the few runs that are left to its own cell.
+Points are grouped into cells that grow with the distance from the map, and borders are cut into
+short *runs* of edges. Going from coarse cells to fine ones, a cell drops each run that some other
+vertex beats for all of the cell's points. A point is then measured against the few runs that its
+own cell has kept.
 """
 
-import math
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ from tripscope.functions.planar import (
     to_degrees,
     to_lattice,
 )
-from tripscope.operators.spatial.tiles import EDGE_BYTES, TILE_BYTES
+from tripscope.operators.spatial.tiles import EDGE_BYTES
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.lineage import checkpoint, checkpoint_counted
+from tripscope.scaling.tasks import evaluate_once
 
 # Features whose distances differ by no more than this many degrees are equally near.
 TIE_DEGREES = 1e-10
@@ -30,7 +31,9 @@ _EDGES_PER_RUN = 16
 _SPLIT = 8
 _STEPS = 3
 _CELLS_ACROSS = _SPLIT**_STEPS
-_CELL_BYTES = 32
+_ROW_BYTES = 96
+_SEGMENT_BYTES = 2 * EDGE_BYTES
+_SIDES = tuple(product(("min", "max"), "xy"))
 
 
 def nearest_zone(points: DataFrame, key: str, x: str, y: str, zones: ZoneMap) -> DataFrame:
@@ -42,11 +45,16 @@ def nearest_zone(points: DataFrame, key: str, x: str, y: str, zones: ZoneMap) ->
         zones.containing(points.select(key, x, y), x, y, "_zones")
         .where("size(_zones) = 0")
         .selectExpr(key, f"{to_lattice(x)} AS _x", f"{to_lattice(y)} AS _y")
-        .selectExpr("*", f"{_cell('_x', 0, zones)} AS _column", f"{_cell('_y', 1, zones)} AS _row")
+        .withColumn("_column", F.expr(_cell("_x", zones.centre[0], zones.extent)))
+        .withColumn("_row", F.expr(_cell("_y", zones.centre[1], zones.extent)))
+    )
+    occupied = checkpoint(
+        outside.groupBy("_column", "_row").agg(
+            *[F.expr(f"{end}(_{axis}) AS {end}_{axis}") for end, axis in _SIDES]
+        )
     )
-    occupied = checkpoint(outside.select("_column", "_row").distinct())
     candidates, n_bytes = checkpoint_counted(
-        _candidate_runs(occupied, zones), f"{TILE_BYTES} + {2 * EDGE_BYTES} * size(run)"
+        _candidate_runs(occupied, zones), f"{_ROW_BYTES} + {_SEGMENT_BYTES} * size(run)"
     )
     to_features = (
         sized_join(outside, candidates, ["_column", "_row"], n_bytes)
@@ -56,8 +64,9 @@ def nearest_zone(points: DataFrame, key: str, x: str, y: str, zones: ZoneMap) ->
         .selectExpr(key, "feature_idx", f"{to_degrees('sqrt(squared)')} AS own")
     )
     names = zones.features.select("feature_idx", "precedence", "zone")
+    names_bytes = zones.n_features * (_ROW_BYTES + zones.name_bytes)
     return (
-        sized_join(to_features, names, ["feature_idx"], zones.n_features * (TILE_BYTES + zones.name_bytes))
+        sized_join(to_features, names, ["feature_idx"], names_bytes)
         .withColumn("distance", F.min("own").over(Window.partitionBy(key)))
         .where(F.col("own") <= F.col("distance") + TIE_DEGREES)
         .groupBy(key)
@@ -65,17 +74,10 @@ def nearest_zone(points: DataFrame, key: str, x: str, y: str, zones: ZoneMap) ->
     )
 
 
-def _cell(coordinate: str, axis: int, zones: ZoneMap) -> str:
+def _cell(coordinate: str, centre: float, extent: float) -> str:
     """SQL for the finest column or row. The arc tangent fits all of the plane into the grid."""
-    angle = f"atan(({coordinate} - {double(zones.centre[axis])}) / {double(zones.extent / 2)})"
-    return f"int(least(floor(({angle} / pi() + 0.5) * {_CELLS_ACROSS}), {_CELLS_ACROSS - 1}))"
-
-
-def _cell_edge(index: str, cells_across: int, axis: int, zones: ZoneMap) -> str:
-    """SQL for where a column or row begins; the outermost ones have no end."""
-    offset = f"tan(({index} / {cells_across} - 0.5) * pi()) * {double(zones.extent / 2)}"
-    return f"""CASE {index} WHEN 0 THEN {double(-math.inf)} WHEN {cells_across} THEN {double(math.inf)}
-                    ELSE {double(zones.centre[axis])} + {offset} END"""
+    angle = f"atan(({coordinate} - {double(centre)}) / {double(extent / 2)})"
+    return f"least(floor(({angle} / pi() + 0.5) * {_CELLS_ACROSS}), {_CELLS_ACROSS - 1})"
 
 
 def _candidate_runs(occupied: DataFrame, zones: ZoneMap) -> DataFrame:
@@ -85,47 +87,51 @@ def _candidate_runs(occupied: DataFrame, zones: ZoneMap) -> DataFrame:
     runs = zones.features.where("size(segments) > 0").selectExpr(
         "feature_idx", f"posexplode({cut}) AS (run_no, run)"
     )
-    boxes = [
-        f"array_{end}(concat(run.{axis}1, run.{axis}2)) AS {end}_{axis}"
-        for end in ("min", "max")
-        for axis in "xy"
-    ]
-    anchor = [f"run[size(run) div 2].{axis}1 AS anchor_{axis}" for axis in "xy"]
-    kept = runs.selectExpr("feature_idx", "run_no", *boxes, *anchor, "0 AS _column", "0 AS _row")
-    for step in range(1, _STEPS + 1):
-        kept = _descend(kept, occupied, _SPLIT**step, zones)
-    runs_bytes = zones.n_segments * 2 * EDGE_BYTES
-    return sized_join(kept, runs, ["feature_idx", "run_no"], runs_bytes).select(
-        "_column", "_row", "feature_idx", "run"
+    box = ", ".join(f"array_{end}(run.{c}1 || run.{c}2) AS {end}_{c}" for end, c in _SIDES)
+    kept = runs.selectExpr(
+        "feature_idx",
+        "run_no",
+        f"struct({box}) AS box",
+        "run[size(run) div 2] AS middle",
+        "0L AS _column",
+        "0L AS _row",
     )
+    for step in reversed(range(_STEPS)):
+        kept = _descend(kept, occupied, shrink=_SPLIT**step)
+    whole = sized_join(kept, runs, ["feature_idx", "run_no"], zones.n_segments * _SEGMENT_BYTES)
+    return whole.select("_column", "_row", "feature_idx", "run")
+
 
+def _descend(kept: DataFrame, occupied: DataFrame, shrink: int) -> DataFrame:
+    """Hand each cell's runs down to its occupied children, which drop those that are beaten.
 
-def _descend(kept: DataFrame, occupied: DataFrame, cells_across: int, zones: ZoneMap) -> DataFrame:
-    """Hand each cell's runs down to its occupied children, which drop those that are too far."""
-    shrink = _CELLS_ACROSS // cells_across
+    The places where a vertex is clearly nearer than all of a run form a convex region. If that
+    holds the four corners of the box around a cell's points, it holds all of those points.
+    """
     children = (
-        occupied.selectExpr(f"int(_column div {shrink}) AS child_x", f"int(_row div {shrink}) AS child_y")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"int(child_x div {_SPLIT}) AS _column",
-            f"int(child_y div {_SPLIT}) AS _row",
-            *[
-                f"{_cell_edge(f'(child_{name} + {end})', cells_across, axis, zones)} AS edge_{name}{end}"
-                for axis, name in enumerate("xy")
-                for end in (0, 1)
-            ],
+        occupied.groupBy(
+            F.expr(f"_column div {shrink} AS child_x"), F.expr(f"_row div {shrink} AS child_y")
         )
+        .agg(*[F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _SIDES])
+        .selectExpr("*", f"child_x div {_SPLIT} AS _column", f"child_y div {_SPLIT} AS _row")
+    )
+    children_bytes = (_CELLS_ACROSS // shrink) ** 2 * _ROW_BYTES
+    to_centre = F.expr("hypot(middle.x1 - (min_x + max_x) / 2, middle.y1 - (min_y + max_y) / 2)")
+    offered = sized_join(kept, children, ["_column", "_row"], children_bytes).withColumn(
+        "rival", F.min_by("middle", to_centre).over(Window.partitionBy("child_x", "child_y"))
     )
-    gaps = ", ".join(f"greatest(min_{c} - edge_{c}1, edge_{c}0 - max_{c}, 0)" for c in "xy")
-    spans = ", ".join(f"greatest(anchor_{c} - edge_{c}0, edge_{c}1 - anchor_{c})" for c in "xy")
-    sure_within = F.min(F.expr(f"hypot({spans})")).over(Window.partitionBy("child_x", "child_y"))
-    # Twice the tie covers it and the rounding of the cell's edges.
-    slack = 2 * TIE_DEGREES * UNITS_PER_DEGREE + zones.extent * 1e-9
+
+    def beaten_at(x: str, y: str) -> str:
+        to_run = f"""hypot(greatest(box.min_x - {x}, {x} - box.max_x, 0),
+                           greatest(box.min_y - {y}, {y} - box.max_y, 0))"""
+        to_rival = f"hypot({x} - rival.x1, {y} - rival.y1)"
+        # The margins cover rounding and a tie.
+        return f"{to_rival} * (1 + 1e-12) + {double(2 * TIE_DEGREES * UNITS_PER_DEGREE)} < {to_run}"
+
+    corners = product(("min_x", "max_x"), ("min_y", "max_y"))
     return (
-        sized_join(kept, children, ["_column", "_row"], cells_across**2 * 3 * _CELL_BYTES)
-        .withColumn("sure_within", sure_within + slack)
-        .where(f"hypot({gaps}) <= sure_within")
+        evaluate_once(offered, beaten=F.expr(" AND ".join(beaten_at(x, y) for x, y in corners)))
+        .where("NOT beaten")
         .withColumns({"_column": F.col("child_x"), "_row": F.col("child_y")})
         .select(*kept.columns)
     )

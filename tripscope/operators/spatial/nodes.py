@@ -71,9 +71,10 @@ def place_pieces(
         return f"IF({at_end('own_', 2)} OR {at_end('other_', missing_at)}, NULL, {full})"
 
     def progress(x: str, y: str) -> str:
-        return f"({x} - own_x1) * signum(own_x2 - own_x1) + ({y} - own_y1) * signum(own_y2 - own_y1)"
+        """How far along the own segment a point of its line is, as an exact sum over both axes."""
+        return f"({x} - own_x1) * sign(own_x2 - own_x1) + ({y} - own_y1) * sign(own_y2 - own_y1)"
 
-    other_reaches = f"greatest({progress('other_x1', 'other_y1')}, {progress('other_x2', 'other_y2')})"
+    far_end = f"greatest({progress('other_x1', 'other_y1')}, {progress('other_x2', 'other_y2')})"
     pieces = (
         meetings.selectExpr(
             "*",
@@ -81,7 +82,7 @@ def place_pieces(
             f"{progress(*NODE)} AS progress",
             f"{angle('', 2)} AS to_outgoing",
             f"{angle('-', 1)} AS to_incoming",
-            f"IF({cross('own_', 'other_')} = 0, {other_reaches}, NULL) AS together_until",
+            f"IF({cross('own_', 'other_')} = 0, {far_end}, NULL) AS together_until",
         )
         .groupBy(*segment, *NODE)
         .agg(
@@ -90,6 +91,7 @@ def place_pieces(
             *aggregates,
         )
     )
+    # A third segment can make a node in the middle of a stretch where two run together.
     so_far = Window.partitionBy(*segment).orderBy("progress")
     # A polygon's inside is on the left of its edges, so turning anticlockwise from within it,
     # the first arm that comes is an incoming one.

@@ -15,11 +15,13 @@ _BLOCK_BYTES = 64
 
 
 def trips_per_shape(trips: DataFrame, shapes: ShapeSet) -> DataFrame:
-    """For every polygon, the pickups and drop-offs strictly inside it and the drop-offs' mean tip."""
+    """Per polygon, the pickups and drop-offs strictly inside it and the drop-offs' mean tip."""
     ends = trip_ends(trips, keep=["tip_amount"]).selectExpr(
         "is_pickup", "tip_amount", f"{to_lattice('x')} AS x", f"{to_lattice('y')} AS y"
     )
-    inside = points_in_tiles(ends, "x", "y", shapes.tiles).select("shape.id", "is_pickup", "tip_amount")
+    inside = points_in_tiles(ends, "x", "y", shapes.tiles).select(
+        "shape.id", "is_pickup", "tip_amount"
+    )
     every_polygon = shapes.originals.where("dim = 2").select("id")
     counts = (
         inside.unionByName(every_polygon, allowMissingColumns=True)
@@ -44,4 +46,6 @@ def connected_blocks(shapes: ShapeSet) -> DataFrame:
     blocks = labelled.groupBy("component").agg(
         F.min("shape_id").alias("block_id"), F.count("*").alias("n_shapes")
     )
-    return sized_join(labelled, blocks, ["component"], shapes.count * _BLOCK_BYTES).drop("component")
+    return sized_join(
+        labelled, blocks, ["component"], shapes.count * _BLOCK_BYTES
+    ).drop("component")

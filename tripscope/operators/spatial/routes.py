@@ -29,9 +29,13 @@ def route_crossings(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     filed, n_filed = checkpoint_counted(_cells_along(edges, "other_", zones))
 
     def touching(rows: DataFrame) -> DataFrame:
-        routes = rows.selectExpr("*", *[f"{to_lattice(end)} AS route_{name}" for name, end in _ENDS.items()])
+        routes = rows.selectExpr(
+            "*", *[f"{to_lattice(end)} AS route_{name}" for name, end in _ENDS.items()]
+        )
         filed_bytes = n_filed * (_EDGE_ROW_BYTES + zones.name_bytes)
-        near = sized_join(_cells_along(routes, "route_", zones), filed, ["_column", "_row"], filed_bytes)
+        near = sized_join(
+            _cells_along(routes, "route_", zones), filed, ["_column", "_row"], filed_bytes
+        )
         return near.where(f"{boxes_meet('route_', 'other_')} AND {straddle('route_', 'other_')}")
 
     touched = checkpoint(
@@ -48,7 +52,9 @@ def _inside_and_outside(touching: DataFrame) -> DataFrame:
     """The trips and zones where pieces of the route lie on both sides of one polygon's border."""
 
     def way(onward: str, start: int, end: int) -> str:
-        ends = [f"route_{c}{old} AS own_{c}{new}" for new, old in ((1, start), (2, end)) for c in "xy"]
+        ends = [
+            f"route_{c}{old} AS own_{c}{new}" for new, old in ((1, start), (2, end)) for c in "xy"
+        ]
         return f"struct({onward} AS onward, {', '.join(ends)})"
 
     # Looking both ways from each node takes in the piece before the first node too.
@@ -69,7 +75,9 @@ def routes_crossing_zones(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Per zone, the trips that cross its border, and those of them with neither end inside it."""
     crossings = zones.containing(route_crossings(trips, zones), "pickup_x", "pickup_y", "at_pickup")
     crossings = zones.containing(crossings, "dropoff_x", "dropoff_y", "at_dropoff")
-    passing = crossings.selectExpr("zone", "NOT array_contains(concat(at_pickup, at_dropoff), zone) AS through")
+    passing = crossings.selectExpr(
+        "zone", "NOT array_contains(concat(at_pickup, at_dropoff), zone) AS through"
+    )
     every_zone = zones.features.selectExpr("zone", "boolean(NULL)")
     return (
         passing.union(every_zone)
@@ -87,13 +95,15 @@ def _cells_along(segments: DataFrame, s: str, zones: ZoneMap) -> DataFrame:
     margin = double(size / 1024)
 
     def cells(start: str, end: str, middle: float) -> str:
-        first = f"floor(greatest({start}, {double(middle - zones.extent / 2 - size)}) / {double(size)})"
-        last = f"floor(least({end}, {double(middle + zones.extent / 2 + size)}) / {double(size)})"
+        near, far = (double(middle + sign * (zones.extent / 2 + size)) for sign in (-1, 1))
+        first = f"floor(greatest({start}, {near}) / {double(size)})"
+        last = f"floor(least({end}, {far}) / {double(size)})"
         return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
 
     def height(column: str, if_upright: str) -> str:
         x = f"least(greatest({column} * {double(size)}, {low(s, 'x')}), {high(s, 'x')})"
-        return f"IF({s}x1 = {s}x2, {if_upright}, {s}y1 + ({x} - {s}x1) / ({s}x2 - {s}x1) * ({s}y2 - {s}y1))"
+        on_slope = f"{s}y1 + ({x} - {s}x1) / ({s}x2 - {s}x1) * ({s}y2 - {s}y1)"
+        return f"IF({s}x1 = {s}x2, {if_upright}, {on_slope})"
 
     lowest, highest = f"least(_entry, _exit) - {margin}", f"greatest(_entry, _exit) + {margin}"
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.geometry import dimension, parse_geometry, segments
 from tripscope.functions.planar import extent
 from tripscope.operators.spatial.grid import Segments, cell_size, level_for, levels_in
-from tripscope.operators.spatial.tiles import EDGE_BYTES, TILE_BYTES, Tiles, polygon_tiles
+from tripscope.operators.spatial.tiles import TILE_BYTES, Tiles, polygon_tiles
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.limits import group_rows, shuffle_partitions
 from tripscope.scaling.lineage import checkpoint_counted, checkpoint_measured
@@ -16,6 +16,9 @@ from tripscope.scaling.tasks import evaluate_once
 
 _ID_ROW_BYTES = 64
 
+# Copies are recognised by 128 bits of hash, so finding them shuffles no geometry.
+_FINGERPRINT = ("hash_1", "hash_2")
+
 # A polygon with this many edges is about one tile; one with more is cut into more tiles.
 _EDGES_PER_TILE = 8
 
@@ -36,35 +39,20 @@ class ShapeSet:
     """
 
     def __init__(self, shapes: DataFrame, id_column: str = "shape_id"):
-        typed = with_geometry(shapes).select(
-            F.col(id_column).cast("long").alias("id"), dimension("geometry").alias("dim"), "geometry"
-        )
-        longer_side = "greatest({})".format(
-            ", ".join(f"array_max(segments.{c}) - array_min(segments.{c})" for c in ("x1", "y1"))
-        )
-        tile_side = f"{longer_side} / sqrt(greatest(size(segments) / {_EDGES_PER_TILE}, 1))"
-        outlines = (
-            evaluate_once(typed, segments=segments("geometry"))
-            .where("size(segments) > 0")
-            .selectExpr(
-                "id",
-                "dim",
-                "segments",
-                "size(filter(segments, s -> s.opens)) AS n_paths",
-                f"IF(dim = 2, {level_for(tile_side)}, NULL) AS tile_level",
-                "xxhash64(1, dim, segments) AS hash_1",
-                "xxhash64(2, dim, segments) AS hash_2",
-            )
-        )
-        own_levels = f"aggregate(segments, 0L, (mask, s) -> mask | shiftleft(1L, {level_for(extent('s.'))}))"
+        own_level = f"shiftleft(1L, {level_for(extent('s.'))})"
         self._outlines, self._size = checkpoint_measured(
-            outlines,
+            _outlines(shapes, id_column),
             n_shapes="count(*)",
             n_segments="coalesce(sum(size(segments)), 0)",
-            segment_levels=f"bit_or({own_levels})",
+            segment_levels=f"bit_or(aggregate(segments, 0L, (mask, s) -> mask | {own_level}))",
             tile_levels="bit_or(shiftleft(1L, tile_level))",
         )
-        self.copies, self._n_copies = checkpoint_counted(self._find_copies())
+        copies, found = checkpoint_measured(
+            self._find_copies(), n_copies="count(*)", most="coalesce(max(n), 0)"
+        )
+        # ``original`` and ``copy`` for every shape that occurs more than once, itself included.
+        self.copies = copies.drop("n")
+        self._n_copies, self._most_copies = found["n_copies"], found["most"]
 
     @property
     def count(self) -> int:
@@ -89,7 +77,9 @@ class ShapeSet:
         """The segments of the originals, one per row."""
         rows = self.originals.selectExpr("id", "dim", "n_paths", "posexplode(segments) AS (seq, s)")
         levels = levels_in(self._size["segment_levels"])
-        return Segments(rows.select("id", "dim", "n_paths", "seq", "s.*"), self._size["n_segments"], levels)
+        return Segments(
+            rows.select("id", "dim", "n_paths", "seq", "s.*"), self._size["n_segments"], levels
+        )
 
     @cached_property
     def tiles(self) -> Tiles:
@@ -97,8 +87,7 @@ class ShapeSet:
         polygons = self.originals.where("dim = 2").selectExpr(
             "struct(id, n_paths) AS shape", f"{cell_size('tile_level')} AS cell_size", "segments"
         )
-        weight = f"{TILE_BYTES} + {EDGE_BYTES} * coalesce(array_size(edges), 0)"
-        rows, n_bytes = checkpoint_counted(polygon_tiles(polygons), weight)
+        rows, n_bytes = checkpoint_counted(polygon_tiles(polygons), TILE_BYTES)
         return Tiles(rows, n_bytes, levels_in(self._size["tile_levels"]))
 
     def with_copies(self, rows: DataFrame, column: str) -> DataFrame:
@@ -106,7 +95,7 @@ class ShapeSet:
         if not self._n_copies:
             return rows
         spark = rows.sparkSession
-        if self._n_copies**2 > group_rows(spark):
+        if self._most_copies**2 > group_rows(spark):
             # Few rows may turn into very many, so they are dealt out first.
             rows = rows.repartition(shuffle_partitions(spark), *rows.columns)
         copies = self.copies.withColumnRenamed("original", column)
@@ -114,13 +103,31 @@ class ShapeSet:
         return joined.withColumn(column, F.coalesce("copy", column)).select(*rows.columns)
 
     def _find_copies(self) -> DataFrame:
-        """``original`` and ``copy`` for every shape that occurs more than once, itself included."""
-        hashes = ["hash_1", "hash_2"]
-        shapes = self._outlines.select("id", *hashes)
+        shapes = self._outlines.selectExpr("id AS copy", *_FINGERPRINT)
         repeated = (
-            shapes.groupBy(*hashes)
-            .agg(F.min("id").alias("original"), F.count("*").alias("n"))
+            shapes.groupBy(*_FINGERPRINT)
+            .agg(F.min("copy").alias("original"), F.count("*").alias("n"))
             .where("n > 1")
         )
         at_most = self.count // 2 * _ID_ROW_BYTES
-        return sized_join(shapes, repeated, hashes, at_most).selectExpr("original", "id AS copy")
+        return sized_join(shapes, repeated, _FINGERPRINT, at_most).select("original", "copy", "n")
+
+
+def _outlines(shapes: DataFrame, id_column: str) -> DataFrame:
+    typed = with_geometry(shapes).select(
+        F.col(id_column).cast("long").alias("id"), dimension("geometry").alias("dim"), "geometry"
+    )
+    sides = ", ".join(f"array_max(segments.{c}) - array_min(segments.{c})" for c in ("x1", "y1"))
+    tile_side = f"greatest({sides}) / sqrt(greatest(size(segments) / {_EDGES_PER_TILE}, 1))"
+    return (
+        evaluate_once(typed, segments=segments("geometry"))
+        .where("size(segments) > 0")
+        .selectExpr(
+            "id",
+            "dim",
+            "segments",
+            "size(filter(segments, s -> s.opens)) AS n_paths",
+            f"IF(dim = 2, {level_for(tile_side)}, NULL) AS tile_level",
+            *[f"xxhash64({n}, dim, segments) AS {half}" for n, half in enumerate(_FINGERPRINT)],
+        )
+    )

@@ -16,9 +16,9 @@ from tripscope.operators.spatial.grid import cell_size
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.tasks import evaluate_once
 
-# What a tile and each of its edges take up in memory.
-TILE_BYTES = 96
+# What an edge takes up in memory, and SQL for what a whole tile does.
 EDGE_BYTES = 48
+TILE_BYTES = f"96 + {EDGE_BYTES} * coalesce(array_size(edges), 0)"
 
 
 class Tiles(NamedTuple):
@@ -50,12 +50,8 @@ def polygon_tiles(polygons: DataFrame) -> DataFrame:
         )
     )
     ahead = f"filter(band, e -> {high('e.', 'x')} >= column * cell_size)"
-    cells = bands.selectExpr(
-        "shape",
-        "cell_size",
-        "_row",
-        f"inline(transform(sequence(first, last), column -> struct(column AS _column, {ahead} AS ahead)))",
-    )
+    tiles = f"transform(sequence(first, last), column -> struct(column, {ahead}))"
+    cells = bands.selectExpr("shape", "cell_size", "_row", f"inline({tiles}) AS (_column, ahead)")
     on_border = F.expr(f"exists(ahead, e -> {low('e.', 'x')} < (_column + 1) * cell_size)")
     corner_inside = strictly_inside("ahead", "(_column * cell_size)", "(_row * cell_size)")
     return (

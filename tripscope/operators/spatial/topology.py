@@ -45,8 +45,8 @@ def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     areas = "a_dim = 2 AND b_dim = 2"
 
     def sticks_out(own: str, other: str) -> str:
-        # A path whose start is neither on nor in the other shape starts outside it. And where the
-        # other's border runs through a polygon or back to back with it, area lies beyond that border.
+        # A path whose start is neither on nor in the other shape starts outside it. Where the
+        # other's border runs through a polygon or back to back with it, area lies beyond it.
         return f"""{own}_outside OR {own}_starts < {own}_n_paths OR {own}_dim > {other}_dim
                    OR ({areas} AND ({other}_inside OR against)) AS {own}_sticks_out"""
 
@@ -97,7 +97,8 @@ def _at_nodes(touching: DataFrame) -> DataFrame:
     meetings = with_nodes(touching.repartition("a_id", "b_id"), "a_", "b_").selectExpr(
         *_PAIR, *NODE, f"inline(array({view('true', 'a_', 'b_')}, {view('false', 'b_', 'a_')}))"
     )
-    ends = f"int(other_opens AND {at_end('other_', 1)}) + int(other_closes AND {at_end('other_', 2)})"
+    ends = f"""int(other_opens AND {at_end("other_", 1)})
+               + int(other_closes AND {at_end("other_", 2)})"""
     pieces = place_pieces(
         meetings,
         [*_PAIR, "of_a", "own_seq"],

@@ -30,7 +30,7 @@ def mean_baseline(trips: DataFrame) -> DataFrame:
 
 
 def bin_edges(rows: DataFrame, column: str, bins: int, max_value: float) -> list[float]:
-    """``bins + 1`` evenly spaced edges over the values of at most ``max_value``; none without any."""
+    """``bins + 1`` evenly spaced edges over the values up to ``max_value``, if there are any."""
     if bins < 1:
         raise ValueError(f"bins must be at least 1, not {bins}")
     low, high = rows.where(F.col(column) <= max_value).agg(F.min(column), F.max(column)).first()
@@ -56,7 +56,10 @@ def histogram(
         .groupBy("bin_no")
         .agg(F.sum("weight").alias("n_trips"))
         .selectExpr(
-            "bin_no", f"{table}[bin_no] AS lower_edge", f"{table}[bin_no + 1] AS upper_edge", "n_trips"
+            "bin_no",
+            f"{table}[bin_no] AS lower_edge",
+            f"{table}[bin_no + 1] AS upper_edge",
+            "n_trips",
         )
     )
 
@@ -68,7 +71,9 @@ def bucketize_tips(
 
     It is null for a tip above ``ceiling``.
     """
-    bucket = F.expr(_last_edge_reached("tip_amount", bin_edges(trips, "tip_amount", bins, max_value)))
+    bucket = F.expr(
+        _last_edge_reached("tip_amount", bin_edges(trips, "tip_amount", bins, max_value))
+    )
     return trips.withColumn("tip_bucket", F.when(F.col("tip_amount") <= ceiling, bucket))
 
 

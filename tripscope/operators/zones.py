@@ -14,7 +14,7 @@ from tripscope.functions.documents import feature_property, parse_properties
 from tripscope.functions.geometry import area, bounds, dimension, segments
 from tripscope.functions.planar import UNITS_PER_DEGREE, double, to_lattice
 from tripscope.operators.spatial.shapes import with_geometry
-from tripscope.operators.spatial.tiles import EDGE_BYTES, TILE_BYTES, polygon_tiles, tile_holds
+from tripscope.operators.spatial.tiles import TILE_BYTES, polygon_tiles, tile_holds
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.lineage import checkpoint_counted, checkpoint_measured
 from tripscope.scaling.ordered import rows_before, scan_groups
@@ -66,7 +66,9 @@ class ZoneMap:
         self.n_segments: int = size["n_segments"]
         self.name_bytes: int = size["name_bytes"]
         # The middle and the longer side of the map, and the side of a cell, in lattice units.
-        low, high = ([size[f"{end}_{axis}"] * UNITS_PER_DEGREE for axis in "xy"] for end in ("min", "max"))
+        low, high = (
+            [size[f"{end}_{axis}"] * UNITS_PER_DEGREE for axis in "xy"] for end in ("min", "max")
+        )
         self.centre = ((low[0] + high[0]) / 2, (low[1] + high[1]) / 2)
         self.extent = max(high[0] - low[0], high[1] - low[1], 1.0)
         cells_across = math.sqrt(max(_CELLS_PER_SEGMENT * self.n_segments, _MIN_CELLS))
@@ -107,12 +109,15 @@ class ZoneMap:
         found = f"filter(_tiles, tile -> {tile_holds('tile.edges', '_x', '_y')}).zone"
         return sized_join(located, index, ["_column", "_row"], index_bytes, "left").selectExpr(
             *[f"`{name}`" for name in rows.columns if name != out],
-            f"coalesce({found}, array()) AS `{out}`",
+            f"coalesce(_certain, {found}, array()) AS `{out}`",
         )
 
     @cached_property
     def _index(self) -> tuple[DataFrame, int]:
-        """One row per cell with the tiles of all features that reach it, and the size of it all."""
+        """One row per cell, and the size of them all.
+
+        A cell away from all borders lists its zones as ``_certain``; any other has ``_tiles``.
+        """
         polygons = self.features.select(
             F.struct("precedence", "zone").alias("shape"),
             F.lit(self.cell_size).alias("cell_size"),
@@ -121,15 +126,24 @@ class ZoneMap:
         cells = (
             polygon_tiles(polygons)
             .groupBy("_column", "_row")
-            .agg(F.expr("sort_array(collect_list(struct(shape, edges))) AS tiles"))
-            .selectExpr(
+            .agg(
+                F.expr("sort_array(collect_list(struct(shape, edges))) AS tiles"),
+                F.expr("bool_and(edges IS NULL) AS is_certain"),
+                F.expr(f"sum({TILE_BYTES} + {self.name_bytes}) AS n_bytes"),
+            )
+        )
+        named = "transform(tiles, tile -> struct(tile.shape.zone AS zone, tile.edges AS edges))"
+        index, n_bytes = checkpoint_counted(
+            cells.selectExpr(
                 "_column",
                 "_row",
-                "transform(tiles, tile -> struct(tile.shape.zone AS zone, tile.edges AS edges)) AS _tiles",
-            )
+                "IF(is_certain, tiles.shape.zone, NULL) AS _certain",
+                f"IF(is_certain, NULL, {named}) AS _tiles",
+                "n_bytes",
+            ),
+            weight="n_bytes",
         )
-        tile_bytes = f"{TILE_BYTES + self.name_bytes} + {EDGE_BYTES} * coalesce(array_size(tile.edges), 0)"
-        return checkpoint_counted(cells, f"aggregate(_tiles, 0L, (bytes, tile) -> bytes + {tile_bytes})")
+        return index.drop("n_bytes"), n_bytes
 
 
 def filter_intra_zone(zoned: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ FROM links GROUP BY ALL"""
 
 
 def parse_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The merged rows that cannot become trips, with the cells at fault; ``strict`` fails on any."""
+    """The merged rows that are no trips, with the cells at fault; ``strict`` fails on any."""
     screened = parsing.screen_trips(read_table(spark, data_dir, "merged_rows"), strict)
     return rejected(screened).selectExpr(
         "row_id",
@@ -119,7 +119,9 @@ FROM checked WHERE len(bad) > 0"""
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the merged rows that are rejected, too long or short, unlocated or clean."""
-    return cleaning.cleaning_funnel(parsing.screen_trips(read_table(spark, data_dir, "merged_rows")))
+    return cleaning.cleaning_funnel(
+        parsing.screen_trips(read_table(spark, data_dir, "merged_rows"))
+    )
 
 
 CLEANING_FUNNEL_SQL = f"""
@@ -138,11 +140,14 @@ FROM outcomes GROUP BY ALL"""
 
 def profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip file's row count and the frequency of each vendor and rate code."""
-    return profiling.profile_counts(read_table(spark, data_dir, "raw_trips"), ["vendor_id", "rate_code"])
+    return profiling.profile_counts(
+        read_table(spark, data_dir, "raw_trips"), ["vendor_id", "rate_code"]
+    )
 
 
 PROFILE_COUNTS_SQL = """
-SELECT 'vendor_id' AS column_name, vendor_id AS value_text, count(*) AS n_rows FROM raw_trips GROUP BY 2
+SELECT 'vendor_id' AS column_name, vendor_id AS value_text, count(*) AS n_rows
+FROM raw_trips GROUP BY 2
 UNION ALL SELECT 'rate_code', rate_code::VARCHAR, count(*) FROM raw_trips GROUP BY 2
 UNION ALL SELECT '*', NULL, count(*) FROM raw_trips"""
 
@@ -157,7 +162,10 @@ DISTINCT_VENDORS_SQL = f"WITH {sql.PAIRS} SELECT DISTINCT vendor_id FROM pairs"
 
 
 def sample_whole_drivers(
-    spark: SparkSession, data_dir: str, fraction: float = sampling.SAMPLE_FRACTION, seed: int = sampling.SEED
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = sampling.SAMPLE_FRACTION,
+    seed: int = sampling.SEED,
 ) -> DataFrame:
     """A random share of the licenses with all their trips, so that gaps between trips stay true."""
     return sampling.sample_by_key(read_table(spark, data_dir, "trips"), "license", fraction, seed)

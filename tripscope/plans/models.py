@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 
 def _reported(predicted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Log the errors on the test rows, and keep the columns of the result."""
-    result = checkpoint(predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction"))
+    result = checkpoint(
+        predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction")
+    )
     errors = regression_metrics(result.where("data_split = 'test'")).first()
     log.info("on the test rows, RMSE is %s and MAE is %s", errors.rmse, errors.mae)
     return result
@@ -29,7 +31,9 @@ def _reported(predicted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 def tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the tip models learn from: ten predictors and the tip of each clean trip."""
-    return features.tip_features(inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return features.tip_features(
+        inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 TIP_FEATURES_SQL = f"""
@@ -63,9 +67,18 @@ def _indicators(category: str) -> str:
     return f"(SELECT list(v ORDER BY n DESC, v) FROM ({counts})) AS all_{category}"
 
 
-_CATEGORIES = ("vendor_id", "payment_type", "pickup_hour", "pickup_weekday", "dropoff_zone", "pickup_zone")
+_CATEGORIES = (
+    "vendor_id",
+    "payment_type",
+    "pickup_hour",
+    "pickup_weekday",
+    "dropoff_zone",
+    "pickup_zone",
+)
 _ENTRIES = [
-    f"[(v IS NOT DISTINCT FROM {name})::DOUBLE FOR v IN all_{name}]" if name in _CATEGORIES else f"[{name}::DOUBLE]"
+    f"[(v IS NOT DISTINCT FROM {name})::DOUBLE FOR v IN all_{name}]"
+    if name in _CATEGORIES
+    else f"[{name}::DOUBLE]"
     for name in features.PREDICTORS
 ]
 ENCODE_TIP_FEATURES_SQL = f"""
@@ -101,17 +114,21 @@ def tip_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_code_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear model of the merged rows with the tariff as a further predictor, rare ones pooled."""
+    """The linear model of the merged rows with the tariff added, rare ones pooled."""
     parsed = parsing.parse_trips(read_table(spark, data_dir, "merged_rows"), keep=["rate_code"])
-    described = features.tip_features(cleaning.clean(parsed), inputs.boroughs(spark, data_dir), ["rate_code"])
+    described = features.tip_features(
+        cleaning.clean(parsed), inputs.boroughs(spark, data_dir), ["rate_code"]
+    )
     predicted = regression.predict_tips(
-        features.with_rate_group(described), regression.LINEAR_GRID, [*features.PREDICTORS, "rate_group"]
+        features.with_rate_group(described),
+        regression.LINEAR_GRID,
+        [*features.PREDICTORS, "rate_group"],
     )
     return _reported(predicted, extra=["rate_group"])
 
 
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on the trip table, save it, and predict the tips of the merged rows with it."""
+    """Train a forest on the trip table, save it, and predict the merged rows with it."""
     zones, folder = inputs.boroughs(spark, data_dir), scratch_folder(spark, "scoring")
     known = inputs.clean_trips(spark, data_dir)
     scoring.train_and_save(known, zones, scoring.MODELS["forest"], f"{folder}/model")

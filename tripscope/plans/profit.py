@@ -50,7 +50,8 @@ def top_bottom_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_BOTTOM_DRIVERS_SQL = f"""
 SELECT side,
        row_number() OVER (
-           PARTITION BY side ORDER BY IF(side = 'top', -gain, gain), license NULLS FIRST)::INT AS place,
+           PARTITION BY side ORDER BY IF(side = 'top', -gain, gain), license NULLS FIRST
+       )::INT AS place,
        license, gain
 FROM (SELECT unnest(['top', 'bottom']) AS side, license, round(gain, 4) AS gain
       FROM ({DRIVER_PROFIT_SQL}))
@@ -75,7 +76,9 @@ PROFIT_BY_VENDOR_HOUR_SQL = f"WITH {sql.CLEAN} SELECT vendor_id, {_HOURLY} FROM
 
 def profit_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean gain per borough and hour, for trips that start and end in the same borough."""
-    return profit.profit_by_zone_hour(inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return profit.profit_by_zone_hour(
+        inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 PROFIT_BY_ZONE_HOUR_SQL = f"""
@@ -89,21 +92,32 @@ def best_zone_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_ZONE_BY_HOUR_SQL = f"""
-WITH hours AS MATERIALIZED (SELECT * FROM ({PROFIT_BY_ZONE_HOUR_SQL}) WHERE zone != 'NA'),
-leaders AS (FROM hours QUALIFY gain >= max(gain) OVER (PARTITION BY pickup_hour) - 1e-9)
-SELECT pickup_hour, zone, n_trips, gain,
-       (SELECT max(gain) FROM hours h WHERE h.pickup_hour = l.pickup_hour AND h.zone != l.zone)
-           AS runner_up_gain
-FROM leaders l QUALIFY zone = min(zone) OVER (PARTITION BY pickup_hour)"""
-
-
-def profit_report(spark: SparkSession, data_dir: str, cost_per_mile: float = COST_PER_MILE) -> DataFrame:
+WITH {sql.CLEAN}, {sql.zoned("clean")},
+hours AS (
+    SELECT pickup_zone AS zone, {_HOURLY}
+    FROM zoned WHERE pickup_zone = dropoff_zone GROUP BY ALL HAVING min(dropoff_zone) != 'NA'
+),
+leaders AS (
+    SELECT pickup_hour, min(zone) AS leader
+    FROM (FROM hours QUALIFY gain >= max(gain) OVER (PARTITION BY pickup_hour) - 1e-9) GROUP BY ALL
+)
+SELECT pickup_hour, leader AS zone, max(n_trips) FILTER (h.zone = leader) AS n_trips,
+       max(h.gain) FILTER (h.zone = leader) AS gain,
+       max(h.gain) FILTER (h.zone != leader) AS runner_up_gain
+FROM hours h JOIN leaders USING (pickup_hour) GROUP BY pickup_hour, leader"""
+
+
+def profit_report(
+    spark: SparkSession, data_dir: str, cost_per_mile: float = COST_PER_MILE
+) -> DataFrame:
     """From the unparsed merged rows to all profit tables in one, sorted by their keys.
 
     The 20 licenses with the highest and the lowest gain are stored beside the report.
     """
     trips, zones = inputs.clean_merged_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
-    reports = analysis.publish_profit_reports(trips, zones, scratch_folder(spark, "profit"), cost_per_mile)
+    reports = analysis.publish_profit_reports(
+        trips, zones, scratch_folder(spark, "profit"), cost_per_mile
+    )
     return ordered_report(reports["profit_report"].read(), ["breakdown", "subject", "pickup_hour"])
 
 
@@ -111,7 +125,7 @@ PROFIT_REPORT_SQL = f"WITH {sql.CLEAN_PARSED}, {_REPORT} SELECT * FROM report"
 
 
 def profit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much gain varies between drivers, and between hours in the city, a borough or a vendor."""
+    """How much gain varies between drivers, and by hour in the city, a borough or a vendor."""
     trips, zones = inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
     return profit.profit_spread(profit.profit_report(trips, zones))
 
@@ -139,16 +153,18 @@ VEHICLE_COST_PROFIT_SQL = f"""
 WITH {sql.PAIRS},
 rates AS (SELECT medallion, max(cost_per_mile) AS rate FROM vehicle_costs GROUP BY ALL)
 SELECT medallion, count(*) AS n_trips, coalesce(rate, 0.61) AS cost_per_mile,
-       sum(coalesce(total_amount, 0)) AS sum_amount, sum(coalesce(trip_distance, 0)) AS sum_distance,
+       sum(coalesce(total_amount, 0)) AS sum_amount,
+       sum(coalesce(trip_distance, 0)) AS sum_distance,
        cost_per_mile * sum_distance AS cost, sum_amount - cost AS gain
 FROM pairs LEFT JOIN rates USING (medallion)
-WHERE coalesce(epoch(dropoff_datetime), 0) - coalesce(epoch(pickup_datetime), 0) BETWEEN -3599 AND 14399
+WHERE coalesce(epoch(dropoff_datetime), 0) - coalesce(epoch(pickup_datetime), 0)
+      BETWEEN -3599 AND 14399
   AND 0 NOT IN (pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude)
 GROUP BY medallion, rate"""
 
 
 def upsert_driver_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each license's profit from the trip table, then bring it up to date with the merged rows.
+    """Store each license's profit from the trip table, then add the merged rows to it.
 
     The delivery is applied a second time, as after a stop, which changes nothing.
     """
@@ -164,8 +180,8 @@ UPSERT_DRIVER_PROFIT_SQL = f"""
 WITH {sql.PARSED}
 SELECT license, count(*) AS n_trips, sum(total_amount) AS sum_amount,
        sum(trip_distance) AS sum_distance, sum_amount - 0.61 * sum_distance AS gain,
-       CASE WHEN min(month) = 2 THEN 'inserted' WHEN max(month) = 2 THEN 'updated' ELSE 'unchanged' END
-           AS outcome
+       CASE WHEN min(month) = 2 THEN 'inserted' WHEN max(month) = 2 THEN 'updated'
+            ELSE 'unchanged' END AS outcome
 FROM (SELECT *, 1 AS month FROM trips UNION ALL SELECT *, 2 FROM parsed)
 WHERE {sql.PLAUSIBLE} AND {sql.LOCATED}
 GROUP BY license"""

@@ -68,7 +68,7 @@ pairs AS (
 
 
 def gaps(source: str) -> str:
-    """``gaps`` between the trips of ``source``, ``waits`` below four hours, and their ``threshold``."""
+    """The ``gaps`` in ``source``, the ``waits`` among them, their ``threshold``, the ``short``."""
     return f"""
 gaps AS (
     SELECT *, lead(trip_id) OVER w AS next_trip_id,
@@ -87,22 +87,25 @@ def polygon_edges(table: str, key: str) -> str:
     return f"""
 polygons AS (
     SELECT {key} AS id, unnest(CASE geometry_json ->> 'type'
-        WHEN 'Polygon' THEN [CAST(geometry_json -> 'coordinates' AS DOUBLE[][][])]
-        WHEN 'MultiPolygon' THEN CAST(geometry_json -> 'coordinates' AS DOUBLE[][][][]) END) AS rings
+        WHEN 'Polygon' THEN [(geometry_json -> 'coordinates')::DOUBLE[][][]]
+        WHEN 'MultiPolygon' THEN (geometry_json -> 'coordinates')::DOUBLE[][][][] END) AS rings
     FROM {table}
 ),
 rings AS (
     SELECT *, row_number() OVER () AS ring_id
-    FROM (SELECT id, unnest(rings) AS ring, generate_subscripts(rings, 1) > 1 AS is_hole FROM polygons)
+    FROM (SELECT id, unnest(rings) AS ring, generate_subscripts(rings, 1) > 1 AS is_hole
+          FROM polygons)
 ),
 edges AS (
     SELECT id, ring_id, is_hole,
-           {_units("a[1]")} AS x1, {_units("a[2]")} AS y1, {_units("b[1]")} AS x2, {_units("b[2]")} AS y2
+           {_units("a[1]")} AS x1, {_units("a[2]")} AS y1,
+           {_units("b[1]")} AS x2, {_units("b[2]")} AS y2
     FROM (SELECT id, ring_id, is_hole, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)
 ),
 areas AS (
     SELECT id, CAST(sum(IF(is_hole, -doubled, doubled)) AS DOUBLE) / 2e18 AS area
-    FROM (SELECT id, is_hole, abs(sum(x1 * y2 - x2 * y1)) AS doubled FROM edges GROUP BY id, ring_id, is_hole)
+    FROM (SELECT id, is_hole, abs(sum(x1 * y2 - x2 * y1)) AS doubled
+          FROM edges GROUP BY id, ring_id, is_hole)
     GROUP BY id
 )"""
 
@@ -112,12 +115,19 @@ def ends_inside(source: str) -> str:
     return f"""
 points AS (
     SELECT x, y, {_units("x")} AS px, {_units("y")} AS py
-    FROM (SELECT pickup_x AS x, pickup_y AS y FROM {source} UNION SELECT dropoff_x, dropoff_y FROM {source})
+    FROM (SELECT pickup_x AS x, pickup_y AS y FROM {source}
+          UNION SELECT dropoff_x, dropoff_y FROM {source})
+),
+strips AS (
+    SELECT *, unnest(generate_series(least(y1, y2)::BIGINT >> 20, greatest(y1, y2)::BIGINT >> 20))
+        AS strip
+    FROM edges
 ),
 inside AS (
     SELECT x, y, id
     FROM (SELECT *, (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) AS turn
-          FROM points JOIN edges ON py >= least(y1, y2) AND py <= greatest(y1, y2))
+          FROM points JOIN strips ON strip = py::BIGINT >> 20
+          WHERE py BETWEEN least(y1, y2) AND greatest(y1, y2))
     GROUP BY x, y, id
     HAVING count_if((y1 > py) != (y2 > py) AND (turn > 0) = (y2 > y1)) % 2 = 1
        AND NOT bool_or(turn = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2))
@@ -141,7 +151,9 @@ zones AS (
 def zoned(source: str) -> str:
     """``zoned``: the trips of ``source`` with ``pickup_zone`` and ``dropoff_zone``."""
     return f"""{ZONES}, {ends_inside(source)},
-winners AS (SELECT x, y, arg_min(zone, priority) AS zone FROM inside JOIN zones USING (id) GROUP BY x, y),
+winners AS (
+    SELECT x, y, arg_min(zone, priority) AS zone FROM inside JOIN zones USING (id) GROUP BY x, y
+),
 zoned AS (
     SELECT t.*, coalesce(p.zone, 'NA') AS pickup_zone, coalesce(d.zone, 'NA') AS dropoff_zone
     FROM {source} t
@@ -152,8 +164,13 @@ zoned AS (
 
 def good_lines(file_prefix: str, columns: Columns) -> str:
     """A whole statement: the typed good lines of one family of CSV files."""
-    typed = {name: typed_cell(f"f[{number}]", kind) for number, (name, kind) in enumerate(columns.items(), 1)}
-    readable = [f"(f[{number}] = '' OR {name} IS NOT NULL)" for number, name in enumerate(columns, 1)]
+    typed = {
+        name: typed_cell(f"f[{number}]", kind)
+        for number, (name, kind) in enumerate(columns.items(), 1)
+    }
+    readable = [
+        f"(f[{number}] = '' OR {name} IS NOT NULL)" for number, name in enumerate(columns, 1)
+    ]
     return f"""
 WITH fields AS (
     SELECT [IF(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field)

@@ -22,11 +22,15 @@ def _borough_shapes(spark: SparkSession, data_dir: str) -> ShapeSet:
 
 
 def _shapes_and_boroughs(spark: SparkSession, data_dir: str) -> list[ShapeSet]:
-    return concurrently(spark, [partial(load, spark, data_dir) for load in (inputs.shapes, _borough_shapes)])
+    return concurrently(
+        spark, [partial(load, spark, data_dir) for load in (inputs.shapes, _borough_shapes)]
+    )
 
 
 def _borough_names(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
-    borough = feature_property(parse_properties("properties_json"), NAME_PROPERTY, "string", required=True)
+    borough = feature_property(
+        parse_properties("properties_json"), NAME_PROPERTY, "string", required=True
+    )
     return read_table(spark, data_dir, "boroughs").select("feature_idx", borough).toDF(key, name)
 
 
@@ -50,7 +54,9 @@ def join_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_crosses(inputs.shapes(spark, data_dir))
 
 
-def join_distance(spark: SparkSession, data_dir: str, max_distance: float = NEIGHBOUR_DISTANCE) -> DataFrame:
+def join_distance(
+    spark: SparkSession, data_dir: str, max_distance: float = NEIGHBOUR_DISTANCE
+) -> DataFrame:
     """The pairs of map features at most ``max_distance`` degrees apart, with their distance."""
     return joins.join_distance(inputs.shapes(spark, data_dir), max_distance)
 
@@ -88,7 +94,9 @@ def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_per_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and drop-offs inside every lot, building and permit area."""
-    return reports.trips_per_shape(inputs.clean_trips(spark, data_dir), inputs.shapes(spark, data_dir))
+    return reports.trips_per_shape(
+        inputs.clean_trips(spark, data_dir), inputs.shapes(spark, data_dir)
+    )
 
 
 TRIPS_PER_SHAPE_SQL = f"""

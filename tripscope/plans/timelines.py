@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.sql import register_functions
-from tripscope.operators import cleaning, conflicts, idle, shifts, timeline
+from tripscope.operators import conflicts, idle, shifts, timeline
+from tripscope.operators.cleaning import MAX_HOURS, MIN_HOURS, filter_located
 from tripscope.plans import inputs
 from tripscope.plans import shared_sql as sql
 from tripscope.scaling.lineage import checkpoint
@@ -16,11 +17,15 @@ def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gaps_of_merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = inputs.clean_merged_trips(spark, data_dir)
-    return timeline.idle_gaps(checkpoint(trips.select("license", *timeline.TRIP_ORDER, "dropoff_x", "dropoff_y")))
+    return timeline.idle_gaps(
+        checkpoint(trips.select("license", *timeline.TRIP_ORDER, "dropoff_x", "dropoff_y"))
+    )
 
 
 def _conflicts_by_license(gaps: DataFrame) -> DataFrame:
-    return conflicts.conflicts_by_license(conflicts.find_conflicts(gaps.select("license", "gap_seconds")))
+    return conflicts.conflicts_by_license(
+        conflicts.find_conflicts(gaps.select("license", "gap_seconds"))
+    )
 
 
 def driver_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,9 @@ def idle_time_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``idle_time_by_zone`` all the way from the unparsed merged rows."""
-    return idle.idle_time_by_zone(_gaps_of_merged_rows(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return idle.idle_time_by_zone(
+        _gaps_of_merged_rows(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 _IDLE_TIME = f"""{sql.zoned("clean")}, {sql.gaps("zoned")}
@@ -67,7 +74,9 @@ IDLE_TIME_REPORT_SQL = f"WITH {sql.CLEAN_PARSED}, {_IDLE_TIME}"
 
 def idle_time_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fares that leave a borough cost a longer wait or an empty ride back."""
-    return idle.idle_time_by_route(inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return idle.idle_time_by_route(
+        inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 IDLE_TIME_BY_ROUTE_SQL = f"""
@@ -80,7 +89,9 @@ FROM waits w JOIN zoned n ON n.trip_id = w.next_trip_id GROUP BY 1, 2"""
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the wait between fares, per borough and city-wide."""
-    return idle.approx_gap_quantiles(inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return idle.approx_gap_quantiles(
+        inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 def short_gap_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +121,9 @@ FROM short GROUP BY license QUALIFY place <= 20"""
 
 def conflicts_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspiciously short gaps of the trip table, by the borough of the drop-off before them."""
-    found = conflicts.find_conflicts(_gaps(spark, data_dir).select("dropoff_x", "dropoff_y", "gap_seconds"))
+    found = conflicts.find_conflicts(
+        _gaps(spark, data_dir).select("dropoff_x", "dropoff_y", "gap_seconds")
+    )
     return conflicts.conflicts_by_zone(found, inputs.boroughs(spark, data_dir))
 
 
@@ -122,8 +135,8 @@ SELECT dropoff_zone AS zone, count(*) AS conflicts FROM short GROUP BY ALL"""
 def conflict_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of conflicts as a SQL user gets it, with the ``hours`` function and a view."""
     register_functions(spark)
-    plausible = f"hours(pickup_ts, dropoff_ts) BETWEEN {cleaning.MIN_HOURS} AND {cleaning.MAX_HOURS}"
-    trips = cleaning.filter_located(read_table(spark, data_dir, "trips").where(plausible))
+    plausible = f"hours(pickup_ts, dropoff_ts) BETWEEN {MIN_HOURS} AND {MAX_HOURS}"
+    trips = filter_located(read_table(spark, data_dir, "trips").where(plausible))
     return conflicts.conflict_total(_conflicts_by_license(timeline.idle_gaps(trips)))
 
 
@@ -134,7 +147,9 @@ SELECT count(*) AS n_licenses, coalesce(sum(n), 0)::BIGINT AS conflicts FROM cou
 
 def conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the unparsed merged rows to conflicts per license, per borough and in total."""
-    return conflicts.conflict_report(_gaps_of_merged_rows(spark, data_dir), inputs.boroughs(spark, data_dir))
+    return conflicts.conflict_report(
+        _gaps_of_merged_rows(spark, data_dir), inputs.boroughs(spark, data_dir)
+    )
 
 
 CONFLICT_REPORT_SQL = f"""
@@ -162,7 +177,7 @@ FROM rides GROUP BY 1, 2 HAVING n_short > 0"""
 
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each license's shifts, separated by breaks of over four hours, and the gain per hour worked."""
+    """Each license's shifts, which a break of over four hours ends, and the gain per hour."""
     return shifts.driver_shifts(inputs.clean_trips(spark, data_dir))
 
 

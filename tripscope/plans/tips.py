@@ -37,7 +37,8 @@ def mean_tip_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_TIP_BASELINE_SQL = f"""
-WITH {sql.CLEAN}, errors AS (SELECT tip_amount, tip_amount - avg(tip_amount) OVER () AS miss FROM clean)
+WITH {sql.CLEAN},
+errors AS (SELECT tip_amount, tip_amount - avg(tip_amount) OVER () AS miss FROM clean)
 SELECT count(*) AS n_trips, avg(tip_amount) AS mean_tip, sqrt(avg(miss * miss)) AS rmse,
        avg(abs(miss)) AS mae
 FROM errors"""

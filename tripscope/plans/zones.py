@@ -72,8 +72,10 @@ WITH {sql.CLEAN}, {sql.ZONES}, {sql.ends_inside("clean")},
 offsets AS (
     SELECT trip_id, id, (px - x1)::DOUBLE AS ox, (py - y1)::DOUBLE AS oy,
            (x2 - x1)::DOUBLE AS dx, (y2 - y1)::DOUBLE AS dy,
-           IF(dx = 0 AND dy = 0, 0, greatest(0, least(1, (ox * dx + oy * dy) / (dx * dx + dy * dy)))) AS t
-    FROM clean JOIN (FROM points ANTI JOIN inside USING (x, y)) ON x = dropoff_x AND y = dropoff_y, edges
+           IF(dx = 0 AND dy = 0, 0,
+              greatest(0, least(1, (ox * dx + oy * dy) / (dx * dx + dy * dy)))) AS t
+    FROM clean JOIN (FROM points ANTI JOIN inside USING (x, y))
+         ON x = dropoff_x AND y = dropoff_y, edges
 ),
 distances AS (
     SELECT trip_id, id, min(sqrt((ox - t * dx) ** 2 + (oy - t * dy) ** 2)) / 1e9 AS own
@@ -85,6 +87,6 @@ FROM distances JOIN zones USING (id) GROUP BY trip_id"""
 
 
 def routes_crossing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per borough, the trips whose straight route crosses its border, and those only passing through."""
+    """Per borough, the straight routes that cross its border, and those only passing through."""
     trips, zones = inputs.clean_trips(spark, data_dir), inputs.boroughs(spark, data_dir)
     return routes.routes_crossing_zones(trips, zones).withColumnRenamed("zone", "borough")

@@ -88,7 +88,9 @@ def _salt(
     hot = ", ".join(f"{key}L" for key in shares)
     entries = ", ".join(f"{key}L, {count}L" for key, count in shares.items())
     n_shares = f"IF({key_hash} IN ({hot}), map({entries})[{key_hash}], 1L)"
-    hashable = [column for column, kind in dealt.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [
+        column for column, kind in dealt.dtypes if "map<" not in kind and "variant" not in kind
+    ]
     return (
         dealt.selectExpr("*", f"pmod({_hash(hashable)}, {n_shares}) AS {name}"),
         copied.selectExpr("*", f"explode(sequence(0L, {n_shares} - 1)) AS {name}"),

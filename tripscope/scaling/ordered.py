@@ -55,16 +55,21 @@ def max_before(value: Column) -> Scan:
     )
 
 
-def rows_before() -> Scan:
-    """The number of earlier rows, that is the row's position from 0."""
+def total_before(value: Column) -> Scan:
+    """The sum of ``value`` over all earlier rows; 0 for the first row."""
     return Scan(
-        F.lit(1),
+        value,
         lambda v, window: F.coalesce(F.sum(v).over(earlier_rows(window)), F.lit(0)),
         lambda v, _: F.sum(v),
         lambda within, across: within + F.coalesce(across, F.lit(0)),
     )
 
 
+def rows_before() -> Scan:
+    """The number of earlier rows, that is the row's position from 0."""
+    return total_before(F.lit(1))
+
+
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,7 +136,7 @@ def _choose_cuts(keyed: DataFrame) -> list[Row]:
 
 
 def _with_slice(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, found bit by bit in a binary search."""
+    """Add ``_slice``, the number of cuts at or before the row, by a bit-by-bit binary search."""
     key_type = ArrayType(keyed.schema["_sort_key"].dataType)
     sliced = keyed.withColumn("_slice", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):

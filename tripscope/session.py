@@ -24,7 +24,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tripscope").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tripscope").config(
+        map={**_SETTINGS, **(settings or {})}
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

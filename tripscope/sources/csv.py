@@ -25,7 +25,11 @@ _FAITHFUL = {"multiLine": "true", "lineSep": "\n", "nullValue": "\x00null\x00"}
 def csv_table(spark: SparkSession, root: str) -> StoredTable:
     """A stored table of headered CSV files: no index column, nulls as empty cells."""
     return StoredTable(
-        spark, root, file_format="csv", write_options=_DIALECT, read_options={**_DIALECT, **_FAITHFUL}
+        spark,
+        root,
+        file_format="csv",
+        write_options=_DIALECT,
+        read_options={**_DIALECT, **_FAITHFUL},
     )
 
 

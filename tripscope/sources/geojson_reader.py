@@ -24,10 +24,26 @@ def read_documents(spark: SparkSession, path: str, kind: str, per_line: bool = F
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
     text = spark.read.text(path, wholetext=not per_line)
-    documents = text.selectExpr("_metadata.file_path AS file_id", f"'{kind}' AS kind", "value AS body")
+    documents = text.selectExpr(
+        "_metadata.file_path AS file_id", f"'{kind}' AS kind", "value AS body"
+    )
     return documents.where("trim(body) != ''") if per_line else documents
 
 
+def read_features(
+    spark: SparkSession, path: str, kind: str = "feature_collection", per_line: bool = False
+) -> DataFrame:
+    """The rows of ``screen_features`` for files that must all be good; a bad one fails the job."""
+    return _insist(screen_features(read_documents(spark, path, kind, per_line)))
+
+
+def read_geometries(
+    spark: SparkSession, path: str, kind: str = "geometry_collection", per_line: bool = False
+) -> DataFrame:
+    """The same for ``screen_geometries``."""
+    return _insist(screen_geometries(read_documents(spark, path, kind, per_line)))
+
+
 def screen_features(documents: DataFrame) -> DataFrame:
     """One row per feature of a good document, and one with a ``reject`` per bad document.
 
@@ -39,8 +55,9 @@ def screen_features(documents: DataFrame) -> DataFrame:
         nullif(to_json(try_variant_get(member, '$.id')), 'null') AS feature_id,
         to_json(try_variant_get(member, '$.properties')) AS properties_json,
         {geometry_from_variant("try_variant_get(member, '$.geometry')")} AS geometry)"""
-    fault = """CASE WHEN startswith(item.properties_json, '{') IS NOT TRUE THEN 'has no properties object'
-                    WHEN item.geometry IS NULL THEN 'has no valid geometry' END"""
+    fault = """CASE
+        WHEN startswith(item.properties_json, '{') IS NOT TRUE THEN 'has no properties object'
+        WHEN item.geometry IS NULL THEN 'has no valid geometry' END"""
     return _screen(documents, "feature", "features", feature, fault)
 
 
@@ -54,10 +71,17 @@ def screen_geometries(documents: DataFrame) -> DataFrame:
     return _screen(documents, "geometry", "geometries", geometry, fault)
 
 
+def _insist(screened: DataFrame) -> DataFrame:
+    failure = "raise_error('cannot read ' || file_id || ': ' || reject.cause)"
+    return screened.where(f"IF(reject IS NULL, true, {failure})").drop("reject")
+
+
 def _screen(documents: DataFrame, kind: str, array: str, item: str, fault: str) -> DataFrame:
-    """Apply the SQL ``item`` to each ``member`` and the SQL ``fault`` to each resulting ``item``."""
+    """Apply the SQL ``item`` to each ``member``, and the SQL ``fault`` to each ``item``."""
     of_kind = documents.where(F.col("kind").isin(kind, f"{kind}_collection"))
-    parsed = evaluate_once(of_kind.select("file_id", "kind", "body"), document=parse_document("body"))
+    parsed = evaluate_once(
+        of_kind.select("file_id", "kind", "body"), document=parse_document("body")
+    )
     members = f"""IF(kind = '{kind}', array(document),
                      try_variant_get(document, '$.{array}', 'ARRAY<VARIANT>'))"""
     converted = evaluate_once(parsed, items=F.expr(f"transform({members}, member -> {item})"))

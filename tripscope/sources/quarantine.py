@@ -5,9 +5,11 @@ Every step that validates input returns *screened* rows: the columns of a good r
 kinds thus come out of a single pass over the input.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tripscope.sources.stored import Change, StoredTable
+from tripscope.sources.stored import Readable, StoredTable
+
+STATUS = "status"
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -20,31 +22,31 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reject IS NOT NULL").select("reject.*")
 
 
+def with_status(screened: DataFrame) -> DataFrame:
+    """Add the column ``STATUS``, by which screened rows are partitioned when they are stored."""
+    return screened.selectExpr("*", f"IF(reject IS NULL, 'accepted', 'quarantined') AS {STATUS}")
+
+
 class ScreenedTable:
-    """A stored table and its quarantine, written in one pass and committed together.
+    """A stored table and its quarantine, which are written in one pass and committed together.
 
     They lie in the sibling folders ``status=accepted`` and ``status=quarantined``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = StoredTable(spark, root, partition_by=["status"])
-
-    def replace(self, screened: DataFrame) -> None:
-        """Make ``screened`` the whole content of the table and the quarantine."""
-        self._table.replace(_with_status(screened))
-
-    def append(self, screened: DataFrame, change: Change) -> bool:
-        """Add ``screened``. False if ``change`` has been applied before."""
-        return self._table.append(_with_status(screened), change)
+    def __init__(self, stored: Readable):
+        self._stored = stored
 
     def read(self) -> DataFrame:
         """The good rows as stored."""
-        return self._table.read().where("status = 'accepted'").drop("status", "reject")
+        return self._stored.read().where(f"{STATUS} = 'accepted'").drop(STATUS, "reject")
 
     def quarantine(self) -> DataFrame:
         """The bad rows as stored."""
-        return self._table.read().where("status = 'quarantined'").select("reject.*")
+        return self._stored.read().where(f"{STATUS} = 'quarantined'").select("reject.*")
 
 
-def _with_status(screened: DataFrame) -> DataFrame:
-    return screened.selectExpr("*", "IF(reject IS NULL, 'accepted', 'quarantined') AS status")
+def store_screened(screened: DataFrame, root: str) -> ScreenedTable:
+    """Make ``screened`` the whole content of the table in ``root`` and of its quarantine."""
+    stored = StoredTable(screened.sparkSession, root, partition_by=[STATUS])
+    stored.replace(with_status(screened))
+    return ScreenedTable(stored)

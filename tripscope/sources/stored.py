@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,13 @@ from tripscope.sources.files import Folder
 WITHDRAWN = "_withdrawn"
 
 
+class Readable(Protocol):
+    """Any stored table."""
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+
+
 class Change(NamedTuple):
     """Names a write, so that repeating it does nothing. A source's numbers must ascend."""
 
@@ -169,4 +176,6 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._keys])
         newest = rows.groupBy(*self._keys).agg(F.max_by(values, "_layer").alias("_newest"))
-        return newest.select(*self._keys, "_newest.*").where(f"NOT {WITHDRAWN}").select(*rows.columns)
+        return (
+            newest.select(*self._keys, "_newest.*").where(f"NOT {WITHDRAWN}").select(*rows.columns)
+        )

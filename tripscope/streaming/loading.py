@@ -7,17 +7,21 @@ from tripscope.operators.cleaning import has_plausible_duration, is_located
 from tripscope.operators.parsing import screen_trips
 from tripscope.operators.zones import ZoneMap
 from tripscope.schemas import LINK, MERGED_FILE
-from tripscope.sources.quarantine import ScreenedTable
-from tripscope.sources.stored import StoredTable
-from tripscope.streaming.runner import LiveTable, start
+from tripscope.sources.quarantine import STATUS, ScreenedTable, with_status
+from tripscope.streaming.runner import LiveTable, start_appending
 
+# How many state partitions share a link without a pickup time. It is fixed for a job's lifetime.
+_SHARES_OF_TIMELESS_LINK = 32
 
-def ingest_trips(raw: DataFrame, zones: ZoneMap, output: str, interval: str | None = None) -> LiveTable:
+
+def ingest_trips(
+    raw: DataFrame, zones: ZoneMap, output: str, interval: str | None = None
+) -> LiveTable:
     """Append clean trips, with their zones, to a table, and unreadable rows to its quarantine."""
     is_clean = has_plausible_duration() & is_located()
     screened = zones.assign_ends(screen_trips(raw).where(F.col("reject").isNotNull() | is_clean))
-    table = ScreenedTable(raw.sparkSession, output)
-    return LiveTable(start(screened, table.append, output, interval), table)
+    query, files = start_appending(with_status(screened), output, interval, [STATUS])
+    return LiveTable(query, ScreenedTable(files))
 
 
 def merge_trips_fares(
@@ -25,10 +29,14 @@ def merge_trips_fares(
 ) -> LiveTable:
     """Append each pair of a trip and its fare as soon as the later of the two has arrived.
 
-    Any row may still get another partner, so both sides stay in the state store.
+    Any row may still get another partner, so both sides stay in the state store. The pickup time
+    spreads a busy license over all its partitions. Without one, any number of different trips can
+    share a link, so those are dealt into shares and their fares copied to each.
     """
+    shares = f"IF(pickup_datetime IS NULL, {_SHARES_OF_TIMELESS_LINK}, 1)"
     # Within a struct, null equals null.
-    link = F.struct(*LINK).alias("link")
-    pairs = trips.select("*", link).join(fares.select("*", link).drop(*LINK), "link")
-    table = StoredTable(trips.sparkSession, output)
-    return LiveTable(start(pairs.select(*MERGED_FILE), table.append, output, interval), table)
+    link = f"struct({', '.join(LINK)}) AS link"
+    dealt = trips.selectExpr("*", link, f"pmod(xxhash64(*), {shares}) AS share")
+    copied = fares.selectExpr("*", link, f"explode(sequence(0L, {shares} - 1)) AS share")
+    pairs = dealt.join(copied.drop(*LINK), ["link", "share"])
+    return start_appending(pairs.select(*MERGED_FILE), output, interval)

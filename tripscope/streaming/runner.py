@@ -1,20 +1,18 @@
-"""Reading arriving files, and starting and resuming the jobs."""
+"""Reading arriving files, and starting and resuming the jobs.
 
-from collections.abc import Callable
-from typing import NamedTuple, Protocol
+A job keeps its progress in ``<output>/_progress`` and resumes from there. With an ``interval``
+such as ``1 minute`` it runs until it is stopped; without one it ends when it has caught up.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripscope.schemas import TABLES, ddl
-from tripscope.sources.stored import Change
-
-
-class Readable(Protocol):
-    """Any stored table."""
-
-    def read(self) -> DataFrame:
-        """The table as it is now."""
+from tripscope.sources.stored import Change, Readable
 
 
 class LiveTable(NamedTuple):
@@ -29,37 +27,52 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+class AppendedFiles(NamedTuple):
+    """A folder of Parquet files that a stream appends to."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows of all completed batches."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared schema of ``table``."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def start(
-    rows: DataFrame,
-    store: Callable[[DataFrame, Change], bool],
-    output: str,
-    interval: str | None,
-    mode: str = "append",
+def start_appending(
+    rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()
+) -> LiveTable:
+    """Append the rows to ``<output>/rows``; Spark's file sink stores each batch exactly once."""
+    files = AppendedFiles(rows.sparkSession, f"{output}/rows", rows.schema)
+    writer = _writer(rows, output, interval).partitionBy(*partition_by)
+    return LiveTable(writer.start(files.path, "parquet"), files)
+
+
+def start_updating(
+    rows: DataFrame, store: Callable[[DataFrame, Change], bool], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch to ``store``, resuming from the progress kept in ``<output>/_progress``.
+    """Hand each batch's new and changed rows to ``store``.
 
     A batch that is repeated after a stop comes with the same ``Change``, so it is stored once;
     ``store`` returns whether the batch was new.
-    With an ``interval`` such as ``1 minute`` the job runs until it is stopped; without one it ends
-    when it has caught up.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if not store(batch, Change("stream", number)):
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/_progress")
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-        .start()
-    )
+    return _writer(rows, output, interval).outputMode("update").foreachBatch(on_batch).start()
+
+
+def _writer(rows: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", f"{output}/_progress").trigger(**trigger)

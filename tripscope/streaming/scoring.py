@@ -1,60 +1,33 @@
 """Predicting the tips of arriving trips, and watching the model's error."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.models.features import LABEL, tip_features
 from tripscope.operators.cleaning import clean
 from tripscope.operators.parsing import parse_trips
 from tripscope.operators.zones import ZoneMap
-from tripscope.scaling.lineage import checkpoint
-from tripscope.sources.stored import Change, StoredTable
-from tripscope.streaming.runner import LiveTable, start
-
-
-class ScoreBoard:
-    """Every prediction, and each batch's error sums, so that watching needs no pass over the former."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.predictions = StoredTable(spark, f"{root}/predictions")
-        self._sums = StoredTable(spark, f"{root}/error_sums")
-
-    def append(self, scored: DataFrame, change: Change) -> bool:
-        """Add a batch of predictions. False if ``change`` has been applied before."""
-        scored = checkpoint(scored)
-        self.predictions.append(scored.drop("baseline"), change)
-        sums = scored.groupBy("pickup_date").agg(
-            F.expr("count(*) AS n_trips"),
-            F.expr(f"sum({LABEL}) AS tips"),
-            F.expr(f"sum(abs({LABEL} - baseline)) AS baseline_error"),
-            F.expr(f"sum(abs({LABEL} - prediction)) AS model_error"),
-        )
-        return self._sums.append(sums, change)
-
-    def read(self) -> DataFrame:
-        """Per pickup date, the mean tip and the mean absolute errors of baseline and model."""
-        return (
-            self._sums.read()
-            .groupBy("pickup_date")
-            .agg(
-                F.expr("sum(n_trips) AS n_trips"),
-                F.expr("sum(tips) / sum(n_trips) AS mean_tip"),
-                F.expr("sum(baseline_error) / sum(n_trips) AS baseline_mae"),
-                F.expr("sum(model_error) / sum(n_trips) AS model_mae"),
-            )
-        )
+from tripscope.streaming.runner import LiveTable, start_appending
 
 
 def tip_scoring(
     raw: DataFrame, zones: ZoneMap, model_path: str, output: str, interval: str | None = None
 ) -> LiveTable:
-    """Score the clean trips among arriving merged rows with a saved model."""
+    """Append a saved model's prediction for each clean trip among arriving merged rows."""
     features = tip_features(clean(parse_trips(raw)), zones, keep=["pickup_ts"])
-    scored = (
-        PipelineModel.load(model_path)
-        .transform(features)
-        .select("trip_id", F.to_date("pickup_ts").alias("pickup_date"), LABEL, "prediction", "baseline")
+    scored = PipelineModel.load(model_path).transform(features)
+    pickup_date = F.to_date("pickup_ts").alias("pickup_date")
+    return start_appending(
+        scored.select("trip_id", pickup_date, LABEL, "prediction", "baseline"), output, interval
+    )
+
+
+def daily_errors(predictions: DataFrame) -> DataFrame:
+    """From the stored predictions, the mean absolute errors of baseline and model per day."""
+    return predictions.groupBy("pickup_date").agg(
+        F.expr("count(*) AS n_trips"),
+        F.expr(f"avg({LABEL}) AS mean_tip"),
+        F.expr(f"avg(abs({LABEL} - baseline)) AS baseline_mae"),
+        F.expr(f"avg(abs({LABEL} - prediction)) AS model_mae"),
     )
-    board = ScoreBoard(raw.sparkSession, output)
-    return LiveTable(start(scored, board.append, output, interval), board)

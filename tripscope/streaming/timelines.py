@@ -1,4 +1,4 @@
-"""Results that depend on the order of a driver's trips, which a late trip can change.
+"""Results that depend on the order of a license's trips, which a late trip can change.
 
 Keyed state would hold all trips of a license in one task. These jobs keep what they need in
 stored tables instead, and use the batch operators on just the part that a batch touches.
@@ -7,20 +7,22 @@ stored tables instead, and use the batch operators on just the part that a batch
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.temporal import time_block
+from tripscope.functions.temporal import seconds_between, time_block
 from tripscope.operators.cleaning import LONGEST_SECONDS, clean
 from tripscope.operators.shifts import MAX_BREAK_SECONDS, join_spans, work_spans
 from tripscope.operators.timeline import TRIP_ORDER, idle_gaps
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.lineage import checkpoint, checkpoint_measured
-from tripscope.sources.stored import WITHDRAWN, Change, KeyedTable, StoredTable
-from tripscope.streaming.runner import LiveTable, start
+from tripscope.sources.files import Folder
+from tripscope.sources.stored import WITHDRAWN, Change, KeyedTable
+from tripscope.streaming.runner import LiveTable, start_updating
 
 CONFLICT_SECONDS = 60
 
 _PERIODS_PER_FOLDER = 24
 _KEY_BYTES = 96
+_SHIFT_KEY = ("license", "shift_start")
 
 
 def conflicts(
@@ -36,74 +38,96 @@ def conflicts(
     in consecutive ones. A new trip is therefore paired only with the stored trips of its license
     in its own period and the two beside it. ``threshold`` must not change between restarts.
     """
-    spark = trips.sparkSession
-    history = StoredTable(spark, f"{output}/history", partition_by=["folder"])
-    table = KeyedTable(spark, f"{output}/conflicts", ["trip_id"])
+    history = f"{output}/history"
+    table = KeyedTable(trips.sparkSession, f"{output}/conflicts", ["trip_id"])
     arrivals = (
         zones.assign(clean(trips), "dropoff_x", "dropoff_y")
         .withColumn("period", time_block("pickup_ts", LONGEST_SECONDS + threshold))
-        .select("license", *TRIP_ORDER, "zone", "period", _folder())
+        .select("license", *TRIP_ORDER, "zone", "period")
     )
 
     def update(batch: DataFrame, change: Change) -> bool:
-        batch = checkpoint(batch)
-        history.append(batch.withColumn("batch", F.lit(change.number).cast("long")), change)
-        gaps = idle_gaps(_around(batch, history.read()), of_next=["trip_id", "period", "batch"])
-        changed = gaps.where(f"{change.number} IN (batch, next_batch) AND next_period - period <= 1")
-        is_conflict = f"(gap_seconds > 0 AND gap_seconds < {threshold})"
-        # Only an earlier batch's trip can have a conflict to withdraw.
-        news = changed.where(f"{is_conflict} OR batch < {change.number}").selectExpr(
-            "trip_id", "next_trip_id", "license", "zone", "gap_seconds", f"NOT {is_conflict} AS {WITHDRAWN}"
+        new = checkpoint(batch.withColumn("batch", F.lit(change.number).cast("long")))
+        around = new.union(_earlier_neighbours(new, history, change.number))
+        # A stop may leave a batch in the history twice. Its trips then follow their own copies.
+        new.select("*", _folder()).write.parquet(history, mode="append", partitionBy="folder")
+        changed = idle_gaps(around, of_next=["trip_id", "period", "batch"]).where(
+            f"""trip_id != next_trip_id AND next_period - period <= 1
+                AND {change.number} IN (batch, next_batch)"""
         )
-        return table.upsert(news, change)
+        is_conflict = F.col("gap_seconds").between(1, threshold - 1)
+        # Only an earlier batch's trip can have a conflict to withdraw.
+        news = changed.where(is_conflict | (F.col("batch") < change.number))
+        news = news.select("trip_id", "next_trip_id", "license", "zone", "gap_seconds")
+        return table.upsert(news.withColumn(WITHDRAWN, ~is_conflict), change)
 
-    return LiveTable(start(arrivals, update, output, interval), table)
+    return LiveTable(start_updating(arrivals, update, output, interval), table)
 
 
 def _folder() -> Column:
     return F.floor(F.col("period") / _PERIODS_PER_FOLDER).alias("folder")
 
 
-def _around(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The stored trips within one period of a trip of the same license in the batch."""
-    beside = batch.selectExpr("license", "explode(sequence(period - 1, period + 1)) AS period")
+def _earlier_neighbours(new: DataFrame, history: str, batch: int) -> DataFrame:
+    """The trips of earlier batches within one period of a new trip of the same license.
+
+    Only the folders of those periods are listed and read, however long the history has grown.
+    """
+    if batch == 0:
+        return new.limit(0)
+    key = F.struct("license", "period").alias("key")
+    beside = new.selectExpr("license", "explode(sequence(period - 1, period + 1)) AS period")
     keys, touched = checkpoint_measured(
-        beside.distinct().select(F.struct("license", "period").alias("key"), _folder()),
-        n_keys="count(*)",
-        folders="collect_set(folder)",
+        beside.distinct().select(key, _folder()),
+        n_bytes=f"sum({_KEY_BYTES} + coalesce(octet_length(key.license), 0))",
+        folders="collect_set('folder=' || folder)",
     )
-    nearby = history.where(F.col("folder").isin(touched["folders"]))
-    nearby = nearby.withColumn("key", F.struct("license", "period"))
-    return checkpoint(sized_join(nearby, keys.select("key"), ["key"], touched["n_keys"] * _KEY_BYTES, "semi").drop("key"))
+    present = filter(Folder(new.sparkSession, history).has, touched["folders"])
+    paths = [f"{history}/{folder}" for folder in present]
+    if not paths:
+        return new.limit(0)
+    earlier = new.sparkSession.read.schema(new.schema).parquet(*paths).where(F.col("batch") < batch)
+    nearby = sized_join(earlier.select("*", key), keys, ["key"], touched["n_bytes"], "semi")
+    return checkpoint(nearby.select(*new.columns))
 
 
 def driver_shifts(
     trips: DataFrame, output: str, interval: str | None = None, max_break: int = MAX_BREAK_SECONDS
 ) -> LiveTable:
     """Keep each license's shifts; a new trip may start one, extend one or bridge two."""
-    key = ["license", "shift_start"]
-    table = KeyedTable(trips.sparkSession, output, key)
+    table = KeyedTable(trips.sparkSession, output, _SHIFT_KEY)
 
     def update(batch: DataFrame, change: Change) -> bool:
         spans = work_spans(batch, max_break)
         if not table.exists():
             return table.upsert(join_spans(spans, max_break).drop("shift_no"), change)
         spans = checkpoint(spans)
-        active = spans.selectExpr("license AS active").distinct()
-        known = checkpoint(table.read().join(active, F.expr("license <=> active"), "semi"))
+        known = checkpoint(_within_reach(table.read(), spans, max_break))
         joined = join_spans(known.unionByName(spans), max_break).drop("shift_no")
-        return table.upsert(_differences(known, joined, key), change)
+        return table.upsert(_differences(known, joined), change)
 
-    return LiveTable(start(clean(trips), update, output, interval), table)
+    needed = ["license", "pickup_ts", "dropoff_ts", "total_amount", "trip_distance"]
+    return LiveTable(start_updating(clean(trips).select(needed), update, output, interval), table)
+
+
+def _within_reach(shifts: DataFrame, spans: DataFrame, max_break: int) -> DataFrame:
+    """The shifts no more than a break away from the stretch that their license's spans cover."""
+    stretches = spans.groupBy(F.col("license").alias("active")).agg(
+        F.min("shift_start").alias("first"), F.max("shift_end").alias("last")
+    )
+    apart = F.greatest(
+        seconds_between("shift_end", "first"), seconds_between("last", "shift_start")
+    )
+    return shifts.join(stretches, F.expr("license <=> active") & (apart <= max_break), "semi")
 
 
-def _differences(known: DataFrame, joined: DataFrame, key: list[str]) -> DataFrame:
+def _differences(known: DataFrame, joined: DataFrame) -> DataFrame:
     """The shifts that are new or have grown, and as withdrawn those that others have absorbed."""
-    before = known.select(F.struct(*key).alias("key"), F.col("n_trips").alias("known_trips"))
+    key = F.struct(*_SHIFT_KEY).alias("key")
+    values = [name for name in joined.columns if name not in _SHIFT_KEY]
     return (
-        joined.withColumn("key", F.struct(*key))
-        .drop(*key)
-        .join(before, "key", "full")
+        joined.select(key, *values)
+        .join(known.select(key, F.col("n_trips").alias("known_trips")), "key", "full")
         .where("NOT n_trips <=> known_trips")
-        .selectExpr("key.*", *[name for name in joined.columns if name not in key], f"n_trips IS NULL AS {WITHDRAWN}")
+        .selectExpr("key.*", *values, f"n_trips IS NULL AS {WITHDRAWN}")
     )

@@ -10,7 +10,7 @@ from tripscope.operators.cleaning import clean
 from tripscope.operators.zones import ZoneMap
 from tripscope.schemas import TRIPS
 from tripscope.sources.stored import KeyedTable
-from tripscope.streaming.runner import LiveTable, start
+from tripscope.streaming.runner import LiveTable, start_updating
 
 
 def zone_hour_counts(
@@ -31,7 +31,7 @@ def zone_hour_counts(
         )
     )
     table = KeyedTable(trips.sparkSession, output, ["zone", "hour_start"])
-    return LiveTable(start(hours, table.upsert, output, interval, "update"), table)
+    return LiveTable(start_updating(hours, table.upsert, output, interval), table)
 
 
 def driver_profit(
@@ -41,4 +41,4 @@ def driver_profit(
     distinct = clean(trips).dropDuplicates([name for name in TRIPS if name != "trip_id"])
     totals = profit.driver_profit(distinct, cost_per_mile)
     table = KeyedTable(trips.sparkSession, output, ["license"])
-    return LiveTable(start(totals, table.upsert, output, interval, "update"), table)
+    return LiveTable(start_updating(totals, table.upsert, output, interval), table)
