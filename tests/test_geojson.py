@@ -192,6 +192,11 @@ def test_a_large_collection_is_written_in_pages_that_join_to_one_document(
     )
 
 
+def test_an_export_without_geometries_reads_back_empty(spark, tmp_path):
+    write_features(shapes(spark, [None]), str(tmp_path), ["sheet_id"], ["shape_id"])
+    assert Collections(spark, str(tmp_path), "FeatureCollection").read("sheet_id BIGINT").isEmpty()
+
+
 def test_properties_are_not_coerced_between_json_types(spark):
     cases = {
         '{"k": -7.9}': (True, -7, -7.9, None, None),

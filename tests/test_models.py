@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests.builders import EAST, WEST, trip, trips
 from tests.comparison import assert_rows, duckdb_table, rows_of
@@ -14,6 +15,7 @@ from tripscope.models import regression
 from tripscope.models.clusters import pickup_clusters
 from tripscope.models.encoding import fit_encoder
 from tripscope.models.features import tip_features, with_rate_group
+from tripscope.operators.sampling import train_test_split
 from tripscope.plans import models, shared_sql, tips
 from tripscope.sources.tables import small_table
 
@@ -64,9 +66,21 @@ def test_a_planted_rule_is_learnt_saved_and_applied_to_unseen_categories(spark,
     ) == predicted
 
 
+def test_one_freak_tip_does_not_spoil_the_models(spark, small_data_dir):
+    features = models.tip_features(spark, small_data_dir)
+    victim = train_test_split(features)[0].agg(F.min("trip_id")).first()[0]
+    spoilt = features.withColumn("tip_amount", F.expr(f"IF(trip_id = {victim}, 1500, tip_amount)"))
+    grid = [regression.linear(0.5), regression.forest(5, 32)]
+    baseline, *others = rows_of(regression.compare_models(spoilt, grid).select("model", "rmse"))
+    assert all(rmse < baseline[1] / 1.5 for _, rmse in others)
+
+
 def test_training_needs_rows(spark, zones):
+    nothing = tip_features(trips(spark), zones)
     with pytest.raises(ValueError, match="no rows"):
-        regression.train(tip_features(trips(spark), zones), regression.linear(0))
+        regression.train(nothing, regression.linear(0))
+    unknown = [(model, 0, 0, None, None) for model in ("baseline", "linear", "forest")]
+    assert_rows(regression.compare_models(nothing), unknown)
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,12 +13,15 @@ from tripscope.functions.planar import double
 from tripscope.operators.density import CITY, Box, filter_bbox, grid_cell
 from tripscope.operators.sampling import SEED
 from tripscope.scaling.lineage import checkpoint_counted
+from tripscope.scaling.tasks import concurrently
 from tripscope.sources.tables import small_table
 
 Point = tuple[float, float]
 
 _CELLS_PER_DEGREE = 1024
 _MAX_REFINEMENTS = 100
+# k-means finds only a local optimum, so it is started several times.
+_ATTEMPTS = 4
 _COLUMNS = {
     "cluster_id": "INT",
     "centre_x": "DOUBLE",
@@ -65,10 +69,13 @@ def _centres_of_grid(points: DataFrame, k: int, seed: int) -> list[Point]:
     if min(k, n_cells) < 2:
         return [(cell.x, cell.y) for cell in cells.take(1)]
     vectors = cells.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-    model = KMeans(
-        k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-4, initSteps=5
-    ).fit(vectors)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    attempts = [
+        partial(KMeans(k=k, seed=seed + attempt, weightCol="weight", maxIter=100).fit, vectors)
+        for attempt in range(_ATTEMPTS)
+    ]
+    models = concurrently(points.sparkSession, attempts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 
 def _measure(points: DataFrame, centres: Sequence[Point]) -> list[Row]:

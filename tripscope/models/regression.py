@@ -22,7 +22,7 @@ from tripscope.models.encoding import Encoder, fit_encoder
 from tripscope.models.features import LABEL, PREDICTORS
 from tripscope.models.metrics import error_metrics
 from tripscope.operators.sampling import SEED, uniform, with_split
-from tripscope.scaling.lineage import checkpoint, checkpoint_counted
+from tripscope.scaling.lineage import checkpoint, checkpoint_measured
 from tripscope.scaling.tasks import concurrently, spread
 from tripscope.sources.tables import small_table
 
@@ -36,6 +36,12 @@ BIN_COUNTS = (16, 32, 64)
 # The share of the training rows that candidates are fitted on; the rest judges them.
 FIT_SHARE = 0.75
 
+# Squared error would let a single tip of a thousand dollars bend a whole model. In training, no
+# tip therefore counts for more than this many times the 99th percentile of those that are not 0.
+FREAK_FACTOR = 5
+
+_IS_TRAIN = "data_split = 'train'"
+
 
 class Candidate(NamedTuple):
     """One setting of one kind of model."""
@@ -76,24 +82,28 @@ class Trainer:
 
     def __init__(self, encoder: Encoder, encoded: DataFrame):
         self.encoder = encoder
-        self.encoded = encoded
-        self.mean_tip, self._n_held_out, self._n_rows = encoded.agg(
-            F.avg(LABEL), F.count_if("held_out"), F.count("*")
+        usual = f"percentile_approx(nullif(abs({LABEL}), 0), 0.99, 1000)"
+        self.mean_tip, n_rows, n_held_out, limit = encoded.selectExpr(
+            f"avg({LABEL})", "count(*)", "count_if(held_out)", f"{FREAK_FACTOR} * nvl({usual}, 0)"
         ).first()
-        if not self._n_rows:
+        if not n_rows:
             raise ValueError("there are no rows to train on")
+        self._can_hold_out = 0 < n_held_out < n_rows
+        target = F.greatest(F.least(LABEL, F.lit(limit)), F.lit(-limit))
+        self.encoded = encoded.withColumn("target", target)
 
     def search(self, candidates: Sequence[Candidate]) -> list[Score]:
         """Judge the candidates by the mean absolute error of their raw predictions.
 
-        All share one hold-out, which is scored in one pass. Ties go to the earlier candidate.
+        All share one hold-out, which is scored in one pass; only a handful of rows, too few to
+        divide, are both fitted and judged. Ties go to the earlier candidate.
         """
-        if self._n_held_out in (0, self._n_rows):
-            raise ValueError(f"{self._n_rows} rows are too few to hold some out")
-        fit_rows, held_out = self.encoded.where("NOT held_out"), self.encoded.where("held_out")
+        fit_rows = held_out = self.encoded
+        if self._can_hold_out:
+            fit_rows, held_out = self.encoded.where("NOT held_out"), self.encoded.where("held_out")
         columns = [f"guess_{number}" for number in range(len(candidates))]
         fits = [
-            partial(candidate.estimator(labelCol=LABEL, predictionCol=column).fit, fit_rows)
+            partial(candidate.estimator(labelCol="target", predictionCol=column).fit, fit_rows)
             for candidate, column in zip(candidates, columns)
         ]
         guesses = PipelineModel(concurrently(self.encoded.sparkSession, fits)).transform(held_out)
@@ -107,9 +117,8 @@ class Trainer:
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Train one candidate on all rows."""
-        regressor = candidate.estimator(
-            labelCol=LABEL, predictionCol="raw_prediction"
-        ).fit(self.encoded)
+        estimator = candidate.estimator(labelCol="target", predictionCol="raw_prediction")
+        regressor = estimator.fit(self.encoded)
         finish = SQLTransformer(
             statement=f"""SELECT *, greatest(raw_prediction, 0D) AS prediction,
                                  {double(self.mean_tip)} AS baseline FROM __THIS__"""
@@ -154,7 +163,7 @@ def predict_tips(
 ) -> DataFrame:
     """Split the rows, tune one kind of model on the training rows, and predict every row."""
     split = checkpoint(with_split(features, seed=seed))
-    with training(split.where("data_split = 'train'"), predictors, seed) as trainer:
+    with training(split.where(_IS_TRAIN), predictors, seed) as trainer:
         (model,) = trainer.tune(grid).values()
     return model.transform(split).select(*split.columns, "prediction")
 
@@ -163,7 +172,7 @@ def grid_search(
     features: DataFrame, grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID, seed: int = SEED
 ) -> DataFrame:
     """Every candidate's hold-out error, with the winners marked. Test rows take no part."""
-    train_rows = checkpoint(with_split(features, seed=seed).where("data_split = 'train'"))
+    train_rows = checkpoint(with_split(features, seed=seed).where(_IS_TRAIN))
     with training(train_rows, seed=seed) as trainer:
         scores = trainer.search(grid)
     return small_table(
@@ -176,25 +185,29 @@ def grid_search(
 def compare_models(
     features: DataFrame, grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID, seed: int = SEED
 ) -> DataFrame:
-    """The errors of the training mean and of each kind's tuned model, all on the same test rows."""
-    split, n_trips = checkpoint_counted(with_split(features, seed=seed))
-    with training(split.where("data_split = 'train'"), seed=seed) as trainer:
-        models = trainer.tune(grid)
-    scored = split.where("data_split = 'test'").withColumn("by_baseline", F.lit(trainer.mean_tip))
-    for kind, model in models.items():
-        scored = model.transform(scored).select(
-            *scored.columns, F.col("prediction").alias(f"by_{kind}")
-        )
-    predictions = [F.col(f"by_{kind}").alias(kind) for kind in ("baseline", *models)]
-    return (
-        scored.unpivot(LABEL, predictions, "model", "prediction")
-        .groupBy("model")
-        .agg(
-            F.lit(n_trips).cast("long").alias("n_trips"),
-            F.count("*").alias("n_test"),
-            *error_metrics(),
-        )
+    """The errors of the training mean and of each kind's tuned model, all on the same test rows.
+
+    They are null if there are no rows to train on or none to test on.
+    """
+    split, size = checkpoint_measured(
+        with_split(features, seed=seed), n_trips="count(*)", n_train=f"count_if({_IS_TRAIN})"
     )
+    kinds = ["baseline", *dict.fromkeys(candidate.kind for candidate in grid)]
+    unknown = dict.fromkeys(kinds, F.lit(None).cast("double"))
+    scored = split.where(f"NOT {_IS_TRAIN}").withColumns(unknown)
+    if size["n_train"]:
+        with training(split.where(_IS_TRAIN), seed=seed) as trainer:
+            models = trainer.tune(grid)
+        for kind, model in models.items():
+            predicted = model.transform(scored.drop("baseline"))
+            scored = predicted.withColumn(kind, F.col("prediction")).select(*scored.columns)
+    n_trips = F.lit(size["n_trips"]).cast("long").alias("n_trips")
+    n_test = F.count("*").alias("n_test")
+    rows = [
+        F.struct(F.lit(kind).alias("model"), n_trips, n_test, *error_metrics(LABEL, kind))
+        for kind in kinds
+    ]
+    return scored.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def linear_coefficients(features: DataFrame, candidate: Candidate = LINEAR_GRID[-1]) -> DataFrame:

@@ -10,8 +10,8 @@ from tripscope.functions.planar import extent
 from tripscope.operators.spatial.grid import Segments, cell_size, level_for, levels_in
 from tripscope.operators.spatial.tiles import TILE_BYTES, Tiles, polygon_tiles
 from tripscope.scaling.joins import sized_join
-from tripscope.scaling.limits import group_rows, shuffle_partitions
-from tripscope.scaling.lineage import checkpoint_counted, checkpoint_measured
+from tripscope.scaling.limits import fits_broadcast, group_rows, shuffle_partitions
+from tripscope.scaling.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 from tripscope.scaling.tasks import evaluate_once
 
 _ID_ROW_BYTES = 64
@@ -52,7 +52,8 @@ class ShapeSet:
         )
         # ``original`` and ``copy`` for every shape that occurs more than once, itself included.
         self.copies = copies.drop("n")
-        self._n_copies, self._most_copies = found["n_copies"], found["most"]
+        self._copies_bytes = found["n_copies"] * _ID_ROW_BYTES
+        self._most_copies = found["most"]
 
     @property
     def count(self) -> int:
@@ -67,10 +68,11 @@ class ShapeSet:
     @cached_property
     def originals(self) -> DataFrame:
         """``id``, ``dim``, ``n_paths`` and ``segments`` of each distinct shape."""
-        if not self._n_copies:
+        if not self._most_copies:
             return self._outlines
         later = self.copies.where("copy != original").selectExpr("copy AS id")
-        return sized_join(self._outlines, later, ["id"], self._n_copies * _ID_ROW_BYTES, "anti")
+        kept = sized_join(self._outlines, later, ["id"], self._copies_bytes, "anti")
+        return kept if fits_broadcast(kept.sparkSession, self._copies_bytes) else checkpoint(kept)
 
     @cached_property
     def segments(self) -> Segments:
@@ -92,14 +94,16 @@ class ShapeSet:
 
     def with_copies(self, rows: DataFrame, column: str) -> DataFrame:
         """Repeat each row for every copy of the original whose id is in ``column``."""
-        if not self._n_copies:
+        if not self._most_copies:
             return rows
         spark = rows.sparkSession
+        if not fits_broadcast(spark, self._copies_bytes):
+            rows = checkpoint(rows)
         if self._most_copies**2 > group_rows(spark):
             # Few rows may turn into very many, so they are dealt out first.
             rows = rows.repartition(shuffle_partitions(spark), *rows.columns)
         copies = self.copies.withColumnRenamed("original", column)
-        joined = sized_join(rows, copies, [column], self._n_copies * _ID_ROW_BYTES, "left")
+        joined = sized_join(rows, copies, [column], self._copies_bytes, "left")
         return joined.withColumn(column, F.coalesce("copy", column)).select(*rows.columns)
 
     def _find_copies(self) -> DataFrame:

@@ -57,6 +57,7 @@ class ZoneMap:
             n_features="count(*)",
             n_segments="coalesce(sum(array_size(segments)), 0)",
             name_bytes="coalesce(max(octet_length(zone)), 0)",
+            squares="sum(pow(greatest(box.max_x - box.min_x, box.max_y - box.min_y), 2))",
             min_x="coalesce(min(box.min_x), 0)",
             max_x="coalesce(max(box.max_x), 0)",
             min_y="coalesce(min(box.min_y), 0)",
@@ -66,13 +67,12 @@ class ZoneMap:
         self.n_segments: int = size["n_segments"]
         self.name_bytes: int = size["name_bytes"]
         # The middle and the longer side of the map, and the side of a cell, in lattice units.
-        low, high = (
-            [size[f"{end}_{axis}"] * UNITS_PER_DEGREE for axis in "xy"] for end in ("min", "max")
+        left, right, bottom, top = (
+            size[end] * UNITS_PER_DEGREE for end in ("min_x", "max_x", "min_y", "max_y")
         )
-        self.centre = ((low[0] + high[0]) / 2, (low[1] + high[1]) / 2)
-        self.extent = max(high[0] - low[0], high[1] - low[1], 1.0)
-        cells_across = math.sqrt(max(_CELLS_PER_SEGMENT * self.n_segments, _MIN_CELLS))
-        self.cell_size = 2.0 ** max(round(math.log2(self.extent / cells_across)), 0)
+        self.centre = ((left + right) / 2, (bottom + top) / 2)
+        self.extent = max(right - left, top - bottom, 1.0)
+        self.cell_size = _cell_size(size["squares"] or 0, self.n_segments)
 
     def ranked(self) -> DataFrame:
         """Each feature with its area and its ``priority``, from 1, where features overlap."""
@@ -146,6 +146,13 @@ class ZoneMap:
         return index.drop("n_bytes"), n_bytes
 
 
+def _cell_size(square_degrees: float, n_segments: int) -> float:
+    """A power of two that divides the squares around the features into a few cells per edge."""
+    n_cells = max(_CELLS_PER_SEGMENT * n_segments, _MIN_CELLS)
+    side = math.sqrt(square_degrees / n_cells) * UNITS_PER_DEGREE
+    return 2.0 ** round(math.log2(max(side, 1)))
+
+
 def filter_intra_zone(zoned: DataFrame) -> DataFrame:
     """The trips that end in the zone they began in; ``NO_ZONE`` counts as one zone."""
     return zoned.where("pickup_zone = dropoff_zone")

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.scaling.limits import broadcast_bytes, group_rows, shuffle_partitions
+from tripscope.scaling.limits import fits_broadcast, group_rows, shuffle_partitions
 
 # A join multiplies rows, so its keys are split into smaller shares than other groups.
-_SHARES_PER_GROUP = 16
+_SHARES_PER_GROUP = 4
 _SAMPLES_PER_SHARE = 16
 _MAX_SALTED_KEYS = 1024
 
@@ -21,7 +21,7 @@ def sized_join(
 
     The lookup's keys must not be null. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if lookup_bytes <= broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     # Spark underestimates exploded tables; the hint stops it from broadcasting them anyway.
     lookup = lookup.hint("merge")
@@ -38,6 +38,8 @@ def salted_join(
     A sample finds the hot keys. Their rows are dealt into shares by a hash of their content,
     which a retried task reproduces, and their partners are copied to each share. Rows that
     are equal throughout get the same share; Spark's adaptive skew join splits those.
+
+    Sampling reads the inputs an extra time, so checkpoint them first if they are costly.
     """
     hot_left, hot_right = _hot_keys(left, right if how == "inner" else right.limit(0), keys)
     keys, key_hash = list(keys), _hash(keys)

@@ -6,14 +6,14 @@ BROADCAST_BYTES = "spark.tripscope.broadcastBytes"
 GROUP_ROWS = "spark.tripscope.groupRows"
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one group a task handles before the group is split."""
-    return int(spark.conf.get(GROUP_ROWS, str(128 * 1024)))
+    return int(spark.conf.get(GROUP_ROWS, str(32 * 1024)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

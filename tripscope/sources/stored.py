@@ -86,11 +86,15 @@ class StoredTable:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
         schema = StructType.fromJson(version.schema)
+        in_files = StructType([f for f in schema if f.name not in self._partition_by])
         folders = [f"{self.root}/{part}" for part in version.parts]
         rows = self.spark.read.load(
-            folders, self._format, schema, basePath=self.root, **self._read_options
+            folders, self._format, in_files, basePath=self.root, **self._read_options
         )
-        return rows.select(*schema.names)
+        # A table without rows has no partition folders to take those columns from.
+        absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+        typed = {name: F.col(name).cast(schema[name].dataType) for name in self._partition_by}
+        return rows.withColumns(absent).withColumns(typed).select(*schema.names)
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> bool:
         """Make ``rows`` the whole table. False if ``change`` has been applied before."""
