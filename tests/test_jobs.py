@@ -167,6 +167,25 @@ def test_a_model_is_trained_and_applied_from_the_command_line(spark, tmp_path, z
     assert len(errors) == 60 and max(errors) < 0.5
 
 
+def test_files_are_delivered_once_from_the_command_line(spark, tmp_path):
+    rows = a_working_day(5)
+    trip_file = write_file(tmp_path / "trips.csv", TRIP_FILE, rows)
+    fare_file = write_file(tmp_path / "fares.csv", FARE_FILE, rows[1:])
+    for name in ("march", "march", "april"):
+        run(spark, "deliver", name, trip_file, fare_file, tmp_path)
+    stored = StoredTable(spark, f"{tmp_path}/trips").read()
+    assert_rows(stored.groupBy("delivery").count(), [("march", 4), ("april", 4)])
+
+
+def test_a_stream_is_run_from_the_command_line(spark, tmp_path, zone_file, capsys):
+    trips(spark, trip()).write.parquet(f"{tmp_path}/inbox/trips")
+    command = ["stream", tmp_path / "inbox", tmp_path / "hours", "--job", "zone-hours"]
+    with pytest.raises(SystemExit, match="needs --zones"):
+        run(spark, *command)
+    run(spark, *command, "--zones", zone_file)
+    assert "West" in capsys.readouterr().out
+
+
 def test_a_query_is_written_from_the_command_line(spark, small_data_dir, tmp_path):
     run(spark, "query", "tip_histogram", small_data_dir, "--output", tmp_path / "histogram")
     assert spark.read.parquet(str(tmp_path / "histogram")).count() == 15

@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.money import COST_PER_MILE
-from tripscope.jobs import analysis, preparation, scoring
+from tripscope.jobs import analysis, deliveries, preparation, scoring
 from tripscope.jobs.maps import read_zone_map
 from tripscope.models.metrics import regression_metrics
 from tripscope.operators.cleaning import clean
@@ -17,13 +18,29 @@ from tripscope.operators.parsing import parse_trips
 from tripscope.operators.sampling import SAMPLE_FRACTION, SEED
 from tripscope.plans import geojson, loading, models, profit, spatial, timelines, tips, zones
 from tripscope.session import build_session
-from tripscope.sources.csv import read_raw_csv
-from tripscope.sources.stored import StoredTable
+from tripscope.sources.csv import read_lines, read_raw_csv
+from tripscope.sources.stored import Change, StoredTable
+from tripscope.streaming import loading as live_loading
+from tripscope.streaming import timelines as live_timelines
+from tripscope.streaming import totals
+from tripscope.streaming.runner import read_arrivals
+from tripscope.streaming.scoring import tip_scoring
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _SHOWN_ROWS = 50
 
+# Each streaming job with its inputs: tables that arrive, the zone map, a saved model.
+_STREAMS = {
+    "ingest": (live_loading.ingest_trips, "merged_rows", "zones"),
+    "merge": (live_loading.merge_trips_fares, "raw_trips", "raw_fares"),
+    "zone-hours": (totals.zone_hour_counts, "trips", "zones"),
+    "profit": (totals.driver_profit, "trips"),
+    "conflicts": (live_timelines.conflicts, "trips", "zones"),
+    "shifts": (live_timelines.driver_shifts, "trips"),
+    "scores": (tip_scoring, "merged_rows", "zones", "model"),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """Every ready-made query, by the name of its function."""
@@ -70,6 +87,34 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return regression_metrics(scoring.score_trips(trips, zone_map, args.model, args.output).read())
 
 
+def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a named delivery of trip and fare CSV files to a stored trip table, once."""
+    table, staging = StoredTable(spark, f"{args.output}/trips"), f"{args.output}/deliveries"
+    if not table.has_applied(Change(args.name)):
+        lines = read_lines(spark, args.trips), read_lines(spark, args.fares)
+        trips, fares = preparation.load_trips_and_fares(*lines, f"{staging}/{args.name}")
+        deliveries.load_delivery(table, trips.read(), fares.read(), args.name)
+    return deliveries.daily_summary(table, args.name).orderBy("pickup_date", ascending=False)
+
+
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table up to date with the Parquet files that arrive in <inbox>/<table name>."""
+
+    def arriving(table: str) -> DataFrame:
+        return read_arrivals(spark, f"{args.inbox}/{table}", table)
+
+    def option(name: str) -> str:
+        return getattr(args, name) or sys.exit(f"the {args.job} stream needs --{name}")
+
+    inputs = {
+        "zones": lambda: read_zone_map(spark, option("zones")),
+        "model": lambda: option("model"),
+    }
+    job, *needs = _STREAMS[args.job]
+    arguments = [inputs[need]() if need in inputs else arriving(need) for need in needs]
+    return job(*arguments, args.output, args.interval).finish()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -89,11 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripscope", description="Analytics of taxi trips.")
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable, *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for path in paths:
-            added.add_argument(path)
+    def command(job: Callable, *positionals: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(run=job)
+        for name in positionals:
+            added.add_argument(name)
         return added
 
     preparing = command(prepare, "trips", "fares", "output")
@@ -107,6 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
     training = command(train, "merged", "zones", "model")
     training.add_argument("--kind", choices=scoring.MODELS, default="forest")
     command(score, "merged", "zones", "model", "output")
+    command(deliver, "name", "trips", "fares", "output")
+    streaming = command(stream, "inbox", "output")
+    streaming.add_argument("--job", choices=_STREAMS, required=True)
+    streaming.add_argument("--zones", help="the GeoJSON zone map, for jobs that need one")
+    streaming.add_argument("--model", help="the saved model, for scores")
+    streaming.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     querying = command(query)
     querying.add_argument(
         "name", choices=sorted(named_queries()), metavar="name", help="%(choices)s"

@@ -7,3 +7,13 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(name: str, value: str, body: str) -> str:
+    """The SQL ``body``, in which ``name`` stands for ``value``, evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def double(value: float) -> str:
+    """SQL for a DOUBLE with exactly this value."""
+    return f"double('{float(value)!r}')"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import let
+from tripscope.functions.columns import let
 
 # For each SQL type, the JSON values that convert to it, by the name of their VARIANT type.
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"

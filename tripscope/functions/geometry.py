@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import UNITS_PER_DEGREE, double, let, to_lattice
+from tripscope.functions.columns import double, let
+from tripscope.functions.planar import UNITS_PER_DEGREE, to_lattice
 
 # The coordinate system of GeoJSON: WGS 84 longitude and latitude.
 WGS84 = 4326

@@ -10,17 +10,9 @@ it can also be 0 for a point that is less than a lattice step away.
 A segment is named by the prefix of its columns ``x1, y1, x2, y2``, such as ``a_`` or ``edge.``.
 """
 
-UNITS_PER_DEGREE = 1e12
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``, evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+from tripscope.functions.columns import double
 
-
-def double(value: float) -> str:
-    """A DOUBLE literal with exactly this value."""
-    return f"double('{float(value)!r}')"
+UNITS_PER_DEGREE = 1e12
 
 
 def to_lattice(degrees: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.columns import as_column
 
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 

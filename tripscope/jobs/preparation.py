@@ -33,6 +33,19 @@ def load_lines(lines: DataFrame, columns: Columns, output: str) -> ScreenedTable
     return store_screened(screen_lines(lines, columns), output)
 
 
+def load_trips_and_fares(
+    trip_lines: DataFrame, fare_lines: DataFrame, output: str
+) -> list[ScreenedTable]:
+    """Store both kinds of lines, in ``<output>/trip_lines`` and ``<output>/fare_lines``."""
+    return concurrently(
+        trip_lines.sparkSession,
+        [
+            partial(load_lines, trip_lines, TRIP_FILE, f"{output}/trip_lines"),
+            partial(load_lines, fare_lines, FARE_FILE, f"{output}/fare_lines"),
+        ],
+    )
+
+
 def prepare_lines(
     trip_lines: DataFrame,
     fare_lines: DataFrame,
@@ -44,18 +57,11 @@ def prepare_lines(
 
     The vendors that occur in the sample are listed in ``<output>/vendors``.
     """
-    spark = trip_lines.sparkSession
-    trips, fares = concurrently(
-        spark,
-        [
-            partial(load_lines, trip_lines, TRIP_FILE, f"{output}/trip_lines"),
-            partial(load_lines, fare_lines, FARE_FILE, f"{output}/fare_lines"),
-        ],
-    )
+    trips, fares = load_trips_and_fares(trip_lines, fare_lines, output)
     pairs = merge_trips_fares(trips.read(), fares.read())
     sample = pairs if fraction == 1 else sample_exactly(pairs, fraction, seed)
     merged = write_csv(sample, f"{output}/merged")
-    vendors = StoredTable(spark, f"{output}/vendors")
+    vendors = StoredTable(pairs.sparkSession, f"{output}/vendors")
     vendors.replace(distinct_values(merged.read(), "vendor_id"))
     log.info("the merged CSV is in %s", merged.folders()[0])
     return Prepared(merged, vendors, trips, fares)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import double
+from tripscope.functions.columns import double
 from tripscope.operators.density import CITY, Box, filter_bbox, grid_cell
 from tripscope.operators.sampling import SEED
 from tripscope.scaling.lineage import checkpoint_counted

@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import double
+from tripscope.functions.columns import double
 from tripscope.models.encoding import Encoder, fit_encoder
 from tripscope.models.features import LABEL, PREDICTORS
 from tripscope.models.metrics import error_metrics

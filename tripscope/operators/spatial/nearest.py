@@ -11,13 +11,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import (
-    UNITS_PER_DEGREE,
-    double,
-    squared_distance,
-    to_degrees,
-    to_lattice,
-)
+from tripscope.functions.columns import double
+from tripscope.functions.planar import UNITS_PER_DEGREE, squared_distance, to_degrees, to_lattice
 from tripscope.operators.spatial.tiles import EDGE_BYTES
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.joins import sized_join

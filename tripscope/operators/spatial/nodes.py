@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import cross, dot, double, side
+from tripscope.functions.columns import double
+from tripscope.functions.planar import cross, dot, side
 
 NODE = ("node_x", "node_y")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import boxes_meet, double, high, low, straddle, to_lattice
+from tripscope.functions.columns import double
+from tripscope.functions.planar import boxes_meet, high, low, straddle, to_lattice
 from tripscope.operators.spatial.nodes import place_pieces, with_nodes
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.joins import sized_join

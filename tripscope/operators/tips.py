@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.planar import double
+from tripscope.functions.columns import double
 from tripscope.models.metrics import error_metrics
 from tripscope.operators.density import CITY, Box, filter_bbox
 

@@ -10,9 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.columns import double
 from tripscope.functions.documents import feature_property, parse_properties
 from tripscope.functions.geometry import area, bounds, dimension, segments
-from tripscope.functions.planar import UNITS_PER_DEGREE, double, to_lattice
+from tripscope.functions.planar import UNITS_PER_DEGREE, to_lattice
 from tripscope.operators.spatial.shapes import with_geometry
 from tripscope.operators.spatial.tiles import TILE_BYTES, polygon_tiles, tile_holds
 from tripscope.scaling.joins import sized_join

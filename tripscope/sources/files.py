@@ -9,8 +9,7 @@ class Folder:
     """A folder of small files, each written once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -18,6 +17,13 @@ class Folder:
         """Whether the file exists."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """The names of all files."""
+        if not self._files.exists(self._path):
+            return []
+        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return [name for name in names if not name.startswith(".")]
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._new_path(self._path, name))

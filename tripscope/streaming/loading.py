@@ -1,17 +1,22 @@
 """Merging and ingesting rows as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.temporal import SECONDS_PER_DAY, time_block
+from tripscope.operators import merging
 from tripscope.operators.cleaning import has_plausible_duration, is_located
 from tripscope.operators.parsing import screen_trips
 from tripscope.operators.zones import ZoneMap
-from tripscope.schemas import LINK, MERGED_FILE
+from tripscope.scaling.lineage import checkpoint
+from tripscope.scaling.tasks import concurrently
+from tripscope.schemas import FARE_FILE, LINK, MERGED_FILE, TRIP_FILE
 from tripscope.sources.quarantine import STATUS, ScreenedTable, with_status
-from tripscope.streaming.runner import LiveTable, start_appending
-
-# How many state partitions share a link without a pickup time. It is fixed for a job's lifetime.
-_SHARES_OF_TIMELESS_LINK = 32
+from tripscope.sources.stored import Change
+from tripscope.streaming.history import BatchLog, History
+from tripscope.streaming.runner import LiveTable, start_appending, start_updating
 
 
 def ingest_trips(
@@ -29,14 +34,30 @@ def merge_trips_fares(
 ) -> LiveTable:
     """Append each pair of a trip and its fare as soon as the later of the two has arrived.
 
-    Any row may still get another partner, so both sides stay in the state store. The pickup time
-    spreads a busy license over all its partitions. Without one, any number of different trips can
-    share a link, so those are dealt into shares and their fares copied to each.
+    Any row may still get another partner, so both sides are kept, filed by their pickup day.
     """
-    shares = f"IF(pickup_datetime IS NULL, {_SHARES_OF_TIMELESS_LINK}, 1)"
-    # Within a struct, null equals null.
-    link = f"struct({', '.join(LINK)}) AS link"
-    dealt = trips.selectExpr("*", link, f"pmod(xxhash64(*), {shares}) AS share")
-    copied = fares.selectExpr("*", link, f"explode(sequence(0L, {shares} - 1)) AS share")
-    pairs = dealt.join(copied.drop(*LINK), ["link", "share"])
-    return start_appending(pairs.select(*MERGED_FILE), output, interval)
+    arrivals = trips.withColumn("is_trip", F.lit(True)).unionByName(
+        fares.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
+    )
+    day = F.coalesce(time_block("pickup_datetime", SECONDS_PER_DAY), F.lit(0))
+    history = History(arrivals, f"{output}/history", LINK, day)
+    pairs = BatchLog(trips.sparkSession, f"{output}/pairs", arrivals.select(*MERGED_FILE).schema)
+
+    def update(batch: DataFrame, change: Change) -> bool:
+        new = checkpoint(batch)
+        old = history.earlier(new, change.number)
+        found = _pair(new, new.union(old)).union(_pair(old, new))
+        concurrently(
+            batch.sparkSession,
+            [partial(history.add, new, change.number), partial(pairs.append, found, change.number)],
+        )
+        return True
+
+    return LiveTable(start_updating(arrivals, update, output, interval), pairs)
+
+
+def _pair(with_trips: DataFrame, with_fares: DataFrame) -> DataFrame:
+    return merging.merge_trips_fares(
+        with_trips.where("is_trip").select(*TRIP_FILE),
+        with_fares.where("NOT is_trip").select(*FARE_FILE),
+    )

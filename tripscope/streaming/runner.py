@@ -61,8 +61,8 @@ def start_updating(
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``store``.
 
-    A batch that is repeated after a stop comes with the same ``Change``, so it is stored once;
-    ``store`` returns whether the batch was new.
+    A batch that is repeated after a stop comes with the same ``Change``, so that it is stored once.
+    ``store`` returns False if it has skipped the batch for that reason.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:

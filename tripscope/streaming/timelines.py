@@ -4,24 +4,21 @@ Keyed state would hold all trips of a license in one task. These jobs keep what
 stored tables instead, and use the batch operators on just the part that a batch touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.temporal import seconds_between, time_block
+from tripscope.functions.temporal import SECONDS_PER_DAY, seconds_between, time_block
 from tripscope.operators.cleaning import LONGEST_SECONDS, clean
 from tripscope.operators.shifts import MAX_BREAK_SECONDS, join_spans, work_spans
 from tripscope.operators.timeline import TRIP_ORDER, idle_gaps
 from tripscope.operators.zones import ZoneMap
-from tripscope.scaling.joins import sized_join
-from tripscope.scaling.lineage import checkpoint, checkpoint_measured
-from tripscope.sources.files import Folder
+from tripscope.scaling.lineage import checkpoint
 from tripscope.sources.stored import WITHDRAWN, Change, KeyedTable
+from tripscope.streaming.history import History
 from tripscope.streaming.runner import LiveTable, start_updating
 
 CONFLICT_SECONDS = 60
 
-_PERIODS_PER_FOLDER = 24
-_KEY_BYTES = 96
 _SHIFT_KEY = ("license", "shift_start")
 
 
@@ -38,59 +35,34 @@ def conflicts(
     in consecutive ones. A new trip is therefore paired only with the stored trips of its license
     in its own period and the two beside it. ``threshold`` must not change between restarts.
     """
-    history = f"{output}/history"
-    table = KeyedTable(trips.sparkSession, f"{output}/conflicts", ["trip_id"])
+    period = LONGEST_SECONDS + threshold
     arrivals = (
         zones.assign(clean(trips), "dropoff_x", "dropoff_y")
-        .withColumn("period", time_block("pickup_ts", LONGEST_SECONDS + threshold))
+        .withColumn("period", time_block("pickup_ts", period))
         .select("license", *TRIP_ORDER, "zone", "period")
     )
+    day = F.floor(F.col("period") * period / SECONDS_PER_DAY)
+    history = History(arrivals, f"{output}/history", ["license", "period"], day)
+    table = KeyedTable(trips.sparkSession, f"{output}/conflicts", ["trip_id"])
 
     def update(batch: DataFrame, change: Change) -> bool:
-        new = checkpoint(batch.withColumn("batch", F.lit(change.number).cast("long")))
-        around = new.union(_earlier_neighbours(new, history, change.number))
-        # A stop may leave a batch in the history twice. Its trips then follow their own copies.
-        new.select("*", _folder()).write.parquet(history, mode="append", partitionBy="folder")
-        changed = idle_gaps(around, of_next=["trip_id", "period", "batch"]).where(
-            f"""trip_id != next_trip_id AND next_period - period <= 1
-                AND {change.number} IN (batch, next_batch)"""
-        )
+        new = checkpoint(batch)
+        beside = new.selectExpr("license", "explode(sequence(period - 1, period + 1)) AS period")
+        old = history.earlier(beside, change.number)
+        history.add(new, change.number)
+        around = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
+        gaps = idle_gaps(around, of_next=["trip_id", "period", "is_new"])
+        # Trips further apart may have others between them that were not read.
+        changed = gaps.where("(is_new OR next_is_new) AND next_period - period <= 1")
         is_conflict = F.col("gap_seconds").between(1, threshold - 1)
         # Only an earlier batch's trip can have a conflict to withdraw.
-        news = changed.where(is_conflict | (F.col("batch") < change.number))
+        news = changed.where(is_conflict | ~F.col("is_new"))
         news = news.select("trip_id", "next_trip_id", "license", "zone", "gap_seconds")
         return table.upsert(news.withColumn(WITHDRAWN, ~is_conflict), change)
 
     return LiveTable(start_updating(arrivals, update, output, interval), table)
 
 
-def _folder() -> Column:
-    return F.floor(F.col("period") / _PERIODS_PER_FOLDER).alias("folder")
-
-
-def _earlier_neighbours(new: DataFrame, history: str, batch: int) -> DataFrame:
-    """The trips of earlier batches within one period of a new trip of the same license.
-
-    Only the folders of those periods are listed and read, however long the history has grown.
-    """
-    if batch == 0:
-        return new.limit(0)
-    key = F.struct("license", "period").alias("key")
-    beside = new.selectExpr("license", "explode(sequence(period - 1, period + 1)) AS period")
-    keys, touched = checkpoint_measured(
-        beside.distinct().select(key, _folder()),
-        n_bytes=f"sum({_KEY_BYTES} + coalesce(octet_length(key.license), 0))",
-        folders="collect_set('folder=' || folder)",
-    )
-    present = filter(Folder(new.sparkSession, history).has, touched["folders"])
-    paths = [f"{history}/{folder}" for folder in present]
-    if not paths:
-        return new.limit(0)
-    earlier = new.sparkSession.read.schema(new.schema).parquet(*paths).where(F.col("batch") < batch)
-    nearby = sized_join(earlier.select("*", key), keys, ["key"], touched["n_bytes"], "semi")
-    return checkpoint(nearby.select(*new.columns))
-
-
 def driver_shifts(
     trips: DataFrame, output: str, interval: str | None = None, max_break: int = MAX_BREAK_SECONDS
 ) -> LiveTable:
