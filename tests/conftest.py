@@ -13,10 +13,11 @@ from tripscope.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in a time zone with clock changes, which no result may depend on."""
+    """A local session with an awkward time zone and charset, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import geometry, polygon, ring, shapes, table
 from tests.comparison import assert_rows, duckdb_table, rows_of
-from tripscope.functions.documents import feature_property, has_property, parse_properties
+from tripscope.functions.documents import feature_property, has_property
 from tripscope.functions.geometry import area, as_geojson
 from tripscope.operators.spatial.shapes import with_geometry
 from tripscope.plans import geojson
@@ -145,7 +145,8 @@ def test_features_and_geometries_make_a_round_trip_one_per_line(spark, tmp_path)
         {"type": "Feature", "properties": {"n": [n, {"é": None}]}, "geometry": g}
         for n, g in enumerate(VALID)
     ]
-    written[0]["id"], written[1]["id"] = 7, "7"
+    for feature, feature_id in zip(written, [7, "7", "null", "[]", 'a "é"\n🚕', {"k": [1.5]}]):
+        feature["id"] = feature_id
     features = accepted(
         screen_features(documents(spark, "feature", [json.dumps(f, indent=1) for f in written]))
     )
@@ -186,7 +187,7 @@ def test_a_large_collection_is_written_in_pages_that_join_to_one_document(
     assert found == {name: list(numbers) for name, numbers in groups.items()}
     assert_rows(
         collections.read("name STRING").selectExpr(
-            "name", "position", "variant_get(member, '$.coordinates[0]', 'int')"
+            "name", "position", "int(get_json_object(member, '$.coordinates[0]'))"
         ),
         [(name, position, n) for name in groups for position, n in enumerate(groups[name])],
     )
@@ -208,16 +209,15 @@ def test_properties_are_not_coerced_between_json_types(spark):
         '{"K": 1, "nested": {"k": 1}}': (False, None, None, None, None),
     }
     rows = small_table(spark, [(text,) for text in cases], {"text": "STRING"})
-    properties = parse_properties("text")
     typed = [
-        feature_property(properties, "k", kind) for kind in ("int", "double", "string", "boolean")
+        feature_property("text", "k", kind) for kind in ("int", "double", "string", "boolean")
     ]
     assert_rows(
-        rows.select("text", has_property(properties, "k"), *typed),
+        rows.select("text", has_property("text", "k"), *typed),
         [(text, *cases[text]) for text in cases],
     )
     with pytest.raises(PySparkException, match="lacks the int property k"):
-        rows.select(feature_property(properties, "k", "int", required=True)).collect()
+        rows.select(feature_property("text", "k", "int", required=True)).collect()
 
 
 def test_reading_the_test_documents_agrees_with_the_json_module(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from tests.builders import EAST, WATER, WEST, at, table, trip, trips
 from tests.comparison import assert_rows
+from tripscope.functions import money
 from tripscope.operators import density, merging, profit, tips
 
 
@@ -9,6 +10,14 @@ def tipped(spark, *amounts):
     return trips(spark, *[trip(tip_amount=float(amount)) for amount in amounts])
 
 
+def test_money_functions_on_a_fare_and_a_refund(spark):
+    rides = trips(spark, trip(trip_distance=2.0), trip(total_amount=-5.0, tip_amount=-1.0))
+    amounts = rides.select(
+        money.fare_excluding_tip(), money.gain(), money.clamp_non_negative("tip_amount")
+    )
+    assert_rows(amounts, [(9.0, 8.78, 1.0), (-4.0, -5.61, 0.0)])
+
+
 def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     counts = {0: 2, 3: 1, 7: 1, 14: 1}
     assert_rows(

@@ -47,11 +47,6 @@ def parse_int(cell: str, default: int = 0) -> Column:
     return parse_cell(cell, "INT", str(default))
 
 
-def parse_text(cell: str) -> Column:
-    """The text exactly as it is. Empty gives null."""
-    return parse_cell(cell, "STRING")
-
-
 def split_fields(line: str) -> Column:
     """The comma-separated fields of a line, however many, with their quoting removed.
 

@@ -1,4 +1,9 @@
-"""JSON documents and the free-form properties of map features."""
+"""JSON documents and the free-form properties of map features.
+
+VARIANT tells what JSON type a value has, which ``from_json`` does not. Text is never read out of
+one, though: Spark decodes it in the JVM's default charset, which mangles all but ASCII on
+machines without a UTF-8 locale.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,18 +32,23 @@ def parse_document(text: str) -> Column:
     return F.expr(let("items", f"try_cast({wrapped} AS ARRAY<VARIANT>)", whole))
 
 
-def parse_properties(text: Column | str) -> Column:
-    """A JSON object as a map from its top-level keys to VARIANT values; null for other text."""
-    return F.try_parse_json(text).try_cast("map<string, variant>")
+def member_json(text: str, parsed: str, key: str) -> str:
+    """SQL for a member of an object as compact JSON text; null if it is absent or null.
+
+    The object is given both as text and as a VARIANT.
+    """
+    bare = f"get_json_object({text}, '$.{key}')"
+    is_string = f"schema_of_variant(try_variant_get({parsed}, '$.{key}')) = 'STRING'"
+    return f"IF({is_string}, btrim(to_json(array({bare})), '[]'), nullif({bare}, 'null'))"
 
 
-def has_property(properties: Column | str, key: str) -> Column:
-    """Whether the key is present, even with a null value. Case matters."""
-    return F.coalesce(F.map_contains_key(properties, key), F.lit(False))
+def has_property(properties_json: Column | str, key: str) -> Column:
+    """Whether the JSON object has this top-level key, even with a null value. Case matters."""
+    return F.coalesce(F.map_contains_key(_members(properties_json, "variant"), key), F.lit(False))
 
 
 def feature_property(
-    properties: Column | str, key: str, sql_type: str, required: bool = False
+    properties_json: Column | str, key: str, sql_type: str, required: bool = False
 ) -> Column:
     """A property as ``string``, ``boolean``, ``int``, ``bigint`` or ``double``.
 
@@ -48,8 +58,18 @@ def feature_property(
     """
     if sql_type not in _JSON_TYPES:
         raise ValueError(f"sql_type must be one of {sorted(_JSON_TYPES)}, not {sql_type!r}")
-    raw = F.try_element_at(properties, F.lit(key))
-    value = F.when(F.schema_of_variant(raw).rlike(_JSON_TYPES[sql_type]), raw.try_cast(sql_type))
+    typed, text = (
+        F.try_element_at(_members(properties_json, kind), F.lit(key))
+        for kind in ("variant", "string")
+    )
+    value = F.when(
+        F.schema_of_variant(typed).rlike(_JSON_TYPES[sql_type]),
+        text if sql_type == "string" else typed.try_cast(sql_type),
+    )
     if required:
         return F.coalesce(value, F.raise_error(f"a feature lacks the {sql_type} property {key}"))
     return value
+
+
+def _members(object_json: Column | str, value_type: str) -> Column:
+    return F.from_json(object_json, f"map<string, {value_type}>")

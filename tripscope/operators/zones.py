@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.columns import double
-from tripscope.functions.documents import feature_property, parse_properties
+from tripscope.functions.documents import feature_property
 from tripscope.functions.geometry import area, bounds, dimension, segments
 from tripscope.functions.planar import UNITS_PER_DEGREE, to_lattice
 from tripscope.operators.spatial.shapes import with_geometry
@@ -41,11 +41,10 @@ class ZoneMap:
     def __init__(self, features: DataFrame, code: str = CODE_PROPERTY, name: str = NAME_PROPERTY):
         described = (
             with_geometry(features)
-            .withColumn("properties", parse_properties("properties_json"))
             .select(
                 F.col("feature_idx").cast("long"),
-                feature_property("properties", code, "int", required=True).alias("code"),
-                feature_property("properties", name, "string", required=True).alias("zone"),
+                feature_property("properties_json", code, "int", required=True).alias("code"),
+                feature_property("properties_json", name, "string", required=True).alias("zone"),
                 "geometry",
                 area("geometry").alias("area"),
                 bounds("geometry").alias("box"),

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.functions.documents import feature_property, parse_properties
+from tripscope.functions.documents import feature_property
 from tripscope.operators.spatial import joins, reports
 from tripscope.operators.spatial.shapes import ShapeSet
 from tripscope.operators.zones import NAME_PROPERTY
@@ -28,9 +28,7 @@ def _shapes_and_boroughs(spark: SparkSession, data_dir: str) -> list[ShapeSet]:
 
 
 def _borough_names(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
-    borough = feature_property(
-        parse_properties("properties_json"), NAME_PROPERTY, "string", required=True
-    )
+    borough = feature_property("properties_json", NAME_PROPERTY, "string", required=True)
     return read_table(spark, data_dir, "boroughs").select("feature_idx", borough).toDF(key, name)
 
 

@@ -8,7 +8,7 @@ own row, so reading needs no shuffle.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.documents import parse_document
+from tripscope.functions.documents import member_json, parse_document
 from tripscope.functions.geometry import geometry_from_variant
 from tripscope.scaling.tasks import evaluate_once
 
@@ -52,8 +52,8 @@ def screen_features(documents: DataFrame) -> DataFrame:
     ``feature_idx``, ``feature_id`` and ``properties_json`` as JSON text, and ``geometry``.
     """
     feature = f"""struct(
-        nullif(to_json(try_variant_get(member, '$.id')), 'null') AS feature_id,
-        to_json(try_variant_get(member, '$.properties')) AS properties_json,
+        {member_json("member_text", "member", "id")} AS feature_id,
+        {member_json("member_text", "member", "properties")} AS properties_json,
         {geometry_from_variant("try_variant_get(member, '$.geometry')")} AS geometry)"""
     fault = """CASE
         WHEN startswith(item.properties_json, '{') IS NOT TRUE THEN 'has no properties object'
@@ -77,19 +77,25 @@ def _insist(screened: DataFrame) -> DataFrame:
 
 
 def _screen(documents: DataFrame, kind: str, array: str, item: str, fault: str) -> DataFrame:
-    """Apply the SQL ``item`` to each ``member``, and the SQL ``fault`` to each ``item``."""
+    """Convert the members of the documents of one kind, and of their collections.
+
+    The SQL ``item`` converts the VARIANT ``member`` and its ``member_text``; the SQL ``fault`` says
+    what is wrong with an ``item``, if anything.
+    """
     of_kind = documents.where(F.col("kind").isin(kind, f"{kind}_collection"))
     parsed = evaluate_once(
         of_kind.select("file_id", "kind", "body"), document=parse_document("body")
     )
     members = f"""IF(kind = '{kind}', array(document),
                      try_variant_get(document, '$.{array}', 'ARRAY<VARIANT>'))"""
-    converted = evaluate_once(parsed, items=F.expr(f"transform({members}, member -> {item})"))
+    texts = f"IF(kind = '{kind}', array(body), from_json(body, '{array} ARRAY<STRING>').{array})"
+    items = f"zip_with({members}, {texts}, (member, member_text) -> {item})"
+    converted = evaluate_once(parsed, items=F.expr(items))
     faults = f"transform(items, (item, i) -> '{kind} ' || i || ' ' || {fault})"
     cause = f"""CASE WHEN document IS NULL THEN 'not JSON'
                      WHEN items IS NULL THEN 'no {array} array'
                      ELSE get(array_compact({faults}), 0) END"""
-    judged = converted.selectExpr("*", f"{cause} AS cause").selectExpr(
+    judged = evaluate_once(converted, cause=F.expr(cause)).selectExpr(
         "file_id",
         "IF(cause IS NULL, items, array(NULL)) AS items",
         "IF(cause IS NULL, NULL, struct(file_id, kind, body, cause)) AS reject",
