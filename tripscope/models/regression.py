@@ -113,7 +113,7 @@ class Trainer:
         best: dict[str, Candidate] = {}
         for _, candidate in sorted(zip(errors, candidates), key=lambda scored: scored[0]):
             best.setdefault(candidate.kind, candidate)
-        return [Score(c, error, best[c.kind] is c) for c, error in zip(candidates, errors)]
+        return [Score(c, error, best[c.kind] == c) for c, error in zip(candidates, errors)]
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Train one candidate on all rows."""
@@ -198,6 +198,7 @@ def compare_models(
     if size["n_train"]:
         with training(split.where(_IS_TRAIN), seed=seed) as trainer:
             models = trainer.tune(grid)
+        # Every model also adds the baseline.
         for kind, model in models.items():
             predicted = model.transform(scored.drop("baseline"))
             scored = predicted.withColumn(kind, F.col("prediction")).select(*scored.columns)

@@ -1,5 +1,7 @@
 """The straight line from pickup to drop-off, against the borders of zones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tripscope.scaling.lineage import checkpoint, checkpoint_counted
 
 # Routes are much longer than border edges, so they walk a coarser grid than the zone index.
 _COARSER = 2
+_MAX_CELLS_ACROSS = 1024
 _EDGE_ROW_BYTES = 96
 _ENDS = {"x1": "pickup_x", "y1": "pickup_y", "x2": "dropoff_x", "y2": "dropoff_y"}
 _TRIP = ("trip_id", *_ENDS.values())
@@ -92,7 +95,8 @@ def _cells_along(segments: DataFrame, s: str, zones: ZoneMap) -> DataFrame:
 
     The segment is followed column by column; a margin makes up for rounding in between.
     """
-    size = zones.cell_size * _COARSER
+    widest = max(zones.cell_size * _COARSER, zones.extent / _MAX_CELLS_ACROSS)
+    size = 2.0 ** math.ceil(math.log2(widest))
     margin = double(size / 1024)
 
     def cells(start: str, end: str, middle: float) -> str:

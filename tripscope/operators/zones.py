@@ -5,7 +5,6 @@ overlap the lowest code wins, then the largest area, then the first in the map.
 """
 
 import math
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,21 +38,17 @@ class ZoneMap:
     """
 
     def __init__(self, features: DataFrame, code: str = CODE_PROPERTY, name: str = NAME_PROPERTY):
-        described = (
-            with_geometry(features)
-            .select(
-                F.col("feature_idx").cast("long"),
-                feature_property("properties_json", code, "int", required=True).alias("code"),
-                feature_property("properties_json", name, "string", required=True).alias("zone"),
-                "geometry",
-                area("geometry").alias("area"),
-                bounds("geometry").alias("box"),
-                F.when(dimension("geometry") == 2, segments("geometry")).alias("segments"),
-            )
-            .withColumn("precedence", F.expr("struct(code, -area AS smallness, feature_idx)"))
+        described = with_geometry(features).select(
+            F.col("feature_idx").cast("long"),
+            feature_property("properties_json", code, "int", required=True).alias("code"),
+            feature_property("properties_json", name, "string", required=True).alias("zone"),
+            area("geometry").alias("area"),
+            bounds("geometry").alias("box"),
+            F.when(dimension("geometry") == 2, segments("geometry")).alias("segments"),
         )
+        precedence = F.expr("struct(code, -area AS smallness, feature_idx)")
         self.features, size = checkpoint_measured(
-            described,
+            described.withColumn("precedence", precedence),
             n_features="count(*)",
             n_segments="coalesce(sum(array_size(segments)), 0)",
             name_bytes="coalesce(max(octet_length(zone)), 0)",
@@ -73,6 +68,7 @@ class ZoneMap:
         self.centre = ((left + right) / 2, (bottom + top) / 2)
         self.extent = max(right - left, top - bottom, 1.0)
         self.cell_size = _cell_size(size["squares"] or 0, self.n_segments)
+        self._index, self._index_bytes = self._build_index()
 
     def ranked(self) -> DataFrame:
         """Each feature with its area and its ``priority``, from 1, where features overlap."""
@@ -97,7 +93,6 @@ class ZoneMap:
 
     def containing(self, rows: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add the zones of all features that strictly contain the point, in order of priority."""
-        index, index_bytes = self._index
         size = double(self.cell_size)
         located = rows.selectExpr(
             "*",
@@ -107,13 +102,13 @@ class ZoneMap:
             f"floor({to_lattice(y)} / {size}) AS _row",
         )
         found = f"filter(_tiles, tile -> {tile_holds('tile.edges', '_x', '_y')}).zone"
-        return sized_join(located, index, ["_column", "_row"], index_bytes, "left").selectExpr(
+        in_cell = sized_join(located, self._index, ["_column", "_row"], self._index_bytes, "left")
+        return in_cell.selectExpr(
             *[f"`{name}`" for name in rows.columns if name != out],
             f"coalesce(_certain, {found}, array()) AS `{out}`",
         )
 
-    @cached_property
-    def _index(self) -> tuple[DataFrame, int]:
+    def _build_index(self) -> tuple[DataFrame, int]:
         """One row per cell, and the size of them all.
 
         A cell away from all borders lists its zones as ``_certain``; any other has ``_tiles``.
