@@ -17,6 +17,7 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tripscope.operators.quantiles import discrete_quantile, interpolated_quanti
 from tripscope.plans import profit, zones
 from tripscope.scaling.joins import salted_join, sized_join
 from tripscope.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
+from tripscope.scaling.lineage import shared_folder
 from tripscope.scaling.ordered import following, max_before, preceding, rows_before, scan_groups
 from tripscope.sources.tables import small_table
 
@@ -91,6 +93,19 @@ def test_a_hot_join_key_is_spread_over_tasks(spark, hot_side):
         assert largest_share(salted_join(sides[hot_side], sides[1 - hot_side], ["key"])) < 0.7
 
 
+def test_exact_copies_on_one_join_key_are_split_by_spark(spark):
+    copies, partner = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id div 999999 AS key"
+    ), spark.range(50)
+    adaptive = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, adaptive):
+        assert largest_share(salted_join(copies, partner.toDF("key"), ["key"])) < 0.3
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys):
     rows = spark.range(10)
     with configured(spark, {BROADCAST_BYTES: "100"}):
@@ -98,6 +113,16 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys):
         assert "Broadcast" not in plan_of(sized_join(rows, spark.range(5), ["id"], 101), capsys)
 
 
+def test_a_cluster_uses_the_named_checkpoint_folder_and_never_a_local_one():
+    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_trips_are_zoned_without_a_shuffle_or_python(spark, small_data_dir, capsys):
     plan = plan_of(zones.assign_zones(spark, small_data_dir), capsys)
     assert not any(

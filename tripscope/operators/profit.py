@@ -14,7 +14,6 @@ from tripscope.operators.quantiles import interpolated_quantiles
 from tripscope.operators.ranking import TOP_K, first_places, ordered_report
 from tripscope.operators.sampling import SAMPLE_FRACTION, SEED, in_sample
 from tripscope.operators.zones import NO_ZONE, ZoneMap, filter_intra_zone
-from tripscope.scaling.lineage import checkpoint
 
 # Mean gains this close count as equal.
 _GAIN_TIE = 1e-9
@@ -155,7 +154,7 @@ def profit_spread(report: DataFrame) -> DataFrame:
         "breakdown", "IF(breakdown = 'driver', NULL, subject) AS subject", "gain"
     )
     quartiles = interpolated_quantiles(
-        checkpoint(series), "gain", ["breakdown", "subject"], q0=0.0, q1=0.25, q3=0.75, q4=1.0
+        series, "gain", ["breakdown", "subject"], q0=0.0, q1=0.25, q3=0.75, q4=1.0
     )
     return quartiles.selectExpr(
         "breakdown",

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.columns import double
 from tripscope.scaling.joins import sized_join
-from tripscope.scaling.lineage import checkpoint_counted
-from tripscope.scaling.ordered import rows_before, scan_groups
+from tripscope.scaling.lineage import checkpoint, checkpoint_counted
+from tripscope.scaling.ordered import scan_groups, total_before
 
 _GROUP_BYTES = 256
 
@@ -46,20 +47,25 @@ def interpolated_quantiles(
     """Per group, ``n_values`` and each named quantile of a column, for groups of any size.
 
     Quantile p lies at position ``p * (n_values - 1)`` of the sorted values, between the two
-    values next to it. ``rows`` is read several times, so checkpoint it first if it is costly.
+    values next to it. Equal values are counted first and then ranked together.
     """
-    values = rows.select(F.struct(*by).alias("_series"), F.col(column).alias("_value"))
+    counts = checkpoint(
+        rows.groupBy(F.struct(*by).alias("series"), F.col(column).alias("value")).count()
+    )
     sizes, n_groups = checkpoint_counted(
-        values.groupBy("_series").agg(F.count("*").alias("n_values"))
+        counts.groupBy("series").agg(F.sum("count").alias("n_values"))
     )
-    ranked = scan_groups(values, ["_series"], ["_value"], _rank=rows_before())
-    weighted = [
-        F.expr(f"sum(_value * greatest(1 - abs(_rank - {p!r}D * (n_values - 1)), 0)) AS {name}")
-        for name, p in quantiles.items()
-    ]
+    ranked = scan_groups(counts, ["series"], ["value"], rank=total_before(F.col("count")))
+
+    def weighted_sum(p: float) -> Column:
+        """Each value counts by how much of the unit step from the position its ranks cover."""
+        position = f"{double(p)} * (n_values - 1)"
+        overlap = f"least({position} + 1, rank + count) - greatest({position}, rank)"
+        return F.expr(f"sum(value * greatest({overlap}, 0))")
+
     return (
-        sized_join(ranked, sizes, ["_series"], n_groups * _GROUP_BYTES)
-        .groupBy("_series", "n_values")
-        .agg(*weighted)
-        .select("_series.*", "n_values", *quantiles)
+        sized_join(ranked, sizes, ["series"], n_groups * _GROUP_BYTES)
+        .groupBy("series", "n_values")
+        .agg(*[weighted_sum(p).alias(name) for name, p in quantiles.items()])
+        .select("series.*", "n_values", *quantiles)
     )

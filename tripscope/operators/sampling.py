@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.scaling.limits import group_rows
+from tripscope.scaling.limits import group_rows, shuffle_partitions
 from tripscope.scaling.lineage import checkpoint_measured
 
 SEED = 42
@@ -108,7 +108,9 @@ def _draw(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
     batch = group_rows(rows.sparkSession)
     batches = distinct.selectExpr("*", f"explode(sequence(1, _copies, {batch})) AS _first")
     if measured["most_copies"] > batch:
-        batches = batches.repartition(measured["n_rows"] // batch + 1, "_first", *rows.columns)
+        batches = batches.repartition(
+            shuffle_partitions(rows.sparkSession), "_first", *rows.columns
+        )
     # As JSON, a null keeps its place; a plain hash of the columns would skip it.
     content = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
     copies = batches.withColumn("_content", content).selectExpr(

@@ -15,6 +15,9 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The reports share much generated code, and no job adds jars or files of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
