@@ -125,7 +125,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Print the first rows of a report or table that a job has stored."""
+    """Print the first rows of a report that analyse has stored."""
     return StoredTable(spark, args.table).read()
 
 

@@ -77,7 +77,7 @@ class StoredTable:
         return self._latest().includes(change)
 
     def folders(self) -> list[str]:
-        """The folders with the table's current files. Any other folder beside them is obsolete."""
+        """The folders with the table's current files. Other ``write_id`` folders are obsolete."""
         return [f"{self.root}/{part}" for part in self._latest().parts]
 
     def read(self) -> DataFrame:
