@@ -21,18 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm import lexicons
-from tripscope.llm.arrays import from_binary, owners, positions, row_sums, to_lists, to_struct
+from tripscope.llm.arrays import from_binary, owners, positions, row_sums, run_bounds, to_lists
 from tripscope.llm.frames import batched, labelled_sample, pack, unpack, whole_text
 from tripscope.llm.words import Words, byte_class, gram_hashes, split_words
 from tripscope.scaling.lineage import checkpoint, checkpoint_measured
 
 _N_FOLDS = 5
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _NEAR_WORDS = 4
 _MAX_TERMS = 20_000
 # A learnt term occurs in toxic documents at least this often and this exclusively.
 _MIN_SUPPORT = 3
-_MIN_PRECISION = 0.8
+_MIN_PRECISION = 0.7
+# A log-likelihood ratio that hardly any of a million harmless terms reaches by chance.
+_STRONG_EVIDENCE = 12
 
 _EDGE_SIGNS = string.punctuation + "¡¿«»‘’“”…"
 _EXCLAMATIONS = byte_class(rb"[!?]")
@@ -48,39 +50,44 @@ class Lexicon:
     evidence: np.ndarray
 
     def features(self, text: Column) -> Column:
-        """The dense feature vector of a text."""
-        return array_to_vector(batched(self.describe, "array<double>")(text))
+        """The measures of a text as a dense vector."""
+        return array_to_vector(batched(self._feature_lists, "array<double>")(text))
 
-    def describe(self, texts: pa.Array) -> pa.ListArray:
+    def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Lexicon densities, second-person proximity, capitals, punctuation and obfuscation."""
         words = split_words(texts)
         plain, disguised = _plain_forms(words.vocabulary)
-        evidence = np.maximum(self._weigh(plain), self._weigh(_stems(plain)))
-        lists = (lexicons.INSULTS, lexicons.PROFANITY, lexicons.THREATS)
-        kinds = [*(_is_listed(plain, _variants(listed)) for listed in lists), evidence > 0]
-        abusive = np.any(kinds, axis=0)
+        whole = _ended(plain)
+        stems = [pc.utf8_slice_codeunits(whole, 0, n_letters) for n_letters in _STEM_LETTERS]
+        evidence = np.max([self._weigh(terms) for terms in (whole, *stems)], axis=0)
+        kinds = {
+            "insults": _is_listed(plain, _variants(lexicons.INSULTS)),
+            "profanity": _is_listed(plain, _variants(lexicons.PROFANITY)),
+            "threats": _is_listed(plain, _variants(lexicons.THREATS)),
+            "learnt": evidence >= _STRONG_EVIDENCE,
+        }
+        abusive = np.any(list(kinds.values()), axis=0)
         addressing = _is_listed(plain, lexicons.SECOND_PERSON)
-
-        strongest = np.zeros(len(texts))
-        hits = np.flatnonzero((evidence > 0)[words.codes])
-        np.maximum.at(strongest, _text_of(words, hits), evidence[words.codes[hits]])
-        rated = [
-            *kinds,
-            addressing,
-            pc.utf8_is_upper(words.vocabulary),
-            words.bytes_in(_EXCLAMATIONS),
-            words.bytes_in(_PUNCTUATION),
-            disguised,
-        ]
-        features = np.column_stack(
-            [
-                words.totals(abusive),
-                strongest,
-                *(words.totals(values) / np.maximum(words.counts, 1) for values in rated),
-                _count_near(words, abusive, addressing),
-                words.totals(abusive & disguised),
-            ]
-        )
+        per_word = {
+            "abusive": abusive,
+            "suspect": np.maximum(abusive, np.minimum(evidence / _STRONG_EVIDENCE, 1) ** 2),
+            **kinds,
+            "addressing": addressing,
+            "capitals": pc.utf8_is_upper(words.vocabulary),
+            "exclamations": words.bytes_in(_EXCLAMATIONS),
+            "punctuation": words.bytes_in(_PUNCTUATION),
+            "disguised": disguised,
+        }
+        n_words = np.maximum(words.counts, 1)
+        return {
+            **{name: words.totals(values) / n_words for name, values in per_word.items()},
+            "n_abusive": words.totals(abusive),
+            "n_disguised_abusive": words.totals(abusive & disguised),
+            "n_directed": _count_near(words, abusive, addressing),
+        }
+
+    def _feature_lists(self, texts: pa.Array) -> pa.ListArray:
+        features = np.column_stack(list(self.measure(texts).values()))
         return to_lists(features.ravel(), features.shape[1] * np.arange(len(texts) + 1))
 
     def _weigh(self, terms: pa.Array) -> np.ndarray:
@@ -113,15 +120,14 @@ def fit_toxicity(
     spark = docs.sparkSession
     family = batched(_family, "long")(F.col("text"))
     # Near copies would each vouch for the same words, so one text speaks for its family.
-    sample, sizes = checkpoint_measured(
+    sample = checkpoint(
         labelled_sample(docs, labels, max_documents)
         .withColumn("family", family)
         .groupBy("family", "label")
         .agg(F.min_by("text", "draw").alias("text"))
-        .withColumn("fold", F.pmod("family", F.lit(_N_FOLDS))),
-        toxic_share="(count_if(label = 1) + 1) / (count(*) + 2)",
+        .withColumn("fold", F.pmod("family", F.lit(_N_FOLDS)))
     )
-    whole, by_fold = _learn_lexicons(sample, sizes["toxic_share"])
+    whole, by_fold = _learn_lexicons(sample)
 
     blank = spark.range(0, 2, 1, 1).selectExpr("id AS family", "0 AS label", "'' AS text", "id")
     described = [
@@ -134,9 +140,9 @@ def fit_toxicity(
     examples = checkpoint(
         reduce(DataFrame.union, described).repartition(1).sortWithinPartitions("family", "label")
     )
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0).fit(
-        examples.where("fold != 0")
-    )
+    # Most features are 0 for most texts, so it takes many quantile bins to tell the rest apart.
+    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=512, stepSize=0.3, seed=0)
+    trees = boosting.fit(examples.where("fold != 0"))
     held_out = _with_margin(examples.where("fold = 0"), trees).select("margin", "label")
     # A few held-out texts may all be harmless; the curve must still end at certainty.
     certain = spark.range(0, 1, 1, 1).selectExpr("1D AS margin", "1 AS label")
@@ -164,24 +170,35 @@ def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(rows).withColumn("margin", vector_to_array("probability")[1])
 
 
-def _learn_lexicons(sample: DataFrame, toxic_share: float) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of the whole sample, and for each fold that of the other folds."""
-    terms = batched(_distinct_terms, "words array<string>, stems array<string>")(F.col("text"))
+def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
+    """The lexicon of the whole sample, and for each fold that of the other folds.
+
+    A word counts once for each text that has it, and a stem once for each such word.
+    """
+    words = batched(_distinct_words, "array<string>")(F.col("text"))
     by_fold = {
         f"{name}_{fold}": F.count_if((F.col("fold") == fold) & (F.col("label") == label))
         for label, name in enumerate(("clean", "toxic"))
         for fold in range(_N_FOLDS)
     }
-    suspects = (
-        sample.select("fold", "label", terms.alias("terms"))
-        .selectExpr("fold", "label", "explode(concat(terms.words, terms.stems)) AS term")
-        .groupBy("term")
+    counted, overall = checkpoint_measured(
+        sample.select("fold", "label", words.alias("words"))
+        .selectExpr("fold", "label", "explode(words) AS word")
+        .groupBy("word")
         .agg(
             *(count.alias(name) for name, count in by_fold.items()),
             F.sum("label").alias("support"),
-            F.avg("label").alias("precision"),
-        )
-        .where(f"support >= {_MIN_SUPPORT} AND precision >= {_MIN_PRECISION / 2}")
+            F.count("*").alias("total"),
+        ),
+        toxic_share="(nvl(sum(support), 0) + 1) / (nvl(sum(total), 0) + 2)",
+    )
+    toxic_share = overall["toxic_share"]
+    terms = F.array_distinct(F.array("word", *(F.substring("word", 1, n) for n in _STEM_LETTERS)))
+    suspects = (
+        counted.withColumn("term", F.explode(terms))
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+        .where(f"support >= greatest({_MIN_SUPPORT}, total * {_MIN_PRECISION / 2})")
         .orderBy(F.desc("support"), "term")
         .limit(_MAX_TERMS)
         .toArrow()
@@ -214,21 +231,17 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(least)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.StructArray:
+def _distinct_words(texts: pa.Array) -> pa.ListArray:
     words = split_words(texts)
-    plain, _ = _plain_forms(words.vocabulary)
-
-    def distinct(forms: pa.Array) -> pa.ListArray:
-        encoded = forms.dictionary_encode()
-        pairs = np.unique(owners(words.bounds) << 32 | encoded.indices.to_numpy()[words.codes])
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-        return to_lists(encoded.dictionary.take(pairs & 0xFFFFFFFF), bounds)
-
-    return to_struct(words=distinct(plain), stems=distinct(_stems(plain)))
+    forms = _ended(_plain_forms(words.vocabulary)[0]).dictionary_encode()
+    pairs = np.sort(owners(words.bounds) << 32 | forms.indices.to_numpy()[words.codes])
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return to_lists(forms.dictionary.take(pairs & 0xFFFFFFFF), bounds)
 
 
 def _plain_forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each word in lower case without disguises such as ``st00pid``, and whether it had one."""
+    """Each word in lower case without disguises such as ``5tup1d``, and whether it had one."""
     trimmed = pc.utf8_lower(pc.utf8_trim(vocabulary, _EDGE_SIGNS))
     data, bounds = from_binary(trimmed)
     tripled = (data == np.roll(data, 1)) & (data == np.roll(data, 2)) & (positions(bounds) > 1)
@@ -241,9 +254,9 @@ def _plain_forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(trimmed, odd, pa.array(meant, pa.string())), disguised
 
 
-def _stems(plain: pa.Array) -> pa.Array:
-    """The first letters of each word, marked with a space, which no word holds."""
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), "", " ")
+def _ended(plain: pa.Array) -> pa.Array:
+    """Each word with a space after it, which tells a whole word from a stem."""
+    return pc.binary_join_element_wise(plain, "", " ")
 
 
 def _variants(listed: Sequence[str]) -> list[str]:
