@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.llm import bloom
 from tripscope.llm.arrays import (
@@ -131,11 +132,12 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
     n_shards, n_blocks = model.n_shards, _text_size(docs) // _BLOCK_BYTES + 1
     # A shard is copied to so many lanes that each answers about one block's worth of keys.
     n_lanes = n_blocks // n_shards + 1
-    blocks = checkpoint(
+    texts = checkpoint(
         docs.select(document_key().alias("key"), whole_text().alias("text"))
         .dropDuplicates(["key"])
         .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-    ).groupBy("block")
+    )
+    blocks = texts.groupBy("block")
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
         asked = _Grams(rows["text"].combine_chunks(), scorer.order).by_shard(n_shards)
@@ -159,10 +161,9 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
         .cogroup(lanes.groupBy("shard", "lane"))
         .applyInArrow(_answer, "asker long, keys array<long>, counts array<double>")
     )
+    returns = StructType.fromDDL(_SCORES).add(texts.schema["key"])
     scores, n_texts = checkpoint_counted(
-        blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-            score, f"{_SCORES}, key struct<doc_id long, text_hash long>"
-        )
+        blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, returns)
     )
     scored = sized_join(pack(docs, key=document_key()), scores, ["key"], 96 * n_texts)
     return unpack(scored, **{name: F.col(name) for name in scores.columns[:-1]})

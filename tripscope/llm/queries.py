@@ -139,6 +139,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("url")
 
 
+# Only what the rules decide; the classifier's verdicts are left null.
+URL_RULE_VERDICTS_SQL = f"""
+WITH rules (verdict, domain, prefix) AS (VALUES {", ".join(str(tuple(r)) for r in URL_RULES)}),
+parts AS (
+    SELECT page_id, regexp_extract(url, '://([^/?#]*)', 1) AS text, {_ASCII_LOWER_SQL} AS host,
+        coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || prefix, len(domain || prefix)) AS rule,
+    arg_max(verdict, len(domain || prefix)) AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY ALL
+"""
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose templates recur across documents."""
     cleaned = drop_template_lines(_texts(spark, data_dir))

@@ -32,6 +32,7 @@ HOST_WORDS = """
 """.split()
 
 _LISTED_WORD_SHARE = 1e-3
+_UNWANTED_PRIOR = 100_000
 _LONGEST_WORD = 24
 _LETTERS = r"\p{L}+"
 # A word of prose stands between white space or punctuation, and is not part of an address.
@@ -184,8 +185,8 @@ def viterbi(letters: str, log_shares: dict[str, float], log_unknown: float) -> l
 def fit_token_model(examples: DataFrame, unwanted: Sequence[str] = ()) -> TokenModel:
     """Fit ``tokens`` to ``blocked`` with add-one smoothing.
 
-    As a prior, each ``unwanted`` word counts once more for every example, so that one is enough to
-    block a URL however few of them hold it.
+    The ``unwanted`` words get a strong prior, so that one is enough to block a URL however few
+    examples hold it.
     """
     n_blocked, n_all = examples.agg(F.count_if("blocked"), F.count("*")).first()
     counts, totals = checkpoint_measured(
@@ -196,8 +197,9 @@ def fit_token_model(examples: DataFrame, unwanted: Sequence[str] = ()) -> TokenM
         good="sum(good + 1)",
         n_bytes="sum(48 + octet_length(token))",
     )
-    bad = F.col("bad") + 1 + F.array_contains(_array(unwanted), F.col("token")).cast("long") * n_all
-    odds = bad / (F.col("good") + 1) * ((totals["good"] or 1) / (totals["bad"] or 1))
+    prior = F.when(F.array_contains(_array(unwanted), F.col("token")), _UNWANTED_PRIOR).otherwise(1)
+    class_sizes = (totals["good"] or 1) / (totals["bad"] or 1)
+    odds = (F.col("bad") + prior) / (F.col("good") + 1) * class_sizes
     return TokenModel(
         math.log((n_blocked + 1) / (n_all - n_blocked + 1)),
         counts.select("token", F.log(odds).alias("weight")),
