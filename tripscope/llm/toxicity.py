@@ -27,6 +27,8 @@ from tripscope.llm.words import Words, byte_class, gram_hashes, split_words
 from tripscope.scaling.lineage import checkpoint, checkpoint_measured
 
 _N_FOLDS = 5
+# The trees' own training texts steady the calibration, together weighing as much as this many.
+_PRIOR_TEXTS = 100
 _STEM_LETTERS = (3, 4, 5, 6, 7)
 _NEAR_WORDS = 4
 _MAX_TERMS = 20_000
@@ -129,7 +131,7 @@ def fit_toxicity(
     )
     whole, by_fold = _learn_lexicons(sample)
 
-    blank = spark.range(0, 2, 1, 1).selectExpr("id AS family", "0 AS label", "'' AS text", "id")
+    blank = spark.range(0, 1, 1, 1).selectExpr("id AS family", "0 label", "'' AS text", "1 AS fold")
     described = [
         sample.union(blank)
         .where(F.col("fold") == fold)
@@ -137,17 +139,26 @@ def fit_toxicity(
         for fold, lexicon in enumerate(by_fold)
     ]
     # A fixed order makes the trees the same however the documents are partitioned.
-    examples = checkpoint(
-        reduce(DataFrame.union, described).repartition(1).sortWithinPartitions("family", "label")
+    examples, size = checkpoint_measured(
+        reduce(DataFrame.union, described).repartition(1).sortWithinPartitions("family", "label"),
+        n_texts="count(*)",
+        n_toxic="sum(label)",
+    )
+    boosting = GBTClassifier(
+        maxIter=n_trees,
+        maxDepth=depth,
+        # Most features are 0 for most texts, so it takes many quantiles to tell the rest apart.
+        maxBins=512,
+        # Smaller leaves would single out mislabelled texts by their punctuation.
+        minInstancesPerNode=size["n_toxic"] // 5 + 1,
+        stepSize=0.3,
+        seed=0,
     )
-    # Most features are 0 for most texts, so it takes many quantile bins to tell the rest apart.
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=512, stepSize=0.3, seed=0)
     trees = boosting.fit(examples.where("fold != 0"))
-    held_out = _with_margin(examples.where("fold = 0"), trees).select("margin", "label")
-    # A few held-out texts may all be harmless; the curve must still end at certainty.
-    certain = spark.range(0, 1, 1, 1).selectExpr("1D AS margin", "1 AS label")
-    curve = IsotonicRegression(featuresCol="margin", predictionCol="score")
-    return ToxicityModel(whole, trees, curve.fit(held_out.union(certain)))
+    weight = F.when(F.col("fold") == 0, 1.0).otherwise(min(_PRIOR_TEXTS / size["n_texts"], 1.0))
+    curve = IsotonicRegression(featuresCol="margin", predictionCol="score", weightCol="weight")
+    calibration = curve.fit(_with_margin(examples, trees).withColumn("weight", weight))
+    return ToxicityModel(whole, trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -173,7 +184,8 @@ def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of the whole sample, and for each fold that of the other folds.
 
-    A word counts once for each text that has it, and a stem once for each such word.
+    A word counts once for each text that has it, and a stem once for each such word. Only a stem
+    from which toxic words branch off is a term; a shorter one would just catch harmless words.
     """
     words = batched(_distinct_words, "array<string>")(F.col("text"))
     by_fold = {
@@ -194,10 +206,13 @@ def _learn_lexicons(sample: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     )
     toxic_share = overall["toxic_share"]
     terms = F.array_distinct(F.array("word", *(F.substring("word", 1, n) for n in _STEM_LETTERS)))
+    following = "IF(support > 0, substring(word, length(term) + 1, 1), NULL)"
+    branches = F.expr(f"min({following}) < max({following}) AS branches")
     suspects = (
         counted.withColumn("term", F.explode(terms))
         .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]), branches)
+        .where("branches OR endswith(term, ' ')")
         .where(f"support >= greatest({_MIN_SUPPORT}, total * {_MIN_PRECISION / 2})")
         .orderBy(F.desc("support"), "term")
         .limit(_MAX_TERMS)
