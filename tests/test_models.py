@@ -66,13 +66,31 @@ def test_a_planted_rule_is_learnt_saved_and_applied_to_unseen_categories(spark,
     ) == predicted
 
 
-def test_one_freak_tip_does_not_spoil_the_models(spark, small_data_dir):
-    features = models.tip_features(spark, small_data_dir)
+def test_one_freak_tip_does_not_spoil_the_models(spark, data_dir):
+    features = models.tip_features(spark, data_dir)
     victim = train_test_split(features)[0].agg(F.min("trip_id")).first()[0]
     spoilt = features.withColumn("tip_amount", F.expr(f"IF(trip_id = {victim}, 1500, tip_amount)"))
-    grid = [regression.linear(0.5), regression.forest(5, 32)]
-    baseline, *others = rows_of(regression.compare_models(spoilt, grid).select("model", "rmse"))
-    assert all(rmse < baseline[1] / 1.5 for _, rmse in others)
+    grid = [*regression.LINEAR_GRID, regression.forest(5, 32)]
+    baseline, *others = rows_of(regression.compare_models(spoilt, grid).select("model", "rmse", "mae"))
+    assert all(rmse < baseline[1] and mae < baseline[2] for _, rmse, mae in others)
+
+
+def test_a_rare_category_that_always_tips_much_is_learnt_in_full(spark, zones):
+    rides = [trip(tip_amount=2.0, total_amount=12.0)] * 995
+    rides += [trip(tip_amount=60.0, total_amount=70.0, payment_type="RARE")] * 5
+    features = tip_features(trips(spark, *rides), zones)
+    predicted = regression.train(features, regression.linear(0)).transform(features)
+    assert predicted.agg(F.max("prediction")).first()[0] == pytest.approx(60, abs=1)
+
+
+def test_tuning_holds_out_a_row_however_few_there_are(spark, zones):
+    features = tip_features(trips(spark, trip(tip_amount=1.0), trip(tip_amount=4.0)), zones)
+    with regression.training(features) as trainer:
+        (score,) = trainer.search([regression.linear(0)])
+    assert score.validation_mae == pytest.approx(3)
+    with regression.training(features.where("trip_id = 1")) as trainer:
+        with pytest.raises(ValueError, match="at least two trips"):
+            trainer.search([regression.linear(0)])
 
 
 def test_training_needs_rows(spark, zones):
@@ -86,13 +104,16 @@ def test_training_needs_rows(spark, zones):
 @pytest.mark.parametrize(
     "query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model]
 )
-def test_tuned_models_beat_the_mean_on_held_out_trips(spark, data_dir, query):
+def test_tuned_models_beat_the_mean_on_held_out_trips(spark, data_dir, query, caplog):
+    caplog.set_level("INFO", "tripscope")
     rows = query(spark, data_dir).toArrow().to_pandas()
     train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
     assert rows.trip_id.is_unique and (rows.prediction >= 0).all()
     by_model, by_mean = test.tip_amount - test.prediction, test.tip_amount - train.tip_amount.mean()
     assert by_model.abs().mean() < by_mean.abs().mean()
     assert (by_model**2).mean() < (by_mean**2).mean()
+    reported = caplog.records[-1].args
+    assert reported == pytest.approx(((by_model**2).mean() ** 0.5, by_model.abs().mean()))
 
 
 def test_comparison_scores_all_models_on_the_same_rows(spark, data_dir):

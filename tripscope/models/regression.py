@@ -5,12 +5,12 @@ and applied to streams. It adds ``prediction``, never negative, and ``baseline``
 its training rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml import Model, PipelineModel, Predictor
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
@@ -36,9 +36,12 @@ BIN_COUNTS = (16, 32, 64)
 # The share of the training rows that candidates are fitted on; the rest judges them.
 FIT_SHARE = 0.75
 
-# Squared error would let a single tip of a thousand dollars bend a whole model. In training, no
-# tip therefore counts for more than this many times the 99th percentile of those that are not 0.
-FREAK_FACTOR = 5
+# The least share of the rows in a leaf. Without it, one tip of a thousand dollars gets a leaf of its
+# own and is predicted for every trip that resembles it.
+MIN_LEAF_SHARE = 0.02
+
+# How many candidates are fitted at once. Each forest caches a bagged copy of the rows meanwhile.
+PARALLEL_FITS = 4
 
 _IS_TRAIN = "data_split = 'train'"
 
@@ -57,10 +60,17 @@ def linear(l1_share: float, penalty: float = PENALTY) -> Candidate:
     return Candidate("linear", f"l1={l1_share:g}", estimator)
 
 
-def forest(depth: int, bins: int, seed: int = SEED) -> Candidate:
+def forest(
+    depth: int, bins: int, seed: int = SEED, min_leaf_share: float = MIN_LEAF_SHARE
+) -> Candidate:
     """A random forest."""
     estimator = partial(
-        RandomForestRegressor, numTrees=N_TREES, maxDepth=depth, maxBins=bins, seed=seed
+        RandomForestRegressor,
+        numTrees=N_TREES,
+        maxDepth=depth,
+        maxBins=bins,
+        minWeightFractionPerNode=min_leaf_share,
+        seed=seed,
     )
     return Candidate("forest", f"depth={depth},bins={bins}", estimator)
 
@@ -80,33 +90,31 @@ class Score(NamedTuple):
 class Trainer:
     """Fits any number of candidates on rows that are encoded only once; see ``training``."""
 
-    def __init__(self, encoder: Encoder, encoded: DataFrame):
-        self.encoder = encoder
-        usual = f"percentile_approx(nullif(abs({LABEL}), 0), 0.99, 1000)"
-        self.mean_tip, n_rows, n_held_out, limit = encoded.selectExpr(
-            f"avg({LABEL})", "count(*)", "count_if(held_out)", f"{FREAK_FACTOR} * nvl({usual}, 0)"
+    def __init__(self, encoder: Encoder, encoded: DataFrame, parallel_fits: int):
+        self.encoder, self.encoded, self._parallel_fits = encoder, encoded, parallel_fits
+        self.mean_tip, self._first_draw, self._last_draw = encoded.agg(
+            F.avg(LABEL), F.min("draw"), F.max("draw")
         ).first()
-        if not n_rows:
+        if self.mean_tip is None:
             raise ValueError("there are no rows to train on")
-        self._can_hold_out = 0 < n_held_out < n_rows
-        target = F.greatest(F.least(LABEL, F.lit(limit)), F.lit(-limit))
-        self.encoded = encoded.withColumn("target", target)
 
     def search(self, candidates: Sequence[Candidate]) -> list[Score]:
         """Judge the candidates by the mean absolute error of their raw predictions.
 
-        All share one hold-out, which is scored in one pass; only a handful of rows, too few to
-        divide, are both fitted and judged. Ties go to the earlier candidate.
+        All share one hold-out, which is scored in one pass. However few the rows, one is fitted
+        and one held out; a single row is an error. Ties go to the earlier candidate.
         """
-        fit_rows = held_out = self.encoded
-        if self._can_hold_out:
-            fit_rows, held_out = self.encoded.where("NOT held_out"), self.encoded.where("held_out")
+        if self._first_draw == self._last_draw:
+            raise ValueError("tuning needs at least two trips, one of them to hold out")
+        draw = F.col("draw")
+        is_held_out = (draw >= min(FIT_SHARE, self._last_draw)) & (draw > self._first_draw)
+        fit_rows, held_out = self.encoded.where(~is_held_out), self.encoded.where(is_held_out)
         columns = [f"guess_{number}" for number in range(len(candidates))]
         fits = [
-            partial(candidate.estimator(labelCol="target", predictionCol=column).fit, fit_rows)
+            partial(candidate.estimator(labelCol=LABEL, predictionCol=column).fit, fit_rows)
             for candidate, column in zip(candidates, columns)
         ]
-        guesses = PipelineModel(concurrently(self.encoded.sparkSession, fits)).transform(held_out)
+        guesses = PipelineModel(self._run(fits)).transform(held_out)
         errors = guesses.agg(
             *[F.expr(f"avg(abs({column} - {LABEL}))") for column in columns]
         ).first()
@@ -117,7 +125,7 @@ class Trainer:
 
     def fit(self, candidate: Candidate) -> PipelineModel:
         """Train one candidate on all rows."""
-        estimator = candidate.estimator(labelCol="target", predictionCol="raw_prediction")
+        estimator = candidate.estimator(labelCol=LABEL, predictionCol="raw_prediction")
         regressor = estimator.fit(self.encoded)
         finish = SQLTransformer(
             statement=f"""SELECT *, greatest(raw_prediction, 0D) AS prediction,
@@ -128,21 +136,27 @@ class Trainer:
     def tune(self, candidates: Sequence[Candidate]) -> dict[str, PipelineModel]:
         """The best candidate of each kind, trained again on all rows."""
         winners = [score.candidate for score in self.search(candidates) if score.chosen]
-        models = concurrently(self.encoded.sparkSession, [partial(self.fit, c) for c in winners])
+        models = self._run([partial(self.fit, candidate) for candidate in winners])
         return {candidate.kind: model for candidate, model in zip(winners, models)}
 
+    def _run(self, fits: Sequence[Callable[[], Model]]) -> list[Model]:
+        return concurrently(self.encoded.sparkSession, fits, self._parallel_fits)
+
 
 @contextmanager
 def training(
-    rows: DataFrame, predictors: Sequence[str] = PREDICTORS, seed: int = SEED
+    rows: DataFrame,
+    predictors: Sequence[str] = PREDICTORS,
+    seed: int = SEED,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> Iterator[Trainer]:
     """A ``Trainer`` whose encoded rows stay cached for the length of the ``with`` block."""
     encoder = fit_encoder(rows, predictors)
     rows = spread(rows, "trip_id")
-    held_out = uniform("trip_id", seed, "hold-out") >= FIT_SHARE
-    encoded = encoder.encode(rows).select(LABEL, "features", held_out.alias("held_out")).persist()
+    draw = uniform("trip_id", seed, "hold-out").alias("draw")
+    encoded = encoder.encode(rows).select(LABEL, "features", draw).persist()
     try:
-        yield Trainer(encoder, encoded)
+        yield Trainer(encoder, encoded, parallel_fits)
     finally:
         encoded.unpersist()
 
@@ -160,20 +174,24 @@ def predict_tips(
     grid: Sequence[Candidate],
     predictors: Sequence[str] = PREDICTORS,
     seed: int = SEED,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """Split the rows, tune one kind of model on the training rows, and predict every row."""
     split = checkpoint(with_split(features, seed=seed))
-    with training(split.where(_IS_TRAIN), predictors, seed) as trainer:
+    with training(split.where(_IS_TRAIN), predictors, seed, parallel_fits) as trainer:
         (model,) = trainer.tune(grid).values()
     return model.transform(split).select(*split.columns, "prediction")
 
 
 def grid_search(
-    features: DataFrame, grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID, seed: int = SEED
+    features: DataFrame,
+    grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID,
+    seed: int = SEED,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """Every candidate's hold-out error, with the winners marked. Test rows take no part."""
     train_rows = checkpoint(with_split(features, seed=seed).where(_IS_TRAIN))
-    with training(train_rows, seed=seed) as trainer:
+    with training(train_rows, seed=seed, parallel_fits=parallel_fits) as trainer:
         scores = trainer.search(grid)
     return small_table(
         features.sparkSession,
@@ -183,11 +201,14 @@ def grid_search(
 
 
 def compare_models(
-    features: DataFrame, grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID, seed: int = SEED
+    features: DataFrame,
+    grid: Sequence[Candidate] = LINEAR_GRID + FOREST_GRID,
+    seed: int = SEED,
+    parallel_fits: int = PARALLEL_FITS,
 ) -> DataFrame:
     """The errors of the training mean and of each kind's tuned model, all on the same test rows.
 
-    They are null if there are no rows to train on or none to test on.
+    They are null if there are fewer than two rows to train on, or none to test on.
     """
     split, size = checkpoint_measured(
         with_split(features, seed=seed), n_trips="count(*)", n_train=f"count_if({_IS_TRAIN})"
@@ -195,8 +216,8 @@ def compare_models(
     kinds = ["baseline", *dict.fromkeys(candidate.kind for candidate in grid)]
     unknown = dict.fromkeys(kinds, F.lit(None).cast("double"))
     scored = split.where(f"NOT {_IS_TRAIN}").withColumns(unknown)
-    if size["n_train"]:
-        with training(split.where(_IS_TRAIN), seed=seed) as trainer:
+    if size["n_train"] > 1:
+        with training(split.where(_IS_TRAIN), seed=seed, parallel_fits=parallel_fits) as trainer:
             models = trainer.tune(grid)
         # Every model also adds the baseline.
         for kind, model in models.items():

@@ -21,9 +21,7 @@ log = logging.getLogger(__name__)
 
 def _reported(predicted: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Log the errors on the test rows, and keep the columns of the result."""
-    result = checkpoint(
-        predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction")
-    )
+    result = predicted.select("trip_id", *extra, "tip_amount", "data_split", "prediction")
     errors = regression_metrics(result.where("data_split = 'test'")).first()
     log.info("on the test rows, RMSE is %s and MAE is %s", errors.rmse, errors.mae)
     return result

@@ -13,9 +13,11 @@ T = TypeVar("T")
 _CONCURRENT_JOBS = 12
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
