@@ -14,7 +14,7 @@ from tests.comparison import assert_rows, rows_of
 from tripscope.operators.components import with_component
 from tripscope.operators.quantiles import discrete_quantile, interpolated_quantiles
 from tripscope.plans import profit, zones
-from tripscope.scaling.joins import salted_join, sized_join
+from tripscope.scaling.joins import multiplying_join, salted_join, sized_join
 from tripscope.scaling.limits import BROADCAST_BYTES, GROUP_ROWS
 from tripscope.scaling.lineage import shared_folder
 from tripscope.scaling.ordered import following, max_before, preceding, rows_before, scan_groups
@@ -106,6 +106,31 @@ def test_exact_copies_on_one_join_key_are_split_by_spark(spark):
         assert largest_share(salted_join(copies, partner.toDF("key"), ["key"])) < 0.3
 
 
+def test_multiplying_join_equals_a_null_safe_join(spark):
+    left = spark.range(300).selectExpr("id % 7 AS l", "nullif(IF(id % 3 > 0, id % 3, id), 2) AS key")
+    right = spark.range(90).selectExpr("nullif(id % 5, 0) AS r", "nullif(id % 4 * (id div 30), 2) key")
+    plain = left.join(right.toDF("r", "other"), F.expr("key <=> other")).drop("other")
+    with configured(spark, {GROUP_ROWS: "64"}):
+        assert_rows(multiplying_join(left, right, ["key"]), rows_of(plain))
+
+
+@pytest.mark.parametrize("n_left, n_right, value", [(8000, 8000, "id"), (200_000, 300, "0L")])
+def test_the_pairs_of_one_key_are_spread_under_default_limits(spark, n_left, n_right, value):
+    left = spark.range(n_left).selectExpr("id div 999999 AS key", f"{value} AS l")
+    right = spark.range(n_right).selectExpr("id div 999999 AS key", f"{value} AS r")
+    pairs = multiplying_join(left, right, ["key"])
+    counts = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == n_left * n_right and max(counts) < 0.4 * sum(counts)
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(3000 * 80).selectExpr("id", "id % 3000 AS key")
+    with configured(spark, {GROUP_ROWS: "64", **FIXED_PARTITIONS}):
+        joined = salted_join(rows, spark.range(3000).toDF("key"), ["key"]).checkpoint()
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() > 2990
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, capsys):
     rows = spark.range(10)
     with configured(spark, {BROADCAST_BYTES: "100"}):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.scaling.joins import salted_join
+from tripscope.scaling.joins import multiplying_join
 from tripscope.schemas import LINK, MERGED_FILE
 
 
@@ -12,7 +12,7 @@ def merge_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
 
     Null matches null, repeated links multiply and rows without a partner vanish.
     """
-    return salted_join(trips, fares, LINK).select(*MERGED_FILE)
+    return multiplying_join(trips, fares, LINK).select(*MERGED_FILE)
 
 
 def link_totals(trips: DataFrame, fares: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.scaling.limits import fits_broadcast, group_rows, shuffle_partitions
+from tripscope.scaling.lineage import checkpoint_counted
 
 # A join multiplies rows, so its keys are split into smaller shares than other groups.
 _SHARES_PER_GROUP = 4
 _SAMPLES_PER_SHARE = 16
-_MAX_SALTED_KEYS = 1024
+# The list of hot keys is broadcast. A key beyond this many has under a millionth of the work.
+_MAX_HOT_KEYS = 1 << 20
+_HASH_BYTES = 24
+
+# The share of its key that a row is in on either side; with an "s", how many there are.
+_SHARES = ("_left_share", "_right_share")
 
 
 def sized_join(
@@ -30,70 +35,118 @@ def sized_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal one of ``wanted`` in its columns, or by chance have the same hash."""
+    key = F.xxhash64(*wanted.columns).alias("_key")
+    keys, n_keys = checkpoint_counted(wanted.select(key).distinct())
+    return sized_join(rows.select("*", key), keys, ["_key"], n_keys * _HASH_BYTES, "semi").drop("_key")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``keys``, null matching null, with every hot key spread over many tasks.
 
     A sample finds the hot keys. Their rows are dealt into shares by a hash of their content,
-    which a retried task reproduces, and their partners are copied to each share. Rows that
-    are equal throughout get the same share; Spark's adaptive skew join splits those.
+    which a retried task reproduces, and their partners are copied to each share. Rows that are
+    equal throughout get the same share, and Spark's adaptive skew join splits them by their size.
+    Where such rows may have many partners, use ``multiplying_join``.
 
     Sampling reads the inputs an extra time, so checkpoint them first if they are costly.
     """
-    hot_left, hot_right = _hot_keys(left, right if how == "inner" else right.limit(0), keys)
-    keys, key_hash = list(keys), _hash(keys)
-    if hot_left:
-        left, right = _salt(left, right, key_hash, hot_left, "_left_share")
-        keys.append("_left_share")
-    if hot_right:
-        right, left = _salt(right, left, key_hash, hot_right, "_right_share")
-        keys.append("_right_share")
+    shares = _hot_keys(left, right if how == "inner" else right.limit(0), keys)
+    if shares is None:
+        return _null_safe_join(left, right, keys, how)
+
+    def salt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return _with_shares(rows, shares, keys, "left").selectExpr(
+            *_quoted(rows.columns),
+            f"pmod({_content_hash(rows)}, nvl({own}s, 1)) AS {own}",
+            f"explode(sequence(0L, nvl({other}s, 1) - 1)) AS {other}",
+        )
+
+    sides = salt(left, *_SHARES), salt(right, *_SHARES[::-1])
+    return _null_safe_join(*sides, [*keys, *_SHARES], how).drop(*_SHARES)
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` that spreads the pairs of a hot key even if its rows are all equal.
+
+    Equal rows of a hot key become one row with a count, which is divided among the key's shares.
+    They are joined as such, and only then repeated.
+    """
+    shares = _hot_keys(left, right, keys)
+    if shares is None:
+        return _null_safe_join(left, right, keys, "inner")
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        marked = _with_shares(rows, shares, keys, "inner")
+        counted = marked.groupBy(*_quoted(marked.columns)).agg(F.count("*").alias("_n"))
+        dealt = counted.selectExpr("*", f"explode(sequence(1L, least(_n, {own}s))) AS _part")
+        # Few rows make many pairs here, so Spark must not merge partitions by their size.
+        return dealt.selectExpr(
+            *_quoted(rows.columns),
+            f"struct({', '.join(_quoted(keys))}) AS _link",
+            f"(_n - _part) div {own}s + 1 AS {own}_copies",
+            f"(pmod({_content_hash(rows)}, {own}s) + _part) % {own}s AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        ).repartition(shuffle_partitions(rows.sparkSession), "_link", *_SHARES)
+
+    hot = deal(left, *_SHARES).join(deal(right, *_SHARES[::-1]).drop(*keys), ["_link", *_SHARES])
+    for share in _SHARES:
+        hot = hot.selectExpr("*", f"explode(sequence(1L, {share}_copies)) AS {share}_copy")
+    cold_sides = (_with_shares(rows, shares, keys, "anti") for rows in (left, right))
+    cold = _null_safe_join(*cold_sides, keys, "inner")
+    return cold.union(hot.selectExpr(*_quoted(cold.columns)))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_twin_{key}" for key in keys}
     equal = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), F.expr(equal), how)
-    return joined.drop(*twins.values(), "_left_share", "_right_share")
+    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
-def _hash(columns: Sequence[str]) -> str:
-    return "xxhash64({})".format(", ".join(f"`{name}`" for name in columns))
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys with many rows or many pairs, and the shares that each side needs.
 
-
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[dict[int, int]]:
-    """For each side, the hashes of its largest keys and the number of shares that each needs."""
+    A side that the sample misses counts as one sampled row, which is about the most it can hide.
+    """
     spark = left.sparkSession
-    share_rows = max(group_rows(spark) // _SHARES_PER_GROUP, 1)
-    rate = min(_SAMPLES_PER_SHARE / share_rows, 1.0)
+    rate = min(_SAMPLES_PER_SHARE * _SHARES_PER_GROUP / max(group_rows(spark), 1), 1.0)
     left_sample, right_sample = (
-        rows.selectExpr(f"{side} AS side", f"{_hash(keys)} AS key").sample(rate, seed=side)
+        rows.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("_hot_key")).sample(rate, side)
         for side, rows in enumerate((left, right))
     )
-    largest = (
+    hot, n_hot = checkpoint_counted(
         left_sample.union(right_sample)
-        .groupBy("side", "key")
-        .count()
-        .where(f"count > {2 * share_rows * rate}")
-        .orderBy(F.desc("count"))
-        .limit(_MAX_SALTED_KEYS)
+        .groupBy("_hot_key")
+        .agg(*[F.expr(f"greatest(count_if(side = {n}), 1) AS n_{n}") for n in (0, 1)])
+        .where(f"double(n_0) * n_1 > {2 * _SAMPLES_PER_SHARE}")
     )
-    most_shares = shuffle_partitions(spark)
-    shares: list[dict[int, int]] = [{}, {}]
-    for side, key, count in largest.collect():
-        shares[side][key] = min(math.ceil(count / rate / share_rows), most_shares)
-    return shares
-
-
-def _salt(
-    dealt: DataFrame, copied: DataFrame, key_hash: str, shares: Mapping[int, int], name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Put each row of ``dealt`` in one share of its key, and each row of ``copied`` in all."""
-    hot = ", ".join(f"{key}L" for key in shares)
-    entries = ", ".join(f"{key}L, {count}L" for key, count in shares.items())
-    n_shares = f"IF({key_hash} IN ({hot}), map({entries})[{key_hash}], 1L)"
-    hashable = [
-        column for column, kind in dealt.dtypes if "map<" not in kind and "variant" not in kind
-    ]
-    return (
-        dealt.selectExpr("*", f"pmod({_hash(hashable)}, {n_shares}) AS {name}"),
-        copied.selectExpr("*", f"explode(sequence(0L, {n_shares} - 1)) AS {name}"),
+    if not n_hot:
+        return None
+    if n_hot > _MAX_HOT_KEYS:
+        hot = hot.orderBy(F.expr("-double(n_0) * n_1"), "_hot_key").limit(_MAX_HOT_KEYS)
+
+    def needed(own: str, other: str) -> str:
+        per_share = f"greatest({_SAMPLES_PER_SHARE} / {other}, sqrt({_SAMPLES_PER_SHARE}))"
+        return f"least(ceil({own} / {per_share}), {_SHARES_PER_GROUP * shuffle_partitions(spark)})"
+
+    return hot.selectExpr(
+        "_hot_key",
+        f"{needed('n_0', 'n_1')} AS _left_shares",
+        f"{needed('n_1', 'n_0')} AS _right_shares",
     )
+
+
+def _with_shares(rows: DataFrame, shares: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(shares), F.xxhash64(*keys) == F.col("_hot_key"), how)
+
+
+def _content_hash(rows: DataFrame) -> str:
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return f"xxhash64({', '.join(_quoted(hashable))})"
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in names]
