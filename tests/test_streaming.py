@@ -9,7 +9,9 @@ from tests.builders import at, merged_row, merged_rows, random_trips, table, tri
 from tests.comparison import assert_rows, rows_of
 from tripscope.jobs.scoring import MODELS, train_and_save
 from tripscope.operators import shifts, timeline
+from tripscope.sources.stored import KeyedTable
 from tripscope.streaming import loading, scoring, timelines, totals
+from tripscope.streaming.history import BatchLog
 from tripscope.streaming.runner import read_arrivals
 
 
@@ -148,6 +150,40 @@ def test_shifts_are_bridged_until_they_equal_the_batch_result(spark, inbox, outp
     assert early - {row[:2] for row in expected}
 
 
+def test_a_batch_of_one_day_reads_only_the_shifts_that_can_reach_it(spark, inbox, output, monkeypatch):
+    day = 86_400
+    daily = [trip(n * day + 40_000, n * day + 41_000) for n in range(20)]
+    tireless = [trip(start, start + 9000, license="HOT") for start in range(0, 10 * day, 20_000)]
+    inbox.deliver(trips(spark, *daily, *tireless))
+    timelines.driver_shifts(inbox.stream, output).finish()
+
+    read, opened = KeyedTable.read, []
+
+    def spy(self, *args, **options):
+        rows = read(self, *args, **options)
+        opened.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", spy)
+    late = [trip(10 * day + 15_000, 10 * day + 27_000, license=name) for name in ("A", "HOT")]
+    inbox.deliver(trips(spark, *late))
+    found = timelines.driver_shifts(inbox.stream, output).finish()
+    expected = shifts.join_spans(shifts.work_spans(trips(spark, *daily, *tireless, *late)))
+    assert_rows(found, rows_of(expected.drop("shift_no")))
+    assert list(map(len, opened)) == [3, 21]
+
+
+def test_a_batch_that_was_cut_short_is_never_read(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema)
+    log.append(spark.range(2), batch=0)
+    log.append(spark.range(10, 12), batch=1)
+    (tmp_path / "_done" / "1-0").unlink()
+    assert_rows(log.read(), [(0,), (1,)])
+    log.append(spark.range(10, 12), batch=1)
+    assert_rows(log.read(), [(0,), (1,), (10,), (11,)])
+    assert_rows(log.read_before(2, [""]), [(0,), (1,), (10,), (11,)])
+
+
 def test_arriving_trips_are_scored_once(spark, zones, tmp_path, output, crash):
     known = trips(
         spark, *[trip(tip_amount=fare / 5, total_amount=fare * 1.2) for fare in range(10, 21)]

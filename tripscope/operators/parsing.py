@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.cells import parse_cell
 from tripscope.functions.temporal import EPOCH
+from tripscope.scaling.lineage import checkpoint
+from tripscope.scaling.ordered import rows_before, scan_groups
 from tripscope.scaling.tasks import evaluate_once
 from tripscope.schemas import MERGED_FILE, TRIPS
+from tripscope.sources.csv import RAGGED
 from tripscope.sources.quarantine import rejected
 
 # Each cell that a trip is made from, in file order: the trip's column, and its value if missing.
@@ -32,14 +35,14 @@ _CELLS = {
 
 # Text cannot fail. Every other column has a default, so it is null only if its cell is junk.
 _CHECKED = {cell: name for cell, (name, _) in _CELLS.items() if TRIPS[name] != "STRING"}
-_IS_TRIP = " AND ".join(f"_{name} IS NOT NULL" for name in _CHECKED.values())
+_IS_TRIP = " AND ".join([f"{RAGGED} IS NULL", *(f"_{n} IS NOT NULL" for n in _CHECKED.values())])
 _TRIP = ["CAST(row_id AS BIGINT) AS trip_id", *[f"_{name} AS {name}" for name in list(TRIPS)[1:]]]
 
 
 def parse_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The trips among rows of text cells, with the raw columns ``keep``. Bad rows are dropped.
 
-    ``row_id`` becomes ``trip_id``; rows without one are numbered as they are read. A missing
+    ``row_id`` becomes ``trip_id``; rows without one are numbered by ``with_row_id``. A missing
     time becomes 1970-01-01 00:00:00, a missing passenger count 1 and any other number 0.
     """
     return _convert(raw).where(_IS_TRIP).selectExpr(*_TRIP, *keep)
@@ -48,21 +51,37 @@ def parse_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def screen_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Like ``parse_trips``, but a bad row stays and gets a ``reject``.
 
-    That struct has the row's raw cells, ``bad_columns``, ``first_bad_value`` and ``cause``.
-    In ``strict`` mode the first bad row fails the job instead.
+    That struct has the row's raw cells, ``bad_columns``, ``first_bad_value`` and ``cause``. For a
+    line with too few or too many fields, that value is the whole line. In ``strict`` mode the first
+    bad row fails the job instead.
     """
     names = ", ".join(f"IF(_{name} IS NULL, '{cell}', NULL)" for cell, name in _CHECKED.items())
     values = ", ".join(f"IF(_{name} IS NULL, {cell}, NULL)" for cell, name in _CHECKED.items())
+    cause = f"IF({RAGGED} IS NULL, 'unreadable ' || nullif(_bad, ''), 'the wrong number of fields')"
     judged = evaluate_once(_convert(raw), _bad=F.expr(f"concat_ws(',', {names})"))
+    judged = judged.withColumn("_cause", F.expr(cause))
     if strict:
-        failure = "raise_error('row ' || row_id || ' has unreadable ' || _bad)"
-        judged = judged.where(f"IF(_bad = '', true, {failure})")
+        failure = "raise_error('row ' || row_id || ' has ' || _cause)"
+        judged = judged.where(f"IF(_cause IS NULL, true, {failure})")
     reject = f"""struct(
         CAST(row_id AS BIGINT) AS row_id, {", ".join(MERGED_FILE)},
-        split(_bad, ',') AS bad_columns,
-        coalesce({values}) AS first_bad_value,
-        'unreadable ' || _bad AS cause)"""
-    return judged.selectExpr(*_TRIP, f"IF(_bad = '', NULL, {reject}) AS reject")
+        array_remove(split(_bad, ','), '') AS bad_columns,
+        coalesce({RAGGED}, {values}) AS first_bad_value,
+        _cause AS cause)"""
+    return judged.selectExpr(*_TRIP, f"IF(_cause IS NULL, NULL, {reject}) AS reject")
+
+
+def with_row_id(raw: DataFrame) -> DataFrame:
+    """Number the rows from 0 in the order of a digest of their content.
+
+    The numbers are unique, and the same however the rows are ordered or divided into files and
+    tasks. Equal rows may swap theirs, which changes nothing.
+    """
+    keyed = raw.selectExpr(
+        "*", "md5(to_json(struct(*))) AS _digest", "monotonically_increasing_id() AS _copy"
+    )
+    numbered = scan_groups(checkpoint(keyed), [], ["_digest", "_copy"], row_id=rows_before())
+    return numbered.drop("_digest", "_copy")
 
 
 def split_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +102,9 @@ def with_trip_columns(rows: DataFrame) -> DataFrame:
 
 def _convert(raw: DataFrame) -> DataFrame:
     if "row_id" not in raw.columns:
-        raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+        raw = with_row_id(raw)
+    if RAGGED not in raw.columns:
+        raw = raw.withColumn(RAGGED, F.lit(None).cast("string"))
     values = {
         f"_{name}": parse_cell(cell, TRIPS[name], default)
         for cell, (name, default) in _CELLS.items()

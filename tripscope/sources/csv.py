@@ -1,11 +1,12 @@
 """Trip, fare and merged CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions.cells import parse_cell, split_fields
 from tripscope.scaling.tasks import evaluate_once
 from tripscope.schemas import Columns
+from tripscope.sources.files import Folder
 from tripscope.sources.stored import StoredTable
 
 # Headered, quotes doubled, spaces kept, times as in the trip files.
@@ -17,25 +18,43 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# For reading back what was written: cells may hold line breaks, and with a null marker that no
-# cell equals, an empty cell is null while a pair of quotes stays the empty string.
-_FAITHFUL = {"multiLine": "true", "lineSep": "\n", "nullValue": "\x00null\x00"}
+# With a null marker that no cell equals, an empty cell is null while a pair of quotes stays the
+# empty string.
+_FAITHFUL = {"lineSep": "\n", "nullValue": "\x00null\x00"}
 
+# The column in which ``read_raw_csv`` keeps a line that has too few or too many fields.
+RAGGED = "ragged_line"
 
-def csv_table(spark: SparkSession, root: str) -> StoredTable:
-    """A stored table of headered CSV files: no index column, nulls as empty cells."""
-    return StoredTable(
-        spark,
-        root,
-        file_format="csv",
-        write_options=_DIALECT,
-        read_options={**_DIALECT, **_FAITHFUL},
-    )
+_ROWS_PER_FILE = 2_000_000
+_LINE_BREAKS = "_LINE_BREAKS"
+
+
+class CsvTable(StoredTable):
+    """A stored table of headered CSV files: no index column, nulls as empty cells.
+
+    Files are split among tasks, unless their writer has noted that a cell holds a line break.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, file_format="csv")
+
+    def read_options(self) -> dict[str, str]:
+        """How the current files are to be read."""
+        breaks = any(Folder(self.spark, folder).has(_LINE_BREAKS) for folder in self.folders())
+        return {**_DIALECT, **_FAITHFUL, "multiLine": str(breaks)}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        text = F.concat_ws("", *[f"`{name}`" for name, kind in rows.dtypes if kind == "string"])
+        breaks, seen = F.bool_or(text.contains("\n") | text.contains("\r")), Observation()
+        writer = rows.observe(seen, breaks.alias("breaks")).write
+        writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+        if seen.get["breaks"]:
+            Folder(self.spark, folder).create(_LINE_BREAKS, "")
 
 
-def write_csv(rows: DataFrame, path: str) -> StoredTable:
+def write_csv(rows: DataFrame, path: str) -> CsvTable:
     """Write ``rows`` as headered CSV, in place of what an earlier call wrote to ``path``."""
-    table = csv_table(rows.sparkSession, path)
+    table = CsvTable(rows.sparkSession, path)
     table.replace(rows)
     return table
 
@@ -44,11 +63,15 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV with every cell as text, the columns named by the header.
 
     ``path`` is a file, a folder or a pattern with one row per line, or the output of ``write_csv``.
+    The last column, ``RAGGED``, is null for every line that has as many fields as the header.
     """
-    table = csv_table(spark, path)
+    table = CsvTable(spark, path)
+    paths, options = [path], {**_DIALECT, "enforceSchema": "false"}
     if table.exists():
-        return spark.read.options(**_DIALECT, **_FAITHFUL).csv(table.folders())
-    return spark.read.options(**_DIALECT, enforceSchema="false").csv(path)
+        paths, options = table.folders(), table.read_options()
+    # A parser that skips the columns nobody asks for does not count a line's fields.
+    reader = spark.read.options(**options, columnPruning="false", columnNameOfCorruptRecord=RAGGED)
+    return reader.schema(reader.csv(paths).schema.add(RAGGED, "string")).csv(paths)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,8 @@ changed or removed. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Protocol
 
@@ -15,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripscope.scaling.joins import rows_among
+from tripscope.scaling.lineage import checkpoint_measured
 from tripscope.sources.files import Folder
 
 # The boolean column by which an upsert withdraws a key.
 WITHDRAWN = "_withdrawn"
 
+# The column that names the subfolder in which a keyed row is filed, as a rule after its day.
+FOLDER = "folder"
+
 
 class Readable(Protocol):
     """Any stored table."""
@@ -56,15 +62,11 @@ class StoredTable:
         *,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
-        read_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._write_options = dict(write_options or {})
-        self._read_options = dict(read_options or {})
         self._versions = Folder(spark, f"{root}/_versions")
         self._seen = _Version()
 
@@ -82,44 +84,53 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
-        version = self._latest()
+        return self._load(self._latest())
+
+    def read_options(self) -> dict[str, str]:
+        """How the current files are to be read."""
+        return {}
+
+    def replace(self, rows: DataFrame, change: Change | None = None) -> bool:
+        """Make ``rows`` the whole table. False if ``change`` has been applied before."""
+        return self._write(rows, change, lambda _, new: [new])
+
+    def append(self, rows: DataFrame, change: Change) -> bool:
+        """Add ``rows``. False if ``change`` has been applied before."""
+        return self._write(rows, change, lambda earlier, new: [*earlier, new])
+
+    def _load(self, version: _Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.root}")
         schema = StructType.fromJson(version.schema)
         in_files = StructType([f for f in schema if f.name not in self._partition_by])
         folders = [f"{self.root}/{part}" for part in version.parts]
         rows = self.spark.read.load(
-            folders, self._format, in_files, basePath=self.root, **self._read_options
+            folders, self._format, in_files, basePath=self.root, **self.read_options()
         )
         # A table without rows has no partition folders to take those columns from.
         absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
         typed = {name: F.col(name).cast(schema[name].dataType) for name in self._partition_by}
         return rows.withColumns(absent).withColumns(typed).select(*schema.names)
 
-    def replace(self, rows: DataFrame, change: Change | None = None) -> bool:
-        """Make ``rows`` the whole table. False if ``change`` has been applied before."""
-        return self._write(rows, change, keep_earlier=False)
-
-    def append(self, rows: DataFrame, change: Change) -> bool:
-        """Add ``rows``. False if ``change`` has been applied before."""
-        return self._write(rows, change, keep_earlier=True)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, self._format, partitionBy=self._partition_by or None)
 
-    def _write(self, rows: DataFrame, change: Change | None, keep_earlier: bool) -> bool:
+    def _write(
+        self,
+        rows: DataFrame,
+        change: Change | None,
+        parts_after: Callable[[list[str], str], list[str]],
+    ) -> bool:
         before = self._latest()
         if before.includes(change):
             return False
         number = before.number + 1
         part = f"write_id={number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(
-            f"{self.root}/{part}",
-            self._format,
-            partitionBy=self._partition_by or None,
-            **self._write_options,
-        )
+        self._save(rows, f"{self.root}/{part}")
         after = _Version(
             number,
             rows.schema.jsonValue(),
-            [*before.parts, part] if keep_earlier else [part],
+            parts_after(before.parts, part),
             {**before.applied, change.source: change.number} if change else before.applied,
         )
         self._versions.create(_file_name(number), json.dumps(asdict(after)))
@@ -143,39 +154,66 @@ def _file_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
-class KeyedTable:
+class KeyedTable(StoredTable):
     """A stored table with one row per key, updated by writing only the rows that change.
 
-    A read takes the newest row of each key. Once ``max_parts`` writes have piled up, the next
-    one folds them together, so reads stay cheap.
+    Rows are filed by ``FOLDER``, which counts as part of the key, and a read takes the newest row
+    of each key. Once ``max_parts`` writes have piled up in a folder, the next write to it folds
+    them together, so reads stay cheap and no write touches a folder that it brings no row for.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 16):
-        self._log = StoredTable(spark, root)
-        self._keys = list(keys)
+        super().__init__(spark, root, partition_by=[FOLDER])
+        self._keys = [*keys, FOLDER]
         self._max_parts = max_parts
 
-    def exists(self) -> bool:
-        """Whether any upsert has been completed."""
-        return self._log.exists()
+    def filed_under(self) -> set[str]:
+        """The values of ``FOLDER`` that are in use."""
+        return set(map(_folder_of, self._latest().parts))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self._log.read()).drop("_layer", WITHDRAWN)
+    def read(
+        self, folders: Collection[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The current row of every key, or of those in some ``folders``.
+
+        ``among`` has some key columns, and narrows the rows to those values of them.
+        """
+        rows = self._layers(self.filed_under() if folders is None else folders)
+        if among is not None:
+            rows = rows_among(rows, among)
+        return self._newest(rows).drop("_layer", WITHDRAWN, FOLDER)
 
     def upsert(self, rows: DataFrame, change: Change) -> bool:
         """Store ``rows``, at most one per key. False if ``change`` has been applied before.
 
         Rows marked ``WITHDRAWN`` delete their key.
         """
+        version = self._latest()
+        if version.includes(change):
+            return False
         if WITHDRAWN not in rows.columns:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        n_parts = len(self._log.folders())
-        rows = rows.withColumn("_layer", F.lit(n_parts))
-        if n_parts < self._max_parts:
-            return self._log.append(rows, change)
-        folded = self._newest(self._log.read().unionByName(rows))
-        return self._log.replace(folded.withColumn("_layer", F.lit(0)), change)
+        rows = rows.withColumn("_layer", F.lit(version.number))
+        depths = Counter(map(_folder_of, version.parts))
+        full = {folder for folder, depth in depths.items() if depth >= self._max_parts}
+        if full:
+            rows, found = checkpoint_measured(rows, touched=f"collect_set(string({FOLDER}))")
+            full &= set(found["touched"])
+            is_full = F.col(FOLDER).cast("string").isin(*full)
+            folded = self._newest(rows.where(is_full).unionByName(self._layers(full)))
+            rows = rows.where(~is_full).unionByName(folded)
+
+        def parts_after(earlier: list[str], new: str) -> list[str]:
+            names = Folder(self.spark, f"{self.root}/{new}").names()
+            added = [f"{new}/{name}" for name in names if name.startswith(FOLDER)]
+            return [part for part in earlier if _folder_of(part) not in full] + added
+
+        return self._write(rows.hint("rebalance", FOLDER), change, parts_after)
+
+    def _layers(self, folders: Collection[str]) -> DataFrame:
+        version = self._latest()
+        parts = [part for part in version.parts if _folder_of(part) in folders]
+        return self._load(_Version(version.number, version.schema, parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._keys])
@@ -183,3 +221,7 @@ class KeyedTable:
         return (
             newest.select(*self._keys, "_newest.*").where(f"NOT {WITHDRAWN}").select(*rows.columns)
         )
+
+
+def _folder_of(part: str) -> str:
+    return part.rpartition("=")[2]

@@ -11,31 +11,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripscope.scaling.joins import sized_join
-from tripscope.scaling.lineage import checkpoint, checkpoint_measured
+from tripscope.scaling.joins import rows_among
+from tripscope.scaling.lineage import checkpoint
 from tripscope.sources.files import Folder
-
-_KEY_BYTES = 32
+from tripscope.sources.stored import FOLDER
 
 
 class BatchLog:
     """Rows that are appended batch by batch, at a cost that does not grow with the log.
 
-    Each row names the attempt that wrote it. When a batch is repeated after a stop, the earlier
-    attempt, which may have been cut short, is declared void and its rows are no longer read.
+    Each row names the attempt that wrote it, and is read only once that attempt is done. When a
+    batch is repeated after a stop, an attempt that was cut short is declared void.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self._spark = spark
         self._root = root
         self._schema = schema
-        self._begun = Folder(spark, f"{root}/_begun")
-        self._void = Folder(spark, f"{root}/_void")
+        self._begun, self._done, self._void = (
+            Folder(spark, f"{root}/{state}") for state in ("_begun", "_done", "_void")
+        )
 
     def append(self, rows: DataFrame, batch: int, partition_by: str | None = None) -> None:
-        """Store the rows of a batch, in place of any that were stored for it before."""
+        """Store the rows of a batch, unless they have all been stored before."""
         for number in count():
             attempt = f"{batch}-{number}"
+            if self._done.has(attempt):
+                return
             if not self._begun.has(attempt):
                 break
             if not self._void.has(attempt):
@@ -43,14 +45,21 @@ class BatchLog:
         self._begun.create(attempt, "")
         marked = rows.selectExpr("*", f"{batch}L AS _batch", f"'{attempt}' AS _attempt")
         marked.write.parquet(self._root, mode="append", partitionBy=partition_by)
+        self._done.create(attempt, "")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches that are done, also while another is being written."""
+        done = self._done.names()
+        return self._files([""]).where(F.col("_attempt").isin(done)).select(*self._schema.names)
 
-    def read(self, subfolders: Sequence[str] = ("",), before: int | None = None) -> DataFrame:
-        """The rows in some or all subfolders, of all batches or of those before a given one."""
+    def read_before(self, batch: int, subfolders: Sequence[str]) -> DataFrame:
+        """For the writer of ``batch``: the earlier rows in some subfolders."""
+        counts = (F.col("_batch") < batch) & ~F.col("_attempt").isin(self._void.names())
+        return self._files(subfolders).where(counts).select(*self._schema.names)
+
+    def _files(self, subfolders: Sequence[str]) -> DataFrame:
         marked = StructType(list(self._schema)).add("_batch", "long").add("_attempt", "string")
-        rows = self._spark.read.schema(marked).parquet(*[f"{self._root}/{s}" for s in subfolders])
-        if before is not None:
-            rows = rows.where(F.col("_batch") < before)
-        return rows.where(~F.col("_attempt").isin(self._void.names())).select(*self._schema.names)
+        return self._spark.read.schema(marked).parquet(*[f"{self._root}/{s}" for s in subfolders])
 
 
 class History:
@@ -63,23 +72,17 @@ class History:
     def __init__(self, stream: DataFrame, root: str, keys: Sequence[str], folder: Column):
         self._log = BatchLog(stream.sparkSession, root, stream.schema)
         self._files = Folder(stream.sparkSession, root)
-        self._key = F.xxhash64(*keys).alias("_key")
-        self._folder = folder.alias("folder")
+        self._keys = list(keys)
+        self._folder = folder.alias(FOLDER)
 
     def add(self, rows: DataFrame, batch: int) -> None:
-        """Remember the rows of a batch."""
-        self._log.append(rows.select("*", self._folder), batch, partition_by="folder")
+        """Remember the rows of a batch, in as few files for each folder as their size allows."""
+        self._log.append(rows.select("*", self._folder).hint("rebalance", FOLDER), batch, FOLDER)
 
     def earlier(self, wanted: DataFrame, batch: int) -> DataFrame:
         """All rows before ``batch`` with a key in ``wanted``, or by chance with the same hash."""
         if batch == 0:
-            return self._log.read(subfolders=[])
-        keys, found = checkpoint_measured(
-            wanted.select(self._key, self._folder).distinct(),
-            n_keys="count(*)",
-            folders="collect_set('folder=' || folder)",
-        )
-        rows = self._log.read([name for name in found["folders"] if self._files.has(name)], batch)
-        keys_bytes = found["n_keys"] * _KEY_BYTES
-        matching = sized_join(rows.select("*", self._key), keys, ["_key"], keys_bytes, "semi")
-        return checkpoint(matching.select(*rows.columns))
+            return self._log.read_before(batch, subfolders=[])
+        names = [f"{FOLDER}={row[0]}" for row in wanted.select(self._folder).distinct().collect()]
+        rows = self._log.read_before(batch, list(filter(self._files.has, names)))
+        return checkpoint(rows_among(rows, wanted.select(*self._keys)))

@@ -13,7 +13,7 @@ from tripscope.operators.shifts import MAX_BREAK_SECONDS, join_spans, work_spans
 from tripscope.operators.timeline import TRIP_ORDER, idle_gaps
 from tripscope.operators.zones import ZoneMap
 from tripscope.scaling.lineage import checkpoint
-from tripscope.sources.stored import WITHDRAWN, Change, KeyedTable
+from tripscope.sources.stored import FOLDER, WITHDRAWN, Change, KeyedTable
 from tripscope.streaming.history import History
 from tripscope.streaming.runner import LiveTable, start_updating
 
@@ -41,7 +41,7 @@ def conflicts(
         .withColumn("period", time_block("pickup_ts", period))
         .select("license", *TRIP_ORDER, "zone", "period")
     )
-    day = F.floor(F.col("period") * period / SECONDS_PER_DAY)
+    day = F.floor(F.col("period") * period / SECONDS_PER_DAY).alias(FOLDER)
     history = History(arrivals, f"{output}/history", ["license", "period"], day)
     table = KeyedTable(trips.sparkSession, f"{output}/conflicts", ["trip_id"])
 
@@ -57,7 +57,7 @@ def conflicts(
         is_conflict = F.col("gap_seconds").between(1, threshold - 1)
         # Only an earlier batch's trip can have a conflict to withdraw.
         news = changed.where(is_conflict | ~F.col("is_new"))
-        news = news.select("trip_id", "next_trip_id", "license", "zone", "gap_seconds")
+        news = news.select("trip_id", "next_trip_id", "license", "zone", "gap_seconds", day)
         return table.upsert(news.withColumn(WITHDRAWN, ~is_conflict), change)
 
     return LiveTable(start_updating(arrivals, update, output, interval), table)
@@ -66,37 +66,51 @@ def conflicts(
 def driver_shifts(
     trips: DataFrame, output: str, interval: str | None = None, max_break: int = MAX_BREAK_SECONDS
 ) -> LiveTable:
-    """Keep each license's shifts; a new trip may start one, extend one or bridge two."""
+    """Keep each license's shifts; a new trip may start one, extend one or bridge two.
+
+    A batch reads only its own licenses' shifts, from the folders that can reach its days.
+    """
     table = KeyedTable(trips.sparkSession, output, _SHIFT_KEY)
 
     def update(batch: DataFrame, change: Change) -> bool:
         spans = work_spans(batch, max_break)
         if not table.exists():
-            return table.upsert(join_spans(spans, max_break).drop("shift_no"), change)
+            return table.upsert(_filed(join_spans(spans, max_break)), change)
         spans = checkpoint(spans)
-        known = checkpoint(_within_reach(table.read(), spans, max_break))
-        joined = join_spans(known.unionByName(spans), max_break).drop("shift_no")
-        return table.upsert(_differences(known, joined), change)
+        folders = _folders_in_reach(table.filed_under(), spans, max_break)
+        known = checkpoint(table.read(folders, among=spans.select("license")))
+        joined = join_spans(known.unionByName(spans), max_break)
+        return table.upsert(_differences(_filed(known), _filed(joined)), change)
 
     needed = ["license", "pickup_ts", "dropoff_ts", "total_amount", "trip_distance"]
     return LiveTable(start_updating(clean(trips).select(needed), update, output, interval), table)
 
 
-def _within_reach(shifts: DataFrame, spans: DataFrame, max_break: int) -> DataFrame:
-    """The shifts no more than a break away from the stretch that their license's spans cover."""
-    stretches = spans.groupBy(F.col("license").alias("active")).agg(
-        F.min("shift_start").alias("first"), F.max("shift_end").alias("last")
-    )
-    apart = F.greatest(
-        seconds_between("shift_end", "first"), seconds_between("last", "shift_start")
-    )
-    return shifts.join(stretches, F.expr("license <=> active") & (apart <= max_break), "semi")
+def _filed(shifts: DataFrame) -> DataFrame:
+    """Add the folder ``<w>_<n>``: the shift starts in the n-th period of w days and is no longer.
+
+    Periods are 1, 4, 16 or more days, so a license that never rests does not widen all look-ups.
+    """
+    days = F.greatest(seconds_between("shift_start", "shift_end") / SECONDS_PER_DAY, F.lit(1))
+    width = F.pow(4, F.ceil(F.log(4.0, days))).cast("long")
+    period = F.floor(time_block("shift_start", SECONDS_PER_DAY) / width)
+    return shifts.drop("shift_no").withColumn(FOLDER, F.concat_ws("_", width, period))
+
+
+def _folders_in_reach(folders: set[str], spans: DataFrame, max_break: int) -> set[str]:
+    """The folders that may hold a shift no more than a break away from one of the spans."""
+    rest = F.make_dt_interval(secs=F.lit(max_break))
+    ends = F.col("shift_start") - rest, F.col("shift_end") + rest
+    reached = F.explode(F.sequence(*[time_block(end, SECONDS_PER_DAY) for end in ends]))
+    days = [day for (day,) in spans.select(reached).distinct().collect()]
+    widths = {int(folder.partition("_")[0]) for folder in folders}
+    return {f"{width}_{day // width - back}" for width in widths for day in days for back in (0, 1)}
 
 
 def _differences(known: DataFrame, joined: DataFrame) -> DataFrame:
-    """The shifts that are new or have grown, and as withdrawn those that others have absorbed."""
-    key = F.struct(*_SHIFT_KEY).alias("key")
-    values = [name for name in joined.columns if name not in _SHIFT_KEY]
+    """The shifts that are new or have grown, and as withdrawn those absorbed or filed anew."""
+    key = F.struct(*_SHIFT_KEY, FOLDER).alias("key")
+    values = [name for name in joined.columns if name not in (*_SHIFT_KEY, FOLDER)]
     return (
         joined.select(key, *values)
         .join(known.select(key, F.col("n_trips").alias("known_trips")), "key", "full")

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.money import COST_PER_MILE, gain
-from tripscope.functions.temporal import hour_start
+from tripscope.functions.temporal import SECONDS_PER_DAY, hour_start, time_block
 from tripscope.operators import profit
 from tripscope.operators.cleaning import clean
 from tripscope.operators.zones import ZoneMap
+from tripscope.scaling.lineage import checkpoint
 from tripscope.schemas import TRIPS
-from tripscope.sources.stored import KeyedTable
+from tripscope.sources.stored import FOLDER, Change, KeyedTable
+from tripscope.streaming.history import History
 from tripscope.streaming.runner import LiveTable, start_updating
 
 
@@ -29,6 +31,7 @@ def zone_hour_counts(
             F.avg("tip_amount").alias("mean_tip"),
             F.sum(gain(cost_per_mile=cost_per_mile)).alias("gain"),
         )
+        .withColumn(FOLDER, time_block("hour_start", SECONDS_PER_DAY))
     )
     table = KeyedTable(trips.sparkSession, output, ["zone", "hour_start"])
     return LiveTable(start_updating(hours, table.upsert, output, interval), table)
@@ -37,8 +40,26 @@ def zone_hour_counts(
 def driver_profit(
     trips: DataFrame, output: str, interval: str | None = None, cost_per_mile: float = COST_PER_MILE
 ) -> LiveTable:
-    """Keep each license's profit. Rows that differ only in ``trip_id`` are one trip, sent again."""
-    distinct = clean(trips).dropDuplicates([name for name in TRIPS if name != "trip_id"])
-    totals = profit.driver_profit(distinct, cost_per_mile)
-    table = KeyedTable(trips.sparkSession, output, ["license"])
-    return LiveTable(start_updating(totals, table.upsert, output, interval), table)
+    """Keep each license's profit. Rows that differ only in ``trip_id`` are one trip, sent again.
+
+    Trips are remembered in files by their pickup day, of which a batch reads only its own.
+    """
+    arrivals = clean(trips).select([name for name in TRIPS if name != "trip_id"])
+    day = time_block("pickup_ts", SECONDS_PER_DAY)
+    history = History(arrivals, f"{output}/history", arrivals.columns, day)
+    table = KeyedTable(trips.sparkSession, f"{output}/profit", ["license"])
+
+    def update(batch: DataFrame, change: Change) -> bool:
+        arrived = checkpoint(batch.distinct())
+        new = checkpoint(arrived.exceptAll(history.earlier(arrived, change.number)))
+        history.add(new, change.number)
+        totals = profit.driver_totals(new)
+        if table.exists():
+            known = table.read(among=new.select("license")).select(*totals.columns)
+            sums = [F.sum(name).alias(name) for name in totals.columns[1:]]
+            totals = totals.union(known).groupBy("license").agg(*sums)
+        rows = profit.with_gain(totals, "sum_amount", "sum_distance", cost_per_mile)
+        # The totals grow with the licenses and not with time, so one folder holds them.
+        return table.upsert(rows.withColumn(FOLDER, F.lit("all")), change)
+
+    return LiveTable(start_updating(arrivals, update, output, interval), table)
