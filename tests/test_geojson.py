@@ -7,13 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import geometry, polygon, ring, shapes, table
+from tests.builders import configured, geometry, polygon, ring, shapes, table
 from tests.comparison import assert_rows, duckdb_table, rows_of
 from tripscope.functions.documents import feature_property, has_property
 from tripscope.functions.geometry import area, as_geojson
 from tripscope.operators.spatial.shapes import with_geometry
 from tripscope.plans import geojson
-from tripscope.sources.geojson_reader import read_documents, screen_features, screen_geometries
+from tripscope.sources.geojson_reader import (
+    read_documents,
+    read_features,
+    screen_features,
+    screen_geometries,
+)
 from tripscope.sources.geojson_writer import Collections, write_features, write_geometries
 from tripscope.sources.quarantine import accepted, rejected
 from tripscope.sources.tables import small_table
@@ -121,7 +126,15 @@ def test_bad_files_are_told_apart_by_cause(spark):
         good[:-1]: "not JSON",
         good + good: "not JSON",
         good + "] ": "not JSON",
+        '{"features": [], 1: 2}': "not JSON",
+        '{"features": [], "n": 01}': "not JSON",
+        '{"features": [], "n": NaN}': "not JSON",
+        "{'features': []}": "not JSON",
+        '"cut off': "not JSON",
         "[]": "no features array",
+        '[{"features": []}]': "no features array",
+        '{"features": "[]"}': "no features array",
+        '{"features": {}}': "no features array",
         '{"features": null}': "no features array",
         json.dumps(
             {"features": [{"properties": "{}", "geometry": POINT}]}
@@ -161,10 +174,51 @@ def test_features_and_geometries_make_a_round_trip_one_per_line(spark, tmp_path)
     assert_rows(again.select("geometry"), rows_of(features.select("geometry")))
 
 
-def test_a_large_collection_is_written_in_pages_that_join_to_one_document(
-    spark, tmp_path, either_plan
-):
-    groups = {"large": range(45), None: range(45, 65), 'a "small" one': range(65, 68)}
+def documents_in(stored) -> list[dict]:
+    return [json.loads(file.read_bytes()) for file in Path(stored.folders()[0]).rglob("part-*")]
+
+
+def test_a_large_sheet_is_one_document_that_any_reader_accepts(spark, tmp_path):
+    padding = "x" * 100
+    points = spark.range(70_000).selectExpr(
+        "1 AS sheet_id",
+        "-id AS shape_id",
+        "string(id) AS feature_id",
+        f"""'{{"note":"{padding}"}}' AS properties_json""",
+        """'{"type":"Point","coordinates":[' || id || ',0]}' AS geometry_json""",
+    )
+    stored = write_features(points, str(tmp_path), ["sheet_id"], ["shape_id"])
+    (document,) = documents_in(stored)
+    assert [feature["id"] for feature in document["features"]] == list(reversed(range(70_000)))
+    again = read_features(spark, stored.folders()[0])
+    assert again.where("feature_idx + int(feature_id) = 69999").count() == 70_000
+
+
+def test_large_values_repeated_keys_and_the_spelling_of_numbers_are_kept(spark):
+    properties = [
+        '{"k":1,"k":2,"x":{"k":1,"k":1}}',
+        '{"long":0.12345678901234567890123,"huge":1e400,"zero":-0.0,"like":["1|","|","\\"|"]}',
+        json.dumps({"text": "x" * 21_000_000}, separators=(",", ":")),
+    ]
+    bodies = [
+        f'{{"x":{{"k":1,"k":1}},"id":1.50,"properties":{text},"geometry":{json.dumps(POINT)}}}'
+        for text in properties
+    ]
+    screened = screen_features(documents(spark, "feature", bodies))
+    found = rows_of(screened.select("file_id", "feature_id", "properties_json"))
+    assert [row == (n, "1.50", properties[n]) for n, row in enumerate(found)] == [True] * 3
+
+
+def test_a_limit_of_the_parser_is_named_as_the_cause(spark):
+    bodies = ['{"a":' + "[" * 1200 + "]" * 1200 + "}", json.dumps({"k" * 60_000: 1})]
+    assert_rows(
+        screen_features(documents(spark, "feature", bodies)).select("file_id", "reject.cause"),
+        [(0, "nested 1,000 deep or more"), (1, "has a key of 50,000 characters or more")],
+    )
+
+
+def test_each_collection_is_one_file_that_reads_back_in_order(spark, tmp_path, either_plan):
+    groups = {"large": range(45), None: range(45, 65), 'a "small" one': range(65, 66)}
     rows = [
         (name, n, json.dumps(geometry("Point", [n, 0])))
         for name in groups
@@ -175,20 +229,17 @@ def test_a_large_collection_is_written_in_pages_that_join_to_one_document(
         small_table(spark, rows, {"name": "STRING", "n": "INT", "member": "STRING"}),
         ["name"],
         ["n"],
-        page_bytes=420,
     )
 
-    text, found = "".join(lines_in(collections.table)), {}
-    while text:
-        document, end = json.JSONDecoder().raw_decode(text)
-        found[document["group"]["name"]], text = [
-            g["coordinates"][0] for g in document["geometries"]
-        ], text[end:]
+    found = {
+        document["group"]["name"]: [point["coordinates"][0] for point in document["geometries"]]
+        for document in documents_in(collections.table)
+    }
     assert found == {name: list(numbers) for name, numbers in groups.items()}
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        members = collections.read("name STRING")
     assert_rows(
-        collections.read("name STRING").selectExpr(
-            "name", "position", "int(get_json_object(member, '$.coordinates[0]'))"
-        ),
+        members.selectExpr("name", "position", "int(get_json_object(member, '$.coordinates[0]'))"),
         [(name, position, n) for name in groups for position, n in enumerate(groups[name])],
     )
 
@@ -203,6 +254,8 @@ def test_properties_are_not_coerced_between_json_types(spark):
         '{"k": -7.9}': (True, -7, -7.9, None, None),
         '{"k": 6e9}': (True, None, 6e9, None, None),
         '{"k": "12"}': (True, None, None, "12", None),
+        '{"k": "true"}': (True, None, None, "true", None),
+        '{"k": 1, "x": {"k": 1, "k": 2}}': (True, 1, 1.0, None, None),
         '{"k": true}': (True, None, None, None, True),
         '{"k": null}': (True, None, None, None, None),
         '{"k": [1]}': (True, None, None, None, None),

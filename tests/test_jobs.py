@@ -8,16 +8,27 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import at, merged_row, table, trip, trips, zone_features
+from tests.builders import (
+    SMALL_LIMITS,
+    at,
+    configured,
+    merged_row,
+    table,
+    trip,
+    trips,
+    zone_features,
+)
 from tests.comparison import assert_rows, rows_of
 from tripscope import cli
 from tripscope.jobs import deliveries
 from tripscope.jobs.analysis import CONTROL_COLUMNS, control_totals
 from tripscope.jobs.maps import read_zone_map
+from tripscope.operators.parsing import parse_trips
+from tripscope.operators.sampling import with_split
 from tripscope.schemas import FARE_FILE, MERGED_FILE, TRIP_FILE
-from tripscope.sources.csv import csv_table, write_csv
+from tripscope.sources.csv import CsvTable, read_raw_csv, write_csv
 from tripscope.sources.quarantine import ScreenedTable
-from tripscope.sources.stored import WITHDRAWN, Change, KeyedTable, StoredTable
+from tripscope.sources.stored import FOLDER, WITHDRAWN, Change, KeyedTable, StoredTable
 from tripscope.sources.tables import small_table
 
 
@@ -86,13 +97,80 @@ def test_upserts_update_withdraw_and_survive_folding(spark, tmp_path):
     ):
         row = small_table(
             spark, [(key, number, withdrawn)], {"key": "STRING", "n": "INT", WITHDRAWN: "BOOLEAN"}
-        )
+        ).selectExpr("*", f"0 AS {FOLDER}")
         assert keyed.upsert(row, Change("test", number))
         expected = {k: n for k, n in {**expected, key: number}.items() if k != key or not withdrawn}
         assert_rows(keyed.read(), expected.items())
     assert not keyed.upsert(row, Change("test", 1))
 
 
+def test_folding_rewrites_only_the_folders_that_a_write_touches(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], max_parts=2)
+    for number, n_days in enumerate([3, 3, 1]):
+        rows = spark.range(n_days).selectExpr("id", f"{number} AS n", f"id AS {FOLDER}")
+        keyed.upsert(rows, Change("test", number))
+    assert [path.name for path in tmp_path.glob("write_id=00000003*/folder*")] == ["folder=0"]
+    assert len(keyed.folders()) == 5
+    assert_rows(keyed.read(), [(0, 2), (1, 1), (2, 1)])
+    assert_rows(keyed.read(["0", "1"], among=spark.range(1, 3)), [(1, 1)])
+
+
+def test_a_written_csv_is_read_by_several_tasks_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    for text, splits in (("'a,b'", True), ("'a\\nb'", False)):
+        rows = spark.range(0, 2000, 1, 1).selectExpr("id", f"{text} AS text")
+        stored = write_csv(rows, str(tmp_path))
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+            for again in (stored.read(), read_raw_csv(spark, str(tmp_path))):
+                assert (again.rdd.getNumPartitions() > 1) == splits
+                assert again.where(f"text = {text}").count() == 2000
+
+
+def test_trip_ids_and_the_split_do_not_depend_on_how_a_file_is_ordered_or_divided(spark, tmp_path):
+    rows, found = a_working_day(60) + [merged_row()] * 60, []
+    for name, ordered, settings in (
+        ("whole.csv", rows, {}),
+        ("split.csv", rows[::-1], {"spark.sql.files.maxPartitionBytes": "2000", **SMALL_LIMITS}),
+    ):
+        with configured(spark, settings):
+            raw = read_raw_csv(spark, str(write_file(tmp_path / name, MERGED_FILE, ordered)))
+            found.append(rows_of(with_split(parse_trips(raw))))
+    assert found[0] == found[1] and len({row[0] for row in found[0]}) == 120
+
+
+def test_lines_with_too_few_or_too_many_fields_are_no_trips(spark, tmp_path):
+    good = [merged_row().get(column, "") for column in MERGED_FILE]
+    ragged = ["garbage", ",".join(good[:9]), ",".join([*good, "1", "2", "3"])]
+    merged = write_file(tmp_path / "merged.csv", MERGED_FILE, [merged_row()], *ragged)
+    run(spark, "ingest", merged, tmp_path / "trips")
+    stored = ScreenedTable(StoredTable(spark, str(tmp_path / "trips")))
+    assert stored.read().count() == parse_trips(read_raw_csv(spark, str(merged))).count() == 1
+    assert_rows(
+        stored.quarantine().select("first_bad_value", "cause"),
+        [(line, "the wrong number of fields") for line in ragged],
+    )
+    with pytest.raises(Exception, match="wrong number of fields"):
+        run(spark, "ingest", merged, tmp_path / "trips", "--strict")
+
+
+def test_utilization_is_reported_from_the_command_line(spark, tmp_path):
+    rows = a_working_day(12)
+    trip_file = write_file(tmp_path / "trips.csv", TRIP_FILE, rows)
+    fare_file = write_file(tmp_path / "fares.csv", FARE_FILE, rows)
+    run(spark, "utilization", trip_file, fare_file, tmp_path / "fleet")
+    report = StoredTable(spark, f"{tmp_path}/fleet/utilization").read()
+    assert_rows(report.selectExpr("sum(occupied_seconds)", "max(peak_trips)"), [(7200, 1)])
+    assert CsvTable(spark, f"{tmp_path}/fleet/merged").read().columns == list(MERGED_FILE)
+
+
+def test_an_overlay_is_exported_from_the_command_line(spark, tmp_path, zone_file):
+    merged = write_file(tmp_path / "merged.csv", MERGED_FILE, a_working_day(3))
+    run(spark, "overlay", merged, zone_file, tmp_path / "map")
+    (file,) = (tmp_path / "map" / "overlay").rglob("part-*")
+    tiles = [feature["properties"] for feature in json.loads(file.read_bytes())["features"]]
+    busy = [(t["borough"], t["n_pickups"], t["n_dropoffs"], t["density"]) for t in tiles if t["density"]]
+    assert busy == [("West", 3, 0, 3 * 256**2), ("East", 0, 3, 3 * 256**2)]
+
+
 def test_csv_keeps_every_value_and_null(spark, tmp_path):
     columns = {"text": "STRING", "n": "INT", "time": "TIMESTAMP_NTZ", "x": "DOUBLE"}
     plain = [("a", 1, datetime(2013, 3, 10, 2, 30), -74.000001), (None, None, None, None)]
@@ -119,7 +197,7 @@ def test_files_are_prepared_and_analysed_and_a_rerun_doubles_nothing(
     prepared, reports = tmp_path / "prepared", tmp_path / "reports"
     for fraction in (1, 0.5):
         run(spark, "prepare", trip_file, fare_file, prepared, "--fraction", fraction)
-        assert csv_table(spark, f"{prepared}/merged").read().count() == 240 * fraction
+        assert CsvTable(spark, f"{prepared}/merged").read().count() == 240 * fraction
     assert_rows(
         ScreenedTable(StoredTable(spark, f"{prepared}/trip_lines")).quarantine(),
         [("trips.csv", "too,few", "2 fields instead of 14")],

@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from tests import exact_geometry as exact
-from tests.builders import geometry, polygon, ring, shapes, trip, trips
-from tests.comparison import assert_rows
+from tests.builders import SMALL_LIMITS, configured, geometry, polygon, ring, shapes, trip, trips
+from tests.comparison import assert_rows, rows_of
 from tripscope.operators.spatial import joins, reports
+from tripscope.operators.spatial.grid import nearby_segments
 from tripscope.operators.spatial.shapes import ShapeSet
 from tripscope.operators.spatial.topology import relate
 from tripscope.sources.tables import small_table
@@ -193,6 +194,32 @@ def test_distance_join_equals_brute_force(crowd, crowd_set, limit):
     assert_rows(joins.join_distance(crowd_set, limit), expected)
 
 
+def test_finer_grids_in_crowded_cells_change_no_result(spark, crowd_set):
+    def results() -> list:
+        found = joins.join_relations(crowd_set, crowd_set), joins.join_distance(crowd_set, 0.0002)
+        return list(map(rows_of, found))
+
+    expected = results()
+    with configured(spark, SMALL_LIMITS):
+        assert results() == expected
+
+
+def test_lines_side_by_side_are_candidates_only_for_their_neighbours(spark):
+    def diagonal(n: int) -> dict:
+        return geometry("LineString", [[round(x + n / 1e5, 6), 114 + x] for x in (-74, -73.9)])
+
+    across = geometry("LineString", [[-74, 40.05], [-73.9, 40.05]])
+    lines = ShapeSet(shapes(spark, [*map(diagonal, range(2000)), across]))
+    assert nearby_segments(lines.segments).count() < 6000
+    assert_rows(joins.join_crosses(lines), [(n, 2000) for n in range(2000)])
+
+
+def test_shapes_must_not_share_an_id(spark):
+    points = shapes(spark, [geometry("Point", [1, 1])])
+    with pytest.raises(ValueError, match="2 of them have the id 0"):
+        ShapeSet(points.union(points))
+
+
 def test_disjoint_joins_equal_brute_force(spark, crowd, either_plan, monkeypatch):
     monkeypatch.setattr(joins, "_GROUPS_PER_BLOCK", 2)
     drawn, truth = crowd

@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import EAST, at, random_trips, trip, trips
+from tests.builders import EAST, WATER, at, random_trips, trip, trips
 from tests.comparison import assert_rows, duckdb_table, rows_of
 from tripscope.operators import conflicts, idle, shifts, timeline
+from tripscope.operators.utilization import fleet_utilization
 from tripscope.plans import timelines
 
 
@@ -131,3 +132,40 @@ def test_estimated_percentiles_are_real_gaps_of_about_the_right_rank(spark, data
         slack = 0.001 * n_gaps + 1
         assert n_gaps == len(waits[zone])
         assert first - slack <= n_gaps * pct / 100 <= last + slack
+
+
+def test_waits_by_route_take_the_lower_median_and_leave_out_time_off(spark, zones):
+    outbound = with_gaps([0, 1, 10, 20, 14_399, 14_400], dropoff=EAST)
+    at_sea = with_gaps([5], license=None, pickup=WATER, dropoff=WATER)
+    assert_rows(
+        idle.idle_time_by_route(trips(spark, *outbound, *at_sea), zones),
+        [("West", "East", 4, 3607.5, 10, 4), ("NA", "NA", 1, 5.0, 5, 0)],
+    )
+
+
+def test_short_rides_lie_strictly_below_the_twentieth_of_positive_durations(spark, zones):
+    rides = [trip(0, seconds, license=None) for seconds in (-5, 0, 30, 31)] + [trip()] * 18
+    assert_rows(conflicts.short_trip_conflicts(trips(spark, *rides), zones), [])
+    assert_rows(
+        conflicts.short_trip_conflicts(trips(spark, *rides, trip()), zones),
+        [(None, "West", 1, 2, 31)],
+    )
+
+
+def test_utilization_is_cut_at_full_hours_and_a_dropoff_frees_its_second(spark):
+    rides = [
+        trip(3000, 4200),
+        trip(7800, 7800),
+        trip(4200, 7200, license="B"),
+        trip(21_600, 21_000, license="B", vendor_id=None),
+        trip(3599, 3600, license="C"),
+    ]
+    assert_rows(
+        fleet_utilization(trips(spark, *rides), cost_per_mile=1),
+        [
+            ("V", at(0), 601, 0, 2, 18.0, 1.0, 3600 * 18 / 601),
+            ("V", at(3600), 3600, 3000, 1, 9.0, 3600 / 6600, 3600 * 9 / 6600),
+            ("V", at(7200), 0, 600, 0, 9.0, 0.0, 54.0),
+            (None, at(21_600), 0, 0, 0, 9.0, None, None),
+        ],
+    )

@@ -148,3 +148,32 @@ def test_merge_multiplies_repeats_matches_nulls_and_prices_each_vehicle_once(spa
         profit.vehicle_cost_profit(*files, costs),
         [("M", 4, 2.0, 20.0, 8.0, 16.0, 4.0), (None, 1, 0.61, 5.0, 0.0, 0.0, 5.0)],
     )
+
+
+def test_heat_map_counts_each_end_at_its_own_hour_strictly_inside_the_box(spark):
+    corner, just_below = (-74, 40.75), (-74.000001, 40.749999)
+    rides = [trip(3599, 3600, corner, corner), trip(86_399, 86_400, (-74.2, 40.75), just_below)]
+    assert_rows(
+        density.pickup_dropoff_heatmap(trips(spark, *rides)),
+        [(-18944, 10432, "00", 1, 0), (-18944, 10432, "01", 0, 1), (-18945, 10431, "00", 0, 1)],
+    )
+
+
+def test_commutes_go_by_the_pickup_hour_on_weekdays(spark):
+    hour, friday, saturday = 3600, 4 * 86_400, 5 * 86_400
+    home, work, both = (-74, 40.75), (-73.75, 40.75), (-74, 40.625)
+    mornings = [6 * hour - 1, 6 * hour, friday + 10 * hour - 1, 10 * hour, saturday + 7 * hour]
+    evenings = [17 * hour - 1, 17 * hour, 21 * hour - 1, 21 * hour]
+    rides = [
+        *[trip(start, start + 600, home, work) for start in mornings],
+        *[trip(start, start + 600, work, (-74, 41)) for start in evenings],
+        trip(7 * hour, 8 * hour, both, both),
+    ]
+    assert_rows(
+        density.home_work_cells(trips(spark, *rides)),
+        [
+            (-18944, 10432, 0, 2, "home"),
+            (-18880, 10432, 4, 0, "work"),
+            (-18944, 10400, 1, 1, "mixed"),
+        ],
+    )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.money import COST_PER_MILE
-from tripscope.jobs import analysis, deliveries, preparation, scoring
+from tripscope.jobs import analysis, deliveries, fleet, maps, preparation, scoring
 from tripscope.jobs.maps import read_zone_map
 from tripscope.models.metrics import regression_metrics
 from tripscope.operators.cleaning import clean
@@ -19,6 +19,7 @@ from tripscope.operators.sampling import SAMPLE_FRACTION, SEED
 from tripscope.plans import geojson, loading, models, profit, spatial, timelines, tips, zones
 from tripscope.session import build_session
 from tripscope.sources.csv import read_lines, read_raw_csv
+from tripscope.sources.geojson_reader import read_documents, read_features
 from tripscope.sources.stored import Change, StoredTable
 from tripscope.streaming import loading as live_loading
 from tripscope.streaming import timelines as live_timelines
@@ -73,17 +74,38 @@ def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def utilization(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report each vendor's hourly load from trip and fare CSV files."""
+    lines = read_lines(spark, args.trips), read_lines(spark, args.fares)
+    report = fleet.report_utilization(*lines, args.output, args.cost_per_mile)
+    return report.read().orderBy("hour_start", "vendor_id")
+
+
+def overlay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the trip density of a merged CSV as GeoJSON tiles cut to a zone map."""
+    features = read_features(spark, args.zones, per_line=None)
+    tiles = maps.export_overlay(read_raw_csv(spark, args.merged), features, args.output)
+    return tiles.orderBy("density", ascending=False)
+
+
+def relate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find how the GeoJSON features under one path lie to the bare geometries under another."""
+    features = read_documents(spark, args.features, "features", per_line=None)
+    geometries = read_documents(spark, args.geometries, "geometries", per_line=None)
+    return maps.relate_documents(features, geometries, args.output).read().groupBy("relation").count()
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a tip model on a merged CSV and save it to a new folder."""
     trips = clean(parse_trips(read_raw_csv(spark, args.merged)))
-    zone_map = read_zone_map(spark, args.zones)
+    zone_map = read_zone_map(spark, args.zones, per_line=None)
     scoring.train_and_save(trips, zone_map, scoring.MODELS[args.kind], args.model)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Predict the tips of a merged CSV with a saved model."""
     trips = clean(parse_trips(read_raw_csv(spark, args.merged)))
-    zone_map = read_zone_map(spark, args.zones)
+    zone_map = read_zone_map(spark, args.zones, per_line=None)
     return regression_metrics(scoring.score_trips(trips, zone_map, args.model, args.output).read())
 
 
@@ -107,7 +129,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
         return getattr(args, name) or sys.exit(f"the {args.job} stream needs --{name}")
 
     inputs = {
-        "zones": lambda: read_zone_map(spark, option("zones")),
+        "zones": lambda: read_zone_map(spark, option("zones"), per_line=None),
         "model": lambda: option("model"),
     }
     job, *needs = _STREAMS[args.job]
@@ -125,7 +147,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Print the first rows of a report that analyse has stored."""
+    """Print the first rows of a report that a job has stored."""
     return StoredTable(spark, args.table).read()
 
 
@@ -149,6 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     analysing = command(analyse, "merged", "zones", "output")
     analysing.add_argument("--cost-per-mile", type=float, default=COST_PER_MILE)
     analysing.add_argument("--seed", type=int, default=SEED)
+    reporting = command(utilization, "trips", "fares", "output")
+    reporting.add_argument("--cost-per-mile", type=float, default=COST_PER_MILE)
+    command(overlay, "merged", "zones", "output")
+    command(relate, "features", "geometries", "output")
     training = command(train, "merged", "zones", "model")
     training.add_argument("--kind", choices=scoring.MODELS, default="forest")
     command(score, "merged", "zones", "model", "output")

@@ -1,50 +1,79 @@
 """JSON documents and the free-form properties of map features.
 
-VARIANT tells what JSON type a value has, which ``from_json`` does not. Text is never read out of
-one, though: Spark decodes it in the JVM's default charset, which mangles all but ASCII on
-machines without a UTF-8 locale.
+``from_json`` reads documents of any size and lets keys repeat, but it rounds numbers and does not
+tell a string from any other value. So a document is *tagged* first: the string ``"a"`` becomes
+``"|a"`` and the number ``1.50`` becomes ``"1.50|"``. Read as text, a member then shows its JSON
+type and keeps its spelling. Where a key repeats, the last one counts.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.functions.columns import let
 
-# For each SQL type, the JSON values that convert to it, by the name of their VARIANT type.
-_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
-_JSON_TYPES = {
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-    "int": _NUMBER,
-    "bigint": _NUMBER,
-    "double": _NUMBER,
+_STRING = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'"({_STRING})"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?!\s*:)'
+_TAG = '"$2|$1"'
+_TAGGED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING}")'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# Signs of the two limits that Spark's JSON parser has beside its size, and what to call them.
+_LIMITS = {
+    r"(?:^|[\]}])(?:[^\[\]{}]*+[\[{]){999}+": "nested 1,000 deep or more",
+    r'"[^"]{49999,}+"\s*:': "has a key of 50,000 characters or more",
 }
 
+_SQL_TYPES = ("string", "boolean", "int", "bigint", "double")
+
+
+def tagged(text: str) -> str:
+    """SQL for JSON text with its strings and numbers tagged."""
+    return f"regexp_replace({text}, r'{_SCALAR}', '{_TAG}')"
+
 
 def parse_document(text: str) -> Column:
-    """The named text column as a VARIANT; null unless it is exactly one JSON value.
+    """The named text column as a tagged value; null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsed as the first element of an
     array, the text must instead be followed directly by the closing marker.
     """
-    wrapped = f"""try_parse_json(concat('[', `{text}`, ',"end"]'))"""
-    whole = "IF(size(items) = 2 AND CAST(items[1] AS STRING) = 'end', items[0], NULL)"
-    return F.expr(let("items", f"try_cast({wrapped} AS ARRAY<VARIANT>)", whole))
+    wrapped = tagged(f"""concat('[', `{text}`, ',"end"]')""")
+    whole = "IF(size(items) = 2 AND items[1] = '|end', nvl(items[0], 'null'), NULL)"
+    return F.expr(let("items", _parse(wrapped, "ARRAY<STRING>"), whole))
 
 
-def member_json(text: str, parsed: str, key: str) -> str:
-    """SQL for a member of an object as compact JSON text; null if it is absent or null.
+def parse_failure(text: str) -> str:
+    """SQL for the reason why ``parse_document`` gives null for a text."""
+    limits = " ".join(f"WHEN {text} RLIKE r'{sign}' THEN '{name}'" for sign, name in _LIMITS.items())
+    return f"CASE {limits} ELSE 'not JSON' END"
 
-    The object is given both as text and as a VARIANT.
-    """
-    bare = f"get_json_object({text}, '$.{key}')"
-    is_string = f"schema_of_variant(try_variant_get({parsed}, '$.{key}')) = 'STRING'"
-    return f"IF({is_string}, btrim(to_json(array({bare})), '[]'), nullif({bare}, 'null'))"
+
+def members(value: str, *keys: str) -> str:
+    """SQL for a struct with these members of a tagged object; absent ones are null."""
+    parsed = _parse(value, ", ".join(f"`|{key}` STRING" for key in keys))
+    return f"CAST({parsed} AS STRUCT<{', '.join(f'`{key}` STRING' for key in keys)}>)"
+
+
+def array_member(value: str, key: str) -> str:
+    """SQL for the tagged elements of a tagged object's member; null unless that is an array."""
+    return f"{_parse(value, f'`|{key}` ARRAY<STRING>')}.`|{key}`"
+
+
+def as_json(value: str) -> str:
+    """SQL for a tagged value as compact JSON text."""
+    quoted = rf"""IF({value} RLIKE r'\A[-\d|]', btrim(to_json(array({value})), '[]'), {value})"""
+    return f"regexp_replace({quoted}, r'{_TAGGED_SCALAR}', '$1$2$3')"
 
 
 def has_property(properties_json: Column | str, key: str) -> Column:
     """Whether the JSON object has this top-level key, even with a null value. Case matters."""
-    return F.coalesce(F.map_contains_key(_members(properties_json, "variant"), key), F.lit(False))
+    return F.coalesce(F.array_contains(F.json_object_keys(properties_json), key), F.lit(False))
 
 
 def feature_property(
@@ -56,20 +85,22 @@ def feature_property(
     truncated toward zero for the integer types. A value that is missing, null, of another JSON
     type or out of range gives null, or fails the job if the property is ``required``.
     """
-    if sql_type not in _JSON_TYPES:
-        raise ValueError(f"sql_type must be one of {sorted(_JSON_TYPES)}, not {sql_type!r}")
-    typed, text = (
-        F.try_element_at(_members(properties_json, kind), F.lit(key))
-        for kind in ("variant", "string")
-    )
-    value = F.when(
-        F.schema_of_variant(typed).rlike(_JSON_TYPES[sql_type]),
-        text if sql_type == "string" else typed.try_cast(sql_type),
-    )
+    if sql_type not in _SQL_TYPES:
+        raise ValueError(f"sql_type must be one of {_SQL_TYPES}, not {sql_type!r}")
+    properties = F.regexp_replace(properties_json, _SCALAR, _TAG)
+    member = F.from_json(properties, StructType().add(f"|{key}", "string"), _STRICT)[f"|{key}"]
+    if sql_type == "string":
+        value = F.when(member.startswith("|"), F.substr(member, F.lit(2)))
+    elif sql_type == "boolean":
+        value = member.try_cast("boolean")
+    else:
+        number = F.regexp_extract(member, r"\A([^|]+)\|\z", 1)
+        value = F.try_parse_json(number).try_cast(sql_type)
     if required:
         return F.coalesce(value, F.raise_error(f"a feature lacks the {sql_type} property {key}"))
     return value
 
 
-def _members(object_json: Column | str, value_type: str) -> Column:
-    return F.from_json(object_json, f"map<string, {value_type}>")
+def _parse(value: str, schema: str) -> str:
+    options = ", ".join(f"'{name}', '{setting}'" for name, setting in _STRICT.items())
+    return f"from_json({value}, '{schema}', map({options}))"

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripscope.functions.columns import double, let
+from tripscope.functions.documents import as_json, members, tagged
 from tripscope.functions.planar import UNITS_PER_DEGREE, to_lattice
 
 # The coordinate system of GeoJSON: WGS 84 longitude and latitude.
@@ -44,15 +45,13 @@ def _wrappers(kind: str) -> str:
     return f"(4 - {_by_type(kind, _DEPTH)})"
 
 
-def geometry_from_variant(value: str) -> str:
-    """SQL for the geometry that a VARIANT describes; null unless it is valid GeoJSON.
+def _geometry(kind: str, coordinates: str) -> str:
+    """SQL for the geometry of a type and of coordinates as compact JSON; null unless it is valid.
 
     Valid means one of the six types, with coordinates that are empty or nested as the type
     demands, every position being two or more numbers.
     """
-    members = f"""named_struct(
-        'kind', try_variant_get({value}, '$.type', 'string'),
-        'text', to_json(try_variant_get({value}, '$.coordinates')))"""
+    source = f"named_struct('kind', {kind}, 'text', {coordinates})"
     wrappers = _wrappers("source.kind")
     wrapped = f"concat(repeat('[', {wrappers}), source.text, repeat(']', {wrappers}))"
     parts = rf"""CASE
@@ -63,12 +62,18 @@ def geometry_from_variant(value: str) -> str:
     END"""
     geometry = f"""IF(forall(flatten(flatten(parsed)), position -> size(position) >= 2),
         named_struct('type', source.kind, 'srid', {WGS84}, 'parts', parsed), NULL)"""
-    return let("source", members, let("parsed", parts, geometry))
+    return let("source", source, let("parsed", parts, geometry))
+
+
+def geometry_from_tagged(value: str) -> str:
+    """SQL for the geometry that a tagged JSON value describes; null if it is not valid."""
+    geometry = _geometry("substring(shape.type, 2)", as_json("shape.coordinates"))
+    return let("shape", members(value, "type", "coordinates"), geometry)
 
 
 def parse_geometry(text: str) -> Column:
     """The geometry that GeoJSON text describes; null if the text is null or not valid."""
-    return F.expr(let("value", f"try_parse_json({text})", geometry_from_variant("value")))
+    return F.expr(geometry_from_tagged(tagged(text)))
 
 
 def as_geojson(geometry: str) -> Column:

@@ -46,7 +46,7 @@ def run_trip_analysis(
     """Write all reports and return, for each as stored, its row count and control total.
 
     ``zones_path`` is one GeoJSON FeatureCollection. The CSV is parsed once, into
-    ``<output>/trips``, where rows that do not parse are quarantined.
+    ``<output>/trips``, where rows that do not parse are quarantined, and each trip is zoned once.
     """
     table, zones = concurrently(
         spark,
@@ -56,11 +56,12 @@ def run_trip_analysis(
         ],
     )
     parsed = table.read()
-    trips = cleaning.clean(parsed)
+    plausible = checkpoint(zones.assign_ends(cleaning.filter_duration(parsed)))
+    trips = cleaning.filter_located(plausible)
     overview = {
         "tip_prediction_report": lambda: compare_models(tip_features(trips, zones), seed=seed),
         "duration_histogram": lambda: cleaning.duration_histogram(parsed),
-        "trips_by_zone": lambda: traffic.trips_by_zone(cleaning.filter_duration(parsed), zones),
+        "trips_by_zone": lambda: traffic.trips_by_zone(plausible, zones),
         "mean_tip_baseline": lambda: tips.mean_baseline(trips),
         "tip_histogram": lambda: tips.histogram(trips),
         "tip_map_report": lambda: tips.tip_map(trips),
@@ -79,7 +80,7 @@ def run_trip_analysis(
 def publish_gap_reports(trips: DataFrame, zones: ZoneMap, output: str) -> Reports:
     """Write ``idle_time_report`` and ``conflict_report``, pairing the clean trips once for both."""
     positive = timeline.filter_gaps(timeline.idle_gaps(trips))
-    gaps = checkpoint(positive.select("license", "dropoff_x", "dropoff_y", "gap_seconds"))
+    gaps = checkpoint(positive.select("license", "dropoff_zone", "gap_seconds"))
     reports = {
         "idle_time_report": lambda: idle.idle_time_by_zone(gaps, zones),
         "conflict_report": lambda: conflicts.conflict_report(gaps, zones),

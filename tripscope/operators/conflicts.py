@@ -49,8 +49,7 @@ def conflicts_by_license(conflicts: Conflicts) -> DataFrame:
 
 def conflicts_by_zone(conflicts: Conflicts, zones: ZoneMap) -> DataFrame:
     """The number of conflicts by the zone of the drop-off before them."""
-    zoned = zones.assign(conflicts.gaps, "dropoff_x", "dropoff_y")
-    return zoned.groupBy("zone").agg(F.count("*").alias("conflicts"))
+    return zones.assign_dropoff(conflicts.gaps).groupBy("zone").agg(F.count("*").alias("conflicts"))
 
 
 def top_conflicts(by_license: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -68,9 +67,8 @@ def conflict_total(by_license: DataFrame) -> DataFrame:
 
 def conflict_report(gaps: DataFrame, zones: ZoneMap, quantile: float = SHORT_QUANTILE) -> DataFrame:
     """Conflicts per license, per zone and in total, each with its share of the total."""
-    found = find_conflicts(
-        gaps.select("license", "dropoff_x", "dropoff_y", "gap_seconds"), quantile
-    )
+    place = ["dropoff_zone"] if "dropoff_zone" in gaps.columns else ["dropoff_x", "dropoff_y"]
+    found = find_conflicts(gaps.select("license", *place, "gap_seconds"), quantile)
     by_license = conflicts_by_license(found).selectExpr("'license'", "license", "conflicts")
     by_zone = conflicts_by_zone(found, zones).selectExpr("'zone'", "zone", "conflicts")
     total = gaps.sparkSession.range(0, 1, 1, 1).selectExpr("'total'", "NULL", f"{found.total}L")

@@ -22,7 +22,7 @@ def waits(trips: DataFrame, of_next: Sequence[str] = ()) -> DataFrame:
 def idle_time_by_zone(gaps: DataFrame, zones: ZoneMap) -> DataFrame:
     """Mean and sample standard deviation of the positive gaps, however long, per drop-off zone."""
     return (
-        zones.assign(filter_gaps(gaps), "dropoff_x", "dropoff_y")
+        zones.assign_dropoff(filter_gaps(gaps))
         .groupBy("zone")
         .agg(
             F.count("*").alias("n_gaps"),
@@ -65,7 +65,7 @@ def approx_gap_quantiles(
     """
     estimates = F.percentile_approx("gap_seconds", [pct / 100 for pct in percentiles], accuracy)
     return (
-        zones.assign(waits(trips), "dropoff_x", "dropoff_y")
+        zones.assign_dropoff(waits(trips))
         .rollup("zone")
         .agg(F.count("*").alias("n_gaps"), estimates.alias("gap_seconds"))
         .withColumn("pct", F.lit(list(percentiles)))

@@ -99,19 +99,23 @@ def join_distance(left: ShapeSet, max_distance: float, right: ShapeSet | None =
     return _symmetric(pairs, left, None).union(_among_copies(left).selectExpr("*", "0D"))
 
 
-def join_relations(shapes: ShapeSet) -> DataFrame:
-    """Each pair of one set that shares a point, with the first ``relation`` of a to b that holds.
+def join_relations(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
+    """Each pair that shares a point, with the first ``relation`` of a to b that holds.
 
     That is ``touches``, ``equals``, ``contains``, ``within``, ``crosses`` or ``overlaps``.
     """
+    keeps_order = "true" if right else "a_id < b_id"
     relation = f"""CASE WHEN {TOUCHES} THEN 'touches'
                         WHEN {CONTAINS} AND {WITHIN} THEN 'equals'
-                        WHEN {CONTAINS} THEN IF(a_id < b_id, 'contains', 'within')
-                        WHEN {WITHIN} THEN IF(a_id < b_id, 'within', 'contains')
+                        WHEN {CONTAINS} THEN IF({keeps_order}, 'contains', 'within')
+                        WHEN {WITHIN} THEN IF({keeps_order}, 'within', 'contains')
                         WHEN {CROSSES} THEN 'crosses'
                         ELSE 'overlaps' END AS relation"""
-    named = _with_copies(relate(shapes), shapes, shapes).selectExpr("a_id", "b_id", relation)
-    return _lower_id_first(named).union(_among_copies(shapes).selectExpr("*", "'equals'"))
+    pairs = _with_copies(relate(left, right), left, right or left)
+    named = pairs.selectExpr("a_id", "b_id", relation)
+    if right:
+        return named
+    return _lower_id_first(named).union(_among_copies(left).selectExpr("*", "'equals'"))
 
 
 def meeting_originals(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:

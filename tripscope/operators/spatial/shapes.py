@@ -1,6 +1,6 @@
 """A table of geometries, made ready for spatial joins."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tripscope.operators.spatial.tiles import TILE_BYTES, Tiles, polygon_tiles
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.limits import fits_broadcast, group_rows, shuffle_partitions
 from tripscope.scaling.lineage import checkpoint, checkpoint_counted, checkpoint_measured
-from tripscope.scaling.tasks import evaluate_once
+from tripscope.scaling.tasks import concurrently, evaluate_once
 
 _ID_ROW_BYTES = 64
 
@@ -30,6 +30,13 @@ def with_geometry(rows: DataFrame) -> DataFrame:
     return evaluate_once(rows, geometry=parse_geometry("geometry_json"))
 
 
+def require_unique(shapes: DataFrame, id_column: str) -> None:
+    """Fail unless every shape has an id of its own; otherwise joins would merge shapes."""
+    counts = shapes.groupBy(F.col(id_column).alias("id")).count()
+    for shape_id, count in counts.where("count > 1 OR id IS NULL").orderBy("id").take(1):
+        raise ValueError(f"shapes need unique ids, but {count} of them have the id {shape_id}")
+
+
 class ShapeSet:
     """Shapes taken apart into segments, which any number of joins can then share.
 
@@ -43,13 +50,11 @@ class ShapeSet:
         self._outlines, self._size = checkpoint_measured(
             _outlines(shapes, id_column),
             n_shapes="count(*)",
-            n_segments="coalesce(sum(size(segments)), 0)",
             segment_levels=f"bit_or(aggregate(segments, 0L, (mask, s) -> mask | {own_level}))",
             tile_levels="bit_or(shiftleft(1L, tile_level))",
         )
-        copies, found = checkpoint_measured(
-            self._find_copies(), n_copies="count(*)", most="coalesce(max(n), 0)"
-        )
+        check = partial(require_unique, self._outlines, "id")
+        (copies, found), _ = concurrently(shapes.sparkSession, [self._find_copies, check])
         # ``original`` and ``copy`` for every shape that occurs more than once, itself included.
         self.copies = copies.drop("n")
         self._copies_bytes = found["n_copies"] * _ID_ROW_BYTES
@@ -79,9 +84,7 @@ class ShapeSet:
         """The segments of the originals, one per row."""
         rows = self.originals.selectExpr("id", "dim", "n_paths", "posexplode(segments) AS (seq, s)")
         levels = levels_in(self._size["segment_levels"])
-        return Segments(
-            rows.select("id", "dim", "n_paths", "seq", "s.*"), self._size["n_segments"], levels
-        )
+        return Segments(rows.select("id", "dim", "n_paths", "seq", "s.*"), levels)
 
     @cached_property
     def tiles(self) -> Tiles:
@@ -106,7 +109,7 @@ class ShapeSet:
         joined = sized_join(rows, copies, [column], self._copies_bytes, "left")
         return joined.withColumn(column, F.coalesce("copy", column)).select(*rows.columns)
 
-    def _find_copies(self) -> DataFrame:
+    def _find_copies(self) -> tuple[DataFrame, dict[str, int]]:
         shapes = self._outlines.selectExpr("id AS copy", *_FINGERPRINT)
         repeated = (
             shapes.groupBy(*_FINGERPRINT)
@@ -114,7 +117,8 @@ class ShapeSet:
             .where("n > 1")
         )
         at_most = self.count // 2 * _ID_ROW_BYTES
-        return sized_join(shapes, repeated, _FINGERPRINT, at_most).select("original", "copy", "n")
+        copies = sized_join(shapes, repeated, _FINGERPRINT, at_most).select("original", "copy", "n")
+        return checkpoint_measured(copies, n_copies="count(*)", most="coalesce(max(n), 0)")
 
 
 def _outlines(shapes: DataFrame, id_column: str) -> DataFrame:

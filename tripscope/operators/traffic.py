@@ -15,7 +15,7 @@ _SKETCH_BITS = 14
 def trips_by_zone(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Drop-offs per zone, in all and as ``n_clean`` without those that lack a coordinate."""
     return (
-        zones.assign(trips, "dropoff_x", "dropoff_y")
+        zones.assign_dropoff(trips)
         .groupBy("zone")
         .agg(F.count("*").alias("n_trips"), F.count_if(is_located()).alias("n_clean"))
     )

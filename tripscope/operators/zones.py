@@ -5,6 +5,8 @@ overlap the lowest code wins, then the largest area, then the first in the map.
 """
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from tripscope.functions.columns import double
 from tripscope.functions.documents import feature_property
 from tripscope.functions.geometry import area, bounds, dimension, segments
 from tripscope.functions.planar import UNITS_PER_DEGREE, to_lattice
-from tripscope.operators.spatial.shapes import with_geometry
+from tripscope.operators.spatial.shapes import require_unique, with_geometry
 from tripscope.operators.spatial.tiles import TILE_BYTES, polygon_tiles, tile_holds
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.lineage import checkpoint_counted, checkpoint_measured
 from tripscope.scaling.ordered import rows_before, scan_groups
+from tripscope.scaling.tasks import concurrently, evaluate_once
 
 # The zone of a point that no polygon contains.
 NO_ZONE = "NA"
@@ -34,7 +37,7 @@ class ZoneMap:
     """The polygons of a map, indexed by grid cell.
 
     ``features`` has ``feature_idx``, ``properties_json``, and ``geometry`` or ``geometry_json``.
-    Building the map fails if a feature lacks its code or its name.
+    Building the map fails if a feature lacks its code or its name, or shares its index.
     """
 
     def __init__(self, features: DataFrame, code: str = CODE_PROPERTY, name: str = NAME_PROPERTY):
@@ -68,7 +71,10 @@ class ZoneMap:
         self.centre = ((left + right) / 2, (bottom + top) / 2)
         self.extent = max(right - left, top - bottom, 1.0)
         self.cell_size = _cell_size(size["squares"] or 0, self.n_segments)
-        self._index, self._index_bytes = self._build_index()
+        check = partial(require_unique, self.features, "feature_idx")
+        (self._index, self._index_bytes), _ = concurrently(
+            features.sparkSession, [self._build_index, check]
+        )
 
     def ranked(self) -> DataFrame:
         """Each feature with its area and its ``priority``, from 1, where features overlap."""
@@ -86,10 +92,16 @@ class ZoneMap:
         first = F.coalesce(F.get(out, 0), F.lit(NO_ZONE))
         return self.containing(rows, x, y, out).withColumn(out, first)
 
-    def assign_ends(self, trips: DataFrame) -> DataFrame:
-        """Add ``pickup_zone`` and ``dropoff_zone``."""
-        picked_up = self.assign(trips, "pickup_x", "pickup_y", "pickup_zone")
-        return self.assign(picked_up, "dropoff_x", "dropoff_y", "dropoff_zone")
+    def assign_dropoff(self, trips: DataFrame) -> DataFrame:
+        """Add the drop-off's ``zone``, which is ``dropoff_zone`` if the trips have that already."""
+        return self.assign_ends(trips, ["dropoff"]).withColumnRenamed("dropoff_zone", "zone")
+
+    def assign_ends(self, trips: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+        """Add ``pickup_zone`` and ``dropoff_zone``. Trips that are zoned already stay as they are."""
+        for end in ends:
+            if f"{end}_zone" not in trips.columns:
+                trips = self.assign(trips, f"{end}_x", f"{end}_y", f"{end}_zone")
+        return trips
 
     def containing(self, rows: DataFrame, x: str, y: str, out: str) -> DataFrame:
         """Add the zones of all features that strictly contain the point, in order of priority."""
@@ -150,4 +162,5 @@ def _cell_size(square_degrees: float, n_segments: int) -> float:
 
 def filter_intra_zone(zoned: DataFrame) -> DataFrame:
     """The trips that end in the zone they began in; ``NO_ZONE`` counts as one zone."""
-    return zoned.where("pickup_zone = dropoff_zone")
+    compared = evaluate_once(zoned, _stays=F.expr("pickup_zone = dropoff_zone"))
+    return compared.where("_stays").drop("_stays")

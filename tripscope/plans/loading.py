@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.temporal import trip_hours
-from tripscope.jobs import deliveries, preparation
+from tripscope.jobs import deliveries, fleet, preparation
 from tripscope.operators import cleaning, merging, parsing, profiling, sampling
 from tripscope.plans import inputs
 from tripscope.plans import shared_sql as sql
@@ -53,6 +53,44 @@ def prepare_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_lines(trips, fares, scratch_folder(spark, "prepared")).merged.read()
 
 
+def fleet_utilization_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the trip and fare files, through the merged CSV, to each vendor's hourly load."""
+    trips, fares = _lines(spark, data_dir, TRIP_FILES), _lines(spark, data_dir, FARE_FILES)
+    return fleet.report_utilization(trips, fares, scratch_folder(spark, "fleet")).read()
+
+
+FLEET_UTILIZATION_REPORT_SQL = f"""
+WITH raw_trips AS ({READ_TRIP_FILES_SQL}), raw_fares AS ({READ_FARE_FILES_SQL}), {sql.PAIRS},
+merged_rows AS (SELECT row_number() OVER () AS row_id, COLUMNS(*)::VARCHAR FROM pairs),
+{sql.CLEAN_PARSED},
+timed AS (
+    SELECT vendor_id, total_amount - 0.61 * trip_distance AS gain,
+           epoch(pickup_ts)::BIGINT AS up, epoch(dropoff_ts)::BIGINT AS down,
+           lead(up) OVER (PARTITION BY license ORDER BY up, down, vendor_id NULLS FIRST) AS next,
+           IF(next - down < 14400, next, down) AS free
+    FROM clean
+),
+hours AS (
+    SELECT *, greatest(least(down, h + 3600) - greatest(up, h), 0) AS occupied,
+           greatest(least(free, h + 3600) - greatest(down, h), 0) AS waiting,
+           up BETWEEN h AND h + 3599 AS starts
+    FROM (SELECT *, (floor(up / 3600)::BIGINT + unnest(range(-1, 10))) * 3600 AS h FROM timed)
+    WHERE occupied > 0 OR waiting > 0 OR starts
+),
+totals AS (
+    SELECT vendor_id, h, sum(occupied)::BIGINT AS o, sum(waiting)::BIGINT AS w,
+           sum(IF(starts, gain, 0)) AS g,
+           list([greatest(up, h), down]) FILTER (occupied > 0) AS rides
+    FROM hours GROUP BY ALL
+)
+SELECT vendor_id, make_timestamp(h * 1000000) AS hour_start,
+       o AS occupied_seconds, w AS waiting_seconds,
+       coalesce(list_max([len([r FOR r IN rides IF r[1] <= t[1] AND t[1] < r[2]]) FOR t IN rides]), 0)
+           AS peak_trips,
+       g AS gain, o / nullif(o + w, 0) AS utilization, 3600 * g / nullif(o + w, 0) AS gain_per_hour
+FROM totals"""
+
+
 def merge_trips_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair all trips with their fares and write them as CSV; returned as read back."""
     merged = merging.merge_trips_fares(*inputs.trip_and_fare_files(spark, data_dir))

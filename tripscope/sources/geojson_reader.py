@@ -1,47 +1,72 @@
 """GeoJSON documents to rows.
 
-A table of documents has ``file_id``, ``body`` and ``kind``, which is ``feature``,
-``feature_collection``, ``geometry`` or ``geometry_collection``. A document is checked within its
-own row, so reading needs no shuffle.
+A table of documents has ``file_id``, ``body`` and ``kind``, and ``line_idx`` if a file may hold
+several. The kinds ``features`` and ``geometries`` stand for either a single one or a collection.
+A document is checked within its own row, so it must fit in a task's memory; a file with one
+document per line may be of any size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.documents import member_json, parse_document
-from tripscope.functions.geometry import geometry_from_variant
+from tripscope.functions.columns import let
+from tripscope.functions.documents import (
+    array_member,
+    as_json,
+    members,
+    parse_document,
+    parse_failure,
+)
+from tripscope.functions.geometry import geometry_from_tagged
+from tripscope.scaling.joins import sized_join
+from tripscope.scaling.lineage import checkpoint, checkpoint_counted
+from tripscope.scaling.ordered import rows_before, scan_groups, total_before
 from tripscope.scaling.tasks import evaluate_once
+from tripscope.sources.lines import read_numbered_lines
 
-KINDS = ("feature", "feature_collection", "geometry", "geometry_collection")
+KINDS = ("feature", "feature_collection", "features", "geometry", "geometry_collection", "geometries")
 
+_FILLED = r"line RLIKE r'\S'"
 
-def read_documents(spark: SparkSession, path: str, kind: str, per_line: bool = False) -> DataFrame:
-    """A table of documents with one row per file, whose path is its ``file_id``.
 
-    With ``per_line`` each line is a document. Such files are split among tasks, so that is the
-    form for inputs too large for one row.
+def read_documents(
+    spark: SparkSession, path: str, kind: str, per_line: bool | None = False
+) -> DataFrame:
+    """The documents in a file, a folder or a pattern, each with its file's path as ``file_id``.
+
+    With ``per_line`` each line is a document. If it is None, that goes for the files whose first
+    line is a whole JSON value.
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
-    text = spark.read.text(path, wholetext=not per_line)
-    documents = text.selectExpr(
-        "_metadata.file_path AS file_id", f"'{kind}' AS kind", "value AS body"
-    )
-    return documents.where("trim(body) != ''") if per_line else documents
+    if per_line is None:
+        documents = _join_split_documents(checkpoint(read_numbered_lines(spark, path)))
+    elif per_line:
+        documents = read_numbered_lines(spark, path).where(_FILLED)
+    else:
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        documents = files.selectExpr("_metadata.file_path AS file", "value AS line")
+    renamed = documents.withColumnsRenamed({"file": "file_id", "line": "body"})
+    return renamed.withColumn("kind", F.lit(kind))
 
 
 def read_features(
-    spark: SparkSession, path: str, kind: str = "feature_collection", per_line: bool = False
+    spark: SparkSession, path: str, kind: str = "features", per_line: bool | None = False
 ) -> DataFrame:
-    """The rows of ``screen_features`` for files that must all be good; a bad one fails the job."""
-    return _insist(screen_features(read_documents(spark, path, kind, per_line)))
+    """The rows of ``screen_features`` for files that must all be good; a bad one fails the job.
+
+    ``feature_idx`` counts on through all files in the order of their paths, so it is unique.
+    """
+    documents = read_documents(spark, path, kind, per_line)
+    return _in_sequence(_insist(screen_features(documents)), "feature_idx")
 
 
 def read_geometries(
-    spark: SparkSession, path: str, kind: str = "geometry_collection", per_line: bool = False
+    spark: SparkSession, path: str, kind: str = "geometries", per_line: bool | None = False
 ) -> DataFrame:
     """The same for ``screen_geometries``."""
-    return _insist(screen_geometries(read_documents(spark, path, kind, per_line)))
+    documents = read_documents(spark, path, kind, per_line)
+    return _in_sequence(_insist(screen_geometries(documents)), "geometry_idx")
 
 
 def screen_features(documents: DataFrame) -> DataFrame:
@@ -49,16 +74,18 @@ def screen_features(documents: DataFrame) -> DataFrame:
 
     A feature needs a ``properties`` object and a valid ``geometry``; its ``id`` is optional and
     its ``type`` is not looked at. One bad feature rejects its document. Columns: ``file_id``,
-    ``feature_idx``, ``feature_id`` and ``properties_json`` as JSON text, and ``geometry``.
+    ``feature_idx`` within the file, ``feature_id`` and ``properties_json`` as JSON text with
+    numbers spelt as they were, and ``geometry``.
     """
     feature = f"""struct(
-        {member_json("member_text", "member", "id")} AS feature_id,
-        {member_json("member_text", "member", "properties")} AS properties_json,
-        {geometry_from_variant("try_variant_get(member, '$.geometry')")} AS geometry)"""
+        {as_json("feature.id")} AS feature_id,
+        {as_json("feature.properties")} AS properties_json,
+        {geometry_from_tagged("feature.geometry")} AS geometry)"""
+    item = let("feature", members("member", "id", "properties", "geometry"), feature)
     fault = """CASE
         WHEN startswith(item.properties_json, '{') IS NOT TRUE THEN 'has no properties object'
         WHEN item.geometry IS NULL THEN 'has no valid geometry' END"""
-    return _screen(documents, "feature", "features", feature, fault)
+    return _screen(documents, "feature", "features", item, fault)
 
 
 def screen_geometries(documents: DataFrame) -> DataFrame:
@@ -66,39 +93,69 @@ def screen_geometries(documents: DataFrame) -> DataFrame:
 
     One bad geometry rejects its document. Columns: ``file_id``, ``geometry_idx``, ``geometry``.
     """
-    geometry = f"struct({geometry_from_variant('member')} AS geometry)"
+    geometry = f"struct({geometry_from_tagged('member')} AS geometry)"
     fault = "IF(item.geometry IS NULL, 'is not valid', NULL)"
     return _screen(documents, "geometry", "geometries", geometry, fault)
 
 
+def _join_split_documents(lines: DataFrame) -> DataFrame:
+    """Make one row of each file whose first filled line is not a document by itself."""
+    firsts = lines.groupBy("file").agg(
+        F.expr(f"min_by(line, line_idx) FILTER (WHERE {_FILLED}) AS first")
+    )
+    split, n_bytes = checkpoint_counted(
+        firsts.where(parse_document("first").isNull()).select("file"), "32 + octet_length(file)"
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_idx", "line")))["line"], "\n")
+    joined = (
+        sized_join(lines, split, ["file"], n_bytes, "semi")
+        .groupBy("file")
+        .agg(text.alias("line"), F.min("line_idx").alias("line_idx"))
+    )
+    return sized_join(lines, split, ["file"], n_bytes, "anti").where(_FILLED).unionByName(joined)
+
+
 def _insist(screened: DataFrame) -> DataFrame:
     failure = "raise_error('cannot read ' || file_id || ': ' || reject.cause)"
     return screened.where(f"IF(reject IS NULL, true, {failure})").drop("reject")
 
 
+def _in_sequence(rows: DataFrame, index: str) -> DataFrame:
+    """Let an index within files count on from each file to the next."""
+    if len(rows.inputFiles()) == 1:
+        return rows
+    numbered = scan_groups(checkpoint(rows), [], ["file_id", index], _number=rows_before())
+    return numbered.withColumn(index, F.col("_number")).drop("_number")
+
+
 def _screen(documents: DataFrame, kind: str, array: str, item: str, fault: str) -> DataFrame:
     """Convert the members of the documents of one kind, and of their collections.
 
-    The SQL ``item`` converts the VARIANT ``member`` and its ``member_text``; the SQL ``fault`` says
-    what is wrong with an ``item``, if anything.
+    The SQL ``item`` converts a tagged ``member``; the SQL ``fault`` says what is wrong with an
+    ``item``, if anything.
     """
-    of_kind = documents.where(F.col("kind").isin(kind, f"{kind}_collection"))
+    of_kind = documents.where(F.col("kind").isin(kind, f"{kind}_collection", array))
+    line = [name for name in documents.columns if name == "line_idx"]
     parsed = evaluate_once(
-        of_kind.select("file_id", "kind", "body"), document=parse_document("body")
+        of_kind.select("file_id", *line, "kind", "body"), document=parse_document("body")
     )
-    members = f"""IF(kind = '{kind}', array(document),
-                     try_variant_get(document, '$.{array}', 'ARRAY<VARIANT>'))"""
-    texts = f"IF(kind = '{kind}', array(body), from_json(body, '{array} ARRAY<STRING>').{array})"
-    items = f"zip_with({members}, {texts}, (member, member_text) -> {item})"
-    converted = evaluate_once(parsed, items=F.expr(items))
+    contents = f"""coalesce(IF(kind = '{kind}', NULL, {array_member("document", array)}),
+                            IF(kind = '{kind}_collection', NULL, array(document)))"""
+    converted = evaluate_once(parsed, items=F.expr(f"transform({contents}, member -> {item})"))
     faults = f"transform(items, (item, i) -> '{kind} ' || i || ' ' || {fault})"
-    cause = f"""CASE WHEN document IS NULL THEN 'not JSON'
+    cause = f"""CASE WHEN document IS NULL THEN {parse_failure("body")}
                      WHEN items IS NULL THEN 'no {array} array'
                      ELSE get(array_compact({faults}), 0) END"""
     judged = evaluate_once(converted, cause=F.expr(cause)).selectExpr(
         "file_id",
+        *line,
         "IF(cause IS NULL, items, array(NULL)) AS items",
         "IF(cause IS NULL, NULL, struct(file_id, kind, body, cause)) AS reject",
     )
-    exploded = judged.selectExpr("file_id", f"posexplode(items) AS ({kind}_idx, item)", "reject")
-    return exploded.select("file_id", f"{kind}_idx", "item.*", "reject")
+    index = f"{kind}_idx"
+    rows = judged.selectExpr("file_id", *line, f"posexplode(items) AS ({index}, item)", "reject")
+    if line:
+        good_before = total_before(F.col("reject").isNull().cast("int"))
+        rows = scan_groups(checkpoint(rows), ["file_id"], [*line, index], _number=good_before)
+        rows = rows.withColumn(index, F.col("_number"))
+    return rows.select("file_id", index, "item.*", "reject")
