@@ -7,12 +7,15 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 text. Tokens and n-grams are told apart by 64-bit hashes, whose range is cut into shards.
 """
 
+import itertools
+from collections import ChainMap
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,13 +47,14 @@ from tripscope.scaling.lineage import checkpoint, checkpoint_counted, checkpoint
 _END = mix(np.zeros(1, np.uint64))[0]
 _BITS_PER_ENTRY = 12
 _MIN_SHARDS = 64
+_SHARDS_PER_BROADCAST = 8
 # How much text is counted at once, and how much of it fills a shard with n-grams of one order.
 _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 8 << 20
 # By Heaps' law, a history seen c times is followed by about K * c ** BETA different tokens.
 _HEAPS_K, _HEAPS_BETA = 10.0, 0.8
 
-_SHARD = """shard int, tokens binary, counts binary, cells binary, n_tokens long, n_distinct long"""
+_SHARD = "shard int, tokens binary, counts binary, cells binary, n_tokens long, n_distinct long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -111,22 +115,30 @@ def score_texts(
     scorer = _Scorer(model.order, model.n_tokens, model.n_distinct)
     if model.n_bytes > max_broadcast_bytes:
         return _score_by_shuffle(docs, model, scorer)
-    rows = model.shards.select("shard", "tokens", "counts", "cells").collect()
-    shards = docs.sparkSession.sparkContext.broadcast({row["shard"]: _open(row) for row in rows})
-    n_shards = model.n_shards
+    pieces, n_shards = _broadcast(model.shards), model.n_shards
 
     def count_of(keys: np.ndarray, size: int) -> np.ndarray:
+        shards = ChainMap(*(piece.value for piece in pieces))
         numbers, bounds = _shard_runs(keys, n_shards)
         counts = np.zeros(len(keys))
         for number, start, stop in zip(numbers.tolist(), bounds, bounds[1:]):
-            if number in shards.value:
-                counts[start:stop] = _look_up(shards.value[number], keys[start:stop], size)
+            if number in shards:
+                counts[start:stop] = _look_up(shards[number], keys[start:stop], size)
         return counts
 
     score = batched(lambda texts: scorer.score(texts, count_of), _SCORES)
     return with_fields(docs, score(whole_text()))
 
 
+def _broadcast(shards: DataFrame) -> list[Broadcast[dict[int, Shard]]]:
+    """Broadcast the shards a few at a time, so that they never have to be gathered."""
+    context, rows = shards.sparkSession.sparkContext, shards.toLocalIterator(prefetchPartitions=True)
+    return [
+        context.broadcast({row["shard"]: _open(row) for row in some})
+        for some in itertools.batched(rows, _SHARDS_PER_BROADCAST)
+    ]
+
+
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer") -> DataFrame:
     """Let each block of texts ask the shards for its n-grams, and score it with the answers."""
     n_shards, n_blocks = model.n_shards, _text_size(docs) // _BLOCK_BYTES + 1
@@ -274,7 +286,7 @@ def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order[bounds[:-1]]], row_sums(counts[order], bounds)
 
 
-def _open(row) -> Shard:
+def _open(row: Row | dict) -> Shard:
     """The sorted tokens, their counts and the filter's cells in a row of the shard table."""
     return tuple(np.frombuffer(row[name], np.uint64) for name in ("tokens", "counts", "cells"))
 
