@@ -167,7 +167,8 @@ def test_an_overlay_is_exported_from_the_command_line(spark, tmp_path, zone_file
     run(spark, "overlay", merged, zone_file, tmp_path / "map")
     (file,) = (tmp_path / "map" / "overlay").rglob("part-*")
     tiles = [feature["properties"] for feature in json.loads(file.read_bytes())["features"]]
-    busy = [(t["borough"], t["n_pickups"], t["n_dropoffs"], t["density"]) for t in tiles if t["density"]]
+    shown = ("borough", "n_pickups", "n_dropoffs", "density")
+    busy = [tuple(map(tile.get, shown)) for tile in tiles if tile["density"]]
     assert busy == [("West", 3, 0, 3 * 256**2), ("East", 0, 3, 3 * 256**2)]
 
 

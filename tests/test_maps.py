@@ -75,7 +75,8 @@ def test_overlay_tiles_add_up_to_their_features_and_hold_their_trips(spark, data
     areas = duckdb_table(f"WITH {shared_sql.ZONES} SELECT id, zone, area FROM zones", data_dir)
     assert_rows(totals, rows_of(areas))
 
-    counts = f"""WITH {shared_sql.CLEAN_PARSED}, {shared_sql.ZONES}, {shared_sql.ends_inside("clean")}
+    counts = f"""WITH {shared_sql.CLEAN_PARSED}, {shared_sql.ZONES},
+        {shared_sql.ends_inside("clean")}
         SELECT id, floor(256 * x)::INT, floor(256 * y)::INT, sum(up)::INT, sum(1 - up)::INT
         FROM (SELECT pickup_x AS x, pickup_y AS y, 1 AS up FROM clean
               UNION ALL SELECT dropoff_x, dropoff_y, 0 FROM clean) JOIN inside USING (x, y)
@@ -90,7 +91,8 @@ def test_overlay_tiles_add_up_to_their_features_and_hold_their_trips(spark, data
 def test_a_map_in_lines_or_several_files_equals_the_table(
     spark, small_data_dir, tmp_path, collect_by, per_line
 ):
-    features = read_table(spark, small_data_dir, "boroughs").selectExpr("*", "feature_idx % 3 sheet")
+    features = read_table(spark, small_data_dir, "boroughs")
+    features = features.selectExpr("*", "feature_idx % 3 AS sheet")
     stored = write_features(features, str(tmp_path), collect_by, ["feature_idx"])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
         from_files = read_zone_map(spark, stored.folders()[0], per_line)

@@ -71,7 +71,8 @@ def test_one_freak_tip_does_not_spoil_the_models(spark, data_dir):
     victim = train_test_split(features)[0].agg(F.min("trip_id")).first()[0]
     spoilt = features.withColumn("tip_amount", F.expr(f"IF(trip_id = {victim}, 1500, tip_amount)"))
     grid = [*regression.LINEAR_GRID, regression.forest(5, 32)]
-    baseline, *others = rows_of(regression.compare_models(spoilt, grid).select("model", "rmse", "mae"))
+    errors = regression.compare_models(spoilt, grid)
+    baseline, *others = rows_of(errors.select("model", "rmse", "mae"))
     assert all(rmse < baseline[1] and mae < baseline[2] for _, rmse, mae in others)
 
 

@@ -107,8 +107,8 @@ def test_exact_copies_on_one_join_key_are_split_by_spark(spark):
 
 
 def test_multiplying_join_equals_a_null_safe_join(spark):
-    left = spark.range(300).selectExpr("id % 7 AS l", "nullif(IF(id % 3 > 0, id % 3, id), 2) AS key")
-    right = spark.range(90).selectExpr("nullif(id % 5, 0) AS r", "nullif(id % 4 * (id div 30), 2) key")
+    left = spark.range(300).selectExpr("id % 7 AS l", "nullif(IF(id % 3 > 0, id % 3, id), 2) key")
+    right = spark.range(90).selectExpr("nullif(id % 5, 0) r", "nullif(id % 4 * (id div 30), 2) key")
     plain = left.join(right.toDF("r", "other"), F.expr("key <=> other")).drop("other")
     with configured(spark, {GROUP_ROWS: "64"}):
         assert_rows(multiplying_join(left, right, ["key"]), rows_of(plain))

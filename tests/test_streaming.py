@@ -150,7 +150,7 @@ def test_shifts_are_bridged_until_they_equal_the_batch_result(spark, inbox, outp
     assert early - {row[:2] for row in expected}
 
 
-def test_a_batch_of_one_day_reads_only_the_shifts_that_can_reach_it(spark, inbox, output, monkeypatch):
+def test_a_batch_of_one_day_reads_only_the_shifts_in_reach(spark, inbox, output, monkeypatch):
     day = 86_400
     daily = [trip(n * day + 40_000, n * day + 41_000) for n in range(20)]
     tireless = [trip(start, start + 9000, license="HOT") for start in range(0, 10 * day, 20_000)]

@@ -92,7 +92,8 @@ def relate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find how the GeoJSON features under one path lie to the bare geometries under another."""
     features = read_documents(spark, args.features, "features", per_line=None)
     geometries = read_documents(spark, args.geometries, "geometries", per_line=None)
-    return maps.relate_documents(features, geometries, args.output).read().groupBy("relation").count()
+    pairs = maps.relate_documents(features, geometries, args.output)
+    return pairs.read().groupBy("relation").count()
 
 
 def train(spark: SparkSession, args: Namespace) -> None:

@@ -50,8 +50,8 @@ def parse_document(text: str) -> Column:
 
 def parse_failure(text: str) -> str:
     """SQL for the reason why ``parse_document`` gives null for a text."""
-    limits = " ".join(f"WHEN {text} RLIKE r'{sign}' THEN '{name}'" for sign, name in _LIMITS.items())
-    return f"CASE {limits} ELSE 'not JSON' END"
+    limits = [f"WHEN {text} RLIKE r'{sign}' THEN '{name}'" for sign, name in _LIMITS.items()]
+    return f"CASE {' '.join(limits)} ELSE 'not JSON' END"
 
 
 def members(value: str, *keys: str) -> str:

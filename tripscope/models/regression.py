@@ -36,8 +36,8 @@ BIN_COUNTS = (16, 32, 64)
 # The share of the training rows that candidates are fitted on; the rest judges them.
 FIT_SHARE = 0.75
 
-# The least share of the rows in a leaf. Without it, one tip of a thousand dollars gets a leaf of its
-# own and is predicted for every trip that resembles it.
+# The least share of the rows in a leaf. Without it, one tip of a thousand dollars gets a leaf of
+# its own and is predicted for every trip that resembles it.
 MIN_LEAF_SHARE = 0.02
 
 # How many candidates are fitted at once. Each forest caches a bagged copy of the rows meanwhile.

@@ -27,14 +27,14 @@ def fleet_utilization(trips: DataFrame, cost_per_mile: float = COST_PER_MILE) ->
         gain(cost_per_mile=cost_per_mile).alias("gain"),
     )
     order = ["pickup", "dropoff", "vendor_id", "trip_id"]
-    paired = scan_groups(timed, ["license"], order, next_pickup=following(F.col("pickup")))
+    paired = scan_groups(timed, ["license"], order, next=following(F.col("pickup")))
     # A pickup is a stretch of one second that only carries the gain.
     stretches = paired.selectExpr(
         "vendor_id",
         f"""stack(3,
             'pickup', pickup, pickup + 1, gain,
             'occupied', pickup, dropoff, 0D,
-            'waiting', dropoff, IF(next_pickup < dropoff + {OFF_DUTY_SECONDS}, next_pickup, NULL), 0D
+            'waiting', dropoff, IF(next < dropoff + {OFF_DUTY_SECONDS}, next, NULL), 0D
         ) AS (state, start, stop, gain)""",
     ).where("start < stop")
     # Each stretch is cut at the full hours, and becomes a step up and a step down in each.
@@ -47,7 +47,8 @@ def fleet_utilization(trips: DataFrame, cost_per_mile: float = COST_PER_MILE) ->
     )
     # However large a fleet is, an hour of it has at most 3,601 of these rows.
     seconds = steps.groupBy("vendor_id", "hour", "second").agg(
-        *[F.expr(f"sum(IF(state = '{name}', step, 0)) AS {name}") for name in ("occupied", "waiting")],
+        F.expr("sum(IF(state = 'occupied', step, 0)) AS occupied"),
+        F.expr("sum(IF(state = 'waiting', step, 0)) AS waiting"),
         F.expr("sum(IF(step > 0, gain, 0)) AS gain"),
     )
     at_once = F.sum("occupied").over(Window.partitionBy("vendor_id", "hour").orderBy("second"))

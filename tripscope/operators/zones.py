@@ -96,8 +96,10 @@ class ZoneMap:
         """Add the drop-off's ``zone``, which is ``dropoff_zone`` if the trips have that already."""
         return self.assign_ends(trips, ["dropoff"]).withColumnRenamed("dropoff_zone", "zone")
 
-    def assign_ends(self, trips: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
-        """Add ``pickup_zone`` and ``dropoff_zone``. Trips that are zoned already stay as they are."""
+    def assign_ends(
+        self, trips: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")
+    ) -> DataFrame:
+        """Add ``pickup_zone`` and ``dropoff_zone``, unless the trips have them already."""
         for end in ends:
             if f"{end}_zone" not in trips.columns:
                 trips = self.assign(trips, f"{end}_x", f"{end}_y", f"{end}_zone")

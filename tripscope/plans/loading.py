@@ -85,7 +85,7 @@ totals AS (
 )
 SELECT vendor_id, make_timestamp(h * 1000000) AS hour_start,
        o AS occupied_seconds, w AS waiting_seconds,
-       coalesce(list_max([len([r FOR r IN rides IF r[1] <= t[1] AND t[1] < r[2]]) FOR t IN rides]), 0)
+       ifnull(list_max([len([r FOR r IN rides IF r[1] <= t[1] AND t[1] < r[2]]) FOR t IN rides]), 0)
            AS peak_trips,
        g AS gain, o / nullif(o + w, 0) AS utilization, 3600 * g / nullif(o + w, 0) AS gain_per_hour
 FROM totals"""

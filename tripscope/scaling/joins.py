@@ -39,7 +39,8 @@ def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal one of ``wanted`` in its columns, or by chance have the same hash."""
     key = F.xxhash64(*wanted.columns).alias("_key")
     keys, n_keys = checkpoint_counted(wanted.select(key).distinct())
-    return sized_join(rows.select("*", key), keys, ["_key"], n_keys * _HASH_BYTES, "semi").drop("_key")
+    matching = sized_join(rows.select("*", key), keys, ["_key"], n_keys * _HASH_BYTES, "semi")
+    return matching.drop("_key")
 
 
 def salted_join(
@@ -113,8 +114,9 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     spark = left.sparkSession
     rate = min(_SAMPLES_PER_SHARE * _SHARES_PER_GROUP / max(group_rows(spark), 1), 1.0)
+    key_hash = F.xxhash64(*keys).alias("_hot_key")
     left_sample, right_sample = (
-        rows.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("_hot_key")).sample(rate, side)
+        rows.select(F.lit(side).alias("side"), key_hash).sample(rate, seed=side)
         for side, rows in enumerate((left, right))
     )
     hot, n_hot = checkpoint_counted(

@@ -24,7 +24,14 @@ from tripscope.scaling.ordered import rows_before, scan_groups, total_before
 from tripscope.scaling.tasks import evaluate_once
 from tripscope.sources.lines import read_numbered_lines
 
-KINDS = ("feature", "feature_collection", "features", "geometry", "geometry_collection", "geometries")
+KINDS = (
+    "feature",
+    "feature_collection",
+    "features",
+    "geometry",
+    "geometry_collection",
+    "geometries",
+)
 
 _FILLED = r"line RLIKE r'\S'"
 
