@@ -14,6 +14,7 @@ from tripscope.llm import minhash, queries
 from tripscope.llm.arrays import from_binary
 from tripscope.llm.graph import components
 from tripscope.llm.jaccard_join import JaccardJoin, Similarity
+from tripscope.llm.tiles import Pack
 from tripscope.scaling.limits import GROUP_ROWS
 from tripscope.sources.tables import small_table
 
@@ -59,6 +60,22 @@ def test_classes_links_and_pairs_are_those_of_brute_force(spark, group_rows, thr
         assert_rows(join.distinct_documents(), [(n, texts[n]) for n, own, *_ in classes if own == n])
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    random, compared = Random(0), spark.sparkContext.accumulator(0)
+    original, pairs = prose(random, 300), Pack.pairs
+
+    def counted(tiles: Pack):
+        for a, b in pairs(tiles):
+            compared.add(len(a))
+            yield a, b
+
+    monkeypatch.setattr(Pack, "pairs", counted)
+    with configured(spark, {GROUP_ROWS: "256"}):
+        join = JaccardJoin(documents(spark, [altered(original, random, 1) for _ in range(2000)]))
+        assert_rows(join.classes().drop("copy_of"), [(n, 0, 1999) for n in range(2000)])
+    assert 0 < compared.value < 0.05 * 2000 * 1999 / 2
+
+
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     random, texts = Random(0), []
     for _ in range(300):

@@ -5,8 +5,8 @@
    that cannot be expected to reach the threshold, and the rest tie nodes into *neighbourhoods*.
 3. Texts travel to their neighbourhood, where pairs are pruned again and verified exactly.
 
-Large buckets and neighbourhoods are cut into tiles of bounded size. Pairs exist only inside the
-task of a tile, which returns one row for each of its nodes.
+Buckets and neighbourhoods are compared in tiles of bounded size, each of which returns one row for
+each of its nodes.
 
 Words lie between ASCII white space and have A-Z in lower case. A text of fewer words than a
 shingle is one shingle; a null or empty text has none and is similar to nothing.
@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm import minhash
-from tripscope.llm.arrays import from_binary, owners, portions, ranges, run_bounds
-from tripscope.llm.frames import SLICE_BYTES, batched, document_key, pack, unpack, whole_text
+from tripscope.llm.arrays import from_binary
+from tripscope.llm.frames import batched, document_key, pack, unpack, whole_text
 from tripscope.llm.graph import components, unite
+from tripscope.llm.tiles import Core, Pack, Tiling
 from tripscope.scaling.joins import sized_join
-from tripscope.scaling.limits import group_rows, shuffle_partitions
+from tripscope.scaling.limits import group_rows
 from tripscope.scaling.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 
-_PAIRS_AT_ONCE = 1 << 17
 _NODE_BYTES = 48
-# Against the size of a block, a signature counts as one byte and a text as this many at least.
-_SIGNATURES_PER_GROUP_ROW = 1 / 16
+# By default a block holds 2,048 signatures, or 2 MB of texts that each count 4 kB at least.
+_GROUP_ROWS_PER_SIGNATURE = 16
+_TEXT_BYTES_PER_GROUP_ROW = 64
 _MIN_TEXT_BYTES = 4096
 
 
@@ -52,8 +53,7 @@ class JaccardJoin:
     """The join of some documents with themselves. Creating it runs the search for candidates."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
-        self._docs, self._similarity = docs, similarity
-        self._pruner = minhash.Pruner(similarity.threshold, similarity.tolerance)
+        self._docs, self._judge = docs, _Judge(similarity)
         sketch = batched(
             lambda texts: minhash.sketch(texts, similarity.shingle_words),
             "digest binary, signature binary",
@@ -72,7 +72,7 @@ class JaccardJoin:
             .agg(F.min(F.struct("key", "n_bytes")).alias("first"), F.count("*").alias("n_copies"))
             .selectExpr("* EXCEPT (first)", "first.*", "monotonically_increasing_id() AS node")
         )
-        self._neighbourhoods = self._find_neighbourhoods()
+        self._neighbourhoods = self._find_neighbourhoods(similarity)
 
     def classes(self) -> DataFrame:
         """For each row, its ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
@@ -95,13 +95,9 @@ class JaccardJoin:
 
         A set goes by its ``copy_of`` id, and the lesser id comes first.
         """
-        similarity, pruner = self._similarity, self._pruner
-        return self._verify(
-            lambda rows: _list_links(rows, similarity, pruner),
-            "a_id long, b_id long, jaccard double",
-        ).selectExpr("sort_array(array(a_id, b_id)) AS ids", "jaccard").selectExpr(
-            "ids[0] AS a_id", "ids[1] AS b_id", "jaccard"
-        )
+        links = self._texts(None).apply(self._judge.list_links, "a long, b long, jaccard double")
+        ids = F.sort_array(F.array("a", "b"))
+        return links.select(ids[0].alias("a_id"), ids[1].alias("b_id"), "jaccard")
 
     def distinct_documents(self) -> DataFrame:
         """One row of each class, that with the least id, with its columns unchanged."""
@@ -123,47 +119,51 @@ class JaccardJoin:
             kept = kept.unionByName(repeats.dropDuplicates(["key"]))
         return unpack(kept)
 
-    def _find_neighbourhoods(self) -> tuple[DataFrame, int]:
+    def _find_neighbourhoods(self, similarity: Similarity) -> tuple[DataFrame, int]:
         """The ``root`` of each ``node`` that has a candidate left after pruning."""
-        size = minhash.band_size(self._similarity.threshold, self._similarity.tolerance)
-        banded = self._nodes.selectExpr(
-            "node", "signature", f"explode(sequence(0, {minhash.N_HASHES // size - 1})) AS band"
-        ).selectExpr("node", f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS group")
-        block_rows = max(int(group_rows(self._docs.sparkSession) * _SIGNATURES_PER_GROUP_ROW), 2)
-        members, load = _cut_into_blocks(banded, "1", block_rows)
-        members = members.join(self._nodes.select("node", "signature"), "node")
-        pruner = self._pruner
-        links = _for_tiles(
-            members,
-            load // (16 * block_rows),
-            lambda rows: _connect_candidates(rows, pruner),
-            "node long, root long",
+        size = minhash.band_size(similarity.threshold, similarity.tolerance)
+        signatures = self._nodes.select("node", "signature")
+        banded = signatures.selectExpr(
+            "*", f"explode(sequence(1, {minhash.N_HASHES - size + 1}, {size})) AS start"
+        ).selectExpr(
+            f"xxhash64(start, substring(signature, start, {size})) AS group", "node", "1 AS weight"
         )
-        return components(checkpoint(links))
+        buckets = Tiling(
+            banded,
+            max(group_rows(self._docs.sparkSession) // _GROUP_ROWS_PER_SIGNATURE, 2),
+            lambda members: members.join(signatures, "node"),
+            Core(self._judge.first_signature, self._judge.survives_against_centre),
+        )
+        links = buckets.apply(self._judge.connect, "node long, root long", blocks_per_pack=16)
+        return components(checkpoint(links.union(buckets.cores.drop("group")).where("root < node")))
 
-    def _verify(self, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
-        """Apply a function to the tiles of the neighbourhoods, with their texts."""
+    def _texts(self, core: Core | None) -> Tiling:
+        """The tiles of the neighbourhoods, with their texts."""
         roots, n_nodes = self._neighbourhoods
-        members = sized_join(self._nodes.drop("digest"), roots, ["node"], n_nodes * _NODE_BYTES)
-        block_bytes = max(64 * group_rows(self._docs.sparkSession), 2 * _MIN_TEXT_BYTES)
-        members, load = _cut_into_blocks(
-            members.withColumnRenamed("root", "group"),
-            f"greatest(n_bytes, {_MIN_TEXT_BYTES})",
-            block_bytes,
+        members = sized_join(self._nodes, roots, ["node"], n_nodes * _NODE_BYTES).selectExpr(
+            "root AS group",
+            f"greatest(n_bytes, {_MIN_TEXT_BYTES}) AS weight",
+            *("node", "key", "signature", "n_copies"),
         )
         texts = self._docs.select(document_key().alias("key"), whole_text().alias("text"))
-        members = sized_join(texts, members, ["key"], 320 * n_nodes).dropDuplicates(["node"])
-        return _for_tiles(members, load // SLICE_BYTES, function, returns)
+        block_bytes = _TEXT_BYTES_PER_GROUP_ROW * group_rows(self._docs.sparkSession)
+        return Tiling(
+            members,
+            max(block_bytes, 2 * _MIN_TEXT_BYTES),
+            lambda some: sized_join(texts, some, ["key"], 320 * n_nodes).dropDuplicates(["node"]),
+            core,
+        )
 
     def _classified_nodes(self) -> tuple[DataFrame, int]:
         """The class and the links of each ``digest`` that has a copy or a link."""
-        similarity, pruner = self._similarity, self._pruner
-        tallies = checkpoint(
-            self._verify(
-                lambda rows: _tally_links(rows, similarity, pruner),
-                "node long, root long, n_links long",
-            )
+        tiling = self._texts(Core(self._judge.common_shingles, self._judge.is_near_centre))
+        cores = tiling.cores.join(self._nodes.select("node", "n_copies"), "node")
+        totals = cores.groupBy("group").agg(F.sum("n_copies").alias("total"))
+        in_cores = sized_join(cores, totals, ["group"], tiling.n_crowds * _NODE_BYTES).selectExpr(
+            "node", "root", "total - n_copies"
         )
+        in_tiles = tiling.apply(self._judge.tally_links, "node long, root long, n_links long")
+        tallies = checkpoint(in_tiles.union(in_cores))
         roots, _ = components(tallies.where("root < node").select("node", "root"))
         linked = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node")
         nodes, n_nodes = checkpoint_counted(
@@ -180,110 +180,78 @@ class JaccardJoin:
         return sized_join(nodes, firsts, ["root"], 80 * n_nodes).drop("root"), n_nodes
 
 
-def _cut_into_blocks(members: DataFrame, weight: str, block_weight: int) -> tuple[DataFrame, int]:
-    """Keep the members of each ``group`` of several, and add the ``n_blocks`` that it needs.
+class _Judge:
+    """What the tasks do with signatures and texts."""
 
-    Also returns the weight of all tiles, in which a member stands once for each block.
-    """
-    groups, found = checkpoint_measured(
-        members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.expr(f"sum({weight}) AS weight"))
-        .where("size > 1")
-        .selectExpr("group", "weight", f"least(ceil(weight / {block_weight}), size) AS n_blocks"),
-        n_groups="count(*)",
-        load="sum(weight * n_blocks)",
-    )
-    cut = sized_join(members, groups.drop("weight"), ["group"], found["n_groups"] * _NODE_BYTES)
-    return cut, found["load"] or 0
-
-
-def _for_tiles(
-    members: DataFrame, n_packs: int, function: Callable[[pa.Table], pa.Table], returns: str
-) -> DataFrame:
-    """Apply a function to packs of tiles, a tile being one block or two blocks of a group."""
-    n_tasks = shuffle_partitions(members.sparkSession)
-    return (
-        members.selectExpr(
-            "*",
-            "pmod(xxhash64(node), n_blocks) AS own",
-            "explode(sequence(0L, n_blocks - 1)) AS other",
-        )
-        .selectExpr(
-            "* EXCEPT (group, n_blocks, own, other)",
-            "xxhash64(group, least(own, other), greatest(own, other)) AS tile",
-            "int(sign(own - other)) AS side",
+    def __init__(self, similarity: Similarity):
+        self._threshold, self._shingle_words = similarity.threshold, similarity.shingle_words
+        self._pruner = minhash.Pruner(similarity.threshold, similarity.tolerance)
+
+    def connect(self, tiles: Pack) -> pa.Table:
+        """For each node, the least one that surviving candidates connect it to."""
+        signatures, roots = from_binary(tiles.rows["signature"])[0], np.arange(len(tiles.nodes))
+        for a, b in tiles.pairs():
+            apart = roots[tiles.node_of[a]] != roots[tiles.node_of[b]]
+            a, b = self._pruner.survivors(signatures, a[apart], b[apart])
+            roots = unite(roots, tiles.node_of[a], tiles.node_of[b])
+        return pa.table({"node": tiles.nodes, "root": tiles.nodes[roots]})
+
+    def tally_links(self, tiles: Pack) -> pa.Table:
+        """For each linked node, the least node that it reaches and the documents that it is like."""
+        copies = tiles.rows["n_copies"].to_numpy()
+        roots, n_links = np.arange(len(tiles.nodes)), np.zeros(len(tiles.nodes), np.int64)
+        for a, b, _ in self._links(tiles):
+            np.add.at(n_links, tiles.node_of[a], copies[b])
+            np.add.at(n_links, tiles.node_of[b], copies[a])
+            roots = unite(roots, tiles.node_of[a], tiles.node_of[b])
+        tallies = pa.table({"node": tiles.nodes, "root": tiles.nodes[roots], "n_links": n_links})
+        return tallies.filter(n_links > 0)
+
+    def list_links(self, tiles: Pack) -> pa.Table:
+        """The ids and the similarity of each link."""
+        ids = tiles.rows["key"].chunk(0).field("doc_id")
+        return pa.concat_tables(
+            pa.table({"a": ids.take(a), "b": ids.take(b), "jaccard": exact})
+            for a, b, exact in self._links(tiles)
         )
-        .withColumn("pack", F.pmod("tile", F.lit(max(n_packs, 2 * n_tasks))))
-        # A tile is few bytes and much work, so Spark must not merge partitions by their size.
-        .repartition(n_tasks, "pack")
-        .groupBy("pack")
-        .applyInArrow(function, returns)
-    )
-
-
-class _Pack:
-    """Some tiles in one task. A row of side 0 pairs with the later ones, side -1 with side 1."""
-
-    def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")]).combine_chunks()
-        self.signatures = from_binary(self.rows["signature"])[0]
-        self.nodes, self.node_of = np.unique(self.rows["node"].to_numpy(), return_inverse=True)
-        tile, side = self.rows["tile"].to_numpy(), self.rows["side"].to_numpy()
-        self.tiles, sides = run_bounds(tile), run_bounds(tile, side)
-        self.tile_of = owners(self.tiles)
-        self._first = np.where(side == 0, np.arange(1, len(tile) + 1), sides[1:][owners(sides)])
-        self._n_partners = self.tiles[1:][self.tile_of] - self._first
-
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of rows in order of their tiles, a bounded number at a time."""
-        for some in portions(self._n_partners, _PAIRS_AT_ONCE):
-            counts = self._n_partners[some]
-            yield np.repeat(np.r_[some], counts), ranges(self._first[some], counts)
-
-    def links(
-        self, similarity: Similarity, pruner: minhash.Pruner
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The pairs of rows that survive pruning and reach the threshold, with their similarity."""
-        sets = minhash.shingle_sets(self.rows["text"].chunk(0), similarity.shingle_words)
-        for pairs in self.pairs():
-            a, b = pruner.survivors(self.signatures, *pairs)
-            exact, runs = np.zeros(len(a)), run_bounds(self.tile_of[a])
-            for run in map(slice, runs, runs[1:]):
-                start, stop = self.tiles[self.tile_of[a[run.start]] :][:2]
-                exact[run] = minhash.jaccard(sets[start:stop], a[run] - start, b[run] - start)
-            similar = exact >= similarity.threshold
-            yield a[similar], b[similar], exact[similar]
 
+    def first_signature(self, block: pa.Table) -> bytes:
+        """A centre for a bucket. Any will do, since a neighbourhood may be larger than need be."""
+        return min(block["signature"].to_pylist())
+
+    def survives_against_centre(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Whether each signature is still a candidate for its centre after pruning."""
+        both = np.concatenate([from_binary(rows[name])[0] for name in ("signature", "centre")])
+        own = np.arange(len(rows))
+        return np.isin(own, self._pruner.survivors(both, own, own + len(rows))[0])
+
+    def common_shingles(self, block: pa.Table) -> bytes:
+        """A centre for a neighbourhood: the shingles that most texts of a block have."""
+        shingles, counts = np.unique(np.concatenate(self._sets(block)), return_counts=True)
+        return shingles[2 * counts > len(block)].tobytes()
+
+    def is_near_centre(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Whether each text is less than half the allowed distance from its centre.
 
-def _connect_candidates(rows: pa.Table, pruner: minhash.Pruner) -> pa.Table:
-    """A star for each set of nodes that surviving candidates connect."""
-    tiles = _Pack(rows)
-    roots = np.arange(len(tiles.nodes))
-    for a, b in tiles.pairs():
-        apart = roots[tiles.node_of[a]] != roots[tiles.node_of[b]]
-        a, b = pruner.survivors(tiles.signatures, a[apart], b[apart])
-        roots = unite(roots, tiles.node_of[a], tiles.node_of[b])
-    stars = pa.table({"node": tiles.nodes, "root": tiles.nodes[roots]})
-    return stars.filter(roots < np.arange(len(roots)))
-
-
-def _tally_links(rows: pa.Table, similarity: Similarity, pruner: minhash.Pruner) -> pa.Table:
-    """For each linked node, the documents that it is similar to and the least node it reaches."""
-    tiles = _Pack(rows)
-    copies = tiles.rows["n_copies"].to_numpy()
-    roots, n_links = np.arange(len(tiles.nodes)), np.zeros(len(tiles.nodes), np.int64)
-    for a, b, _ in tiles.links(similarity, pruner):
-        np.add.at(n_links, tiles.node_of[a], copies[b])
-        np.add.at(n_links, tiles.node_of[b], copies[a])
-        roots = unite(roots, tiles.node_of[a], tiles.node_of[b])
-    tallies = pa.table({"node": tiles.nodes, "root": tiles.nodes[roots], "n_links": n_links})
-    return tallies.filter(n_links > 0)
-
-
-def _list_links(rows: pa.Table, similarity: Similarity, pruner: minhash.Pruner) -> pa.Table:
-    tiles = _Pack(rows)
-    ids = tiles.rows["key"].chunk(0).field("doc_id")
-    return pa.concat_tables(
-        pa.table({"a_id": ids.take(a), "b_id": ids.take(b), "jaccard": exact})
-        for a, b, exact in tiles.links(similarity, pruner)
-    )
+        Jaccard distance obeys the triangle inequality, so any two such texts are linked.
+        """
+        similarities = np.zeros(len(rows))
+        for row, (own, centre) in enumerate(zip(self._sets(rows), rows["centre"])):
+            centre = np.frombuffer(centre.as_py(), np.uint64)
+            n_shared = len(np.intersect1d(own, centre, assume_unique=True))
+            similarities[row] = n_shared / (len(own) + len(centre) - n_shared)
+        return similarities > (1 + self._threshold) / 2
+
+    def _sets(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        return minhash.shingle_sets(rows["text"], self._shingle_words)
+
+    def _links(self, tiles: Pack) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs of rows that survive pruning and reach the threshold, with their similarity."""
+        signatures, sets = from_binary(tiles.rows["signature"])[0], self._sets(tiles.rows)
+        for pairs in tiles.pairs():
+            a, b = self._pruner.survivors(signatures, *pairs)
+            exact = np.zeros(len(a))
+            for tile, run in tiles.by_tile(a):
+                exact[run] = minhash.jaccard(sets[tile], a[run] - tile.start, b[run] - tile.start)
+            similar = exact >= self._threshold
+            yield a[similar], b[similar], exact[similar]
