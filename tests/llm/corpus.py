@@ -61,7 +61,8 @@ def labels(spark: SparkSession, values: Iterable[int | None]) -> DataFrame:
 
 def with_clashes(rows: DataFrame, *more_names: str) -> DataFrame:
     """Add columns that each hold their own name."""
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in (*CLASHING_NAMES, *more_names)))
+    names = (*CLASHING_NAMES, *more_names)
+    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in names))
 
 
 def odd_documents(spark: SparkSession, *result_names: str) -> DataFrame:
@@ -75,7 +76,7 @@ def by_id(rows: DataFrame) -> list[dict]:
 
 
 def odd_results(rows: DataFrame) -> list[dict]:
-    """The results in the order of ``ODD_ROWS``, which must all be there with their other columns."""
+    """The results in the order of ``ODD_ROWS``, which must all be there, unchanged."""
     found = rows.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_pylist()
     assert [(row["doc_id"], row["text"]) for row in found] == ODD_ROWS
     assert all(row[name] == name for row in found for name in CLASHING_NAMES)

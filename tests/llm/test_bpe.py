@@ -79,7 +79,8 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 def test_the_digests_of_the_test_corpus(spark, small_data_dir, expected_ids):
     texts = [row["text"] for row in by_id(queries.read(spark, small_data_dir, "documents"))]
-    for text, row in zip(texts, by_id(queries.token_round_trip(spark, small_data_dir)), strict=True):
+    rows = by_id(queries.token_round_trip(spark, small_data_dir))
+    for text, row in zip(texts, rows, strict=True):
         ids = expected_ids(text)
         assert row["n_tokens"] == len(ids)
         assert row["ids_sha256"] == sha256(" ".join(map(str, ids)).encode()).hexdigest()

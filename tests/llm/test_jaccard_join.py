@@ -43,7 +43,8 @@ def crowd(random: Random) -> list[str]:
     texts += [altered(loose, random, random.randrange(5)) for _ in range(14)]
     texts += [" ".join(chain.split()[start:][:100]) for start in range(0, 120, 8)]
     texts += [edge, " ".join(edge.split()[:84]), " ".join(edge.split()[21:])]
-    texts += [texts[0].upper().replace(" ", "\n")] * 5 + ["too short", "Too  short", "short", "", ""]
+    texts += [texts[0].upper().replace(" ", "\n")] * 5
+    texts += ["too short", "Too  short", "short", "", ""]
     texts += [prose(random, 50) for _ in range(10)]
     random.shuffle(texts)
     return texts
@@ -57,7 +58,8 @@ def test_classes_links_and_pairs_are_those_of_brute_force(spark, group_rows, thr
         join = JaccardJoin(documents(spark, texts), Similarity(threshold))
         assert_rows(join.classes(), classes)
         assert_rows(join.pairs(), pairs)
-        assert_rows(join.distinct_documents(), [(n, texts[n]) for n, own, *_ in classes if own == n])
+        firsts = [(n, texts[n]) for n, own, *_ in classes if own == n]
+        assert_rows(join.distinct_documents(), firsts)
 
 
 def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
@@ -105,7 +107,8 @@ def test_an_empty_table(spark):
 
 def test_components_of_a_chain_and_a_star(spark):
     chain = Random(0).sample(range(20), 20)
-    links = [sorted(ends)[::-1] for ends in zip(chain, chain[1:])] + [(99, n) for n in range(70, 99)]
+    links = [sorted(ends)[::-1] for ends in zip(chain, chain[1:])]
+    links += [(99, n) for n in range(70, 99)]
     roots, n_nodes = components(small_table(spark, links, {"node": "BIGINT", "root": "BIGINT"}))
     assert_rows(roots, [(n, 0) for n in range(20)] + [(n, 70) for n in range(70, 100)])
     assert n_nodes == 50

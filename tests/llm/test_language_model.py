@@ -22,7 +22,7 @@ def tokens_of(text: str | None) -> list:
 class PlainModel:
     def __init__(self, texts, order: int):
         self.order = order
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for own in self.grams(text) for gram in own)
         self.singles = [count for gram, count in self.counts.items() if len(gram) == 1]
 
     def grams(self, text: str | None) -> list[list[tuple]]:

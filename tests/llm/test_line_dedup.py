@@ -59,7 +59,8 @@ def test_crowded_leaves_give_the_brute_force_result(spark, either_plan):
     random = Random(1)
 
     def line() -> str:
-        return " ".join(random.choices("abcde7", [30, 6, 3, 1, 1, 1], k=random.choice([0, 2, 5, 9])))
+        n_tokens = random.choice([0, 2, 5, 9])
+        return " ".join(random.choices("abcde7", [30, 6, 3, 1, 1, 1], k=n_tokens))
 
     texts = ["\n".join(line() for _ in range(6)) for _ in range(150)]
     assert cleaned(spark, texts) == brute_force(texts) != texts

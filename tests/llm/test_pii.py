@@ -3,8 +3,6 @@
 import ipaddress
 import re
 
-import pytest
-
 from tests.comparison import rows_of
 from tests.llm.corpus import LONG_TEXT, by_id, documents, odd_documents, odd_results, with_ids
 from tripscope.llm import queries
@@ -74,21 +72,26 @@ def test_names_keep_gender_script_and_coreference(spark):
 
 def test_one_entity_has_one_surrogate_however_it_is_written(spark, either_plan):
     rows = [(1, "+1 (017) 555-7713 a@b.org")] * 40 + [(None, "017.555.7713 A@B.ORG")]
-    *copies, other = (row["text"] for row in by_id(replace_personal_data(with_ids(spark, rows), "k")))
+    found = by_id(replace_personal_data(with_ids(spark, rows), "made up"))
+    *copies, other = (row["text"] for row in found)
     assert len(copies) == 40 and len(set(copies)) == 1 and "7713" not in other
     assert re.sub(r"\W", "", copies[0]).upper() == "1" + re.sub(r"\W", "", other)
 
 
+def surrogates_of(spark, addresses: list[str], secret: str = "made up") -> set[str]:
+    rows = [("email", address) for address in addresses]
+    entities = small_table(spark, rows, {"kind": "STRING", "value": "STRING"})
+    return {surrogate for _, _, surrogate in rows_of(assign_surrogates(entities, secret))}
+
+
 def test_the_secret_alone_decides_the_surrogates(spark):
-    entities = small_table(spark, [("email", "ann@example.org")], {"kind": "STRING", "value": "STRING"})
-    first, again, other = (rows_of(assign_surrogates(entities, key)) for key in "aab")
+    first, again, other = (surrogates_of(spark, ["ann@example.org"], key) for key in "aab")
     assert first == again != other
 
 
-@pytest.mark.parametrize("values", [["1@1.io", "2@2.io"], [f"{n // 10}@{n % 10}.io" for n in range(60)]])
-def test_surrogates_stay_distinct_even_where_their_format_runs_out(spark, values):
-    entities = small_table(spark, [("email", v) for v in values], {"kind": "STRING", "value": "STRING"})
-    surrogates = {surrogate for _, _, surrogate in rows_of(assign_surrogates(entities, "made up"))}
+def test_surrogates_stay_distinct_even_where_their_format_runs_out(spark):
+    values = [f"{n // 10}@{n % 10}.io" for n in range(60)]
+    surrogates = surrogates_of(spark, values)
     assert len(surrogates - set(values)) == len(values)
     assert all(re.fullmatch(r"\d+@\d\.io", surrogate) for surrogate in surrogates)
 
@@ -98,7 +101,8 @@ def test_odd_rows_are_unchanged_and_long_texts_are_read_to_the_end(spark):
     assert not any(row["entity_kinds"] for row in found)
     start = f"{LONG_TEXT} {'a.' * 50_000} {'7' * 50_000} "
     (text,) = replaced(spark, [start + "ann@example.org"])
-    assert text.startswith(start) and re.fullmatch(r"(?!ann@ex)\w{3}@\w{7}\.org", text[len(start) :])
+    assert text.startswith(start)
+    assert re.fullmatch(r"(?!ann@ex)\w{3}@\w{7}\.org", text[len(start) :])
     assert replaced(spark, []) == []
 
 

@@ -1,6 +1,7 @@
 """Top-k search against brute force."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ def vectors(spark, rows):
 def brute_force(asked: dict, stored: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asked.items():
-        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in stored.items() if i != query_id}
+        scores = {i: sum(map(mul, query, v)) for i, v in stored.items() if i != query_id}
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         found += [(query_id, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     return found
@@ -39,7 +40,8 @@ def test_shards_and_blocks_give_the_brute_force_result_with_ties_and_huge_scores
 def test_reading_stops_once_no_outsider_can_qualify():
     stored = np.random.default_rng(0).integers(-2, 3, (1600, 4)).astype(float)
     stored[[7, 900]] = [[90, -80, 70, 0], [60, -90, 80, 5]]
-    best, depth = SortedLists(stored).search(np.array([[1.0, -1, 1, 0]]), np.zeros((1, 1600), bool), 2)
+    query, barred = np.array([[1.0, -1, 1, 0]]), np.zeros((1, 1600), bool)
+    best, depth = SortedLists(stored).search(query, barred, k=2)
     assert np.flatnonzero(best).tolist() == [7, 900] and depth == 100
 
 

@@ -31,7 +31,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
     shares = {word: -random.uniform(2, 12) for word in ("a", "ab", "ba", "abc", "cab", "bb")}
 
     def likelihood(words: list[str]) -> float:
-        return sum(max(shares.get(word, -math.inf), -9 - len(word) * math.log(10)) for word in words)
+        return sum(max(shares.get(w, -math.inf), -9 - len(w) * math.log(10)) for w in words)
 
     for _ in range(60):
         letters = "".join(random.choices("abc", k=random.randrange(9)))
@@ -41,8 +41,9 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_empty_parts(spark):
+    www = "www.example.com"
     cases = [
-        ("HTTP://WWW.Example.COM/en/A?x=/#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("HTTP://WWW.Example.COM/en/A?x=/#y", www, "/en/A", f"{www}/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -82,7 +83,8 @@ def test_words_that_keep_bad_company_block_a_host_that_no_list_names(spark, eith
 
 def test_probabilities_are_those_of_multinomial_naive_bayes(spark):
     rows = [(0, ["a", "a", "b"], True), (1, ["b", "c"], False), (2, ["c"], False), (3, [], False)]
-    examples = small_table(spark, rows, {"n": "INT", "tokens": "ARRAY<STRING>", "blocked": "BOOLEAN"})
+    columns = {"n": "INT", "tokens": "ARRAY<STRING>", "blocked": "BOOLEAN"}
+    examples = small_table(spark, rows, columns)
 
     def joint(tokens: list[str], blocked: bool) -> float:
         own = [row[1] for row in rows if row[2] == blocked]

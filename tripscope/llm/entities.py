@@ -14,7 +14,7 @@ GIVEN_NAMES = {
         Joseph Jürgen Klaus Luis Matthew Michael Paul Peter Pierre Rahul Richard Robert Stefan
         Thomas William Wolfgang""".split(),
     ("female", "Cyrillic"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("male", "Cyrillic"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("male", "Cyrillic"): "Александр Алексей Борис Иван Михаил Николай Павел Сергей".split(),
     ("female", "Greek"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("male", "Greek"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
@@ -90,7 +90,9 @@ def kind_of(mention: Column, names: Column) -> Column:
 
 def lead_of(mention: Column, kind: Column) -> Column:
     """The part of a mention that stays: a secret's label, or a telephone's country code."""
-    leads = [F.when(kind == name, F.regexp_extract(mention, form, 0)) for name, form in _LEADS.items()]
+    leads = [
+        F.when(kind == name, F.regexp_extract(mention, form, 0)) for name, form in _LEADS.items()
+    ]
     return F.coalesce(*leads, F.lit(""))
 
 

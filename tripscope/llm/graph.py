@@ -29,7 +29,7 @@ def components(links: DataFrame) -> tuple[DataFrame, int]:
             return nodes.select("node", "root"), found["n_nodes"]
         least = nodes.selectExpr("node AS root", "root AS least")
         large = sized_join(links, least, ["root"], found["n_nodes"] * _NODE_BYTES)
-        lowest, n_lowest = checkpoint_counted(large.groupBy("node").agg(F.min("least").alias("low")))
+        lowest, n_lowest = checkpoint_counted(large.groupBy("node").agg(F.expr("min(least) low")))
         links = checkpoint(
             sized_join(large, lowest, ["node"], n_lowest * _NODE_BYTES)
             .selectExpr("IF(least = low, node, least) AS node", "low AS root")

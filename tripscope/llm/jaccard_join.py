@@ -12,7 +12,7 @@ Words lie between ASCII white space and have A-Z in lower case. A text of fewer
 shingle is one shingle; a null or empty text has none and is similar to nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -197,7 +197,7 @@ class _Judge:
         return pa.table({"node": tiles.nodes, "root": tiles.nodes[roots]})
 
     def tally_links(self, tiles: Pack) -> pa.Table:
-        """For each linked node, the least node that it reaches and the documents that it is like."""
+        """For each linked node, the least node that it reaches and its number of links."""
         copies = tiles.rows["n_copies"].to_numpy()
         roots, n_links = np.arange(len(tiles.nodes)), np.zeros(len(tiles.nodes), np.int64)
         for a, b, _ in self._links(tiles):

@@ -75,7 +75,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     different, n_bytes = checkpoint_counted(
         mentions.select("kind", "value").distinct(), "96 + 2 * octet_length(value)"
     )
-    replaced = sized_join(mentions, assign_surrogates(different, secret), ["kind", "value"], n_bytes)
+    surrogates = assign_surrogates(different, secret)
+    replaced = sized_join(mentions, surrogates, ["kind", "value"], n_bytes)
     written = entities.in_form_of(F.col("written"), F.col("kind"), F.col("surrogate"))
     edit = F.struct("place", "kind", F.concat("lead", written).alias("surrogate"))
     edits, edit_bytes = checkpoint_counted(
@@ -101,7 +102,7 @@ def assign_surrogates(different: DataFrame, secret: str) -> DataFrame:
     a surrogate, and draws again while that is the value or the surrogate of some entity. Where a
     format runs short of values, it grows by a character every few draws.
     """
-    key = hashlib.sha256(secret.encode()).hexdigest()
+    key = _digest(secret)
     permuted = _permuted_names(key)
     renamed = F.try_element_at(
         F.map_from_arrays(F.lit(list(permuted)), F.lit(list(permuted.values()))), "value"
@@ -150,11 +151,15 @@ def _find_mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _permuted_names(key: str) -> dict[str, str]:
     """Each listed given name with the next in a keyed ring of its gender and script."""
     permuted: dict[str, str] = {}
     for names in entities.GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda n: hashlib.sha256((key + n).encode()).digest())
+        ring = sorted(map(str.lower, names), key=lambda name: _digest(key + name))
         permuted |= zip(ring, ring[1:] + ring[:1])
     return permuted
 
@@ -168,11 +173,11 @@ def _draw(seeded: DataFrame, extra: int) -> DataFrame:
     )
     padding = F.repeat(F.coalesce(F.regexp_substr(value, F.lit(r"[\p{L}\d]")), F.lit("0")), extra)
     stem = F.concat(padding, F.left(value, F.length(value) - F.length(ending)))
+    is_hex = (kind == "ipv6") | (kind == "secret") & value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    hex_digits = _scramble(F.lower(stem), _HEXADECIMAL)
     drawn = (
-        F.when((kind == "ipv6") | (kind == "secret") & value.rlike("^[0-9a-f]+$"),
-               _scramble(stem, _HEXADECIMAL))
-        .when((kind == "secret") & value.rlike("^[0-9A-F]+$"),
-              F.upper(_scramble(F.lower(stem), _HEXADECIMAL)))
+        F.when(is_hex & (value == F.lower(value)), hex_digits)
+        .when(is_hex, F.upper(hex_digits))
         .when(kind == "secret", _scramble(stem, _RANDOM))
         .otherwise(_scramble(stem, _SPOKEN))
     )

@@ -74,7 +74,8 @@ def fit_quality(
     sample = (
         labelled_sample(docs, labels, max_documents)
         .select("draw", "label", F.posexplode(describe(F.col("text"))).alias("line", "features"))
-        .orderBy("draw", "line")
+        # The far lines of very long texts come last, so that one cannot fill the sample.
+        .orderBy(F.col("line") >= max_lines // 100, "draw", "line")
         .limit(max_lines)
         .toArrow()
     )

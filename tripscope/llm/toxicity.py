@@ -276,9 +276,7 @@ def _ended(plain: pa.Array) -> pa.Array:
 
 def _variants(listed: Sequence[str]) -> list[str]:
     """The words, their plurals, and the words with an inner letter starred out."""
-    starred = [
-        f"{word[:place]}*{word[place + 1 :]}" for word in listed for place in range(1, len(word) - 1)
-    ]
+    starred = [f"{word[:n]}*{word[n + 1 :]}" for word in listed for n in range(1, len(word) - 1)]
     return [*listed, *(f"{word}s" for word in listed), *starred]
 
 
