@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,7 @@ from tripscope.llm.frames import (
 )
 from tripscope.llm.words import split_words
 from tripscope.scaling.joins import sized_join
-from tripscope.scaling.lineage import checkpoint, checkpoint_counted, checkpoint_measured
+from tripscope.scaling.lineage import checkpoint_counted, checkpoint_measured
 
 _END = mix(np.zeros(1, np.uint64))[0]
 _BITS_PER_ENTRY = 12
@@ -132,7 +132,8 @@ def score_texts(
 
 def _broadcast(shards: DataFrame) -> list[Broadcast[dict[int, Shard]]]:
     """Broadcast the shards a few at a time, so that they never have to be gathered."""
-    context, rows = shards.sparkSession.sparkContext, shards.toLocalIterator(prefetchPartitions=True)
+    context = shards.sparkSession.sparkContext
+    rows = shards.toLocalIterator(prefetchPartitions=True)
     return [
         context.broadcast({row["shard"]: _open(row) for row in some})
         for some in itertools.batched(rows, _SHARDS_PER_BROADCAST)
@@ -144,10 +145,12 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
     n_shards, n_blocks = model.n_shards, _text_size(docs) // _BLOCK_BYTES + 1
     # A shard is copied to so many lanes that each answers about one block's worth of keys.
     n_lanes = n_blocks // n_shards + 1
-    texts = checkpoint(
+    texts = (
         docs.select(document_key().alias("key"), whole_text().alias("text"))
-        .dropDuplicates(["key"])
         .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+        .repartition("block")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("block", "key").orderBy("key")))
+        .where("copy = 1")
     )
     blocks = texts.groupBy("block")
 
@@ -157,12 +160,13 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
         return table.append_column("asker", pa.repeat(block[0], len(table)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = from_lists(answers["keys"])[0].view(np.uint64), from_lists(answers["counts"])[0]
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        scores = scorer.score(
-            rows["text"].combine_chunks(), lambda asked, _: counts[np.searchsorted(keys, asked)]
-        )
+        # Shards are ranges of keys, so in their order the answers match the sorted keys.
+        answers = answers.sort_by("shard")
+
+        def count_of(_: np.ndarray, size: int) -> np.ndarray:
+            return from_lists(answers["counts"].filter(answers["size"].to_numpy() == size))[0]
+
+        scores = scorer.score(rows["text"].combine_chunks(), count_of)
         return pa.Table.from_struct_array(scores).append_column("key", rows["key"])
 
     questions = blocks.applyInArrow(ask, "shard int, size int, keys array<long>, asker long")
@@ -171,7 +175,7 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
         questions.withColumn("lane", F.col("asker") % n_lanes)
         .groupBy("shard", "lane")
         .cogroup(lanes.groupBy("shard", "lane"))
-        .applyInArrow(_answer, "asker long, keys array<long>, counts array<double>")
+        .applyInArrow(_answer, "asker long, shard int, size int, counts array<double>")
     )
     returns = StructType.fromDDL(_SCORES).add(texts.schema["key"])
     scores, n_texts = checkpoint_counted(
@@ -315,4 +319,5 @@ def _answer(questions: pa.Table, held: pa.Table) -> pa.Table:
     for shard in map(_open, held.to_pylist()):
         for size in np.unique(sizes):
             counts[sizes == size] = _look_up(shard, keys[sizes == size].view(np.uint64), size)
-    return questions.select(["asker", "keys"]).append_column("counts", to_lists(counts, bounds))
+    addressed = questions.select(["asker", "shard", "size"])
+    return addressed.append_column("counts", to_lists(counts, bounds))
