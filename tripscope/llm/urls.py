@@ -121,10 +121,6 @@ def segment_hosts(
     counted, total = checkpoint_counted(word_counts, "count")
     extra = hosts.sparkSession.range(1).select(F.explode(_array(listed)), F.lit(_LISTED_WORD_SHARE))
     shares = counted.select("word", (F.col("count") / (total + 1)).alias("share")).union(extra)
-    known, n_bytes = checkpoint_counted(
-        shares.groupBy("word").agg(F.log(F.sum("share")).alias("log_share")),
-        "48 + octet_length(word)",
-    )
     pieces = (
         hosts.select("host")
         .distinct()
@@ -137,6 +133,14 @@ def segment_hosts(
         .selectExpr("*", "explode(sequence(1, length(tail))) AS size")
         .selectExpr("digest", "left(tail, size) AS word")
     )
+    asked, n_bytes = checkpoint_counted(
+        spelled.select("word").distinct(), "96 + octet_length(word)"
+    )
+    known = (
+        sized_join(shares, asked, ["word"], n_bytes, "semi")
+        .groupBy("word")
+        .agg(F.log(F.sum("share")).alias("log_share"))
+    )
     found = (
         sized_join(spelled, known, ["word"], n_bytes)
         .groupBy("digest")
