@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 
 from tests import exact_geometry as exact
-from tests.builders import configured, geometry, polygon, ring, zone_features
+from tests.builders import configured, geometry, polygon, ring, table, zone_features
 from tests.comparison import assert_rows, duckdb_table, rows_of
 from tripscope import cli
 from tripscope.functions.clipping import clip_to_square, ring_area
-from tripscope.jobs.maps import read_zone_map
+from tripscope.jobs.maps import read_zone_map, relate_documents
 from tripscope.operators.spatial.nearest import nearest_zone
 from tripscope.operators.zones import ZoneMap
 from tripscope.plans import geojson, inputs, shared_sql
@@ -139,6 +139,30 @@ def test_two_folders_are_related_from_the_command_line(spark, tmp_path):
     assert sorted((doc["features"] for doc in written), key=len) == [matched[:1], matched[1:]]
 
 
+def test_invalid_geometries_do_not_stop_the_job(spark, tmp_path):
+    drawn = [
+        SQUARE,
+        polygon([[0, 0], [4, 0], [4, 4]]),
+        polygon([[0, 0], [4, 4], [4, 0], [0, 4], [0, 0]]),
+        polygon([[1, 1]], []),
+        polygon([[0, 0], [1e-6, 0], [170, 80]]),
+        geometry("LineString", [[2, 2]]),
+        geometry("LineString", [[-1e300, 1], [1e300, 2]]),
+        polygon(ring(-1e200, -1e200, 1e200, 1e200)),
+    ]
+    documents = table(
+        spark,
+        "geojson_files",
+        [
+            {"file_id": number, "kind": kind, "body": json.dumps(body)}
+            for number, shape in enumerate(drawn)
+            for kind, body in (("feature", feature(shape)), ("geometry", shape))
+        ],
+    )
+    pairs = rows_of(relate_documents(documents, documents, str(tmp_path)).read())
+    assert (0, 0, 0, 0, None, "equals") in pairs
+
+
 def test_the_test_documents_are_related_as_by_brute_force(spark, data_dir):
     bad = {row[0] for row in rows_of(geojson.rejected_geojson_files(spark, data_dir))}
     sides = {"feature": {}, "geometry": {}}

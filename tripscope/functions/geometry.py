@@ -96,6 +96,12 @@ def positions(geometry: str) -> Column:
     return F.expr(f"flatten(flatten({geometry}.parts))")
 
 
+def fits_lattice(geometry: str) -> Column:
+    """Whether all coordinates are small enough for a grid to number their cells in 64 bits."""
+    limit = 2**63 / UNITS_PER_DEGREE
+    return F.forall(positions(geometry), lambda p: (F.abs(p[0]) < limit) & (F.abs(p[1]) < limit))
+
+
 def bounds(geometry: str) -> Column:
     """``STRUCT<min_x, min_y, max_x, max_y>``, whose fields are null for an empty geometry."""
     fields = [

@@ -125,7 +125,9 @@ def _outlines(shapes: DataFrame, id_column: str) -> DataFrame:
     typed = with_geometry(shapes).select(
         F.col(id_column).cast("long").alias("id"), dimension("geometry").alias("dim"), "geometry"
     )
-    sides = ", ".join(f"array_max(segments.{c}) - array_min(segments.{c})" for c in ("x1", "y1"))
+    # Both ends of the segments count, since a faulty ring may not be closed.
+    ends = [f"concat(segments.{axis}1, segments.{axis}2)" for axis in "xy"]
+    sides = ", ".join(f"array_max({values}) - array_min({values})" for values in ends)
     tile_side = f"greatest({sides}) / sqrt(greatest(size(segments) / {_EDGES_PER_TILE}, 1))"
     return (
         evaluate_once(typed, segments=segments("geometry"))

@@ -13,6 +13,7 @@ from tripscope.operators.spatial.grid import nearby_segments
 from tripscope.operators.spatial.nodes import NODE, at_end, place_pieces, with_nodes
 from tripscope.operators.spatial.shapes import ShapeSet
 from tripscope.operators.spatial.tiles import points_in_tiles
+from tripscope.scaling.tasks import concurrently
 
 _PAIR = ("a_id", "b_id", "a_dim", "b_dim", "a_n_paths", "b_n_paths")
 _SEGMENT = ("seq", "x1", "y1", "x2", "y2", "opens", "closes")
@@ -25,7 +26,11 @@ def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     ``share_stretch`` if their lines run together, ``a_sticks_out`` if a has a point outside b,
     and ``b_sticks_out``.
     """
-    at_starts = starts_inside(left, right).selectExpr(
+    at_nodes, inside = concurrently(
+        left.members.sparkSession,
+        [lambda: _at_nodes(contacts(left, right)), lambda: starts_inside(left, right)],
+    )
+    at_starts = inside.selectExpr(
         *_PAIR,
         "of_a AS a_inside",
         "NOT of_a AS b_inside",
@@ -34,8 +39,7 @@ def relate(left: ShapeSet, right: ShapeSet | None = None) -> DataFrame:
     )
     flags = ("a_inside", "b_inside", "a_outside", "b_outside", "along", "against", "inner_node")
     found = (
-        _at_nodes(contacts(left, right))
-        .unionByName(at_starts, allowMissingColumns=True)
+        at_nodes.unionByName(at_starts, allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(
             *[F.expr(f"bool_or({flag}) IS TRUE AS {flag}") for flag in flags],
