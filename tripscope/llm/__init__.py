@@ -8,6 +8,8 @@ operator says otherwise, these rules hold:
 - Every input row gives one output row, also where rows or ids repeat or an id is null.
 - Other columns pass through unchanged, but a result column replaces one of the same name.
 - An empty table gives an empty table with the usual columns.
+
+Operators that run Python lower the session's Arrow batch size, unless it has been set.
 """
 
 import sys

@@ -50,14 +50,17 @@ class ByteCodec:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         table = byte_characters()
         ids = {token.decode("latin-1").translate(table): rank for rank, token in enumerate(tokens)}
-        merges = [
+        self._ids = ids
+        self._merges = [
             (token[:cut], token[cut:])
             for token in ids
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         ]
-        self._tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+
+    def __getstate__(self) -> dict:
+        """Leave out the tokenizer, which would come back with its cache switched on."""
+        return {"_ids": self._ids, "_merges": self._merges}
 
     @classmethod
     def from_rank_file(cls, path: str) -> "ByteCodec":
@@ -96,14 +99,20 @@ class ByteCodec:
         data, token_bounds = from_binary(self._token_bytes.take(known_ids))
         return to_binary(data, token_bounds[bounds])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Its cache of words would outlive it, and grow a worker by some megabytes with each task.
+        model = models.BPE(self._ids, self._merges, cache_capacity=0, ignore_merges=True)
+        tokenizer = Tokenizer(model)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        return tokenizer
+
     @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id by the reversed byte table, and last those of an unknown id."""
         table = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return pa.array(
-            [*(token.translate(table).encode("latin-1") for token in tokens), _REPLACEMENT]
-        )
+        tokens = [token.translate(table).encode("latin-1") for token in self._ids]
+        return pa.array([*tokens, _REPLACEMENT])
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the chunks end to end, and their bounds."""

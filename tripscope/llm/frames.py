@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.arrays import portions
@@ -12,6 +12,16 @@ from tripscope.llm.arrays import portions
 SLICE_BYTES = 2 << 20
 # What a row counts besides its content, so that many tiny rows also fill a slice.
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3840k"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python two slices of text at a time, unless the session has chosen a size of its own.
+
+    Spark's default batch is 64 MB, of which each task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -31,6 +41,7 @@ def batched(
     function: Callable[[pa.Array], pa.Array], returns: str, budget: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to Arrow slices of bounded size."""
+    prefer_small_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, slices(batches, budget))

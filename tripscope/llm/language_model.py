@@ -35,6 +35,7 @@ from tripscope.llm.frames import (
     batched,
     document_key,
     pack,
+    prefer_small_batches,
     slices,
     unpack,
     whole_text,
@@ -80,6 +81,7 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
+    prefer_small_batches(docs.sparkSession)
     n_shards = max(_text_size(docs) * (order - 1) // _SHARD_BYTES, _MIN_SHARDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
