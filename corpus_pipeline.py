@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids`` and their number ``n_tokens``."""
-    encoded = bpe.encode(pack(docs, text=F.col("text")), queries.standard_codec())
+    encoded = bpe.encode(pack(docs, text=F.col("text")), queries.standard_codec(), offsets=False)
     n_tokens = F.size("token_ids").cast("long")
     return unpack(encoded, token_ids=F.col("token_ids"), n_tokens=n_tokens)
 

@@ -5,6 +5,7 @@ of ranks becomes a vocabulary and merges over those. Decoding reverses that tabl
 """
 
 import base64
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -15,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tripscope.llm.arrays import bounds_of, from_binary, ranges, to_binary, to_lists, to_struct
+from tripscope.llm.arrays import (
+    bounds_of,
+    from_binary,
+    from_lists,
+    ranges,
+    to_binary,
+    to_lists,
+    to_struct,
+)
 from tripscope.llm.frames import batched, whole_text, with_fields
 from tripscope.llm.words import NON_SPACE
 
@@ -49,18 +58,22 @@ class ByteCodec:
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         table = byte_characters()
-        ids = {token.decode("latin-1").translate(table): rank for rank, token in enumerate(tokens)}
-        self._ids = ids
-        self._merges = [
-            (token[:cut], token[cut:])
-            for token in ids
-            for cut in range(1, len(token))
-            if token[:cut] in ids and token[cut:] in ids
-        ]
+        self._tokens = [token.decode("latin-1").translate(table) for token in tokens]
+        known = set(tokens)
+        # Each way to make a token of two others, as its rank and the length of the first.
+        self._cuts = np.array(
+            [
+                (rank, cut)
+                for rank, token in enumerate(tokens)
+                for cut in range(1, len(token))
+                if token[:cut] in known and token[cut:] in known
+            ],
+            np.int32,
+        )
 
     def __getstate__(self) -> dict:
         """Leave out the tokenizer, which would come back with its cache switched on."""
-        return {"_ids": self._ids, "_merges": self._merges}
+        return {"_tokens": self._tokens, "_cuts": self._cuts}
 
     @classmethod
     def from_rank_file(cls, path: str) -> "ByteCodec":
@@ -71,6 +84,13 @@ class ByteCodec:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """The ids of each text, with the characters at which each token starts and ends."""
+        id_lists = self.token_ids(texts)
+        ids, bounds = from_lists(id_lists)
+        starts, ends = (to_lists(offsets, bounds) for offsets in self._offsets(ids, bounds))
+        return to_struct(token_ids=id_lists, token_starts=starts, token_ends=ends)
+
+    def token_ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         data, text_bounds = from_binary(texts)
         # The chunks between word ends repeat a great deal, and each different one is encoded once.
         cut = _word_ends(data)
@@ -82,13 +102,7 @@ class ByteCodec:
         codes = chunks.indices.to_numpy()
         sizes = np.diff(chunk_bounds)[codes]
         ids = chunk_ids[ranges(chunk_bounds[codes], sizes)]
-        bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-        starts, ends = self._offsets(ids, bounds)
-        return to_struct(
-            token_ids=to_lists(ids, bounds),
-            token_starts=to_lists(starts, bounds),
-            token_ends=to_lists(ends, bounds),
-        )
+        return to_lists(ids, bounds_of(sizes)[np.searchsorted(cuts, text_bounds)])
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -99,11 +113,17 @@ class ByteCodec:
         data, token_bounds = from_binary(self._token_bytes.take(known_ids))
         return to_binary(data, token_bounds[bounds])
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text, and the bytes that they decode to."""
+        ids = self.token_ids(texts)
+        return to_struct(token_ids=ids, decoded_bytes=self.decode(ids))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        ids = {token: rank for rank, token in enumerate(self._tokens)}
+        merges = [(self._tokens[rank][:cut], self._tokens[rank][cut:]) for rank, cut in self._cuts]
         # Its cache of words would outlive it, and grow a worker by some megabytes with each task.
-        model = models.BPE(self._ids, self._merges, cache_capacity=0, ignore_merges=True)
-        tokenizer = Tokenizer(model)
+        tokenizer = Tokenizer(models.BPE(ids, merges, cache_capacity=0, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return tokenizer
 
@@ -111,7 +131,7 @@ class ByteCodec:
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id by the reversed byte table, and last those of an unknown id."""
         table = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        tokens = [token.translate(table).encode("latin-1") for token in self._ids]
+        tokens = [token.translate(table).encode("latin-1") for token in self._tokens]
         return pa.array([*tokens, _REPLACEMENT])
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +140,10 @@ class ByteCodec:
         # Chunks that meet at a word end cannot affect each other, so they can share a call.
         apart = ~_word_ends(data)[bounds]
         apart[::_CHUNKS_PER_CALL] = True
-        found: list[int] = []
+        found = array("i")
         for run in to_binary(data, bounds[apart]).view(pa.string()).to_pylist():
-            found += self._tokenizer.encode(run).ids
-        ids = np.array(found, np.int32)
+            found.fromlist(self._tokenizer.encode(run).ids)
+        ids = np.asarray(found, np.int32)
         byte_bounds = bounds_of(np.diff(from_binary(self._token_bytes)[1])[ids])
         return ids, np.searchsorted(byte_bounds, bounds)
 
@@ -144,12 +164,14 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def encode(docs: DataFrame, codec: ByteCodec) -> DataFrame:
-    """Add ``token_ids`` and their character offsets ``token_starts`` and ``token_ends``.
+def encode(docs: DataFrame, codec: ByteCodec, offsets: bool = True) -> DataFrame:
+    """Add ``token_ids``, and if wanted their character offsets ``token_starts`` and ``token_ends``.
 
     Offsets count from 0 and ends are exclusive. Tokens that share a character each cover all of
     it. A null or empty text has no tokens. Nothing is shuffled.
     """
+    if not offsets:
+        return docs.withColumn("token_ids", batched(codec.token_ids, "array<int>")(whole_text()))
     fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
     return with_fields(docs, batched(codec.encode, fields)(whole_text()))
 
@@ -166,3 +188,12 @@ def decode(rows: DataFrame, codec: ByteCodec) -> DataFrame:
     return decoded.withColumn(
         "decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     )
+
+
+def round_trip(docs: DataFrame, codec: ByteCodec) -> DataFrame:
+    """Add the ``token_ids`` of ``encode`` and their ``decoded_bytes``, to verify a tokenisation.
+
+    It takes one Python worker for each task, where ``encode`` and then ``decode`` take two.
+    """
+    both = batched(codec.round_trip, "token_ids array<int>, decoded_bytes binary")
+    return with_fields(docs, both(whole_text()))

@@ -34,7 +34,10 @@ def slices(batches: Iterable[pa.Array], budget: int = SLICE_BYTES) -> Iterator[p
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
         sizes = measure(batch).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(sizes + _ROW_BYTES, budget))
+        for rows in portions(sizes + _ROW_BYTES, budget):
+            yield batch[rows]
+            # What Arrow's allocator keeps in reserve, NumPy and Python cannot use.
+            pa.default_memory_pool().release_unused()
 
 
 def batched(

@@ -47,8 +47,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    codec = standard_codec()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), codec), codec).select(
+    return bpe.round_trip(_texts(spark, data_dir), standard_codec()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
@@ -166,8 +165,8 @@ def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     The key is the setting ``spark.tripscope.surrogateSecret``. Without it, anyone can repeat the
     mapping, which is good enough only for trying things out.
     """
-    secret = spark.conf.get(SURROGATE_SECRET, "")
-    replaced = replace_personal_data(_texts(spark, data_dir), secret)
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, spark.conf.get(SURROGATE_SECRET, ""))
     return replaced.withColumn("n_entities", F.size("entity_kinds"))
 
 
