@@ -4,13 +4,15 @@ An n-gram that occurs c times is entered once for each level from 0 to log2(c).
 back by probing level after level until one is missing. Single tokens are counted exactly.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark for each
-text. Tokens and n-grams are told apart by 64-bit hashes, whose range is cut into shards.
+text. Tokens and n-grams are told apart by 64-bit hashes, whose high half chooses a shard. Within
+its shard an n-gram goes by the low half alone, which is mistaken far less often than a filter errs.
 """
 
 import itertools
 from collections import ChainMap
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +56,17 @@ _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 8 << 20
 # By Heaps' law, a history seen c times is followed by about K * c ** BETA different tokens.
 _HEAPS_K, _HEAPS_BETA = 10.0, 0.8
+# For each number of levels in the filter, the geometric middle of the counts that have so many.
+_LEVEL_COUNTS = np.sqrt([0, *(2.0**level * (2.0 ** (level + 1) - 1) for level in range(63))])
 
+_KEYS = "shard int, tokens array<long>, grams array<int>"
+_TALLIES = f"{_KEYS}, token_counts array<int>, gram_counts array<int>"
+_ANSWERS = "asker long, shard int, token_counts array<long>, levels array<byte>"
 _SHARD = "shard int, tokens binary, counts binary, cells binary, n_tokens long, n_distinct long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
-Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
+# From sorted tokens and sorted n-grams to the counts of the former and the levels of the latter.
+LookUp = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -86,11 +94,11 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices((batch["text"] for batch in batches), _BLOCK_BYTES):
-            yield from _Grams(texts, order).by_shard(n_shards)
+            yield _Grams(texts, order).tally(n_shards)
 
     shards, totals = checkpoint_measured(
         docs.select(whole_text().alias("text"))
-        .mapInArrow(count, "shard int, size int, keys array<long>, counts array<int>")
+        .mapInArrow(count, _TALLIES)
         .groupBy("shard")
         .applyInArrow(_build_shard, _SHARD),
         n_bytes="sum(length(tokens) + length(counts) + length(cells))",
@@ -119,25 +127,24 @@ def score_texts(
         return _score_by_shuffle(docs, model, scorer)
     pieces, n_shards = _broadcast(model.shards), model.n_shards
 
-    def count_of(keys: np.ndarray, size: int) -> np.ndarray:
+    def look_up(tokens: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shards = ChainMap(*(piece.value for piece in pieces))
-        numbers, bounds = _shard_runs(keys, n_shards)
-        counts = np.zeros(len(keys))
-        for number, start, stop in zip(numbers.tolist(), bounds, bounds[1:]):
-            if number in shards:
-                counts[start:stop] = _look_up(shards[number], keys[start:stop], size)
-        return counts
+        numbers, token_bounds, gram_bounds = _shard_bounds(tokens, grams, n_shards)
+        held = [shards.get(number, _EMPTY_SHARD) for number in numbers.tolist()]
+        counts = map(_Shard.token_counts, held, np.split(tokens, token_bounds[1:-1]))
+        levels = map(_Shard.levels, held, np.split(grams, gram_bounds[1:-1]))
+        return np.concatenate(list(counts)), np.concatenate(list(levels))
 
-    score = batched(lambda texts: scorer.score(texts, count_of), _SCORES)
+    score = batched(lambda texts: scorer.score(texts, look_up), _SCORES)
     return with_fields(docs, score(whole_text()))
 
 
-def _broadcast(shards: DataFrame) -> list[Broadcast[dict[int, Shard]]]:
+def _broadcast(shards: DataFrame) -> list[Broadcast[dict[int, "_Shard"]]]:
     """Broadcast the shards a few at a time, so that they never have to be gathered."""
     context = shards.sparkSession.sparkContext
     rows = shards.toLocalIterator(prefetchPartitions=True)
     return [
-        context.broadcast({row["shard"]: _open(row) for row in some})
+        context.broadcast({row["shard"]: _Shard.of(row) for row in some})
         for some in itertools.batched(rows, _SHARDS_PER_BROADCAST)
     ]
 
@@ -157,27 +164,24 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
     blocks = texts.groupBy("block")
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
-        asked = _Grams(rows["text"].combine_chunks(), scorer.order).by_shard(n_shards)
-        table = pa.Table.from_batches(asked).drop_columns("counts")
-        return table.append_column("asker", pa.repeat(block[0], len(table)))
+        tallies = _Grams(rows["text"].combine_chunks(), scorer.order).tally(n_shards)
+        asked = pa.table(tallies).drop_columns(["token_counts", "gram_counts"])
+        return asked.append_column("asker", pa.repeat(block[0], len(asked)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         # Shards are ranges of keys, so in their order the answers match the sorted keys.
         answers = answers.sort_by("shard")
-
-        def count_of(_: np.ndarray, size: int) -> np.ndarray:
-            return from_lists(answers["counts"].filter(answers["size"].to_numpy() == size))[0]
-
-        scores = scorer.score(rows["text"].combine_chunks(), count_of)
+        found = from_lists(answers["token_counts"])[0], from_lists(answers["levels"])[0]
+        scores = scorer.score(rows["text"].combine_chunks(), lambda tokens, grams: found)
         return pa.Table.from_struct_array(scores).append_column("key", rows["key"])
 
-    questions = blocks.applyInArrow(ask, "shard int, size int, keys array<long>, asker long")
+    questions = blocks.applyInArrow(ask, f"{_KEYS}, asker long")
     lanes = model.shards.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
     answers = (
         questions.withColumn("lane", F.col("asker") % n_lanes)
         .groupBy("shard", "lane")
         .cogroup(lanes.groupBy("shard", "lane"))
-        .applyInArrow(_answer, "asker long, shard int, size int, counts array<double>")
+        .applyInArrow(_answer, _ANSWERS)
     )
     returns = StructType.fromDDL(_SCORES).add(texts.schema["key"])
     scores, n_texts = checkpoint_counted(
@@ -192,37 +196,39 @@ def _text_size(docs: DataFrame) -> int:
 
 
 class _Grams:
-    """The n-grams of some texts, in which an end mark also stands before each text."""
+    """The ``tokens`` of some texts, in which an end mark also stands before each text.
+
+    ``grams`` holds the keys of their n-grams, shortest first, and ``ends`` has a row for each size
+    from 2 on that marks the places where one ends.
+    """
 
     def __init__(self, texts: pa.Array, order: int):
         words = split_words(texts, lower=True)
         self.bounds = bounds_of(words.counts + 2)
         self.place = positions(self.bounds)
-        self._order = order
-        self._tokens = np.full(self.bounds[-1], _END)
-        self._tokens[ranges(self.bounds[:-1] + 1, words.counts)] = words.hashes()
-
-    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each size with the key of the n-gram that ends at each place from ``size - 1`` on."""
-        keys = self._tokens
-        yield 1, keys
-        for size in range(2, self._order + 1):
-            keys = mix(np.roll(keys, 1)) + self._tokens
-            yield size, keys
-
-    def by_shard(self, n_shards: int) -> Iterator[pa.RecordBatch]:
-        """The different n-grams and their counts, in one row for each size and shard."""
-        for size, keys in self:
-            keys, counts = np.unique(keys[self.place >= max(size - 1, 1)], return_counts=True)
-            numbers, bounds = _shard_runs(keys, n_shards)
-            yield pa.record_batch(
-                {
-                    "shard": numbers,
-                    "size": np.full(len(numbers), size, np.int32),
-                    "keys": to_lists(keys, bounds),
-                    "counts": to_lists(counts.astype(np.int32), bounds),
-                }
-            )
+        self.tokens = np.full(self.bounds[-1], _END)
+        self.tokens[ranges(self.bounds[:-1] + 1, words.counts)] = words.hashes()
+        self.ends = self.place >= np.arange(1, order)[:, None]
+        keys, by_size = self.tokens, []
+        for ends in self.ends:
+            keys = mix(np.roll(keys, 1)) + self.tokens
+            by_size.append(keys[ends])
+        self.grams = np.concatenate(by_size)
+
+    def tally(self, n_shards: int) -> pa.RecordBatch:
+        """The different tokens and n-grams with their counts, in one row for each shard."""
+        tokens, token_counts = np.unique(self.tokens[self.place > 0], return_counts=True)
+        grams, gram_counts = np.unique(self.grams, return_counts=True)
+        numbers, token_bounds, gram_bounds = _shard_bounds(tokens, grams, n_shards)
+        return pa.record_batch(
+            {
+                "shard": numbers,
+                "tokens": to_lists(tokens, token_bounds),
+                "grams": to_lists(grams.astype(np.int32), gram_bounds),
+                "token_counts": to_lists(token_counts.astype(np.int32), token_bounds),
+                "gram_counts": to_lists(gram_counts.astype(np.int32), gram_bounds),
+            }
+        )
 
 
 @dataclass(frozen=True)
@@ -231,18 +237,16 @@ class _Scorer:
     n_tokens: int
     n_distinct: int
 
-    def score(
-        self, texts: pa.Array, count_of: Callable[[np.ndarray, int], np.ndarray]
-    ) -> pa.StructArray:
-        """Score texts, given the counts of any sorted keys of one size."""
+    def score(self, texts: pa.Array, look_up: LookUp) -> pa.StructArray:
+        """The fields of ``_SCORES`` for each text."""
         grams = _Grams(texts, self.order)
         real = grams.place > 0
-        counts = []
-        for size, keys in grams:
-            fits = grams.place >= size - 1
-            distinct, which = np.unique(keys[fits], return_inverse=True)
-            counts.append(np.zeros(len(keys)))
-            counts[-1][fits] = count_of(distinct, size)[which]
+        tokens, token_at = np.unique(grams.tokens, return_inverse=True)
+        keys, key_at = np.unique(grams.grams, return_inverse=True)
+        token_counts, levels = look_up(tokens, keys)
+        counts = np.zeros((self.order, len(real)))
+        counts[0] = token_counts[token_at]
+        counts[1:][grams.ends] = _LEVEL_COUNTS[levels][key_at]
 
         base = probability = (counts[0] + 1) / (self.n_tokens + self.n_distinct + 1)
         for shorter, longer in zip(counts, counts[1:]):
@@ -259,22 +263,62 @@ class _Scorer:
         )
 
 
-def _shard_runs(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards in which sorted keys fall, and their bounds among the keys."""
-    numbers = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
-    bounds = run_bounds(numbers)
-    return numbers[bounds[:-1]], bounds
+class _Shard(NamedTuple):
+    """Sorted tokens with their counts, and the cells of the filter that holds the n-grams."""
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, row: Row | dict) -> "_Shard":
+        """The shard in a row of the model's table."""
+        return cls(*(np.frombuffer(row[name], np.uint64) for name in cls._fields))
+
+    def token_counts(self, tokens: np.ndarray) -> np.ndarray:
+        """The exact count of each token."""
+        places = np.searchsorted(self.tokens, tokens)
+        known = places < np.searchsorted(self.tokens, tokens, "right")
+        counts = np.zeros(len(tokens), np.int64)
+        counts[known] = self.counts[places[known]]
+        return counts
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How many levels of each n-gram the filter holds before one is missing."""
+        levels, present = np.zeros(len(grams), np.int8), np.arange(len(grams))
+        for level in range(len(_LEVEL_COUNTS) - 1):
+            present = present[bloom.may_hold(self.cells, _entries(grams[present], level))]
+            if not len(present):
+                break
+            levels[present] += 1
+        return levels
+
 
+_EMPTY_SHARD = _Shard.of({"tokens": b"", "counts": b"", "cells": bytes(8)})
 
-def _build_shard(shard: tuple, parts: pa.Table) -> pa.Table:
+
+def _shard_bounds(
+    tokens: np.ndarray, grams: np.ndarray, n_shards: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards in which sorted tokens or sorted n-grams fall, and their bounds among each."""
+    homes = [((keys >> 32) * n_shards >> 32).astype(np.int32) for keys in (tokens, grams)]
+    numbers = np.union1d(*(own[run_bounds(own)[:-1]] for own in homes))
+    return numbers, *(np.append(np.searchsorted(own, numbers), len(own)) for own in homes)
+
+
+def _entries(grams: np.ndarray, level: int) -> np.ndarray:
+    """What stands in a filter for n-grams that reach a level. Only a key's low half counts."""
+    return mix(grams.astype(np.uint32).astype(np.uint64), seed=level)
+
+
+def _build_shard(shard: tuple, tallies: pa.Table) -> pa.Table:
     """Add up a shard's counts, keep those of tokens, and enter the rest in a filter."""
-    single = parts["size"].to_numpy() == 1
-    tokens, token_counts = _add_up(parts.filter(single))
-    keys, counts = _add_up(parts.filter(~single))
-    entries = [keys[:0]]
-    while len(keys):
-        entries.append(mix(keys, seed=len(entries) - 1))
-        keys, counts = keys[counts > 1], counts[counts > 1] // 2
+    tokens, token_counts = _add_up(tallies["tokens"], tallies["token_counts"], np.uint64)
+    grams, counts = _add_up(tallies["grams"], tallies["gram_counts"], np.uint32)
+    entries = [_entries(grams, 0)]
+    while len(grams):
+        grams, counts = grams[counts > 1], counts[counts > 1] // 2
+        entries.append(_entries(grams, len(entries)))
     row = {
         "tokens": tokens.tobytes(),
         "counts": token_counts.tobytes(),
@@ -285,41 +329,24 @@ def _build_shard(shard: tuple, parts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([row]).add_column(0, "shard", pa.repeat(shard[0], 1))
 
 
-def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = from_lists(parts["keys"])[0].view(np.uint64), from_lists(parts["counts"])[0]
+def _add_up(
+    key_lists: pa.ChunkedArray, count_lists: pa.ChunkedArray, key_type: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different keys, and the sum of each one's counts."""
+    keys, counts = from_lists(key_lists)[0].view(key_type), from_lists(count_lists)[0]
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
     return keys[order[bounds[:-1]]], row_sums(counts[order], bounds)
 
 
-def _open(row: Row | dict) -> Shard:
-    """The sorted tokens, their counts and the filter's cells in a row of the shard table."""
-    return tuple(np.frombuffer(row[name], np.uint64) for name in ("tokens", "counts", "cells"))
-
-
-def _look_up(shard: Shard, keys: np.ndarray, size: int) -> np.ndarray:
-    """The exact counts of tokens, or for longer n-grams the middle of their level's counts."""
-    tokens, token_counts, cells = shard
-    counts = np.zeros(len(keys))
-    if size == 1:
-        places = np.searchsorted(tokens, keys)
-        known = places < np.searchsorted(tokens, keys, "right")
-        counts[known] = token_counts[places[known]]
-        return counts
-    present, level = np.arange(len(keys)), 0
-    while len(present := present[bloom.may_hold(cells, mix(keys[present], seed=level))]):
-        counts[present] = np.sqrt(2.0**level * (2.0 ** (level + 1) - 1))
-        level += 1
-    return counts
-
-
 def _answer(questions: pa.Table, held: pa.Table) -> pa.Table:
-    """The counts of the keys that blocks have asked of one shard, which may be empty."""
-    keys, bounds = from_lists(questions["keys"])
-    sizes = np.repeat(questions["size"].to_numpy(), np.diff(bounds))
-    counts = np.zeros(len(keys))
-    for shard in map(_open, held.to_pylist()):
-        for size in np.unique(sizes):
-            counts[sizes == size] = _look_up(shard, keys[sizes == size].view(np.uint64), size)
-    addressed = questions.select(["asker", "shard", "size"])
-    return addressed.append_column("counts", to_lists(counts, bounds))
+    """The counts and levels that blocks have asked of one shard, which may be empty."""
+    shard = _Shard.of(held.to_pylist()[0]) if len(held) else _EMPTY_SHARD
+    tokens, token_bounds = from_lists(questions["tokens"])
+    grams, gram_bounds = from_lists(questions["grams"])
+    counts = shard.token_counts(tokens.view(np.uint64))
+    return (
+        questions.select(["asker", "shard"])
+        .append_column("token_counts", to_lists(counts, token_bounds))
+        .append_column("levels", to_lists(shard.levels(grams), gram_bounds))
+    )
