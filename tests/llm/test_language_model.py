@@ -6,11 +6,13 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tests.builders import configured
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, by_id, documents, odd_documents, odd_results
-from tripscope.llm import bloom, queries
+from tripscope.llm import bloom, language_model, queries
 from tripscope.llm.arrays import mix
 from tripscope.llm.language_model import fit_language_model, score_texts
 
@@ -88,6 +90,25 @@ def test_scores_follow_the_quantised_counts_whether_broadcast_or_shuffled(spark,
     assert_rows(score_texts(docs, model, max_broadcast_bytes=0), rows_of(score_texts(docs, model)))
 
 
+def test_many_blocks_and_groups_that_span_batches_give_the_same_scores(spark, monkeypatch):
+    random = Random(4)
+    known = documents(spark, [f"the {chained(random)}" for _ in range(20)])
+    docs = documents(spark, [f"the {chained(random)} unseen{n}" for n in range(20)])
+    expected = rows_of(score_texts(docs, fit_language_model(known)))
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 300)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        scored = score_texts(docs, fit_language_model(known), max_broadcast_bytes=0)
+        assert_rows(scored, expected)
+
+
+def test_running_sums_are_exact_across_merges_and_beyond_32_bits(monkeypatch):
+    monkeypatch.setattr(language_model, "_KEYS_AT_ONCE", 3)
+    sums, large = language_model._Sums(np.uint64), 2**31 - 1
+    for rare in range(1, 6):
+        sums.add(pa.array([[rare, 0]]), pa.array([[1, large]], pa.list_(pa.int32())))
+    assert dict(zip(*sums.totals())) == {0: 5 * large, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
 def test_odd_rows_are_counted_and_scored(spark, max_broadcast_bytes):
     odd = odd_documents(spark, "score", "n_tokens")

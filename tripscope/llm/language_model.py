@@ -54,6 +54,7 @@ _SHARDS_PER_BROADCAST = 8
 # How much text is counted at once, and how much of it fills a shard with n-grams of one order.
 _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 8 << 20
+_KEYS_AT_ONCE = 1 << 20
 # By Heaps' law, a history seen c times is followed by about K * c ** BETA different tokens.
 _HEAPS_K, _HEAPS_BETA = 10.0, 0.8
 # For each number of levels in the filter, the geometric middle of the counts that have so many.
@@ -152,8 +153,6 @@ def _broadcast(shards: DataFrame) -> list[Broadcast[dict[int, "_Shard"]]]:
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer") -> DataFrame:
     """Let each block of texts ask the shards for its n-grams, and score it with the answers."""
     n_shards, n_blocks = model.n_shards, _text_size(docs) // _BLOCK_BYTES + 1
-    # A shard is copied to so many lanes that each answers about one block's worth of keys.
-    n_lanes = n_blocks // n_shards + 1
     texts = (
         docs.select(document_key().alias("key"), whole_text().alias("text"))
         .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
@@ -176,12 +175,13 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, scorer: "_Scorer")
         return pa.Table.from_struct_array(scores).append_column("key", rows["key"])
 
     questions = blocks.applyInArrow(ask, f"{_KEYS}, asker long")
-    lanes = model.shards.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
+    # A shard has no asker, so it sorts before the questions to it.
     answers = (
-        questions.withColumn("lane", F.col("asker") % n_lanes)
-        .groupBy("shard", "lane")
-        .cogroup(lanes.groupBy("shard", "lane"))
-        .applyInArrow(_answer, _ANSWERS)
+        model.shards.select("shard", F.struct(*_Shard._fields).alias("held"))
+        .unionByName(questions, allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", "asker")
+        .mapInArrow(_answer, _ANSWERS)
     )
     returns = StructType.fromDDL(_SCORES).add(texts.schema["key"])
     scores, n_texts = checkpoint_counted(
@@ -293,6 +293,17 @@ class _Shard(NamedTuple):
             levels[present] += 1
         return levels
 
+    def answer(self, questions: pa.RecordBatch) -> pa.RecordBatch:
+        """The counts and levels for the lists of tokens and n-grams in each question."""
+        tokens, token_bounds = from_lists(questions["tokens"])
+        grams, gram_bounds = from_lists(questions["grams"])
+        counts = self.token_counts(tokens.view(np.uint64))
+        return (
+            questions.select(["asker", "shard"])
+            .append_column("token_counts", to_lists(counts, token_bounds))
+            .append_column("levels", to_lists(self.levels(grams), gram_bounds))
+        )
+
 
 _EMPTY_SHARD = _Shard.of({"tokens": b"", "counts": b"", "cells": bytes(8)})
 
@@ -311,10 +322,41 @@ def _entries(grams: np.ndarray, level: int) -> np.ndarray:
     return mix(grams.astype(np.uint32).astype(np.uint64), seed=level)
 
 
-def _build_shard(shard: tuple, tallies: pa.Table) -> pa.Table:
-    """Add up a shard's counts, keep those of tokens, and enter the rest in a filter."""
-    tokens, token_counts = _add_up(tallies["tokens"], tallies["token_counts"], np.uint64)
-    grams, counts = _add_up(tallies["grams"], tallies["gram_counts"], np.uint32)
+class _Sums:
+    """Running sums of counts, which take room only for the different keys."""
+
+    def __init__(self, key_type: type):
+        self._keys, self._counts = [np.zeros(0, key_type)], [np.zeros(0, np.int64)]
+        self._n_waiting = 0
+
+    def add(self, keys: pa.ListArray, counts: pa.ListArray) -> None:
+        """Take in lists of keys and of their counts."""
+        self._keys.append(from_lists(keys)[0].view(self._keys[0].dtype))
+        self._counts.append(from_lists(counts)[0])
+        self._n_waiting += len(self._keys[-1])
+        if self._n_waiting > _KEYS_AT_ONCE:
+            self.totals()
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted different keys so far, and the sum of each one's counts."""
+        keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        self._keys, self._counts = [keys[order[bounds[:-1]]]], [row_sums(counts[order], bounds)]
+        self._n_waiting = 0
+        return self._keys[0], self._counts[0]
+
+
+def _build_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a shard's counts, keep those of tokens, and enter the rest in a filter.
+
+    Every block of the corpus reports a common token, so tallies are added up as they arrive.
+    """
+    token_sums, gram_sums = _Sums(np.uint64), _Sums(np.uint32)
+    for batch in tallies:
+        token_sums.add(batch["tokens"], batch["token_counts"])
+        gram_sums.add(batch["grams"], batch["gram_counts"])
+    (tokens, token_counts), (grams, counts) = token_sums.totals(), gram_sums.totals()
     entries = [_entries(grams, 0)]
     while len(grams):
         grams, counts = grams[counts > 1], counts[counts > 1] // 2
@@ -326,27 +368,16 @@ def _build_shard(shard: tuple, tallies: pa.Table) -> pa.Table:
         "n_tokens": int(token_counts.sum()),
         "n_distinct": len(tokens),
     }
-    return pa.Table.from_pylist([row]).add_column(0, "shard", pa.repeat(shard[0], 1))
-
-
-def _add_up(
-    key_lists: pa.ChunkedArray, count_lists: pa.ChunkedArray, key_type: type
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted different keys, and the sum of each one's counts."""
-    keys, counts = from_lists(key_lists)[0].view(key_type), from_lists(count_lists)[0]
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    return keys[order[bounds[:-1]]], row_sums(counts[order], bounds)
-
-
-def _answer(questions: pa.Table, held: pa.Table) -> pa.Table:
-    """The counts and levels that blocks have asked of one shard, which may be empty."""
-    shard = _Shard.of(held.to_pylist()[0]) if len(held) else _EMPTY_SHARD
-    tokens, token_bounds = from_lists(questions["tokens"])
-    grams, gram_bounds = from_lists(questions["grams"])
-    counts = shard.token_counts(tokens.view(np.uint64))
-    return (
-        questions.select(["asker", "shard"])
-        .append_column("token_counts", to_lists(counts, token_bounds))
-        .append_column("levels", to_lists(shard.levels(grams), gram_bounds))
-    )
+    yield pa.RecordBatch.from_pylist([row]).add_column(0, "shard", batch["shard"][:1])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts and levels that blocks have asked for, with one shard in memory at a time."""
+    current: dict[int, _Shard] = {}
+    for batch in batches:
+        numbers, is_held = batch["shard"].to_numpy(), np.asarray(batch["asker"].is_null())
+        for start, stop in itertools.pairwise(run_bounds(numbers, is_held)):
+            if is_held[start]:
+                current = {numbers[start]: _Shard.of(batch["held"][start].as_py())}
+            else:
+                yield current.get(numbers[start], _EMPTY_SHARD).answer(batch[start:stop])
