@@ -35,7 +35,7 @@ def brute_force(texts: list[str]) -> list[str]:
         n_fixed, others = len(template) - template.count(None), list(holders[template])
         if n_fixed > 50:
             return text == others[0]
-        return len(others) < (5 if n_fixed >= 3 else max(5, len(texts) / 100))
+        return len(others) < 5
 
     return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
 
@@ -73,9 +73,13 @@ def test_copies_count_once_and_a_long_passage_stays_in_its_first_text(spark):
     assert cleaned(spark, texts) == [texts[0], "second", *texts[2:]]
 
 
-def test_a_short_line_must_be_common_in_the_whole_corpus(spark):
-    texts = [f"{word}\nHome" + "\nYes." * (n < 6) for n, word in enumerate(VOCABULARY[:40])]
-    assert cleaned(spark, texts, short_share=0.5) == [text.replace("\nHome", "") for text in texts]
+def test_unrelated_documents_do_not_save_a_short_recurring_line(spark):
+    random = Random(3)
+    bodies = [word + "\nYes." * (n < 4) for n, word in enumerate(VOCABULARY[:5])]
+    texts = [f"Home\n{body}\nPage {n} of 10" for n, body in enumerate(bodies)]
+    unrelated = [prose(random, 8) for _ in range(1000)]
+    assert cleaned(spark, texts) == bodies
+    assert cleaned(spark, [*texts, *unrelated]) == [*bodies, *unrelated]
 
 
 def test_odd_rows_are_unchanged(spark):

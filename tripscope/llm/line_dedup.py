@@ -33,7 +33,6 @@ _WILDCARD = 0
 # Numbers, dates, addresses and paths are variable fields wherever they stand.
 _VARIABLE_SIGNS = byte_class(rb"[0-9@/]")
 _TOKENS_PER_ROW = 32
-_SHORT_TOKENS = 3
 _LINES = "array<struct<line_no int, leaf long, line long, n_tokens int, n_fixed int>>"
 _TEMPLATES = "line long, template long, template_fixed int"
 
@@ -43,17 +42,15 @@ def drop_template_lines(
     min_texts: int = 5,
     min_passage_texts: int = 2,
     passage_tokens: int = 50,
-    short_share: float = 0.01,
     depth: int = 2,
     similarity: float = 0.7,
 ) -> DataFrame:
     """Remove recurring lines from ``text``, and add ``n_lines`` and ``dropped_lines`` (from 0).
 
-    A template recurs if it is in ``min_texts`` different texts. Exact copies and repeated rows
-    count once and stay copies, and repeats within one text do not count. A template of fewer than
-    three fixed tokens recurs by chance, so it must also be in ``short_share`` of all documents.
-    One of more than ``passage_tokens`` is content rather than boilerplate: it recurs from
-    ``min_passage_texts`` on, and stays in the text with the least id.
+    A template recurs if it is in ``min_texts`` different texts, however many others there are.
+    Exact copies and repeated rows count once and stay copies, and repeats within one text do not
+    count. A template of more than ``passage_tokens`` fixed tokens is content rather than
+    boilerplate: it recurs from ``min_passage_texts`` on, and stays in the text with the least id.
 
     ``depth`` leading tokens choose a line's leaf, and a template keeps at least the share
     ``similarity`` of a line's tokens. Blank lines stay, and null and empty texts are unchanged.
@@ -61,7 +58,6 @@ def drop_template_lines(
     parse = batched(lambda texts: _Lines(texts, depth).by_text(), _LINES)
     parsed, sizes = checkpoint_measured(
         docs.select(document_key().alias("key"), parse(whole_text()).alias("lines")),
-        n_docs="count(*)",
         n_tokens="sum(aggregate(lines.n_tokens, 0L, (total, n) -> total + n))",
     )
     templates, n_templates = checkpoint_counted(
@@ -77,11 +73,7 @@ def drop_template_lines(
     )
 
     is_passage = F.col("n_fixed") > passage_tokens
-    needed = (
-        F.when(is_passage, min_passage_texts)
-        .when(F.col("n_fixed") >= _SHORT_TOKENS, min_texts)
-        .otherwise(max(min_texts, short_share * sizes["n_docs"]))
-    )
+    needed = F.when(is_passage, min_passage_texts).otherwise(min_texts)
     recurring, n_recurring = checkpoint_counted(
         lines.groupBy("template", "n_fixed")
         .agg(F.count_distinct("key.text_hash").alias("n_texts"), F.min("key").alias("first"))
