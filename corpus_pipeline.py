@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from tripscope.llm import bpe, queries
 from tripscope.llm.decontamination import drop_contaminated
 from tripscope.llm.frames import pack, unpack
-from tripscope.llm.jaccard_join import JaccardJoin
+from tripscope.llm.jaccard_join import JaccardJoin, Similarity
 from tripscope.llm.line_dedup import drop_template_lines
 from tripscope.llm.toxicity import drop_toxic
 from tripscope.scaling.lineage import scratch_folder
 
-# Near copies share long lines too. Small groups of them reach the next stage whole, which keeps
-# one of each, instead of being cut down here to fragments that no longer resemble each other.
-_MIN_PASSAGE_TEXTS = 10
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model of the labelled corpus rejects."""
@@ -28,9 +24,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and the documents that had nothing else, and recount ``n_chars``."""
+    """Drop recurring lines and the documents that had nothing else, and recount ``n_chars``.
+
+    A long passage stays only in its first document and in that one's near copies, of which the
+    next stage keeps one.
+    """
     texts = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    cleaned = drop_template_lines(texts, min_passage_texts=_MIN_PASSAGE_TEXTS)
+    cleaned = drop_template_lines(texts, near_copies=Similarity())
     kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return unpack(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 

@@ -24,6 +24,7 @@ from tripscope.llm.arrays import (
     to_struct,
 )
 from tripscope.llm.frames import batched, document_key, pack, slices, unpack, whole_text
+from tripscope.llm.jaccard_join import JaccardJoin, Similarity
 from tripscope.llm.words import byte_class, split_lines, split_words
 from tripscope.scaling.joins import sized_join
 from tripscope.scaling.limits import group_rows, shuffle_partitions
@@ -44,6 +45,7 @@ def drop_template_lines(
     passage_tokens: int = 50,
     depth: int = 2,
     similarity: float = 0.7,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """Remove recurring lines from ``text``, and add ``n_lines`` and ``dropped_lines`` (from 0).
 
@@ -52,6 +54,10 @@ def drop_template_lines(
     count. A template of more than ``passage_tokens`` fixed tokens is content rather than
     boilerplate: it recurs from ``min_passage_texts`` on, and stays in the text with the least id.
 
+    With ``near_copies``, a passage also stays in the texts that are linked to that first one as
+    they are returned. A ``JaccardJoin`` that follows then keeps one of them, where it would
+    otherwise keep a fragment of each.
+
     ``depth`` leading tokens choose a line's leaf, and a template keeps at least the share
     ``similarity`` of a line's tokens. Blank lines stay, and null and empty texts are unchanged.
     """
@@ -80,11 +86,57 @@ def drop_template_lines(
         .where(F.col("n_texts") >= needed)
         .select("template", F.when(is_passage, F.col("first.text_hash")).alias("keeper"))
     )
-    dropped, dropped_bytes = checkpoint_counted(
+    surplus = (
         sized_join(lines, recurring, ["template"], 40 * n_recurring)
-        .where("NOT keeper <=> key.text_hash")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped")),
+        .selectExpr("key", "line_no", "key.text_hash AS holder", "keeper")
+        .where("NOT keeper <=> holder")
+    )
+    if near_copies:
+        surplus = _spare_near_copies(docs, checkpoint(surplus), near_copies)
+    return _without_lines(docs, surplus)
+
+
+def _spare_near_copies(docs: DataFrame, surplus: DataFrame, near_copies: Similarity) -> DataFrame:
+    """The surplus lines, less the passages whose holder ends in one class with their keeper.
+
+    A class that loses some passages may fall apart, so it is joined again without them.
+    """
+    pair = ["holder", "keeper"]
+    texts = docs.select("doc_id", "text", document_key()["text_hash"].alias("holder"))
+    spared, n_pairs = checkpoint_counted(surplus.select(pair).dropna().distinct())
+    unsettled, n_unsettled = checkpoint_counted(
+        spared.select(F.explode(F.array(*pair)).alias("holder")).distinct()
+    )
+    while True:
+        dropped = sized_join(surplus, spared, pair, 40 * n_pairs, "anti")
+        if not n_unsettled:
+            return dropped
+        own_texts, own_lines = (
+            sized_join(rows, unsettled, ["holder"], 24 * n_unsettled, "semi")
+            for rows in (texts, dropped)
+        )
+        cleaned = _without_lines(own_texts, own_lines).selectExpr("holder AS doc_id", "text")
+        found = JaccardJoin(checkpoint(cleaned), near_copies).classes()
+        classes = checkpoint(found.selectExpr("doc_id AS holder", "class_id").distinct())
+
+        judged = spared
+        for lookup in (classes, classes.toDF("keeper", "keeper_class")):
+            judged = sized_join(judged, lookup, lookup.columns[:1], 40 * n_unsettled, "left")
+        # A pair that was settled earlier has no class on either side.
+        judged, n_pairs = checkpoint_counted(
+            judged.selectExpr(*pair, "class_id", "class_id <=> keeper_class AS linked"),
+            "int(linked)",
+        )
+        spared = judged.where("linked").select(pair)
+        mixed = judged.groupBy("class_id").agg(F.expr("min(linked) != max(linked) AS mixed"))
+        again = sized_join(classes, mixed.where("mixed"), ["class_id"], 24 * n_unsettled, "semi")
+        unsettled, n_unsettled = checkpoint_counted(again.select("holder"))
+
+
+def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Remove the lines that ``surplus`` names by ``key`` and ``line_no``."""
+    dropped, dropped_bytes = checkpoint_counted(
+        surplus.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")),
         "80 + 4 * size(dropped)",
     )
 
