@@ -49,6 +49,15 @@ def test_offsets_are_those_of_the_tokenizers_library(codec):
         assert list(zip(row["token_starts"], row["token_ends"])) == plain.encode(text).offsets
 
 
+def test_the_round_trip_gives_offsets_too(spark, codec):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["Déjà  vu:\n語🚕 isn't far", "", None, "🚕"]
+    for text, row in zip(texts, by_id(bpe.round_trip(documents(spark, texts), codec)), strict=True):
+        expected = plain.encode(text or "")
+        assert list(zip(row["token_starts"], row["token_ends"])) == expected.offsets
+        assert (row["token_ids"], row["decoded_bytes"]) == (expected.ids, (text or "").encode())
+
+
 def test_split_characters_are_joined_and_cut_ones_replaced(spark, codec, expected_ids):
     cab = expected_ids("🚕")
     lists = [cab, cab[:-1], [None, 10**6, -1], None]

@@ -30,6 +30,7 @@ from tripscope.llm.words import NON_SPACE
 
 _CHUNKS_PER_CALL = 256
 _IDS_PER_SLICE = 1 << 20
+_ENCODED = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 # The bytes with which a white-space character can end in UTF-8; none lies above U+3000.
 _ENDS_SPACE = np.isin(
@@ -114,9 +115,11 @@ class ByteCodec:
         return to_binary(data, token_bounds[bounds])
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
-        """The ids of each text, and the bytes that they decode to."""
-        ids = self.token_ids(texts)
-        return to_struct(token_ids=ids, decoded_bytes=self.decode(ids))
+        """The ids and offsets of each text, and the bytes that the ids decode to."""
+        ids, starts, ends = self.encode(texts).flatten()
+        return to_struct(
+            token_ids=ids, token_starts=starts, token_ends=ends, decoded_bytes=self.decode(ids)
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -172,8 +175,7 @@ def encode(docs: DataFrame, codec: ByteCodec, offsets: bool = True) -> DataFrame
     """
     if not offsets:
         return docs.withColumn("token_ids", batched(codec.token_ids, "array<int>")(whole_text()))
-    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_fields(docs, batched(codec.encode, fields)(whole_text()))
+    return with_fields(docs, batched(codec.encode, _ENCODED)(whole_text()))
 
 
 def decode(rows: DataFrame, codec: ByteCodec) -> DataFrame:
@@ -191,9 +193,9 @@ def decode(rows: DataFrame, codec: ByteCodec) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, codec: ByteCodec) -> DataFrame:
-    """Add the ``token_ids`` of ``encode`` and their ``decoded_bytes``, to verify a tokenisation.
+    """Add the ids and offsets of ``encode`` and the ``decoded_bytes``, to verify a tokenisation.
 
     It takes one Python worker for each task, where ``encode`` and then ``decode`` take two.
     """
-    both = batched(codec.round_trip, "token_ids array<int>, decoded_bytes binary")
+    both = batched(codec.round_trip, f"{_ENCODED}, decoded_bytes binary")
     return with_fields(docs, both(whole_text()))
