@@ -102,6 +102,26 @@ def test_training_needs_rows(spark, zones):
     assert_rows(regression.compare_models(nothing), unknown)
 
 
+@pytest.mark.parametrize("layout", ["one_partition", "one_per_core", "one_full_among_empty"])
+def test_a_training_task_gets_a_bounded_share_of_many_long_vectors(spark, layout):
+    cores, n_kinds = spark.sparkContext.defaultParallelism, 4000
+    n_rows = 20_000 * cores
+    ids = {
+        "one_partition": spark.range(n_rows, numPartitions=1),
+        "one_per_core": spark.range(n_rows, numPartitions=cores),
+        "one_full_among_empty": spark.range(4 * cores * n_rows, numPartitions=4 * cores),
+    }[layout].where(f"id < {n_rows}")
+    rows = ids.selectExpr(
+        "id AS trip_id", "double(id) AS tip_amount", f"string(id % {n_kinds}) AS kind"
+    )
+    with regression.training(rows, ["kind"]) as trainer:
+        tasks = trainer.encoded.groupBy(F.spark_partition_id())
+        _, sizes, sums = zip(*tasks.agg(F.count("*"), F.sum("tip_amount")).collect())
+    assert (sum(sizes), sum(sums)) == (n_rows, sum(range(n_rows)))
+    # A forest keeps four bytes for every entry of a vector, zeros included.
+    assert max(sizes) * n_kinds * 4 < 150e6
+
+
 @pytest.mark.parametrize(
     "query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model]
 )

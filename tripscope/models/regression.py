@@ -23,7 +23,7 @@ from tripscope.models.features import LABEL, PREDICTORS
 from tripscope.models.metrics import error_metrics
 from tripscope.operators.sampling import SEED, uniform, with_split
 from tripscope.scaling.lineage import checkpoint, checkpoint_measured
-from tripscope.scaling.tasks import concurrently, spread
+from tripscope.scaling.tasks import concurrently, spread_bounded
 from tripscope.sources.tables import small_table
 
 # The search space: the elastic net's penalty and L1 shares; the forest's size, depths and bins.
@@ -43,6 +43,12 @@ MIN_LEAF_SHARE = 0.02
 # How many candidates are fitted at once. Each forest caches a bagged copy of the rows meanwhile.
 PARALLEL_FITS = 4
 
+# The size of one task's part of that copy, which is cached and read as one block. A bagged row has
+# an integer for each entry of its vector and for each tree, and the objects around them.
+TASK_BYTES = 128 * 1024 * 1024
+_INTEGER_BYTES = 4
+_OBJECT_BYTES = 128
+
 _IS_TRAIN = "data_split = 'train'"
 
 
@@ -150,9 +156,13 @@ def training(
     seed: int = SEED,
     parallel_fits: int = PARALLEL_FITS,
 ) -> Iterator[Trainer]:
-    """A ``Trainer`` whose encoded rows stay cached for the length of the ``with`` block."""
+    """A ``Trainer`` whose encoded rows stay cached for the length of the ``with`` block.
+
+    More rows and longer vectors make more tasks, not larger ones.
+    """
     encoder = fit_encoder(rows, predictors)
-    rows = spread(rows, "trip_id")
+    row_bytes = _OBJECT_BYTES + _INTEGER_BYTES * (len(encoder.terms) + N_TREES)
+    rows = spread_bounded(rows, "trip_id", max(TASK_BYTES // row_bytes, 1))
     draw = uniform("trip_id", seed, "hold-out").alias("draw")
     encoded = encoder.encode(rows).select(LABEL, "features", draw).persist()
     try:
