@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.builders import EAST, WEST, trip, trips
@@ -122,6 +123,28 @@ def test_a_training_task_gets_a_bounded_share_of_many_long_vectors(spark, layout
     assert max(sizes) * n_kinds * 4 < 150e6
 
 
+def test_tuning_fits_every_forest_in_bounded_tasks_and_repeatably(spark, monkeypatch):
+    monkeypatch.setattr(regression, "TASK_BYTES", 20_000)
+    fitted, fit = [], RandomForestRegressor.fit
+
+    def counting_fit(estimator, rows):
+        fitted.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting_fit)
+    n_rows = 400 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr(
+        "id AS trip_id", "id % 50 / 5 AS tip_amount", "double(id % 50) AS fare"
+    )
+    grid = [regression.forest(1, 16), regression.forest(2, 16)]
+    predicted = regression.predict_tips(rows, grid, ["fare"])
+    assert len(fitted) == 3 and max(map(max, fitted)) < 150
+    assert sum(fitted[-1]) == predicted.where("data_split = 'train'").count()
+    assert predicted.count() == n_rows
+    backwards = rows.orderBy(F.desc("trip_id"))
+    assert_rows(regression.predict_tips(backwards, grid, ["fare"]), rows_of(predicted))
+
+
 @pytest.mark.parametrize(
     "query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model]
 )
