@@ -16,6 +16,7 @@ from tripscope.models import regression
 from tripscope.models.clusters import pickup_clusters
 from tripscope.models.encoding import fit_encoder
 from tripscope.models.features import tip_features, with_rate_group
+from tripscope.models.forests import is_top_of
 from tripscope.operators.sampling import train_test_split
 from tripscope.plans import models, shared_sql, tips
 from tripscope.sources.tables import small_table
@@ -145,6 +146,52 @@ def test_tuning_fits_every_forest_in_bounded_tasks_and_repeatably(spark, monkeyp
     assert_rows(regression.predict_tips(backwards, grid, ["fare"]), rows_of(predicted))
 
 
+@pytest.fixture
+def grown_forests(monkeypatch) -> list[tuple[int, int]]:
+    """The depth and the bins of each forest that is fitted."""
+    grown, fit = [], RandomForestRegressor.fit
+
+    def noting_fit(estimator, rows):
+        grown.append((estimator.getMaxDepth(), estimator.getMaxBins()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noting_fit)
+    return grown
+
+
+def odd_rides(count: int) -> list[dict]:
+    """Trips with null and empty categories, a fifth of them twice under the same id."""
+    random, rides = Random(0), []
+    for number in range(count):
+        fare, payment = random.uniform(5, 50), random.choice(["CARD", "CARD", "CASH", "", None])
+        tip = fare * random.uniform(0.1, 0.3) if payment == "CARD" else 0.0
+        paid = {"payment_type": payment, "tip_amount": tip, "total_amount": fare + tip}
+        rides.append(trip(trip_id=number, vendor_id=None, trip_distance=fare / 3, **paid))
+    return rides + rides[::5]
+
+
+def test_comparison_grows_only_the_deepest_forests_and_the_winner(spark, zones, grown_forests):
+    regression.compare_models(tip_features(trips(spark, *odd_rides(300)), zones))
+    assert sorted(grown_forests[:-1]) == [(5, 16), (5, 32), (5, 64)]
+
+
+@pytest.mark.parametrize("n_rides", [2, 600])
+def test_forests_score_the_same_with_shared_trees(spark, zones, grown_forests, n_rides):
+    unlike = [regression.forest(2, 16, seed=7), regression.forest(2, 16, min_leaf_share=0.3)]
+    grid = [regression.linear(0), *regression.FOREST_GRID, regression.forest(4, 32), *unlike]
+    with regression.training(tip_features(trips(spark, *odd_rides(n_rides)), zones)) as trainer:
+        shared = trainer.search(grid, share_trees=True)
+        assert sorted(grown_forests) == [(2, 16), (2, 16), (5, 16), (5, 32), (5, 64)]
+        apart = trainer.search(grid)
+    assert shared == [(c, pytest.approx(error, rel=1e-12), chosen) for c, error, chosen in apart]
+
+
+def test_a_forest_whose_levels_are_grown_in_parts_shares_no_trees(spark):
+    shallow, deep = (regression.forest(depth, 64).estimator() for depth in (2, 5))
+    assert is_top_of(shallow, deep, n_features=100)
+    assert not is_top_of(shallow, deep, n_features=100_000)
+
+
 @pytest.mark.parametrize(
     "query", [models.linear_tip_model, models.forest_tip_model, models.rate_code_tip_model]
 )
