@@ -13,6 +13,7 @@ from tripscope.functions.documents import feature_property, has_property
 from tripscope.functions.geometry import area, as_geojson
 from tripscope.operators.spatial.shapes import with_geometry
 from tripscope.plans import geojson
+from tripscope.sources import lines
 from tripscope.sources.geojson_reader import (
     read_documents,
     read_features,
@@ -244,6 +245,41 @@ def test_each_collection_is_one_file_that_reads_back_in_order(spark, tmp_path, e
     )
 
 
+def test_tiny_files_share_tasks_while_a_large_one_stays_split(spark, tmp_path, monkeypatch):
+    cores, task_bytes = spark.sparkContext.defaultParallelism, 50_000
+    files = {f"tiny-{n}": ["same", "", "same", str(n)] for n in range(64 * cores)}
+    files |= {"large": [f"{n:099}" for n in range(2000)], "empty": []}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
+    stored, checkpoint = [], lines.checkpoint
+
+    def noting_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(lines, "checkpoint", noting_checkpoint)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+        numbered = lines.read_numbered_lines(spark, str(tmp_path))
+    assert_rows(
+        numbered.selectExpr("substring_index(file, '/', -1)", "line_idx", "line"),
+        [(name, *line) for name, texts in files.items() for line in enumerate(texts)],
+    )
+    assert stored[0].rdd.getNumPartitions() == 2 * cores + 4
+    sizes = stored[0].selectExpr("spark_partition_id() AS task", "length(line) AS size")
+    assert max(size for _, size in rows_of(sizes.groupBy("task").sum("size"))) <= task_bytes
+
+
+def test_null_keys_repeated_ids_and_odd_geometries_read_back(spark, tmp_path, either_plan):
+    point, empty = json.dumps(POINT), json.dumps(geometry("Polygon", []))
+    rows = [(None, 1, point), (None, 1, point), (None, 2, None), ("", 3, ""), ("", 4, empty)]
+    columns = {"layer": "STRING", "shape_id": "INT", "geometry_json": "STRING"}
+    write_geometries(small_table(spark, rows, columns), str(tmp_path), ["layer"], ["shape_id"])
+    assert_rows(
+        Collections(spark, str(tmp_path), "GeometryCollection").read("layer STRING"),
+        [(None, 0, point), (None, 1, point), ("", 0, ""), ("", 1, empty)],
+    )
+
+
 def test_an_export_without_geometries_reads_back_empty(spark, tmp_path):
     write_features(shapes(spark, [None]), str(tmp_path), ["sheet_id"], ["shape_id"])
     assert Collections(spark, str(tmp_path), "FeatureCollection").read("sheet_id BIGINT").isEmpty()
