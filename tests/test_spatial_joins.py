@@ -12,6 +12,7 @@ from tests.comparison import assert_rows, rows_of
 from tripscope.operators.spatial import joins, reports
 from tripscope.operators.spatial.grid import nearby_segments
 from tripscope.operators.spatial.shapes import ShapeSet
+from tripscope.operators.spatial.tiles import polygon_tiles
 from tripscope.operators.spatial.topology import relate
 from tripscope.sources.tables import small_table
 
@@ -313,3 +314,45 @@ def test_blocks_follow_corners_containment_and_copies(spark):
     assert_rows(
         blocks, [(0, 0, 2), (32, 0, 2), (33, 33, 1), *[(number, 1, 31) for number in range(1, 32)]]
     )
+
+
+def circle(n_edges: int, radius: float = 5) -> list:
+    angles = [math.tau * n / n_edges for n in (*range(n_edges), 0)]
+    return [[radius * math.cos(angle), radius * math.sin(angle)] for angle in angles]
+
+
+ODD_SHAPES = [
+    *[shape for shape, _, _ in AGAINST_SQUARE] * 2,
+    None,
+    polygon(),
+    polygon([[1, 1]], []),
+    polygon([[0, 0], [4, 0], [4, 4]]),
+    polygon([[0, 0], [4, 4], [4, 0], [0, 4], [0, 0]]),
+    polygon(circle(800), circle(200, radius=2)),
+    geometry("MultiPolygon", [[circle(600)], [ring(0, 80, 1, 81)]]),
+]
+
+
+@pytest.mark.parametrize(
+    "drawn, n_shuffles",
+    [([None], 0), (ODD_SHAPES, 0), ([*ODD_SHAPES, polygon(circle(3000))], 1)],
+    ids=["no polygon", "small polygons", "a large one among them"],
+)
+def test_only_large_polygons_are_shuffled_to_cut_the_same_tiles(
+    spark, monkeypatch, capsys, drawn, n_shuffles
+):
+    shuffled = []
+
+    def explaining_tiles(polygons, *size):
+        shuffled.append(polygon_tiles(polygons))
+        tiles = polygon_tiles(polygons, *size)
+        tiles.explain()
+        return tiles
+
+    monkeypatch.setattr("tripscope.operators.spatial.shapes.polygon_tiles", explaining_tiles)
+    found, expected = (
+        rows_of(tiles.selectExpr("* EXCEPT (edges)", "sort_array(edges)"))
+        for tiles in (ShapeSet(shapes(spark, drawn)).tiles.rows, *shuffled)
+    )
+    assert found == expected
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == n_shuffles
